@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from newsmill.operators.cleaning import clean_headlines, keep_timed
 from newsmill.operators.gazetteer import Gazetteer
 from newsmill.operators.scoring import Lexicon
+from newsmill.operators.terms import StopWords
 from newsmill.schema import ARTICLE_COLUMNS, ddl
 from newsmill.session import configure
 from newsmill.sources.feed import MESSAGE_COLUMNS
@@ -50,6 +51,9 @@ class Corpus:
     def lexicon(self) -> Lexicon:
         return Lexicon(self.table("sentiment_lexicon"))
 
+    def stop_words(self) -> StopWords:
+        return StopWords(self.table("stop_words"))
+
     def gazetteer(self) -> Gazetteer:
         return Gazetteer(self.table("entity_names"))
 

@@ -1,0 +1,40 @@
+"""The bag of words that the text models learn from."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import CountVectorizer
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A model has weights for this many of the commonest words. That bounds what is collected during
+# training and sent to the executors afterwards, at 2 MB per class.
+VOCABULARY_SIZE = 1 << 18
+
+
+def bag_of_words() -> CountVectorizer:
+    """Turns ``terms`` into ``features``, in which a word is present or not."""
+    return CountVectorizer(
+        inputCol="terms", outputCol="features", vocabSize=VOCABULARY_SIZE, binary=True
+    )
+
+
+def with_blank_examples(examples: DataFrame, labels: Sequence[int]) -> DataFrame:
+    """The ``terms`` and ``label`` of the examples, plus one example without words per label.
+
+    These act as a prior. They also keep the vocabulary from being empty, and keep Spark from
+    renumbering the classes when one has no example.
+    """
+    blanks = examples.sparkSession.range(1, numPartitions=1).select(
+        F.array(F.lit("")).alias("terms"), F.explode(F.lit(list(labels))).alias("label")
+    )
+    return examples.select("terms", "label").unionByName(blanks)
+
+
+def fit_naive_bayes(examples: DataFrame, class_count: int, smoothing: float = 1.0) -> PipelineModel:
+    """A classifier from ``terms`` to a ``label`` counted from 0, learned in two passes."""
+    stages = [bag_of_words(), NaiveBayes(smoothing=smoothing, rawPredictionCol="")]
+    return Pipeline(stages=stages).fit(with_blank_examples(examples, range(class_count)))

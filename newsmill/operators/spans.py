@@ -8,11 +8,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-
-def time_slot(time: str, gap: timedelta) -> Column:
-    """The start, in microseconds, of the stretch of length ``gap`` in which a time lies."""
-    micros = F.unix_micros(time)
-    return micros - F.pmod(micros, F.lit(gap // timedelta(microseconds=1)))
+from newsmill.operators.groups import join_per_key
 
 
 def slot_spans(
@@ -23,7 +19,7 @@ def slot_spans(
     Events in one slot are less than ``gap`` apart, so they belong to one run. A key keeps at most
     one row per slot of the calendar, however many events it has.
     """
-    return events.groupBy(*keys, time_slot(time, gap).alias("slot")).agg(
+    return events.groupBy(*keys, _slot(time, gap).alias("slot")).agg(
         F.min(time).alias("span_start"), F.max(time).alias("span_end"), *measures
     )
 
@@ -34,3 +30,20 @@ def number_runs(spans: DataFrame, keys: Sequence[str], gap: timedelta) -> DataFr
     reached = F.max("span_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     marked = spans.withColumn("_after_pause", F.col("span_start") > reached + F.lit(gap))
     return marked.withColumn("run", F.count_if("_after_pause").over(in_order)).drop("_after_pause")
+
+
+def with_least_of_run(
+    events: DataFrame, keys: Sequence[str], time: str, gap: timedelta, column: str
+) -> DataFrame:
+    """Add ``least``: the least ``column`` in the run of its key that an event belongs to."""
+    spans = slot_spans(events, keys, time, gap, F.min(column).alias("least"))
+    least = F.min("least").over(Window.partitionBy(*keys, "run"))
+    slots = number_runs(spans, keys, gap).select(*keys, "slot", least.alias("least"))
+    slotted = events.withColumn("slot", _slot(time, gap))
+    return join_per_key(slotted, slots, [*keys, "slot"]).drop("slot")
+
+
+def _slot(time: str, gap: timedelta) -> Column:
+    """The start, in microseconds, of the stretch of length ``gap`` in which a time lies."""
+    micros = F.unix_micros(time)
+    return micros - F.pmod(micros, F.lit(gap // timedelta(microseconds=1)))

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsmill.functions.text import digest
 from newsmill.operators.graphs import with_component
-from newsmill.operators.groups import join_per_key, with_group_totals
-from newsmill.operators.spans import number_runs, slot_spans, time_slot
+from newsmill.operators.groups import with_group_totals
+from newsmill.operators.spans import with_least_of_run
 from newsmill.storage.scratch import materialize
 
 
@@ -55,14 +55,7 @@ def threads(cleaned: DataFrame, gap: timedelta = timedelta(hours=48)) -> DataFra
         )
     )
     by_page = with_group_totals(rows.where("page IS NOT NULL"), ["page"], least=F.min("article_id"))
-
-    spans = slot_spans(rows, ["headline"], "published_ts", gap, F.min("article_id").alias("least"))
-    runs = number_runs(spans, ["headline"], gap).select(
-        "headline", "slot", F.min("least").over(Window.partitionBy("headline", "run")).alias("least")
-    )
-    slotted = rows.withColumn("slot", time_slot("published_ts", gap))
-    by_headline = join_per_key(slotted, runs, ["headline", "slot"])
-
+    by_headline = with_least_of_run(rows, ["headline"], "published_ts", gap, "article_id")
     links = by_page.select("article_id", "least").union(by_headline.select("article_id", "least"))
     threaded = with_component(rows.select("article_id").distinct(), "article_id", links, "thread_id")
     return with_group_totals(threaded, ["thread_id"], thread_size=F.count("*"))
