@@ -16,6 +16,15 @@ def headline() -> Column:
     return F.coalesce("en_title", "title")
 
 
+def headline_language() -> Column:
+    """The language of :func:`headline`: English if it is a translation, else the article's own."""
+    return F.expr("CASE WHEN en_title IS NOT NULL THEN 'en' ELSE language END")
+
+
+def is_in_english() -> Column:
+    return headline_language().eqNullSafe("en")
+
+
 def normalise(text: Column, keep_marks: bool = False) -> Column:
     """Lower-case words joined by single spaces; empty text for null.
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsmill.functions.evaluation import once
-from newsmill.functions.text import is_usable, normalise, words
+from newsmill.functions.text import is_in_english, is_usable, normalise, words
 from newsmill.operators.groups import top_per_group, with_group_totals
 from newsmill.operators.lookup import Lookup
 from newsmill.storage.scratch import materialize
@@ -52,7 +52,7 @@ def learn_glossary(articles: DataFrame, min_strength: float = 0.1) -> DataFrame:
 def with_english_gloss(cleaned: DataFrame, glossary: DataFrame) -> DataFrame:
     """Add ``gloss``: the clean headline, put into English word by word if it has no translation."""
     entries = Lookup(materialize(glossary.selectExpr("concat(token, ' ', language) AS key", "english")))
-    untranslated = F.expr("coalesce(en_title IS NULL AND language != 'en', false)")
+    untranslated = ~is_in_english()
     keys = F.transform(_title_words(F.col("title")), lambda word: F.concat_ws(" ", word, "language"))
     # A word that the glossary lacks, such as a name, stays as it is.
     gloss = F.zip_with("_english", _title_words(F.col("title")), lambda a, b: F.coalesce(a, b))

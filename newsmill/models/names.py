@@ -48,7 +48,9 @@ class NameModel:
     tagger: PipelineModel
 
     @classmethod
-    def train(cls, articles: DataFrame, gazetteer: Gazetteer) -> NameModel:
+    def train(cls, articles: DataFrame, entity_names: DataFrame) -> NameModel:
+        """Learn from the mentions of known entities, and of the outlets themselves, in the titles."""
+        gazetteer = Gazetteer(materialize(entity_names.unionByName(_outlet_names(articles))))
         titles = _worded_titles(articles)
         words = materialize(
             _words_in_context(titles).join(
@@ -111,7 +113,7 @@ class NameModel:
         return join_per_key(keyed, names, ["title_id"]).drop("title_id", "name_number")
 
 
-def outlet_names(articles: DataFrame) -> DataFrame:
+def _outlet_names(articles: DataFrame) -> DataFrame:
     """The outlets as gazetteer entries. Titles are often signed with one, and each is an example."""
     words = F.regexp_extract_all(F.lower("source_name"), F.lit(_WORD), 0)
     phrases = articles.select("source_name").distinct().select(words.alias("words")).distinct()

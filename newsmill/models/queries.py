@@ -8,27 +8,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsmill.corpus import Corpus
+from newsmill.functions.text import is_in_english
 from newsmill.models.categories import CategoryModel, accuracy_per_category, is_labelled
 from newsmill.models.events import cluster_events
 from newsmill.models.glossary import learn_glossary, with_english_gloss
-from newsmill.models.names import NameModel, outlet_names
+from newsmill.models.names import NameModel
 from newsmill.models.sentiment import SentimentModel, held_out_errors, rated_headlines
 from newsmill.models.topics import TopicModel
 from newsmill.operators.aggregates import quarterly_sentiment
 from newsmill.operators.cleaning import clean_headlines
-from newsmill.operators.gazetteer import Gazetteer
 from newsmill.operators.groups import join_per_key
 from newsmill.periods import Month, Quarter
 from newsmill.plans.clean import store_cleaned
 from newsmill.plans.curate import curate_quarters
 from newsmill.storage.lake import Lake
-from newsmill.storage.scratch import materialize, materialize_measured
+from newsmill.storage.scratch import materialize_measured
 
 log = logging.getLogger(__name__)
 
 # Splitting by article keeps all its versions and ratings on one side.
 _HELD_OUT = "article_id % 5 = 0"
-_IN_ENGLISH = "en_title IS NOT NULL OR language = 'en'"
 
 
 def sentiment_model_training(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,7 +73,7 @@ def category_classifier(spark: SparkSession, folder: str) -> DataFrame:
 def topic_model_terms(spark: SparkSession, folder: str) -> DataFrame:
     """Learn eight topics from the English headlines, and describe each by ten words."""
     corpus = Corpus(spark, folder)
-    model = TopicModel.train(corpus.cleaned().where(_IN_ENGLISH), corpus.stop_words())
+    model = TopicModel.train(corpus.cleaned(), corpus.stop_words())
     model.save(Lake.scratch(spark).path("models/topics"))
     return model.leading_terms()
 
@@ -82,7 +81,7 @@ def topic_model_terms(spark: SparkSession, folder: str) -> DataFrame:
 def topic_assignments(spark: SparkSession, folder: str) -> DataFrame:
     """Give every English headline its main topic with a saved model, and store them by month."""
     lake, corpus = Lake.scratch(spark), Corpus(spark, folder)
-    english, stop_words = corpus.cleaned().where(_IN_ENGLISH), corpus.stop_words()
+    english, stop_words = corpus.cleaned().where(is_in_english()), corpus.stop_words()
     TopicModel.train(english, stop_words).save(lake.path("models/topics"))
     assigned = TopicModel.load(spark, lake.path("models/topics")).assign(english, stop_words)
     columns = {
@@ -105,7 +104,7 @@ def quarterly_topic_stats(spark: SparkSession, folder: str) -> DataFrame:
     """
     lake, corpus = Lake.scratch(spark), Corpus(spark, folder)
     stop_words = corpus.stop_words()
-    model = TopicModel.train(corpus.cleaned().where(_IN_ENGLISH), stop_words)
+    model = TopicModel.train(corpus.cleaned(), stop_words)
     lake.store_report("topic_terms", model.leading_terms())
     columns = {"language": "string", "topic": "int", "article_count": "bigint", "avg_sentiment": "double"}
     table = lake.table("topic_stats", Quarter, columns)
@@ -119,8 +118,7 @@ def named_entity_recognition(spark: SparkSession, folder: str) -> DataFrame:
     """The names in every article's own title, and whether the list of known entities has each."""
     corpus = Corpus(spark, folder)
     articles, entities = corpus.articles(), corpus.table("entity_names")
-    examples = Gazetteer(materialize(entities.unionByName(outlet_names(articles))))
-    model = NameModel.train(articles, examples)
+    model = NameModel.train(articles, entities)
     model.save(Lake.scratch(spark).path("models/names"))
     names = model.recognise(articles.select("article_id", "language", "title"))
     known = entities.selectExpr("phrase", "true AS listed").distinct()

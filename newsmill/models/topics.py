@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newsmill.functions.text import is_in_english
 from newsmill.models.features import VOCABULARY_SIZE
 from newsmill.models.mixture import Mixture
 from newsmill.operators.groups import top_per_group
@@ -36,13 +37,13 @@ class TopicModel:
         iterations: int = 15,
         seed: int = 0,
     ) -> TopicModel:
-        """Learn from the different headlines, so that copies do not make a topic of their own.
+        """Learn from the English headlines, each once, so that copies make no topic of their own.
 
         Headlines start in arbitrary topics. Each iteration of expectation maximisation is then one
         pass: share out every headline among the topics, and count the terms by those shares.
         """
-        headlines = stop_words.with_terms(cleaned.select("clean_headline").distinct())
-        texts = materialize(headlines.select("terms"))
+        headlines = cleaned.where(is_in_english()).select("clean_headline").distinct()
+        texts = materialize(stop_words.with_terms(headlines).select("terms"))
         start = F.pmod(F.xxhash64("terms", F.lit(seed)), topic_count)
         counts = (
             texts.withColumn("topic", start)

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsmill.functions.text import words
+from newsmill.functions.text import headline_language, words
 from newsmill.operators.lookup import MAX_INLINE_BYTES, Lookup
 
 Scorer = Callable[[DataFrame], DataFrame]
@@ -59,8 +59,7 @@ class Lexicon:
 
         A translated headline is looked up in English, any other in the article's own language.
         """
-        language = F.expr("CASE WHEN en_title IS NOT NULL THEN 'en' ELSE language END")
-        matched = self.match(articles, F.col("clean_headline"), language, "_match")
+        matched = self.match(articles, F.col("clean_headline"), headline_language(), "_match")
         return matched.withColumns(
             {"matched_words": F.col("_match.words"), "sentiment_score": mean_weight("_match")}
         ).drop("_match")

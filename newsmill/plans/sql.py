@@ -35,7 +35,14 @@ INGEST_JSON_OVERWRITE = statement(
     GROUP BY ALL"""
 )
 
-INGEST_CSV_MONTH = statement("SELECT * EXCLUDE (file_id, ragged, quarter) FROM timed_exports WHERE year = 2021 AND month = 1")
+RECORDS_OF_TIMED_FILES = statement(
+    """SELECT file_id, article_id, title, published_ts, published_ts IS NOT NULL AS written
+    FROM parsed_records SEMI JOIN dump_time_fields USING (file_id) WHERE record IS NOT NULL"""
+)
+
+INGEST_CSV_MONTH = statement(
+    "SELECT * EXCLUDE (file_id, ragged, quarter) FROM timed_exports WHERE year = 2021 AND month = 1"
+)
 
 INGEST_NEW_DUMPS_ONLY = statement(
     """SELECT file_id, CASE WHEN delivered_at < '2021-01-01' THEN 1 ELSE 2 END AS run_number,

@@ -71,9 +71,11 @@ def merge_latest_versions(table: PartitionedTable, articles: DataFrame) -> list[
     """Merge timed articles into the table of latest versions; return the months that changed.
 
     The version collected last wins, with ties decided by the other columns and null lowest. So
-    neither the order of deliveries nor merging one twice makes a difference.
+    neither the order of deliveries nor merging one twice makes a difference. A record without an
+    id is no version of any article, and stays out.
     """
-    versions = articles.withColumn("collected_ts", parse_time(F.col("collected_at")))
+    identified = articles.where("article_id IS NOT NULL")
+    versions = identified.withColumn("collected_ts", parse_time(F.col("collected_at")))
     latest = versions.groupBy("article_id").agg(F.max(F.struct(*table.columns)).alias("version"))
     latest = latest.select("version.*")
     table.finish_pending_steps()

@@ -39,3 +39,18 @@ def corpus_folder(data_root) -> str:
 @pytest.fixture
 def lake(spark, tmp_path) -> Lake:
     return Lake(spark, str(tmp_path / "lake"))
+
+
+@pytest.fixture
+def settings(spark):
+    """Changes Spark settings for the length of one test."""
+    before = {}
+
+    def change(new: dict) -> None:
+        for key, value in new.items():
+            before.setdefault(key, spark.conf.get(key))
+            spark.conf.set(key, value)
+
+    yield change
+    for key, value in before.items():
+        spark.conf.set(key, value)

@@ -4,10 +4,15 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
+from datetime import datetime
+from itertools import count
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from newsmill.corpus import TABLES
 from newsmill.operators.cleaning import clean_headlines, keep_timed
@@ -33,6 +38,44 @@ def cleaned(spark: SparkSession, *articles: dict) -> DataFrame:
     return clean_headlines(timed(spark, *articles))
 
 
+def dumps_table(spark: SparkSession, dumps: list[tuple[str, str]]) -> DataFrame:
+    """Archived dumps from their layouts and bodies, numbered from 0."""
+    rows = [(n, datetime(2021, 1, 1), body, layout) for n, (layout, body) in enumerate(dumps)]
+    return table(spark, "dump_files", rows)
+
+
+def write_files(folder: Path, bodies: dict[str, str]) -> str:
+    folder.mkdir(parents=True, exist_ok=True)
+    for name, body in bodies.items():
+        (folder / name).write_bytes(body.encode())
+    return str(folder)
+
+
+class InjectedFailure(Exception):
+    pass
+
+
+@contextmanager
+def failing(owner: object, function: str, after: int = 0) -> Iterator[None]:
+    """Expect the block to be stopped by a function that fails once it was called ``after`` times."""
+    real, calls = getattr(owner, function), count()
+
+    def stand_in(*arguments, **named):
+        if next(calls) >= after:
+            raise InjectedFailure("failure injected by the test")
+        return real(*arguments, **named)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="injected by the test"):
+        patch.setattr(owner, function, stand_in)
+        yield
+
+
+def applied(spark: SparkSession, function: Callable[[Column], Column], texts: Iterable) -> list:
+    """The value of a column function for each text, in order."""
+    rows = spark.createDataFrame([(text,) for text in texts], "text string")
+    return [row[0] for row in rows.select(function(rows.text)).collect()]
+
+
 def bag(rows: DataFrame, *columns: str) -> Counter:
     """The rows, or some of their columns, as a multiset of tuples."""
     return Counter(map(tuple, (rows.select(*columns) if columns else rows).collect()))
