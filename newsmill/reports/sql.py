@@ -276,3 +276,30 @@ STORY_THREADS = statement(
             <= least(a.published_ts, b.published_ts) + INTERVAL 48 HOURS""",
     reachable=_REACHABLE,
 )
+
+# The true values behind the estimates, by which the tests check their error bounds.
+
+EXACT_DISTINCT_BY_PERIOD = statement(
+    """SELECT period_name, count(*), count(DISTINCT article_id), count(DISTINCT clean_headline)
+    FROM (
+        SELECT *, unnest([strftime(published_ts, '%Y-%m'), year || '-Q' || quarter, year::VARCHAR])
+            AS period_name
+        FROM cleaned_articles)
+    GROUP BY period_name"""
+)
+
+SORTED_COLLECTION_LAGS = statement(
+    """SELECT (year, quarter, language),
+        list_sort(list(floor(epoch(collected_ts)) - floor(epoch(published_ts))))
+    FROM timed_articles WHERE collected_ts IS NOT NULL GROUP BY year, quarter, language"""
+)
+
+EXACT_TERM_OCCURRENCES = statement(
+    """SELECT year, term, count(*), sum(count(*)) OVER (PARTITION BY year)
+    FROM (SELECT year, unnest(string_split(clean_headline, ' ')) AS term FROM cleaned_articles)
+    ANTI JOIN stop_words ON token = term GROUP BY year, term"""
+)
+
+EXACT_QUARTER_TOTALS = statement(
+    "SELECT year, quarter, count(*), avg(score) FROM scored_articles GROUP BY year, quarter"
+)

@@ -6,10 +6,11 @@ import pytest
 
 from newsmill.session import build_session
 from newsmill.storage.lake import Lake
+from tests.odd_corpus import write_odd_corpus
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     # Python converts timestamps to and from Spark in the zone of the process.
     os.environ["TZ"] = "UTC"
     time.tzset()
@@ -19,6 +20,7 @@ def spark():
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "OFF",
@@ -36,6 +38,11 @@ def corpus_folder(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_folder(spark, tmp_path_factory) -> str:
+    return write_odd_corpus(spark, tmp_path_factory.mktemp("odd"))
+
+
 @pytest.fixture
 def lake(spark, tmp_path) -> Lake:
     return Lake(spark, str(tmp_path / "lake"))

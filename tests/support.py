@@ -94,8 +94,9 @@ def data_files(root: object) -> set[str]:
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
     """DuckDB with the tables of a corpus folder as views."""
     connection = duckdb.connect()
-    for name in TABLES:
-        connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+    for path in Path(folder).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.read_parquet(str(files)).create_view(path.stem)
     return connection
 
 

@@ -7,14 +7,23 @@ import pytest
 from tests.support import assert_matches_sql
 
 
-def stated_queries():
-    for package in ("plans", "serving", "quality", "reports", "streaming"):
+def stated_queries(*packages: str, reading: str = ""):
+    for package in packages:
         queries = import_module(f"newsmill.{package}.queries")
         for name, sql in vars(import_module(f"newsmill.{package}.sql")).items():
-            if name.isupper() and not name.startswith("_") and hasattr(queries, name.lower()):
+            if name[0].isupper() and hasattr(queries, name.lower()) and reading in sql:
                 yield pytest.param(getattr(queries, name.lower()), sql, id=name.lower())
 
 
-@pytest.mark.parametrize(("query", "sql"), list(stated_queries()))
-def test_query_matches_sql(spark, corpus_folder, query, sql):
+@pytest.mark.parametrize(
+    ("query", "sql"), list(stated_queries("plans", "serving", "quality", "reports", "streaming"))
+)
+def test_on_the_sample_corpus(spark, corpus_folder, query, sql):
     assert_matches_sql(query(spark, corpus_folder), sql, corpus_folder)
+
+
+@pytest.mark.parametrize(
+    ("query", "sql"), list(stated_queries("serving", "quality", "reports", reading="FROM articles"))
+)
+def test_on_odd_rows(spark, odd_folder, query, sql):
+    assert_matches_sql(query(spark, odd_folder), sql, odd_folder)
