@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from newsmill.operators.cleaning import clean_headlines, keep_timed
 from newsmill.operators.gazetteer import Gazetteer
@@ -11,6 +12,10 @@ from newsmill.operators.terms import StopWords
 from newsmill.schema import ARTICLE_COLUMNS, ddl
 from newsmill.session import configure
 from newsmill.sources.feed import MESSAGE_COLUMNS
+from newsmill.storage.locations import Location
+
+# Below the first size a table is not worth a shuffle. Writers keep row groups below the second.
+_SMALL_TABLE_BYTES, _ROW_GROUP_BYTES = 1 << 20, 128 << 20
 
 _FILE_COLUMNS = {"file_id": "bigint", "delivered_at": "timestamp", "body": "string"}
 
@@ -34,19 +39,27 @@ class Corpus:
         self.folder = str(folder).rstrip("/")
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.schema(ddl(TABLES[name])).parquet(f"{self.folder}/{name}.parquet")
+        return self.spark.read.schema(ddl(TABLES[name])).parquet(self._path_of(name))
+
+    def spread(self, name: str) -> DataFrame:
+        """A table for costly work on each row, dealt out to all cores if its scan would use few.
 
-    def articles(self) -> DataFrame:
-        """Every collected record, as it came."""
-        return self.table("articles")
+        A row group is read by a single task. A table that has enough of them is not shuffled.
+        """
+        rows, cores = self.table(name), self.spark.sparkContext.defaultParallelism
+        size = Location(self.spark, self._path_of(name)).size()
+        if not _SMALL_TABLE_BYTES < size < cores * _ROW_GROUP_BYTES:
+            return rows
+        tasks_with_rows = len(rows.select(F.spark_partition_id()).distinct().take(cores))
+        return rows.repartition(cores) if 2 * tasks_with_rows <= cores else rows
 
     def timed(self) -> DataFrame:
         """What the raw zone would hold: the articles with a valid publication time."""
-        return keep_timed(self.articles())
+        return keep_timed(self.table("articles"))
 
     def cleaned(self) -> DataFrame:
         """The timed articles that have a headline, not yet scored."""
-        return clean_headlines(self.timed())
+        return clean_headlines(keep_timed(self.spread("articles")))
 
     def lexicon(self) -> Lexicon:
         return Lexicon(self.table("sentiment_lexicon"))
@@ -60,3 +73,6 @@ class Corpus:
     def scored(self) -> DataFrame:
         """The cleaned articles with their lexicon sentiment."""
         return self.lexicon()(self.cleaned())
+
+    def _path_of(self, name: str) -> str:
+        return f"{self.folder}/{name}.parquet"

@@ -6,6 +6,7 @@ own JSON type, so files with different schemas can be read in one scan.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -83,11 +84,9 @@ def first_named(record: Column, names: Sequence[str]) -> Column:
     The result is a struct of ``rank``, the position in ``names``, and ``name``, as the record
     spells it. The least of such structs is the best field.
     """
-    wanted = F.split(F.lit(" ".join(names).lower()), " ")
-    ranked = F.transform(
-        F.map_keys(record),
-        lambda key: F.struct(
-            F.array_position(wanted, F.lower(key)).alias("rank"), key.alias("name")
-        ),
+    ranks = {name.lower(): rank for rank, name in enumerate(names, 1)}
+    rank_of = F.from_json(F.lit(json.dumps(ranks)), "map<string, int>")
+    named = F.filter(F.map_keys(record), lambda key: rank_of[F.lower(key)].isNotNull())
+    return F.array_min(
+        F.transform(named, lambda key: F.struct(rank_of[F.lower(key)].alias("rank"), key.alias("name")))
     )
-    return F.array_min(F.filter(ranked, lambda field: field["rank"] > 0))

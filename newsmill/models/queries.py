@@ -35,7 +35,7 @@ def sentiment_model_training(spark: SparkSession, folder: str) -> DataFrame:
     lake, corpus = Lake.scratch(spark), Corpus(spark, folder)
     labels = corpus.table("sentiment_labels")
     rated, found = materialize_measured(
-        rated_headlines(clean_headlines(corpus.articles()), labels),
+        rated_headlines(clean_headlines(corpus.spread("articles")), labels),
         usable=F.count("*"),
         training_mean=F.expr(f"coalesce(avg(if({_HELD_OUT}, NULL, rating)), 0)"),
     )
@@ -108,7 +108,7 @@ def quarterly_topic_stats(spark: SparkSession, folder: str) -> DataFrame:
     lake.store_report("topic_terms", model.leading_terms())
     columns = {"language": "string", "topic": "int", "article_count": "bigint", "avg_sentiment": "double"}
     table = lake.table("topic_stats", Quarter, columns)
-    glossed = with_english_gloss(corpus.scored(), learn_glossary(corpus.articles()))
+    glossed = with_english_gloss(corpus.scored(), learn_glossary(corpus.spread("articles")))
     assigned = model.assign(glossed, stop_words, text="gloss", always=True)
     table.replace(quarterly_sentiment(assigned, ["language", "topic"]))
     return table.read().select("year", "quarter", *columns)
@@ -117,7 +117,7 @@ def quarterly_topic_stats(spark: SparkSession, folder: str) -> DataFrame:
 def named_entity_recognition(spark: SparkSession, folder: str) -> DataFrame:
     """The names in every article's own title, and whether the list of known entities has each."""
     corpus = Corpus(spark, folder)
-    articles, entities = corpus.articles(), corpus.table("entity_names")
+    articles, entities = corpus.spread("articles"), corpus.table("entity_names")
     model = NameModel.train(articles, entities)
     model.save(Lake.scratch(spark).path("models/names"))
     names = model.recognise(articles.select("article_id", "language", "title"))
@@ -128,11 +128,11 @@ def named_entity_recognition(spark: SparkSession, folder: str) -> DataFrame:
 
 def translation_glossary(spark: SparkSession, folder: str) -> DataFrame:
     """Each language's title words with the English words that they are translated as."""
-    return learn_glossary(Corpus(spark, folder).articles())
+    return learn_glossary(Corpus(spark, folder).spread("articles"))
 
 
 def news_event_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Every cleaned article with the news event that it reports, across wordings and languages."""
     corpus = Corpus(spark, folder)
-    glossary = learn_glossary(corpus.articles())
+    glossary = learn_glossary(corpus.spread("articles"))
     return cluster_events(corpus.cleaned(), corpus.stop_words(), glossary)

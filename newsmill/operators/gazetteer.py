@@ -14,48 +14,63 @@ class Gazetteer:
     """Entities by name: ``entity_id``, ``entity_type`` and a ``phrase`` of lower-case words.
 
     A *mention* is a run of whole words that equals a phrase and is not inside a longer such run.
-    Runs that merely overlap both count. The work is linear in the length of the text.
+    Runs that merely overlap both count. The work is linear in the length of the text, and a word
+    with which no name begins costs a single lookup.
     """
 
     def __init__(self, names: DataFrame, max_inline_bytes: int = MAX_INLINE_BYTES) -> None:
-        self._longest = names.agg(F.max(F.size(words("phrase")))).first()[0] or 1
-        entities = F.array_sort(F.collect_list(F.struct("entity_id", "entity_type")))
+        first_word, length = words("phrase")[0], F.size(words("phrase"))
+        longest_first = F.sort_array(F.collect_set(length), asc=False)
+        entities = F.sort_array(F.collect_list(F.struct("entity_id", "entity_type")))
+        self._longest = names.agg(F.max(length)).first()[0] or 1
+        self._lengths = Lookup(names.groupBy(first_word).agg(longest_first), max_inline_bytes)
         self._entities = Lookup(names.groupBy("phrase").agg(entities), max_inline_bytes)
 
     def with_mentions(self, rows: DataFrame, text_words: Column) -> DataFrame:
-        """Add the array ``mentions``: ``word_position`` from 1, ``length``, ``phrase``, ``entities``."""
-        lengths = range(1, self._longest + 1)
-
-        def run_of(length: int) -> str:
-            return ", ' ', ".join(f"get(_words, i + {offset})" for offset in range(length))
-
-        # All runs of one word, then all of two, and so on; null where a run passes the end.
-        runs = ", ".join(f"transform(_words, (word, i) -> concat({run_of(n)}))" for n in lengths)
-        found = "_found[({length} - 1) * size(_words) + {start}]"
-        longest_first = " ".join(
-            f"WHEN {found.format(length=n, start='i')} IS NOT NULL THEN {n}" for n in lengths[::-1]
-        )
-        not_covered = " AND ".join(
-            f"coalesce(get(_lengths, i - {back}), 0) < length + {back}" for back in lengths
+        """Add ``mentions``: ``word_position`` (from 1), ``length``, ``phrase`` and ``entities``."""
+        worded = rows.withColumn("_words", text_words)
+        begun = self._lengths.values_of(worded, F.col("_words"), "_lengths")
+        runs = begun.withColumn("_runs", _candidate_runs(F.col("_words"), F.col("_lengths")))
+        named = self._entities.values_of(runs, F.col("_runs.phrase"), "_entities")
+        listed = F.zip_with(
+            "_runs",
+            "_entities",
+            lambda run, found: F.when(found.isNotNull(), run.withField("entities", found)),
         )
-        mentions = f"""
-            transform(
-                array_compact(transform(_lengths, (length, i) -> if(length > 0 AND {not_covered}, i, NULL))),
-                start -> named_struct(
-                    'word_position', start + 1,
-                    'length', _lengths[start],
-                    'phrase', array_join(slice(_words, start + 1, _lengths[start]), ' '),
-                    'entities', {found.format(length="_lengths[start]", start="start")}))"""
-        worded = rows.withColumn("_words", once(text_words))
         return (
-            self._entities.values_of(worded, F.expr(f"concat({runs})"), "_found")
-            .withColumn("_lengths", F.expr(f"transform(_words, (word, i) -> CASE {longest_first} ELSE 0 END)"))
-            .withColumn("mentions", once(F.expr(mentions)))
-            .drop("_words", "_found", "_lengths")
+            named.withColumn("_listed", F.array_compact(listed))
+            .withColumn("mentions", once(self._outermost(F.col("_listed"))))
+            .drop("_words", "_lengths", "_runs", "_entities", "_listed")
         )
 
     def with_entity_ids(self, cleaned: DataFrame) -> DataFrame:
-        """Add ``entity_ids``: the different entities that a headline mentions, in ascending order."""
-        ids = F.expr("array_sort(array_distinct(flatten(mentions.entities).entity_id))")
+        """Add ``entity_ids``: the different entities that a headline mentions, ascending."""
+        ids = F.expr("sort_array(array_distinct(flatten(mentions.entities).entity_id))")
         mentioned = self.with_mentions(cleaned, words("clean_headline"))
         return mentioned.withColumn("entity_ids", ids).drop("mentions")
+
+    def _outermost(self, runs: Column) -> Column:
+        """Drop the runs inside another one. Only the few just before a run can reach its end."""
+
+        def end(run: Column) -> Column:
+            return run.word_position + run.length
+
+        def stands_alone(run: Column, number: Column) -> Column:
+            nearby = F.sequence(F.greatest(number - self._longest**2, F.lit(0)), number)
+            return F.forall(nearby, lambda other: (other == number) | (end(runs[other]) < end(run)))
+
+        return F.filter(runs, stands_alone)
+
+
+def _candidate_runs(text: Column, lengths: Column) -> Column:
+    """The runs that begin like a name and are as long as it, by position and longest first."""
+
+    def run(start: Column, length: Column) -> Column:
+        # Unlike indexing, a slice would take time in proportion to the whole text.
+        own = F.transform(F.sequence(start, start + length - 1), lambda index: F.get(text, index))
+        position, phrase = (start + 1).alias("word_position"), F.concat_ws(" ", own).alias("phrase")
+        return F.struct(position, length.alias("length"), phrase)
+
+    per_word = F.transform(lengths, lambda own, start: F.transform(own, lambda n: run(start, n)))
+    runs = F.flatten(F.array_compact(per_word))
+    return F.filter(runs, lambda run: run.word_position + run.length - 1 <= F.size(text))

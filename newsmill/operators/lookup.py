@@ -22,11 +22,10 @@ class Lookup:
     def __init__(self, entries: DataFrame, max_inline_bytes: int = MAX_INLINE_BYTES) -> None:
         self._entries = entries.toDF("key", "value")
         encoded = self._entries.selectExpr("crc32(key) AS hash", "to_json(map(key, value)) AS json")
-        count, size = encoded.selectExpr("count(*)", "sum(octet_length(json))").first()
-        self.is_inline = (size or 0) <= max_inline_bytes
+        size = encoded.selectExpr("coalesce(sum(octet_length(json)), 0)").first()[0]
+        self.is_inline = size <= max_inline_bytes
         if self.is_inline:
-            self._bucket_count = max(count, 1)
-            self._buckets = self._as_constant(encoded.collect())
+            self._inline(encoded.collect())
 
     def values_of(self, rows: DataFrame, keys: Column, name: str) -> DataFrame:
         """Add the array ``name``: the value of each of ``keys``, null for a key without one."""
@@ -34,28 +33,32 @@ class Lookup:
             return rows.withColumn(name, F.transform(keys, self._value_of))
         return self._join(rows, keys, name)
 
-    def _as_constant(self, encoded: list[Row]) -> Column:
-        # Spark searches a map from its start, so the keys are spread over many tiny maps.
-        buckets: list[list[str]] = [[] for _ in range(self._bucket_count)]
+    def _inline(self, encoded: list[Row]) -> None:
+        # Spark searches a map from its start, so the keys are spread over many tiny maps by the
+        # last bits of their hash.
+        self._mask = (1 << len(encoded).bit_length()) - 1
+        buckets: list[list[str]] = [[] for _ in range(self._mask + 1)]
         for entry in encoded:
-            buckets[entry.hash % self._bucket_count].append(entry.json[1:-1])
+            buckets[entry.hash & self._mask].append(entry.json[1:-1])
         maps = ",".join("{" + ",".join(members) + "}" for members in buckets)
         value_type = self._entries.schema["value"].dataType.simpleString()
-        return F.from_json(F.lit(f"[{maps}]"), f"array<map<string, {value_type}>>")
+        self._buckets = F.from_json(F.lit(f"[{maps}]"), f"array<map<string, {value_type}>>")
 
     def _value_of(self, key: Column) -> Column:
-        return self._buckets[(F.crc32(key) % self._bucket_count).cast("int")][key]
+        return self._buckets[F.crc32(key).bitwiseAND(self._mask).cast("int")][key]
 
     def _join(self, rows: DataFrame, keys: Column, name: str) -> DataFrame:
         keyed = rows.withColumn("_keys", keys).withColumn("_text", digest(F.to_json("_keys")))
-        in_order = F.array_sort(F.collect_list(F.struct("position", "value")))["value"]
+        in_order = F.array_sort(
+            F.collect_list(F.struct("position", "value")), lambda a, b: a.position - b.position
+        )
         found = (
             keyed.select("_text", "_keys")
             .distinct()
             .select("_text", F.posexplode("_keys").alias("position", "key"))
             .join(self._entries, "key", "left")
             .groupBy("_text")
-            .agg(in_order.alias("_values"))
+            .agg(in_order["value"].alias("_values"))
         )
         values = F.when(F.size("_keys") == 0, F.array()).otherwise(F.col("_values"))
         joined = join_per_key(keyed, found, ["_text"], "left")

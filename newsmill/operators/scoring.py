@@ -48,42 +48,34 @@ class Lexicon:
 
     def __init__(self, entries: DataFrame, max_inline_bytes: int = MAX_INLINE_BYTES) -> None:
         self.entries = entries
-        single_words = entries.where(~F.col("token").contains(" "))
-        self._weights = Lookup(
-            single_words.select(_key(F.col("token"), F.col("language")), "weight"),
-            max_inline_bytes,
-        )
+        by_language = F.map_from_entries(F.collect_set(F.struct("language", "weight")))
+        self._tokens = Lookup(entries.groupBy("token").agg(by_language), max_inline_bytes)
 
     def __call__(self, articles: DataFrame) -> DataFrame:
         """Add ``matched_words`` and ``sentiment_score``, their mean weight or 0 without any.
 
         A translated headline is looked up in English, any other in the article's own language.
         """
-        matched = self.match(articles, F.col("clean_headline"), headline_language(), "_match")
+        matched = self.match(articles, F.col("clean_headline"), headline_language(), "_weights")
         return matched.withColumns(
-            {"matched_words": F.col("_match.words"), "sentiment_score": mean_weight("_match")}
-        ).drop("_match")
+            {"matched_words": F.size("_weights"), "sentiment_score": mean_weight("_weights")}
+        ).drop("_weights")
 
     def match(self, rows: DataFrame, text: Column, language: Column, name: str) -> DataFrame:
-        """Add the struct ``name``: how many ``words`` of a text are listed, and their ``weight``.
+        """Add the array ``name``: the weights of a normalised text's listed words, repeats too.
 
-        The text must be normalised. Repeated words count each time, and the weight is their sum.
+        They are sorted, so that not even the rounding of their sum depends on the word order.
         """
-        keys = F.transform(words(text), lambda word: _key(word, language))
-        total = F.expr(
-            """aggregate(
-                filter(_weights, weight -> weight IS NOT NULL),
-                named_struct('words', 0, 'weight', 0D),
-                (seen, weight) ->
-                    named_struct('words', seen.words + 1, 'weight', seen.weight + weight))"""
-        )
-        return self._weights.values_of(rows, keys, "_weights").withColumn(name, total).drop("_weights")
+        weights = F.transform(F.array_compact("_listed"), lambda by_language: by_language[language])
+        listed = self._tokens.values_of(rows, words(text), "_listed")
+        return listed.withColumn(name, F.sort_array(F.array_compact(weights))).drop("_listed")
 
 
-def mean_weight(match: str) -> Column:
-    """The mean weight of the words in a column made by :meth:`Lexicon.match`; 0 without any."""
-    return F.expr(f"{match}.weight / greatest({match}.words, 1)")
+def total_weight(weights: str) -> Column:
+    """The sum of a column made by :meth:`Lexicon.match`."""
+    return F.aggregate(weights, F.lit(0.0), lambda total, weight: total + weight)
 
 
-def _key(token: Column, language: Column) -> Column:
-    return F.concat(token, F.lit(" "), language)
+def mean_weight(weights: str) -> Column:
+    """The mean of a column made by :meth:`Lexicon.match`; 0 if no word was listed."""
+    return total_weight(weights) / F.greatest(F.size(weights), F.lit(1))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from newsmill.operators.scoring import Scorer, neutral_scorer
 from newsmill.periods import ALL_MONTHS, Month, MonthRange
-from newsmill.plans.clean import store_cleaned
+from newsmill.plans.clean import clean_months
 from newsmill.plans.curate import curate_quarters
 from newsmill.plans.ingest import Delivery
 from newsmill.sources.dumps import read_records
@@ -78,8 +78,7 @@ class Backfill:
     def clean(self, only: Container[Month] = ALL_MONTHS) -> None:
         """Clean the ingested months that are not clean yet, or those of them within ``only``."""
         for step in batched((m for m in self._uncleaned() if m in only), self.months_per_step):
-            written = store_cleaned(self.lake, self.lake.raw.read_stored(step), self.scorer, step)
-            self._record("cleaned", step, written.rows)
+            self._record("cleaned", step, clean_months(self.lake, step, self.scorer).written.rows)
 
     def curate(self) -> None:
         """Aggregate the quarters of the range, once all its months are clean."""

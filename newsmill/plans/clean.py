@@ -37,24 +37,13 @@ def enrich(
 
 
 def store_cleaned(
-    lake: Lake,
-    articles: DataFrame,
-    scorer: Scorer = neutral_scorer,
-    scope: Container[Month] = (),
-    keep_marks: bool = False,
+    lake: Lake, articles: DataFrame, scorer: Scorer = neutral_scorer, keep_marks: bool = False
 ) -> WriteReport:
-    """Clean timed articles and replace their months, and those in ``scope``, in the cleaned zone.
+    """Clean timed articles from any source, and replace their months in the cleaned zone.
 
-    The report's measure ``unscored`` counts the rows whose score was missing or outside [-1, 1].
-    They are kept, with a null score.
+    They are gathered by month first, so that the shuffle does not carry their headlines twice.
     """
-    written = lake.cleaned.replace(
-        enrich(articles, scorer, keep_marks),
-        scope,
-        unscored=F.expr("count_if(sentiment_score IS NULL)"),
-    )
-    log.info("%d scores failed the range check; %s", written.measures["unscored"], written)
-    return written
+    return _replace_months(lake, lake.cleaned.gather(articles), (), scorer, keep_marks)
 
 
 def clean_months(
@@ -63,10 +52,27 @@ def clean_months(
     scorer: Scorer = neutral_scorer,
     keep_marks: bool = False,
 ) -> CleanReport:
-    """Rebuild ``months`` of the cleaned zone from the raw zone, reading no other month."""
+    """Rebuild ``months`` of the cleaned zone from the raw zone, reading no other month.
+
+    Both zones are stored by month, so nothing is shuffled.
+    """
     raw = lake.raw.read_stored(months)
-    written = store_cleaned(lake, raw, scorer, months, keep_marks)
+    written = _replace_months(lake, raw, months, scorer, keep_marks)
     # Counting Parquet rows reads only the footers of the files.
     report = CleanReport(written, raw.count() - written.total)
     log.info("%d rows without a headline dropped", report.dropped_count)
     return report
+
+
+def _replace_months(
+    lake: Lake, articles: DataFrame, scope: Container[Month], scorer: Scorer, keep_marks: bool
+) -> WriteReport:
+    """The measure ``unscored`` counts the rows kept with a null score, as theirs was not valid."""
+    written = lake.cleaned.replace(
+        enrich(articles, scorer, keep_marks),
+        scope,
+        gathered=True,
+        unscored=F.expr("count_if(sentiment_score IS NULL)"),
+    )
+    log.info("%d scores failed the range check; %s", written.measures["unscored"], written)
+    return written

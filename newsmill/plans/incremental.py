@@ -8,14 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsmill.operators.groups import join_per_key
-from newsmill.sources.dumps import (
-    layout_of,
-    profile_files,
-    split_records,
-    timed_by_file,
-    with_article_fields,
-)
-from newsmill.sources.files import read_files_with_arrival
+from newsmill.sources.dumps import layout_of, profile_files, split_records, timed_by_file
+from newsmill.sources.files import DeliveredFiles
 from newsmill.storage.scratch import materialize_measured
 from newsmill.storage.tables import PartitionedTable
 
@@ -24,7 +18,7 @@ log = logging.getLogger(__name__)
 
 def offered_dumps(spark: SparkSession, source: str, layout: str = "auto") -> DataFrame:
     """The files under a wildcard in the form that :meth:`DumpLedger.ingest` takes."""
-    files = read_files_with_arrival(spark, source).withColumnRenamed("source_file", "file_id")
+    files = DeliveredFiles(spark, source).whole().withColumnRenamed("source_file", "file_id")
     return files.withColumn("layout", layout_of(F.col("file_id"), layout))
 
 
@@ -79,7 +73,7 @@ class DumpLedger:
             return 0
         wanted = self.entries([run]).where("rows_written > 0")
         recent = _arrived_since(dumps, wanted.agg(_first_arrival()).first()[0])
-        records = timed_by_file(with_article_fields(split_records(recent)), wanted, "file_id")
+        records = timed_by_file(split_records(recent), wanted, "file_id")
         written = self.raw.append_once(step, records.where("published_ts IS NOT NULL"))
         log.info("run %d: %s", run, written)
         return written.total
@@ -99,7 +93,7 @@ def _new_entries(
 ) -> DataFrame:
     # Bodies are reduced to digests and counts where they are read, and never shuffled.
     digests = dumps.select("file_id", F.sha2("body", 256).alias("digest"))
-    counts = profile_files(with_article_fields(split_records(dumps)), "file_id")
+    counts = profile_files(split_records(dumps), "file_id")
     new = unseen.join(digests, "file_id").withColumn("run_number", F.lit(run))
     known = new.unionByName(earlier.select(new.columns)) if earlier else new
     firsts = known.groupBy("digest").agg(

@@ -9,14 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsmill.periods import ALL_MONTHS, Month, MonthRange
-from newsmill.schema import TIME_FIELDS
-from newsmill.sources.dumps import (
-    dumps_as_raw,
-    profile_files,
-    read_records,
-    timed_by_file,
-    with_article_fields,
-)
+from newsmill.sources.dumps import profile_files, read_records, timed_by_field, timed_by_file
 from newsmill.sources.exports import exports_as_raw, read_exports
 from newsmill.storage.scratch import materialize, materialize_measured
 from newsmill.storage.tables import PartitionedTable, WriteReport
@@ -25,6 +18,9 @@ log = logging.getLogger(__name__)
 
 _FILES_NAMED_IN_LOG = 100
 
+# The paths of about a million files.
+_MAX_BROADCAST_BYTES = 128 * 1024 * 1024
+
 
 @dataclass(frozen=True)
 class DumpProfile:
@@ -36,19 +32,27 @@ class DumpProfile:
     record_count: int
     corrupt_count: int
     timed_count: int
+    path_bytes: int
 
     @classmethod
-    def take(cls, articles: DataFrame) -> DumpProfile:
+    def take(cls, records: DataFrame) -> DumpProfile:
         files, totals = materialize_measured(
-            profile_files(articles).drop("usable_count"),
+            profile_files(records).drop("usable_count"),
             file_count=F.count("*"),
             refused_count=F.expr("count_if(time_field IS NULL)"),
             record_count=F.sum("record_count"),
             corrupt_count=F.sum("corrupt_count"),
             timed_count=F.sum("timed_count"),
+            path_bytes=F.sum(F.octet_length("source_file")),
         )
         return cls(files, **{name: total or 0 for name, total in totals.items()})
 
+    @property
+    def time_ranks(self) -> DataFrame:
+        """Each file's time field. Unless it is too large to broadcast, no record is shuffled to it."""
+        ranks = self.files.select("source_file", "time_rank")
+        return F.broadcast(ranks) if self.path_bytes <= _MAX_BROADCAST_BYTES else ranks
+
     @property
     def refused_files(self) -> DataFrame:
         """The files without a time field, and the fields that they have instead."""
@@ -79,15 +83,14 @@ class Delivery:
         Finding those takes a pass over the dumps. A caller who knows that all use the same
         ``time_field`` saves that pass, and gets no profile.
         """
-        articles = with_article_fields(records, [time_field] if time_field else TIME_FIELDS)
         if time_field:
-            return cls(dumps_as_raw(articles), None)
-        profile = DumpProfile.take(articles)
+            return cls(timed_by_field(records, time_field), None)
+        profile = DumpProfile.take(records)
         log.info("%s", profile)
         if profile.refused_count:
             for file, names in profile.refused_files.take(_FILES_NAMED_IN_LOG):
                 log.warning("refused %s: no time field among its fields %s", file, names)
-        return cls(timed_by_file(articles, profile.files), profile)
+        return cls(timed_by_file(records, profile.time_ranks), profile)
 
     @property
     def articles(self) -> DataFrame:

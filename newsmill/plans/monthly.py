@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from newsmill.operators.scoring import Scorer, neutral_scorer
 from newsmill.periods import ALL_MONTHS, Month, MonthRange
-from newsmill.plans.clean import store_cleaned
+from newsmill.plans.clean import clean_months
 from newsmill.plans.curate import curate_quarters
 from newsmill.plans.ingest import Delivery
 from newsmill.sources.dumps import read_records
@@ -54,8 +54,7 @@ def rescore(
     lake: Lake, scorer: Scorer, months: MonthRange = ALL_MONTHS
 ) -> tuple[WriteReport, WriteReport]:
     """Rebuild the cleaned and curated zones from the stored raw zone, which is left as it is."""
-    cleaned = store_cleaned(lake, lake.raw.read_stored(months), scorer, scope=months)
-    return cleaned, curate_quarters(lake, months)
+    return clean_months(lake, months, scorer).written, curate_quarters(lake, months)
 
 
 def process_dumps(

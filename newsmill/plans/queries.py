@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from newsmill.corpus import Corpus
 from newsmill.operators.cleaning import collected_between
+from newsmill.operators.scoring import total_weight
 from newsmill.periods import Month, MonthRange
 from newsmill.plans.clean import clean_months, store_cleaned
 from newsmill.plans.compact import compact
@@ -177,8 +178,8 @@ def custom_scorer_enrich(spark: SparkSession, folder: str) -> DataFrame:
     lexicon = corpus.lexicon()
 
     def summed_english_weights(articles: DataFrame) -> DataFrame:
-        matched = lexicon.match(articles, F.col("clean_headline"), F.lit("en"), "match")
-        return matched.withColumn("sentiment_score", F.col("match.weight")).drop("match")
+        matched = lexicon.match(articles, F.col("clean_headline"), F.lit("en"), "weights")
+        return matched.withColumn("sentiment_score", total_weight("weights")).drop("weights")
 
     store_cleaned(lake, corpus.timed(), summed_english_weights)
     curated = _curated_with(lake, {"scored_count": "count(sentiment_score)"})

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from newsmill.functions.json_values import first_named, json_type
 from newsmill.functions.times import parse_export_time, parse_time
 from newsmill.schema import EXPORT_COLUMNS, TIME_FIELDS
-from newsmill.sources.dumps import profile_files, split_records, with_article_fields
+from newsmill.sources.dumps import profile_files, split_records
 from newsmill.sources.exports import field, split_exports
 
 # The fields that cleaning and aggregation depend on. Each must be a JSON string or null.
@@ -21,7 +21,7 @@ REQUIRED_FIELDS = ("title", "en-title", "language", "source-name")
 
 def audit_dumps(dumps: DataFrame) -> DataFrame:
     """Per dump, its time field and how many records are accepted, or rejected for which reason."""
-    profiles = profile_files(with_article_fields(split_records(dumps)), "file_id")
+    profiles = profile_files(split_records(dumps), "file_id")
     counts = profiles.selectExpr(
         "file_id",
         "time_field",
@@ -95,7 +95,7 @@ def audit_exports(exports: DataFrame) -> DataFrame:
         .withColumn("published_at", field("published_at"))
         .groupBy("file_id", "header")
         .agg(
-            F.count("record").alias("record_count"),
+            F.count("fields").alias("record_count"),
             F.expr("count_if(array_size(fields) != size(header)) AS ragged_count"),
             F.count(parse_export_time(time)).alias("accepted_count"),
             F.count(parse_time(time)).alias("valid_count"),

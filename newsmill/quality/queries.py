@@ -22,9 +22,10 @@ from newsmill.storage.lake import Lake
 
 def parse_publish_times(spark: SparkSession, folder: str) -> DataFrame:
     """Each article's publication time as written, beside the instant and the folder it gives."""
-    timed = with_quarter(with_publication_time(Corpus(spark, folder).articles()))
+    timed = with_quarter(with_publication_time(Corpus(spark, folder).table("articles")))
     path = month_folder(F.col("published_ts")).alias("partition_path")
-    return timed.select("article_id", "published_at", "published_ts", "year", "month", "quarter", path)
+    keys = ("year", "month", "quarter")
+    return timed.select("article_id", "published_at", "published_ts", *keys, path)
 
 
 def clean_headlines_keep_marks(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,7 +33,7 @@ def clean_headlines_keep_marks(spark: SparkSession, folder: str) -> DataFrame:
     title = F.col("title")
     texts = (
         Corpus(spark, folder)
-        .articles()
+        .spread("articles")
         .select(
             "article_id",
             "language",
@@ -68,8 +69,9 @@ def quality_gated_publish(spark: SparkSession, folder: str) -> DataFrame:
 
 def quarantine_rejected_articles(spark: SparkSession, folder: str) -> DataFrame:
     """The articles that do not reach the cleaned zone, each with the stage and the reason."""
-    report = clean_with_quarantine(Lake.scratch(spark), Corpus(spark, folder).articles())
-    return report.rejected.select("article_id", "title", "en_title", "published_at", "stage", "reason")
+    articles = Corpus(spark, folder).table("articles")
+    rejected = clean_with_quarantine(Lake.scratch(spark), articles).rejected
+    return rejected.select("article_id", "title", "en_title", "published_at", "stage", "reason")
 
 
 def zone_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
@@ -114,4 +116,4 @@ def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_feed_health(spark: SparkSession, folder: str) -> DataFrame:
     """Repeats, revisions, bad times and missing translations in each outlet's feed."""
-    return feeds.source_health(Corpus(spark, folder).articles())
+    return feeds.source_health(Corpus(spark, folder).spread("articles"))

@@ -52,14 +52,15 @@ def accuracy_by_rating(scored: DataFrame, labels: DataFrame) -> DataFrame:
 def candidate_words(articles: DataFrame, lexicon: Lexicon, min_articles: int = 5) -> DataFrame:
     """Title words that a language's list lacks, weighted by the sentiment of the translations."""
     title = F.col("title")
-    translated = articles.where(F.expr("language != 'en' AND en_title IS NOT NULL") & is_usable(title))
+    translated = articles.where("language != 'en' AND en_title IS NOT NULL").where(is_usable(title))
     return (
         lexicon.match(translated, normalise(F.col("en_title")), F.lit("en"), "english")
         .withColumn("english", once(F.col("english")))
-        .where("english.words > 0")
+        .where("size(english) > 0")
+        .withColumn("score", mean_weight("english"))
         .withColumn("token", F.explode(F.array_distinct(words(normalise(title)))))
         .groupBy("language", "token")
-        .agg(article_count(), F.avg(mean_weight("english")).alias("suggested_weight"))
+        .agg(article_count(), F.avg("score").alias("suggested_weight"))
         .where(F.col("article_count") >= min_articles)
         .join(lexicon.entries, ["language", "token"], "left_anti")
     )

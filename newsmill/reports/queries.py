@@ -58,7 +58,7 @@ def source_tone_against_peers(spark: SparkSession, folder: str) -> DataFrame:
 def translation_sentiment_gap(spark: SparkSession, folder: str) -> DataFrame:
     """Per language, how far scoring the translation departs from scoring the original."""
     corpus = Corpus(spark, folder)
-    return lexicon.translation_gap(corpus.articles(), corpus.lexicon())
+    return lexicon.translation_gap(corpus.spread("articles"), corpus.lexicon())
 
 
 def lexicon_accuracy(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,7 +70,7 @@ def lexicon_accuracy(spark: SparkSession, folder: str) -> DataFrame:
 def lexicon_candidates(spark: SparkSession, folder: str) -> DataFrame:
     """Words to add to each language's lexicon, weighted by their English translations."""
     corpus = Corpus(spark, folder)
-    return lexicon.candidate_words(corpus.articles(), corpus.lexicon())
+    return lexicon.candidate_words(corpus.spread("articles"), corpus.lexicon())
 
 
 def top_sources_per_language(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,7 +85,7 @@ def source_category_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 def resolve_source_identities(spark: SparkSession, folder: str) -> DataFrame:
     """Which source names are one outlet, despite renames, changed ids and spelling variants."""
-    return outlets.resolve_identities(Corpus(spark, folder).articles())
+    return outlets.resolve_identities(Corpus(spark, folder).table("articles"))
 
 
 def source_influence_rank(spark: SparkSession, folder: str) -> DataFrame:
@@ -154,5 +154,6 @@ def approx_frequent_terms(spark: SparkSession, folder: str) -> DataFrame:
 def sampled_quarter_estimate(spark: SparkSession, folder: str) -> DataFrame:
     """A quick preview of quarterly volume and sentiment from a repeatable 10% sample."""
     corpus, one_in = Corpus(spark, folder), 10
-    sample = clean_headlines(keep_timed(estimates.repeatable_sample(corpus.articles(), one_in)))
-    return estimates.quarters_from_sample(corpus.lexicon()(sample), one_in)
+    sample = estimates.repeatable_sample(corpus.table("articles"), one_in)
+    scored = corpus.lexicon()(clean_headlines(keep_timed(sample)))
+    return estimates.quarters_from_sample(scored, one_in)

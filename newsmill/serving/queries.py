@@ -54,7 +54,7 @@ def curated_database_export(
 
 def export_articles_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Export all articles as CSV files, and return what a reader of those files gets."""
-    records = as_export_records(Corpus(spark, folder).articles())
+    records = as_export_records(Corpus(spark, folder).spread("articles"))
     files = write_csv(records, Lake.scratch(spark).path("exports"))
     return read_exports(spark, files).drop("source_file")
 

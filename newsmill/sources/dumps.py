@@ -6,8 +6,6 @@ A line that is not an object is one corrupt record, and so is a whole broken arr
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +21,7 @@ from newsmill.functions.json_values import (
 from newsmill.functions.text import headline, is_usable
 from newsmill.operators.cleaning import raw_rows
 from newsmill.schema import TIME_FIELDS
-from newsmill.sources.files import read_files, read_lines
+from newsmill.sources.files import DeliveredFiles, is_compressed
 
 LAYOUTS = ("auto", "array", "lines")
 
@@ -38,6 +36,9 @@ TEXT_FIELDS = {
     "url": "url",
 }
 
+# A dump up to this size is read in one piece.
+WHOLE_DUMP_BYTES = 16 * 1024 * 1024
+
 _COLLECTION_FIELDS = tuple(name for name in TIME_FIELDS if name.startswith("collected"))
 _LINES_SUFFIX = r"(?i)\.(jsonl|ndjson)(\.\w+|/part-[^/]*)?\z"
 _NOT_BLANK = r"\S"
@@ -52,19 +53,23 @@ def layout_of(path: Column, layout: str = "auto") -> Column:
     return F.when(path.rlike(_LINES_SUFFIX), "lines").otherwise("array")
 
 
-def read_records(spark: SparkSession, source: str, layout: str = "auto") -> DataFrame:
+def read_records(
+    spark: SparkSession, source: str, layout: str = "auto", whole_bytes: int = WHOLE_DUMP_BYTES
+) -> DataFrame:
     """``source_file`` and ``record`` (null if corrupt) for every record of the matching files.
 
-    Files of lines are split between tasks. An array can only be parsed from its start, so each is
-    read by one task. The layout is decided from the path, before a file is opened.
+    A file of lines that is larger than ``whole_bytes`` is split between tasks. The layout is
+    decided from the path, before a file is opened.
     """
-    has_lines = layout_of(F.col("source_file"), layout) == "lines"
-    line, body = F.col("line"), F.col("body")
-    lines = read_lines(spark, source).where(has_lines & line.rlike(_NOT_BLANK))
-    arrays = read_files(spark, source).where(~has_lines)
-    return lines.select("source_file", once(parse_object(line)).alias("record")).unionByName(
-        arrays.select("source_file", F.explode(_array_records(body)).alias("record"))
-    )
+    files, layouts = DeliveredFiles(spark, source), layout_of(F.col("source_file"), layout)
+    by_line = (layouts == "lines") & (is_compressed() | (F.col("size") > whole_bytes))
+    whole = files.whole(~by_line).select("source_file", layouts.alias("layout"), "body")
+    records = split_records(whole)
+    if files.has(by_line):
+        line = F.col("line")
+        lines = files.lines(by_line).where(line.rlike(_NOT_BLANK))
+        records = records.union(lines.select("source_file", once(parse_object(line))))
+    return records
 
 
 def split_records(dumps: DataFrame) -> DataFrame:
@@ -97,31 +102,24 @@ def article_fields(record: Column, time_field: Column) -> dict[str, Column]:
     }
 
 
-def with_article_fields(records: DataFrame, time_fields: Sequence[str] = TIME_FIELDS) -> DataFrame:
-    """Add the article columns, timed by the best time field that each record has itself.
-
-    ``best_time`` holds the rank and name of that field. It counts only if no record of the same
-    file has a better one, which :func:`profile_files` finds out.
-    """
-    record = F.col("record")
-    ranked = records.withColumn("best_time", first_named(record, time_fields))
-    return ranked.withColumns(article_fields(record, F.col("best_time.name")))
-
-
-def profile_files(articles: DataFrame, file: str = "source_file") -> DataFrame:
+def profile_files(records: DataFrame, file: str = "source_file") -> DataFrame:
     """One row per file with records: its time field, and what becomes of the records.
 
-    ``articles`` come from :func:`with_article_fields`. Of the well-formed records, ``timed_count``
-    have a valid value in the file's time field, and ``usable_count`` of those have a headline too.
-    ``field_names`` lists what a file without a time field has instead.
+    The time field is the most trusted one that any record names, and ``time_rank`` its place among
+    those. Of the well-formed records, ``timed_count`` have a valid value in it, and
+    ``usable_count`` of those have a headline too. ``field_names`` lists what a file without a time
+    field has instead.
     """
+    record, own_field = F.col("record"), F.col("own_time.name")
+    articles = _with_own_time(records).withColumns(article_fields(record, own_field))
     timed = F.col("published_ts").isNotNull()
     shapes = articles.groupBy(
         file,
-        F.expr("best_time.rank AS time_rank"),
-        F.expr("if(best_time IS NULL, array_sort(map_keys(record)), NULL) AS names"),
+        F.expr("own_time.rank AS time_rank"),
+        F.expr("if(own_time IS NULL, sort_array(map_keys(record)), NULL) AS names"),
     ).agg(
-        F.expr("min(best_time.name) AS time_field"),
+        # The plain minimum of a text would make Spark sort all records.
+        F.array_min(F.collect_set(own_field)).alias("time_field"),
         F.expr("count(*) AS record_count"),
         F.expr("count_if(record IS NULL) AS corrupt_count"),
         F.count_if(timed).alias("timed_count"),
@@ -136,24 +134,37 @@ def profile_files(articles: DataFrame, file: str = "source_file") -> DataFrame:
         F.expr("coalesce(min_by(usable_count, time_rank), 0) AS usable_count"),
         F.when(
             F.min("time_rank").isNull(),
-            F.expr("array_sort(array_distinct(flatten(collect_list(names))))"),
+            F.expr("sort_array(array_distinct(flatten(collect_list(names))))"),
         ).alias("field_names"),
     )
 
 
-def timed_by_file(articles: DataFrame, profiles: DataFrame, file: str = "source_file") -> DataFrame:
+def timed_by_file(records: DataFrame, profiles: DataFrame, file: str = "source_file") -> DataFrame:
     """The well-formed records of the files that have a time field, in the raw zone's columns.
 
     ``published_ts`` is null for a record that lacks its file's time field: it never falls back to
     another one.
     """
     ranks = profiles.where("time_rank IS NOT NULL").select(file, "time_rank")
-    joined = articles.join(ranks, file).withColumn(
-        "published_ts", F.expr("if(best_time.rank = time_rank, published_ts, NULL)")
+    joined = _with_own_time(records.join(ranks, file)).withColumns(
+        {
+            "source_file": F.col(file).cast("string"),
+            "time_field": F.expr("if(own_time.rank = time_rank, own_time.name, NULL)"),
+        }
     )
-    return dumps_as_raw(joined.withColumn("source_file", F.col(file).cast("string")))
+    return _as_raw(joined)
+
+
+def timed_by_field(records: DataFrame, time_field: str) -> DataFrame:
+    """The well-formed records in the raw zone's columns, all timed by one field in any case."""
+    spelling = first_named(F.col("record"), [time_field])["name"]
+    return _as_raw(records.withColumn("time_field", spelling))
+
+
+def _with_own_time(records: DataFrame) -> DataFrame:
+    return records.withColumn("own_time", first_named(F.col("record"), TIME_FIELDS))
 
 
-def dumps_as_raw(articles: DataFrame) -> DataFrame:
-    """The well-formed among the rows of :func:`with_article_fields`, in the raw zone's columns."""
-    return raw_rows(articles.where("record IS NOT NULL"), origin="json")
+def _as_raw(records: DataFrame) -> DataFrame:
+    fields = article_fields(F.col("record"), F.col("time_field"))
+    return raw_rows(records.where("record IS NOT NULL").withColumns(fields), origin="json")

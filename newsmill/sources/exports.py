@@ -14,7 +14,7 @@ from newsmill.functions.evaluation import once
 from newsmill.functions.times import parse_export_time
 from newsmill.operators.cleaning import raw_rows
 from newsmill.schema import EXPORT_COLUMNS, quoted
-from newsmill.sources.files import read_files, split_wildcard
+from newsmill.sources.files import DeliveredFiles, split_wildcard
 
 # Possessive quantifiers match a field of any length without backtracking or recursion.
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
@@ -30,7 +30,7 @@ def read_exports(spark: SparkSession, source: str, uniform: bool = False) -> Dat
     ``uniform``: many tasks then share a large file, and a file with another header fails the job.
     """
     if not uniform:
-        records = split_exports(read_files(spark, source)).where("record IS NOT NULL")
+        records = split_exports(DeliveredFiles(spark, source).whole()).where("fields IS NOT NULL")
         return records.select("source_file", *(field(name).alias(name) for name in EXPORT_COLUMNS))
     path, options = split_wildcard(source)
     scan = spark.read.options(**options).csv(path, header=True, escape='"', enforceSchema=False)
@@ -42,22 +42,20 @@ def read_exports(spark: SparkSession, source: str, uniform: bool = False) -> Dat
 
 
 def split_exports(exports: DataFrame) -> DataFrame:
-    """Replace each ``body`` by rows of its ``header`` and one ``record`` with its raw ``fields``.
+    """Replace each ``body`` by rows of its ``header`` and the ``fields`` of one record.
 
-    A file without records keeps one row, in which ``record`` and ``fields`` are null.
+    A file without records keeps one row, in which ``fields`` is null.
     """
     lines = F.col("lines")
     split = exports.withColumn("lines", F.regexp_extract_all("body", F.lit(_RECORD), 1))
-    first_line = F.coalesce(F.get(lines, 0), F.lit(""))
-    headed = split.withColumn("header", F.transform(_fields(first_line), _unquoted))
+    headed = split.withColumn("header", _fields(F.coalesce(F.get(lines, 0), F.lit(""))))
     records = headed.withColumn("record", F.explode_outer(F.slice(lines, 2, F.size(lines))))
-    return records.withColumn("fields", _fields(F.col("record"))).drop("body", "lines")
+    return records.withColumn("fields", once(_fields(F.col("record")))).drop("body", "lines", "record")
 
 
 def field(name: str) -> Column:
     """The value under a header name in rows of :func:`split_exports`; null if empty or absent."""
-    raw = F.get("fields", (F.array_position("header", name) - 1).cast("int"))
-    return F.when(~raw.isin("", '""'), _unquoted(raw))
+    return F.nullif(F.get("fields", (F.array_position("header", name) - 1).cast("int")), F.lit(""))
 
 
 def exports_as_raw(records: DataFrame) -> DataFrame:
@@ -77,7 +75,9 @@ def exports_as_raw(records: DataFrame) -> DataFrame:
 
 
 def _fields(record: Column) -> Column:
-    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
+    written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
+    has_quotes = record.contains('"')
+    return F.when(has_quotes, F.transform(written, _unquoted)).otherwise(F.split(record, ","))
 
 
 def _unquoted(raw: Column) -> Column:

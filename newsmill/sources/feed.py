@@ -11,7 +11,7 @@ from newsmill.functions.json_values import parse_object
 from newsmill.functions.times import month_keys
 from newsmill.schema import ddl
 from newsmill.sources.dumps import article_fields, layout_of
-from newsmill.sources.files import split_wildcard, whole_files
+from newsmill.sources.files import body_of, split_wildcard
 
 MESSAGE_COLUMNS = {"message_id": "bigint", "received_at": "timestamp", "payload": "string"}
 
@@ -27,7 +27,8 @@ def watch_dumps(
     """The stream of dumps that appear under a wildcard: ``source_file``, ``body`` and ``layout``."""
     path, options = split_wildcard(source)
     scan = _folder_reader(spark, files_per_batch).options(**options).text(path, wholetext=True)
-    return whole_files(scan).withColumn("layout", layout_of(F.col("source_file"), layout))
+    files = scan.select(F.expr("_metadata.file_path AS source_file"), body_of(F.col("value")))
+    return files.withColumn("layout", layout_of(F.col("source_file"), layout))
 
 
 def kafka_messages(records: DataFrame) -> DataFrame:

@@ -9,49 +9,66 @@ from pyspark.sql import functions as F
 
 _BYTE_ORDER_MARK = "\ufeff"
 
+# The suffixes by which Spark's text reader recognises a compressed file.
+_COMPRESSED = r"\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)\z"
 
-def split_wildcard(source: str) -> tuple[str, dict[str, str]]:
-    """The path and reader options that select the files which ``source`` names.
 
-    Spark looks up every match of a wildcard on its own. Where the last part of the path is a
-    wildcard for file names, such as ``*.json``, listing the folder once is far cheaper.
+class DeliveredFiles:
+    """The files that a path or wildcard matches.
+
+    The methods take a condition on a file's ``source_file``, ``size`` and ``delivered_at``, which
+    is its modification time. It is decided from the listing, so no other file is opened.
     """
-    folder, _, name = source.rpartition("/")
-    if folder and "." in name and re.search(r"[*?\[{]", name):
-        return folder, {"pathGlobFilter": name}
-    return source, {}
 
+    def __init__(self, spark: SparkSession, source: str) -> None:
+        self.spark = spark
+        self._path, self._options = split_wildcard(source)
+        self._listed = self._scan("binaryFile")
 
-def read_files(spark: SparkSession, source: str) -> DataFrame:
-    """One row per file: ``source_file`` and its whole ``body``."""
-    path, options = split_wildcard(source)
-    return whole_files(spark.read.options(**options).text(path, wholetext=True))
+    def has(self, which: Column) -> bool:
+        return not self._listed.where(which).isEmpty()
 
+    def whole(self, which: Column | None = None) -> DataFrame:
+        """One row per file: ``source_file``, ``delivered_at`` and its whole ``body``."""
+        which = F.lit(True) if which is None else which
+        # The binary reader opens a file several times as fast, but cannot decompress it.
+        files = self._listed.where(which & ~is_compressed())
+        files = files.select("source_file", "delivered_at", body_of(F.col("content")))
+        if self.has(which & is_compressed()):
+            packed = self._scan("text", wholetext="true").where(which & is_compressed())
+            files = files.union(packed.select("source_file", "delivered_at", body_of(F.col("value"))))
+        return files
 
-def read_files_with_arrival(spark: SparkSession, source: str) -> DataFrame:
-    """:func:`read_files` for uncompressed files, with their modification time as ``delivered_at``.
+    def lines(self, which: Column) -> DataFrame:
+        """One row per line: ``source_file`` and ``line``. Many tasks share a large file."""
+        scan = self._scan("text", lineSep="\n").where(which)
+        return scan.selectExpr("source_file", "value AS line")
 
-    A file is opened only if its body is used and it passes the filters on ``delivered_at``.
-    """
-    path, options = split_wildcard(source)
-    return spark.read.load(path, "binaryFile", **options).select(
-        F.col("path").alias("source_file"),
-        F.col("modificationTime").alias("delivered_at"),
-        _body(F.col("content").cast("string")),
-    )
+    def _scan(self, reader: str, **options: str) -> DataFrame:
+        return self.spark.read.load(self._path, reader, **self._options, **options).selectExpr(
+            "*",
+            "_metadata.file_path AS source_file",
+            "_metadata.file_size AS size",
+            "_metadata.file_modification_time AS delivered_at",
+        )
 
 
-def whole_files(scan: DataFrame) -> DataFrame:
-    """``source_file`` and ``body`` from a batch or streaming scan of whole text files."""
-    return scan.select(F.expr("_metadata.file_path AS source_file"), _body(F.col("value")))
+def is_compressed() -> Column:
+    return F.col("source_file").rlike(_COMPRESSED)
 
 
-def read_lines(spark: SparkSession, source: str) -> DataFrame:
-    """One row per line: ``source_file`` and ``line``. Many tasks share a large file."""
-    path, options = split_wildcard(source)
-    scan = spark.read.options(**options).text(path, lineSep="\n")
-    return scan.selectExpr("_metadata.file_path AS source_file", "value AS line")
+def body_of(content: Column) -> Column:
+    """A file's content as the text ``body``, without a byte order mark."""
+    return F.ltrim(content.cast("string"), F.lit(_BYTE_ORDER_MARK)).alias("body")
 
 
-def _body(text: Column) -> Column:
-    return F.ltrim(text, F.lit(_BYTE_ORDER_MARK)).alias("body")
+def split_wildcard(source: str) -> tuple[str, dict[str, str]]:
+    """The path and reader options that select the files which ``source`` names.
+
+    Spark looks up every match of a wildcard on its own. Where the last part of the path is a
+    wildcard for file names, such as ``*.json``, listing the folder once is far cheaper.
+    """
+    folder, _, name = source.rpartition("/")
+    if folder and "." in name and re.search(r"[*?\[{]", name):
+        return folder, {"pathGlobFilter": name}
+    return source, {}

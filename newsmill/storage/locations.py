@@ -38,6 +38,10 @@ class Location:
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
+    def size(self) -> int:
+        """The bytes of a file, or of all files below a folder."""
+        return self._file_system.getContentSummary(self._hadoop_path).getLength()
+
     def make_folder(self) -> Location:
         self._file_system.mkdirs(self._hadoop_path)
         return self
@@ -87,6 +91,7 @@ class OwnFolder(Location):
 
     def discard(self) -> None:
         self._file_system.delete(self._hadoop_path, True)
+        self._file_system.cancelDeleteOnExit(self._hadoop_path)
 
     def discard_at_exit(self) -> None:
         self._file_system.deleteOnExit(self._hadoop_path)

@@ -108,20 +108,33 @@ class PartitionedTable:
         listing = self._scan(self.spark.read.format("binaryFile"), wanted)
         return conform(listing, {"length": "bigint"}).select(*self.keys, "length")
 
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Bring each partition's rows together, so that writing them makes few files.
+
+        Unlike a repartition by key, a rebalance splits a large partition over many tasks.
+        """
+        return rows.hint("rebalance", *self.keys)
+
     def append(self, rows: DataFrame) -> WriteReport:
         """Add rows to those that are there."""
         self.finish_pending_steps()
-        return self._write(self._balanced(rows), self.root, "append")
+        return self._write(self.gather(rows), self.root, "append")
 
     def replace(
-        self, rows: DataFrame, scope: Container[Period] = (), **measures: Column
+        self,
+        rows: DataFrame,
+        scope: Container[Period] = (),
+        *,
+        gathered: bool = False,
+        **measures: Column,
     ) -> WriteReport:
         """Replace the partitions that ``rows`` fall into, and empty the others within ``scope``.
 
-        ``measures`` are aggregates over the written rows, returned in the report.
+        Rows that are ``gathered`` already, as are those read from a table with the same periods,
+        are written without a shuffle. ``measures`` are aggregates over them for the report.
         """
         self.finish_pending_steps()
-        return self._overwrite(self._balanced(rows), scope, measures)
+        return self._overwrite(rows if gathered else self.gather(rows), scope, measures)
 
     def finished_step(self, step: str) -> list[Period] | None:
         """The partitions that a named step changed, or None if it has not been applied."""
@@ -138,7 +151,7 @@ class PartitionedTable:
         if self.finished_step(step) is not None:
             return WriteReport(self.root.path, {})
         staged = OwnFolder(self._steps, "staged")
-        written = self._write(self._balanced(rows), staged, "append")
+        written = self._write(self.gather(rows), staged, "append")
         self._apply(self._announce(step, "append", staged, written.rows))
         staged.discard()
         return written
@@ -185,10 +198,6 @@ class PartitionedTable:
             return conform(self.spark.range(0).drop("id"), self.columns)
         return reader.options(basePath=self.root.path, ignoreCorruptFiles=False).load(paths)
 
-    def _balanced(self, rows: DataFrame) -> DataFrame:
-        # Unlike a repartition by key, a rebalance splits a large partition over many tasks.
-        return rows.hint("rebalance", *self.keys)
-
     def _write(
         self,
         rows: DataFrame,
@@ -253,6 +262,6 @@ class PartitionedTable:
                     file.move_to(target)
         else:
             rows = self.spark.read.schema(content["schema"]).parquet(staged.path)
-            self._overwrite((arrange or self._balanced)(rows), self._partitions_in(content))
+            self._overwrite((arrange or self.gather)(rows), self._partitions_in(content))
         note.move_to(self._steps / "applied" / note.name)
         return staged

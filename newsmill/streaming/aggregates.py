@@ -27,11 +27,16 @@ from newsmill.periods import Month, MonthRange, Quarter
 from newsmill.plans.clean import enrich
 from newsmill.schema import CURATED_COLUMNS, RAW_COLUMNS
 from newsmill.storage.lake import Lake
+from newsmill.storage.scratch import cached
 from newsmill.storage.tables import PartitionedTable
 from newsmill.streaming.jobs import FeedBatch, FeedJob
 
 # A mean can be merged only together with the number of scores behind it.
-_SENTIMENT_COLUMNS = {"article_count": "bigint", "avg_sentiment": "double", "scored_count": "bigint"}
+_SENTIMENT_COLUMNS = {
+    "article_count": "bigint",
+    "avg_sentiment": "double",
+    "scored_count": "bigint",
+}
 _SCORED_COUNT = "count(sentiment_score) AS scored_count"
 
 
@@ -39,9 +44,10 @@ def merge_totals(
     table: PartitionedTable, step: str, totals: DataFrame, keys: Sequence[str], *merged: Column
 ) -> None:
     """Add a batch's ``totals`` to the stored ones with the same ``keys``, once per ``step``."""
-    scope = table.partitions_of(totals)
-    both = table.read(scope).unionByName(totals)
-    table.rewrite_once(step, both.groupBy(*table.keys, *keys).agg(*merged), scope)
+    with cached(totals):
+        scope = table.partitions_of(totals)
+        both = table.read(scope).unionByName(totals)
+        table.rewrite_once(step, both.groupBy(*table.keys, *keys).agg(*merged), scope)
 
 
 def _summed(*counts: str) -> list[Column]:
@@ -125,10 +131,11 @@ class HourlyCounts(FeedJob):
         published = F.col("published_ts")
         timely = F.col("received_at").between(published, published + F.lit(self.patience))
         hour = F.date_trunc("hour", published).alias("window_start")
-        totals = batch.articles.where(timely).groupBy("year", "month", hour, "language").agg(article_count())
-        keys = ("window_start", "language")
-        merge_totals(self.table, batch.step, totals, keys, *_summed("article_count"))
-        self.set_aside.append_once(batch.step, raw_rows(batch.articles.where(~timely), origin="feed"))
+        with cached(batch.articles) as articles:
+            hours = articles.where(timely).groupBy("year", "month", hour, "language")
+            totals, keys = hours.agg(article_count()), ("window_start", "language")
+            merge_totals(self.table, batch.step, totals, keys, *_summed("article_count"))
+            self.set_aside.append_once(batch.step, raw_rows(articles.where(~timely), origin="feed"))
 
 
 class FeedMonitor(FeedJob):
@@ -199,7 +206,8 @@ class SourceSessions(FeedJob):
 
         source = ["source_name"]
         named = batch.articles.where("source_name IS NOT NULL")
-        new = slot_spans(named, source, "received_at", self.gap, F.count("*").alias("message_count"))
+        message_count = F.count("*").alias("message_count")
+        new = slot_spans(named, source, "received_at", self.gap, message_count)
         stored = self.table.read(scope).selectExpr(
             *source, "session_start AS span_start", "session_end AS span_end", "message_count"
         )

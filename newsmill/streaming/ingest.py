@@ -17,6 +17,7 @@ from newsmill.plans.upsert import upsert
 from newsmill.sources.dumps import split_records
 from newsmill.sources.feed import MESSAGE_COLUMNS
 from newsmill.storage.lake import Lake
+from newsmill.storage.scratch import cached
 from newsmill.streaming.jobs import FeedBatch, FeedJob, StreamJob
 
 log = logging.getLogger(__name__)
@@ -58,10 +59,11 @@ class FeedIngest(FeedJob):
         self.quarantine = lake.table("feed_quarantine", Month, columns)
 
     def update(self, batch: FeedBatch) -> None:
-        self.lake.raw.append_once(batch.step, raw_rows(batch.articles, origin="feed"))
         skipped = batch.messages.where("skip_reason IS NOT NULL")
         by_receipt = skipped.withColumns(month_keys("received_at"))
-        self.quarantine.append_once(batch.step, by_receipt.select(*self.quarantine.columns))
+        with cached(batch.messages):
+            self.lake.raw.append_once(batch.step, raw_rows(batch.articles, origin="feed"))
+            self.quarantine.append_once(batch.step, by_receipt.select(*self.quarantine.columns))
 
 
 class FeedEnrich(FeedJob):

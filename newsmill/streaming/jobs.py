@@ -18,6 +18,7 @@ from newsmill.functions.times import month_keys
 from newsmill.periods import Day
 from newsmill.sources.feed import parse_messages
 from newsmill.storage.lake import Lake
+from newsmill.storage.scratch import scratch_scope
 
 
 class StreamJob(ABC):
@@ -49,7 +50,8 @@ class StreamJob(ABC):
     def _run_batch(self, rows: DataFrame, batch_id: int) -> None:
         # Spark keeps this id with the saved progress, so it is the same after a restart.
         stream_id = self.lake.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        self.process(rows, f"{self.name}-{stream_id}-{batch_id}")
+        with scratch_scope():
+            self.process(rows, f"{self.name}-{stream_id}-{batch_id}")
 
 
 @dataclass(frozen=True)
@@ -86,11 +88,8 @@ class FeedJob(StreamJob):
         dated = rows.withColumns({**month_keys("received_at"), "day": F.day("received_at")})
         ids = dated.select(*self._seen.columns)
         days = self._seen.partitions_of(ids)
-        unseen = rows.dropDuplicates(["message_id"]).join(self._seen.read(days), "message_id", "left_anti")
-        messages = parse_messages(unseen).persist()
-        try:
-            self.update(FeedBatch(step, days, rows, messages))
-        finally:
-            messages.unpersist()
+        distinct = rows.dropDuplicates(["message_id"])
+        unseen = distinct.join(self._seen.read(days), "message_id", "left_anti")
+        self.update(FeedBatch(step, days, rows, parse_messages(unseen)))
         # Last, so that a replay finds either the same new messages or all steps already applied.
         self._seen.append(ids)

@@ -125,7 +125,7 @@ def test_topic_statistics_add_up_to_each_quarter_and_language(spark, corpus):
 
 
 def test_names_held_out_of_the_list_are_recognised(spark, corpus, tmp_path):
-    entities, articles = corpus.table("entity_names"), corpus.articles()
+    entities, articles = corpus.table("entity_names"), corpus.table("articles")
     known = entities.where("entity_id % 4 != 0")
     NameModel.train(articles, known).save(str(tmp_path / "model"))
     found = NameModel.load(spark, str(tmp_path / "model")).recognise(articles)
