@@ -21,6 +21,11 @@ from newsmill.quality import deliveries, feeds
 from newsmill.reports import entities, estimates, lexicon, outlets, sentiment, stories, terms, volume
 from newsmill.streaming import aggregates, ingest
 
+
+def _by_resolved_outlet(cleaned: DataFrame) -> DataFrame:
+    return outlets.quarterly_by_outlet(cleaned, outlets.resolve_identities(cleaned))
+
+
 AUDITS = {
     "dumps": deliveries.audit_dumps,
     "dump-fields": deliveries.inventory_fields,
@@ -47,6 +52,8 @@ REPORTS = {
     "top-sources": ("cleaned", outlets.most_active),
     "category-mix": ("cleaned", outlets.category_mix),
     "source-influence": ("cleaned", outlets.influence),
+    "outlet-quarters": ("cleaned", _by_resolved_outlet),
+    "revisions": ("cleaned", stories.revisions),
     "syndication": ("cleaned", stories.syndicated),
     "story-threads": ("cleaned", stories.threads),
 }

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import sys
 from argparse import Namespace
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import SparkSession
@@ -33,6 +33,7 @@ from newsmill.operators.cleaning import NoTimeField, keep_timed
 from newsmill.periods import Month, MonthRange, Quarter
 from newsmill.plans import ingest, monthly
 from newsmill.plans.backfill import Backfill
+from newsmill.plans.catch_up import catch_up
 from newsmill.plans.clean import clean_months
 from newsmill.plans.compact import compact
 from newsmill.plans.curate import curate_quarters, read_cleaned_quarters
@@ -47,7 +48,7 @@ from newsmill.serving.lookup import list_datasets, quarter_document
 from newsmill.serving.stats_table import QuarterlyStats
 from newsmill.sources.feed import watch_dumps, watch_messages
 from newsmill.sources.synthetic import synthetic_articles
-from newsmill.storage.lake import raw_zone
+from newsmill.storage.lake import Lake, raw_zone
 from newsmill.streaming.ingest import DumpFolderIngest
 
 Run = Callable[[SparkSession, Namespace], None]
@@ -58,6 +59,7 @@ _MONTH = option("--month", type=month, required=True, help="YYYY-MM")
 _ZONE = option("--zone", choices=("raw", "cleaned"), default="cleaned")
 _CORPUS = option("--corpus", required=True, help="the folder of Parquet tables and word lists")
 _NEW_FOLDER = option("--output", required=True, help="a new folder")
+_GATED = option("--gated", action="store_true", help="publish only what passes the null checks")
 _EVERY = option("--every", help="keep running at an interval such as '1 minute'; else catch up")
 
 
@@ -134,15 +136,19 @@ def _clean(spark: SparkSession, given: Namespace) -> None:
     "aggregate",
     LAKE,
     option("--quarter", type=month, required=True, metavar="YYYY-MM", help="any of its months"),
-    option("--gated", action="store_true", help="publish only if its months pass the null checks"),
+    _GATED,
 )
 def _aggregate(spark: SparkSession, given: Namespace) -> None:
     """Recompute one quarter of the curated zone."""
     lake, quarter = lake_of(spark, given), given.quarter.quarter
-    if not given.gated:
-        curate_quarters(lake, [quarter])
-    elif failed := zones.publish_passing_quarters(lake, [quarter]).where("NOT month_passed").count():
-        raise ChecksFailed(f"{quarter} was not published: {failed} of its months failed")
+    publish = _publish_gated if given.gated else curate_quarters
+    publish(lake, [quarter])
+
+
+def _publish_gated(lake: Lake, quarters: Sequence[Quarter]) -> None:
+    verdicts = zones.publish_passing_quarters(lake, quarters)
+    if failed := verdicts.where("NOT month_passed").count():
+        raise ChecksFailed(f"{failed} months failed, and their quarters were not published")
 
 
 @command(
@@ -188,6 +194,13 @@ def _rescore(spark: SparkSession, given: Namespace) -> None:
     monthly.rescore(lake_of(spark, given), scorer_of(spark, given), given.months)
 
 
+@command("catch-up", LAKE, SCORER, _GATED)
+def _catch_up(spark: SparkSession, given: Namespace) -> None:
+    """Clean and aggregate again whatever has changed in the raw zone since it was last done."""
+    publish = _publish_gated if given.gated else curate_quarters
+    catch_up(lake_of(spark, given), scorer_of(spark, given), publish)
+
+
 @command("merge-latest", LAKE, RANGE)
 def _merge_latest(spark: SparkSession, given: Namespace) -> None:
     """Merge months of the raw zone into the table of each article's latest version."""
@@ -233,15 +246,22 @@ def _audit(spark: SparkSession, given: Namespace) -> None:
 @command("datasets", LAKE)
 def _datasets(spark: SparkSession, given: Namespace) -> None:
     """List the quarters that the curated zone offers."""
-    for row in list_datasets(lake_of(spark, given)).collect():
+    for row in list_datasets(lake_of(spark, given).curated).collect():
         print(row.dataset)
 
 
-@command("lookup", option("year", type=int), option("quarter", type=int, choices=(1, 2, 3, 4)), LAKE)
+@command(
+    "lookup",
+    option("year", type=int),
+    option("quarter", type=int, choices=(1, 2, 3, 4)),
+    LAKE,
+    option("--by-category", action="store_true", help="from quarterly_stats, not the curated zone"),
+)
 def _lookup(spark: SparkSession, given: Namespace) -> None:
-    """Print one curated quarter as a JSON document."""
-    document = quarter_document(lake_of(spark, given), Quarter(given.year, given.quarter))
-    sys.stdout.writelines(document)
+    """Print one quarter's statistics as a JSON document."""
+    lake = lake_of(spark, given)
+    table = QuarterlyStats(lake).table if given.by_category else lake.curated
+    sys.stdout.writelines(quarter_document(table, Quarter(given.year, given.quarter)))
     print()
 
 

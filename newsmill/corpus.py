@@ -41,6 +41,10 @@ class Corpus:
     def table(self, name: str) -> DataFrame:
         return self.spark.read.schema(ddl(TABLES[name])).parquet(self._path_of(name))
 
+    def stored(self, name: str) -> DataFrame:
+        """A table with the columns and types that its files have, whether or not as declared."""
+        return self.spark.read.parquet(self._path_of(name))
+
     def spread(self, name: str) -> DataFrame:
         """A table for costly work on each row, dealt out to all cores if its scan would use few.
 

@@ -21,6 +21,11 @@ def headline_language() -> Column:
     return F.expr("CASE WHEN en_title IS NOT NULL THEN 'en' ELSE language END")
 
 
+def language_code(language: Column) -> Column:
+    """A language tag in lower case and without its region, as ``pt`` for ``pt-BR``; else null."""
+    return F.nullif(F.lower(F.regexp_extract(language, r"\A *([A-Za-z]*)", 1)), F.lit(""))
+
+
 def is_in_english() -> Column:
     return headline_language().eqNullSafe("en")
 

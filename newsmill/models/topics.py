@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -85,11 +86,11 @@ class TopicModel:
 
         Both are null for a headline of stop words only, unless ``always`` asks for a topic anyway.
         """
-        shared = self.spark.sparkContext.broadcast(self.mixture)
+        shared = _broadcast(self.spark, self.mixture)
 
         @F.arrow_udf("struct<topic: int, share: double>")
         def strongest(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for shares in shared.value.shares(batches):
+            for shares in Mixture(*shared.value).shares(batches):
                 best = [shares.argmax(axis=1).astype(np.int32), shares.max(axis=1)]
                 yield pa.StructArray.from_arrays(best, ["topic", "share"])
 
@@ -100,6 +101,11 @@ class TopicModel:
         )
 
 
+def _broadcast(spark: SparkSession, mixture: Mixture) -> Broadcast:
+    """Send the arrays, bounded by the vocabulary size; executors may be unable to import a class."""
+    return spark.sparkContext.broadcast((mixture.vocabulary, mixture.counts))
+
+
 def _by_topic(matrix: np.ndarray) -> dict[str, np.ndarray]:
     return {f"topic_{number}": column for number, column in enumerate(matrix.T)}
 
@@ -111,11 +117,11 @@ def _mixture_from(counts: DataFrame) -> Mixture:
 
 def _improved(mixture: Mixture, texts: DataFrame) -> Mixture:
     """One iteration. Every task sums its own texts, and Spark adds up the tasks' sums by term."""
-    shared = texts.sparkSession.sparkContext.broadcast(mixture)
+    shared = _broadcast(texts.sparkSession, mixture)
     topics = list(_by_topic(mixture.counts))
 
     def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = shared.value.expected_counts(batch["terms"] for batch in batches)
+        counts = Mixture(*shared.value).expected_counts(batch["terms"] for batch in batches)
         seen = np.flatnonzero(counts.any(axis=1))
         yield pa.record_batch([seen, *counts[seen].T], ["term_number", *topics])
 

@@ -20,7 +20,7 @@ class Lookup:
     """
 
     def __init__(self, entries: DataFrame, max_inline_bytes: int = MAX_INLINE_BYTES) -> None:
-        self._entries = entries.toDF("key", "value")
+        self._entries = entries.toDF("key", "value").where("key IS NOT NULL")
         encoded = self._entries.selectExpr("crc32(key) AS hash", "to_json(map(key, value)) AS json")
         size = encoded.selectExpr("coalesce(sum(octet_length(json)), 0)").first()[0]
         self.is_inline = size <= max_inline_bytes

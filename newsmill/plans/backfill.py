@@ -16,8 +16,7 @@ from newsmill.operators.scoring import Scorer, neutral_scorer
 from newsmill.periods import ALL_MONTHS, Month, MonthRange
 from newsmill.plans.clean import clean_months
 from newsmill.plans.curate import curate_quarters
-from newsmill.plans.ingest import Delivery
-from newsmill.sources.dumps import read_records
+from newsmill.plans.ingest import read_delivery
 from newsmill.storage.lake import Lake
 
 log = logging.getLogger(__name__)
@@ -71,7 +70,7 @@ class Backfill:
         """Land the whole range at once: any dump may hold any month, so each step would read all."""
         if self._has_finished("raw"):
             return
-        articles = Delivery.of(read_records(self.lake.spark, source, layout)).articles
+        articles = read_delivery(self.lake.raw, source, layout).articles
         written = self.lake.raw.replace(articles.where(self.months.predicate()), self.months)
         self._record("raw", [*written.rows, *self.lake.cleaned.partitions(self.months)], written.rows)
 

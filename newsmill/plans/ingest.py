@@ -8,15 +8,18 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from newsmill.functions.json_values import first_named
 from newsmill.periods import ALL_MONTHS, Month, MonthRange
+from newsmill.schema import TIME_FIELDS
 from newsmill.sources.dumps import profile_files, read_records, timed_by_field, timed_by_file
 from newsmill.sources.exports import exports_as_raw, read_exports
+from newsmill.storage.lake import store_edition
 from newsmill.storage.scratch import materialize, materialize_measured
 from newsmill.storage.tables import PartitionedTable, WriteReport
 
 log = logging.getLogger(__name__)
 
-_FILES_NAMED_IN_LOG = 100
+_FILES_NAMED_IN_LOG = 10
 
 # The paths of about a million files.
 _MAX_BROADCAST_BYTES = 128 * 1024 * 1024
@@ -87,20 +90,24 @@ class Delivery:
             return cls(timed_by_field(records, time_field), None)
         profile = DumpProfile.take(records)
         log.info("%s", profile)
-        if profile.refused_count:
-            for file, names in profile.refused_files.take(_FILES_NAMED_IN_LOG):
-                log.warning("refused %s: no time field among its fields %s", file, names)
         return cls(timed_by_file(records, profile.time_ranks), profile)
 
+    @classmethod
+    def sampled(cls, records: DataFrame, size: int, time_field: str | None = None) -> Delivery:
+        """Any ``size`` of the records, stored so that every later step sees the same ones.
+
+        Only as many files are opened as it takes to find them, and the profile is of those.
+        """
+        own_time = first_named(F.col("record"), [time_field] if time_field else TIME_FIELDS)
+        files = {row[0] for row in records.where(own_time.isNotNull()).select("source_file").take(size)}
+        delivery = cls.of(records.where(F.col("source_file").isin(files)), time_field)
+        return cls(materialize(delivery.records.limit(size)), delivery.profile)
+
     @property
     def articles(self) -> DataFrame:
         """The records that have a valid time."""
         return self.records.where("published_ts IS NOT NULL")
 
-    def sample(self, size: int) -> Delivery:
-        """Any ``size`` of the records, stored so that every later step sees the same ones."""
-        return Delivery(materialize(self.records.limit(size)), self.profile)
-
 
 @dataclass(frozen=True)
 class IngestReport:
@@ -108,6 +115,32 @@ class IngestReport:
     written: WriteReport
 
 
+def read_delivery(
+    raw: PartitionedTable,
+    source: str,
+    layout: str = "auto",
+    *,
+    sample: int | None = None,
+    time_field: str | None = None,
+) -> Delivery:
+    """The dumps that match the wildcard ``source``, ready to be landed in ``raw``.
+
+    Every refused file is listed with its field names under ``_refused`` in that zone.
+    """
+    records = read_records(raw.spark, source, layout)
+    if sample is None:
+        delivery = Delivery.of(records, time_field)
+    else:
+        delivery = Delivery.sampled(records, sample, time_field)
+    if delivery.profile and delivery.profile.refused_count:
+        folder = raw.root / "_refused"
+        refused = store_edition(folder, delivery.profile.refused_files)
+        log.warning("%d files refused; all are listed in %s", delivery.profile.refused_count, folder)
+        for file, names in refused.take(_FILES_NAMED_IN_LOG):
+            log.warning("refused %s: no time field among its fields %s", file, names)
+    return delivery
+
+
 def land(
     raw: PartitionedTable,
     articles: DataFrame,
@@ -136,9 +169,7 @@ def ingest_json(
     Corrupt records and those without a valid time are dropped. A file without a time field is
     refused, and the others still load. ``sample`` tries out the ingest on that many records.
     """
-    delivery = Delivery.of(read_records(raw.spark, source, layout), time_field)
-    if sample is not None:
-        delivery = delivery.sample(sample)
+    delivery = read_delivery(raw, source, layout, sample=sample, time_field=time_field)
     return IngestReport(delivery, land(raw, delivery.articles, months, overwrite))
 
 

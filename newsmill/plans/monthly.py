@@ -12,8 +12,7 @@ from newsmill.operators.scoring import Scorer, neutral_scorer
 from newsmill.periods import ALL_MONTHS, Month, MonthRange
 from newsmill.plans.clean import clean_months
 from newsmill.plans.curate import curate_quarters
-from newsmill.plans.ingest import Delivery
-from newsmill.sources.dumps import read_records
+from newsmill.plans.ingest import read_delivery
 from newsmill.storage.lake import Lake
 from newsmill.storage.tables import WriteReport
 
@@ -65,8 +64,7 @@ def process_dumps(
     layout: str = "auto",
 ) -> RunReport:
     """:func:`process_months` for the JSON dumps that match the wildcard ``source``."""
-    delivery = Delivery.of(read_records(lake.spark, source, layout))
-    return process_months(lake, delivery.articles, months, scorer)
+    return process_months(lake, read_delivery(lake.raw, source, layout).articles, months, scorer)
 
 
 def run_for_date(

@@ -16,6 +16,7 @@ from newsmill.corpus import Corpus
 from newsmill.operators.cleaning import collected_between
 from newsmill.operators.scoring import total_weight
 from newsmill.periods import Month, MonthRange
+from newsmill.plans.catch_up import catch_up
 from newsmill.plans.clean import clean_months, store_cleaned
 from newsmill.plans.compact import compact
 from newsmill.plans.curate import curate_quarters
@@ -241,6 +242,16 @@ def rescore_without_reingest(spark: SparkSession, folder: str) -> DataFrame:
     return _curated(lake)
 
 
+def catch_up_late_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """Append what was collected from July 2021 on, and redo only the periods that it changes."""
+    lake, articles = Lake.scratch(spark), Corpus(spark, folder).timed()
+    late = collected_between("2021-07-01")
+    process_months(lake, articles.where(~late))
+    land(lake.raw, articles.where(late))
+    catch_up(lake)
+    return _curated(lake)
+
+
 def _lake_with_dumps(spark: SparkSession, folder: str) -> tuple[Lake, str]:
     lake = Lake.scratch(spark)
     return lake, unpack_dumps(Corpus(spark, folder).table("dump_files"), lake.path("dumps"))

@@ -130,3 +130,5 @@ RESCORE_WITHOUT_REINGEST = statement(
         avg(score::FLOAT) AS avg_sentiment
     FROM scored_articles GROUP BY ALL"""
 )
+
+CATCH_UP_LATE_ARTICLES = QUARTERLY_AGGREGATE

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from newsmill.functions.times import parse_time
 from newsmill.periods import Month
 from newsmill.storage.lake import Lake
-from newsmill.storage.scratch import materialize_measured
+from newsmill.storage.scratch import materialize, materialize_measured
 from newsmill.storage.tables import PartitionedTable, Period
 
 log = logging.getLogger(__name__)
@@ -45,8 +45,12 @@ def upsert(
         return already
     row = f"struct({', '.join(table.columns)})"
     stored, new = F.col("stored"), F.col("new")
+    # Once stored, the changes have a known size. If their keys are few enough for Spark to
+    # broadcast, the table is searched for them in place instead of being shuffled.
+    changes = materialize(changes)
+    affected = table.read().join(changes.select(key), key, "left_semi")
     pairs = changes.selectExpr(key, f"{row} AS new").join(
-        table.read().selectExpr(key, f"{row} AS stored"), key, "left"
+        affected.selectExpr(key, f"{row} AS stored"), key, "left"
     )
     kept = F.when(stored.isNull(), new).otherwise(resolve(stored, new))
     changed, touched = materialize_measured(

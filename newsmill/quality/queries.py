@@ -56,7 +56,7 @@ def quality_suite(spark: SparkSession, folder: str) -> DataFrame:
     lake, corpus = Lake.scratch(spark), Corpus(spark, folder)
     store_cleaned(lake, corpus.timed(), corpus.lexicon())
     zone = validate(lake.cleaned.read_stored(), CLEANED_ZONE_SUITE)
-    ratings = validate(corpus.table("sentiment_labels"), RATINGS_SUITE)
+    ratings = validate(corpus.stored("sentiment_labels"), RATINGS_SUITE)
     return lake.store_report("quality", zone.unionByName(ratings))
 
 

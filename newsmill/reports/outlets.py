@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsmill.functions.text import digest
-from newsmill.operators.aggregates import article_count
+from newsmill.functions.text import digest, language_code
+from newsmill.operators.aggregates import article_count, quarterly_sentiment
 from newsmill.operators.cleaning import with_quarter
 from newsmill.operators.graphs import page_rank, with_component
 from newsmill.operators.groups import top_per_group, with_group_totals
@@ -61,6 +61,26 @@ def resolve_identities(articles: DataFrame) -> DataFrame:
     ).drop("outlet")
 
 
+def quarterly_by_outlet(scored: DataFrame, identities: DataFrame) -> DataFrame:
+    """The curated statistics without the splits that spellings and renames cause.
+
+    Sources are merged by the ``identities`` of :func:`resolve_identities`, and language tags by
+    their plain code. ``name_count`` tells how many source names went into a row.
+    """
+    scores = (F.expr("count(sentiment_score) AS scores"), F.expr("sum(sentiment_score) AS total"))
+    per_name = quarterly_sentiment(scored, measures=scores)
+    return (
+        per_name.join(identities.select("source_name", "outlet_name"), "source_name", "left")
+        .withColumn("language", language_code(F.col("language")))
+        .groupBy("year", "quarter", "language", "outlet_name")
+        .agg(
+            F.expr("count(DISTINCT source_name) AS name_count"),
+            F.expr("sum(article_count) AS article_count"),
+            F.expr("try_divide(sum(total), sum(scores)) AS avg_sentiment"),
+        )
+    )
+
+
 def influence(cleaned: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """PageRank of outlets, where carrying a headline is a vote for whoever had it first that day."""
     carried = (

@@ -88,6 +88,13 @@ def resolve_source_identities(spark: SparkSession, folder: str) -> DataFrame:
     return outlets.resolve_identities(Corpus(spark, folder).table("articles"))
 
 
+def outlet_quarterly_aggregate(spark: SparkSession, folder: str) -> DataFrame:
+    """Articles and lexicon sentiment per quarter, language and outlet, however these are spelled."""
+    corpus = Corpus(spark, folder)
+    identities = outlets.resolve_identities(corpus.table("articles"))
+    return outlets.quarterly_by_outlet(corpus.scored(), identities)
+
+
 def source_influence_rank(spark: SparkSession, folder: str) -> DataFrame:
     """Outlets ranked by how much others, above all influential ones, repeat their headlines."""
     return outlets.influence(Corpus(spark, folder).cleaned())
@@ -123,6 +130,11 @@ def entity_comentions(spark: SparkSession, folder: str) -> DataFrame:
     return entities.comentions(corpus.cleaned(), corpus.gazetteer())
 
 
+def headline_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Articles whose headline was reworded, and how that changed its lexicon sentiment."""
+    return stories.revisions(Corpus(spark, folder).scored())
+
+
 def syndicated_headlines(spark: SparkSession, folder: str) -> DataFrame:
     """Headlines that several outlets carried, who had each first and how far it spread."""
     return stories.syndicated(Corpus(spark, folder).cleaned())

@@ -1,7 +1,7 @@
 """Views of the sentiment in scored articles.
 
-Windows here run over daily or quarterly totals, so a partition has at most one row per period of
-the calendar, however many articles stand behind it.
+Windows here run over totals, so a partition has at most one row per period of the calendar or per
+outlet, however many articles stand behind it.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from newsmill.operators.aggregates import (
     quarterly_sentiment,
 )
 from newsmill.operators.cleaning import with_quarter
-from newsmill.operators.groups import top_per_group, with_group_totals
+from newsmill.operators.groups import top_per_group
 
 _SCORE_TOTALS = ("count(sentiment_score) AS scores", "sum(sentiment_score) AS score_sum")
 
@@ -95,8 +95,10 @@ def tone_against_peers(scored: DataFrame) -> DataFrame:
         .agg(*map(F.expr, _SCORE_TOTALS))
     )
     peer_mean = "(all_sum - score_sum) / (all_scores - scores)"
+    outlets = Window.partitionBy(*beat)
+    totals = {"all_scores": F.sum("scores").over(outlets), "all_sum": F.sum("score_sum").over(outlets)}
     return (
-        with_group_totals(own, beat, all_scores=F.sum("scores"), all_sum=F.sum("score_sum"))
+        own.withColumns(totals)
         .where("least(scores, all_scores - scores) > 0")
         .groupBy("source_name")
         .agg(

@@ -157,16 +157,11 @@ SOURCE_CATEGORY_MIX = statement(
     FROM cleaned_articles GROUP BY ALL"""
 )
 
-RESOLVE_SOURCE_IDENTITIES = statement(
-    """SELECT own.node AS source_name, own.article_count,
-        first(peer.node ORDER BY peer.article_count DESC, peer.node) AS outlet_name,
-        sum(peer.article_count)::BIGINT AS outlet_article_count
-    FROM reachable JOIN nodes own USING (node) JOIN nodes peer ON peer.node = reachable.other
-    GROUP BY ALL""",
-    nodes="""
+_OUTLETS = {
+    "nodes": """
         SELECT source_name AS node, count(*) AS article_count, list(nullif(source_id, '')) AS ids
         FROM articles WHERE trim(source_name, ' ') <> '' GROUP BY ALL""",
-    links=f"""
+    "links": f"""
         SELECT a.node, b.node AS other
         FROM (SELECT node, {lowered("trim(node, ' ')")} AS folded FROM nodes) a
         JOIN (SELECT node, {lowered("trim(node, ' ')")} AS folded FROM nodes) b USING (folded)
@@ -174,7 +169,34 @@ RESOLVE_SOURCE_IDENTITIES = statement(
         SELECT a.node, b.node
         FROM (SELECT node, unnest(list_distinct(ids)) AS id FROM nodes) a
         JOIN (SELECT node, unnest(list_distinct(ids)) AS id FROM nodes) b USING (id)""",
-    reachable=_REACHABLE,
+    "reachable": _REACHABLE,
+    "outlets": """
+        SELECT own.node AS source_name, own.article_count,
+            first(peer.node ORDER BY peer.article_count DESC, peer.node) AS outlet_name,
+            sum(peer.article_count)::BIGINT AS outlet_article_count
+        FROM reachable JOIN nodes own USING (node) JOIN nodes peer ON peer.node = reachable.other
+        GROUP BY ALL""",
+}
+
+RESOLVE_SOURCE_IDENTITIES = statement("FROM outlets", **_OUTLETS)
+
+OUTLET_QUARTERLY_AGGREGATE = statement(
+    """SELECT year, quarter,
+        nullif(lower(regexp_extract(trim(language, ' '), '^[A-Za-z]*')), '') AS language,
+        outlet_name, count(DISTINCT source_name) AS name_count, count(*) AS article_count,
+        avg(score) AS avg_sentiment
+    FROM scored_articles LEFT JOIN outlets USING (source_name) GROUP BY 1, 2, 3, 4""",
+    **_OUTLETS,
+)
+
+_VERSION_ORDER = "ORDER BY collected_ts NULLS FIRST, published_ts, clean_headline, score"
+
+HEADLINE_REVISIONS = statement(
+    f"""SELECT article_id, count(DISTINCT clean_headline) AS headline_count,
+        first(clean_headline {_VERSION_ORDER}) AS first_headline,
+        last(clean_headline {_VERSION_ORDER}) AS last_headline,
+        last(score {_VERSION_ORDER}) - first(score {_VERSION_ORDER}) AS sentiment_shift
+    FROM scored_articles GROUP BY article_id HAVING headline_count > 1"""
 )
 
 _NEXT_INFLUENCE = """

@@ -1,4 +1,4 @@
-"""How a story spreads: the same headline at several outlets, and threads of related articles."""
+"""How a story develops: revised headlines, pick-ups by other outlets, and threads of articles."""
 
 from __future__ import annotations
 
@@ -8,12 +8,44 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsmill.functions.text import digest
+from newsmill.functions.times import parse_time
 from newsmill.operators.graphs import with_component
 from newsmill.operators.groups import with_group_totals
 from newsmill.operators.spans import with_least_of_run
 from newsmill.storage.scratch import materialize
 
 
+def revisions(scored: DataFrame) -> DataFrame:
+    """The articles whose headline was reworded: its first and last form, and the change in tone.
+
+    Versions are in order of collection, then publication, then headline. An invalid collection
+    time comes first.
+    """
+    collected = parse_time(F.col("collected_at")).alias("collected_ts")
+    version = F.struct(collected, "published_ts", "clean_headline", "sentiment_score")
+    wordings = (
+        scored.withColumn("version", version)
+        .groupBy("article_id", digest("clean_headline"))
+        .agg(F.min("version").alias("first"), F.max("version").alias("last"))
+    )
+    return (
+        wordings.groupBy("article_id")
+        .agg(
+            F.count("*").alias("headline_count"),
+            F.min("first").alias("first"),
+            F.max("last").alias("last"),
+        )
+        .where("article_id IS NOT NULL AND headline_count > 1")
+        .selectExpr(
+            "article_id",
+            "headline_count",
+            "first.clean_headline AS first_headline",
+            "last.clean_headline AS last_headline",
+            "last.sentiment_score - first.sentiment_score AS sentiment_shift",
+        )
+    )
+
+
 def syndicated(cleaned: DataFrame) -> DataFrame:
     """Headlines that at least two outlets carried: how far each spread, and who had it first."""
     editions = (

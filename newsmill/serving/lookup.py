@@ -1,4 +1,7 @@
-"""What consumers ask of the curated zone: which quarters there are, and the rows of one."""
+"""What consumers ask for: which quarters there are, and the rows of one.
+
+The functions serve any table of quarters: the curated zone, or the statistics per category.
+"""
 
 from __future__ import annotations
 
@@ -8,42 +11,43 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsmill.periods import Quarter
-from newsmill.schema import CURATED_COLUMNS
-from newsmill.storage.lake import Lake
+from newsmill.storage.tables import PartitionedTable
 
 
 class DatasetNotFound(LookupError):
-    """The curated zone has no rows for a quarter. A failure to read it is a different error."""
+    """A table has no rows for a quarter. A failure to read it is a different error."""
 
 
-def list_datasets(lake: Lake) -> DataFrame:
+def list_datasets(table: PartitionedTable) -> DataFrame:
     """The quarters that have rows, each with its ``dataset`` name ``year=Y/quarter=Q``."""
-    quarters = lake.curated.read().select("year", "quarter").distinct()
+    quarters = table.read().select("year", "quarter").distinct()
     return quarters.orderBy("year", "quarter").selectExpr(
         "concat('year=', year, '/quarter=', quarter) AS dataset", "year", "quarter"
     )
 
 
-def lookup_quarter(lake: Lake, quarter: Quarter, missing_ok: bool = False) -> DataFrame:
-    """A quarter's curated rows, each with their number as ``record_count``.
+def lookup_quarter(
+    table: PartitionedTable, quarter: Quarter, missing_ok: bool = False
+) -> DataFrame:
+    """A quarter's rows, each with their number as ``record_count``.
 
-    No other quarter is listed or read. An absent one raises :class:`DatasetNotFound`, or gives no
-    rows if ``missing_ok``.
+    No other quarter's files are listed or read. An absent one raises :class:`DatasetNotFound`, or
+    gives no rows if ``missing_ok``.
     """
-    rows = lake.curated.read([quarter]).select("year", "quarter", *CURATED_COLUMNS)
+    rows = table.read([quarter]).select("year", "quarter", *_fields(table))
     record_count = rows.count()
     if not record_count and not missing_ok:
-        raise DatasetNotFound(f"the curated zone has no data for {quarter}")
+        raise DatasetNotFound(f"{table.root} has no data for {quarter}")
     return rows.withColumn("record_count", F.lit(record_count).cast("bigint"))
 
 
-def quarter_document(lake: Lake, quarter: Quarter) -> Iterator[str]:
+def quarter_document(table: PartitionedTable, quarter: Quarter) -> Iterator[str]:
     """A quarter as one JSON document with ``year``, ``quarter``, ``count`` and ``data``.
 
     It comes in pieces, fetched one partition at a time, so that a service can stream it.
     """
-    record = F.to_json(F.struct(*CURATED_COLUMNS), {"ignoreNullFields": "false"})
-    records = lookup_quarter(lake, quarter).select("record_count", record).toLocalIterator()
+    record = F.to_json(F.struct(*_fields(table)), {"ignoreNullFields": "false"})
+    records = lookup_quarter(table, quarter).select("record_count", record).toLocalIterator()
 
     def pieces() -> Iterator[str]:
         count, first = next(records)
@@ -52,3 +56,7 @@ def quarter_document(lake: Lake, quarter: Quarter) -> Iterator[str]:
         yield "]}"
 
     return pieces()
+
+
+def _fields(table: PartitionedTable) -> list[str]:
+    return [name for name in table.columns if name not in table.keys]

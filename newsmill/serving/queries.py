@@ -35,14 +35,21 @@ def serving_table_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return stats.table.read().drop("created_at").withColumn("refreshed", refreshed)
 
 
+def serving_table_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """Each category's count and lexicon sentiment in the third quarter of 2020, as served."""
+    stats = QuarterlyStats(Lake.scratch(spark))
+    stats.load(Corpus(spark, folder).scored())
+    return lookup_quarter(stats.table, Quarter(2020, 3), missing_ok=True).drop("created_at")
+
+
 def curated_quarter_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """The curated rows of the third quarter of 2020, as consumers get them."""
-    return lookup_quarter(_curated_lake(spark, folder), Quarter(2020, 3), missing_ok=True)
+    return lookup_quarter(_curated_lake(spark, folder).curated, Quarter(2020, 3), missing_ok=True)
 
 
 def curated_dataset_list(spark: SparkSession, folder: str) -> DataFrame:
     """The quarterly datasets that the curated zone offers."""
-    return list_datasets(_curated_lake(spark, folder))
+    return list_datasets(_curated_lake(spark, folder).curated)
 
 
 def curated_database_export(

@@ -14,6 +14,12 @@ SERVING_TABLE_REFRESH = statement(
     FROM scored_articles GROUP BY year, quarter, category"""
 )
 
+SERVING_TABLE_LOOKUP = statement(
+    """SELECT year, quarter, category, count(*) AS article_count,
+        avg(score)::FLOAT AS avg_sentiment, count(*) OVER () AS record_count
+    FROM scored_articles WHERE year = 2020 AND quarter = 3 GROUP BY year, quarter, category"""
+)
+
 CURATED_QUARTER_LOOKUP = statement(
     """SELECT year, quarter, language, source_name, count(*) AS article_count,
         0::DOUBLE AS avg_sentiment, count(*) OVER () AS record_count

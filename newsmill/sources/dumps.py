@@ -21,7 +21,8 @@ from newsmill.functions.json_values import (
 from newsmill.functions.text import headline, is_usable
 from newsmill.operators.cleaning import raw_rows
 from newsmill.schema import TIME_FIELDS
-from newsmill.sources.files import DeliveredFiles, is_compressed
+from newsmill.sources.arrays import read_in_pieces
+from newsmill.sources.files import DeliveredFiles, is_larger_than
 
 LAYOUTS = ("auto", "array", "lines")
 
@@ -37,7 +38,7 @@ TEXT_FIELDS = {
 }
 
 # A dump up to this size is read in one piece.
-WHOLE_DUMP_BYTES = 16 * 1024 * 1024
+WHOLE_DUMP_BYTES = 32 * 1024 * 1024
 
 _COLLECTION_FIELDS = tuple(name for name in TIME_FIELDS if name.startswith("collected"))
 _LINES_SUFFIX = r"(?i)\.(jsonl|ndjson)(\.\w+|/part-[^/]*)?\z"
@@ -58,18 +59,24 @@ def read_records(
 ) -> DataFrame:
     """``source_file`` and ``record`` (null if corrupt) for every record of the matching files.
 
-    A file of lines that is larger than ``whole_bytes`` is split between tasks. The layout is
-    decided from the path, before a file is opened.
+    A file that is larger than ``whole_bytes`` is shared between tasks, and never held in memory.
+    The layout is decided from the path, before a file is opened.
     """
     files, layouts = DeliveredFiles(spark, source), layout_of(F.col("source_file"), layout)
-    by_line = (layouts == "lines") & (is_compressed() | (F.col("size") > whole_bytes))
-    whole = files.whole(~by_line).select("source_file", layouts.alias("layout"), "body")
-    records = split_records(whole)
-    if files.has(by_line):
-        line = F.col("line")
-        lines = files.lines(by_line).where(line.rlike(_NOT_BLANK))
-        records = records.union(lines.select("source_file", once(parse_object(line))))
-    return records
+    large = is_larger_than(whole_bytes)
+    large_lines, large_arrays = large & (layouts == "lines"), large & (layouts == "array")
+
+    def read_whole(which: Column) -> DataFrame:
+        return split_records(files.whole(which).select("source_file", layouts.alias("layout"), "body"))
+
+    records = read_whole(~large)
+    if not files.has(large):
+        return records
+    line = F.col("piece")
+    lines = files.pieces(large_lines, "\n").where(line.rlike(_NOT_BLANK))
+    records = records.union(lines.select("source_file", once(parse_object(line))))
+    cut, uncut = read_in_pieces(files, large_arrays)
+    return records.union(cut).union(read_whole(uncut))
 
 
 def split_records(dumps: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ def watch_dumps(
     """The stream of dumps that appear under a wildcard: ``source_file``, ``body`` and ``layout``."""
     path, options = split_wildcard(source)
     scan = _folder_reader(spark, files_per_batch).options(**options).text(path, wholetext=True)
-    files = scan.select(F.expr("_metadata.file_path AS source_file"), body_of(F.col("value")))
+    files = scan.select(F.expr("_metadata.file_path AS source_file"), body_of("value"))
     return files.withColumn("layout", layout_of(F.col("source_file"), layout))
 
 

@@ -11,6 +11,7 @@ _BYTE_ORDER_MARK = "\ufeff"
 
 # The suffixes by which Spark's text reader recognises a compressed file.
 _COMPRESSED = r"\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)\z"
+_USUAL_COMPRESSION = 8
 
 
 class DeliveredFiles:
@@ -31,18 +32,23 @@ class DeliveredFiles:
     def whole(self, which: Column | None = None) -> DataFrame:
         """One row per file: ``source_file``, ``delivered_at`` and its whole ``body``."""
         which = F.lit(True) if which is None else which
+        described = ("source_file", "delivered_at")
         # The binary reader opens a file several times as fast, but cannot decompress it.
-        files = self._listed.where(which & ~is_compressed())
-        files = files.select("source_file", "delivered_at", body_of(F.col("content")))
-        if self.has(which & is_compressed()):
-            packed = self._scan("text", wholetext="true").where(which & is_compressed())
-            files = files.union(packed.select("source_file", "delivered_at", body_of(F.col("value"))))
+        files = self._listed.where(which & ~_is_compressed()).select(*described, body_of("content"))
+        if self.has(which & _is_compressed()):
+            packed = self._scan("text", wholetext="true").where(which & _is_compressed())
+            files = files.union(packed.select(*described, body_of("value")))
         return files
 
-    def lines(self, which: Column) -> DataFrame:
-        """One row per line: ``source_file`` and ``line``. Many tasks share a large file."""
-        scan = self._scan("text", lineSep="\n").where(which)
-        return scan.selectExpr("source_file", "value AS line")
+    def pieces(self, which: Column, separator: str) -> DataFrame:
+        """``source_file`` and each ``piece`` between two separators. Many tasks share a large file.
+
+        ``split_start`` is the byte at which the task that read a piece began.
+        """
+        scan = self._scan("text", lineSep=separator).where(which)
+        return scan.selectExpr(
+            "source_file", "_metadata.file_block_start AS split_start", "value AS piece"
+        )
 
     def _scan(self, reader: str, **options: str) -> DataFrame:
         return self.spark.read.load(self._path, reader, **self._options, **options).selectExpr(
@@ -53,13 +59,14 @@ class DeliveredFiles:
         )
 
 
-def is_compressed() -> Column:
-    return F.col("source_file").rlike(_COMPRESSED)
+def is_larger_than(text_bytes: int) -> Column:
+    """Whether a file has more than so many bytes of text; a guess if it is compressed."""
+    return F.col("size") * F.when(_is_compressed(), _USUAL_COMPRESSION).otherwise(1) > text_bytes
 
 
-def body_of(content: Column) -> Column:
-    """A file's content as the text ``body``, without a byte order mark."""
-    return F.ltrim(content.cast("string"), F.lit(_BYTE_ORDER_MARK)).alias("body")
+def body_of(content: str) -> Column:
+    """A column with a file's content as the text ``body``, without a byte order mark."""
+    return F.ltrim(F.col(content).cast("string"), F.lit(_BYTE_ORDER_MARK)).alias("body")
 
 
 def split_wildcard(source: str) -> tuple[str, dict[str, str]]:
@@ -72,3 +79,7 @@ def split_wildcard(source: str) -> tuple[str, dict[str, str]]:
     if folder and "." in name and re.search(r"[*?\[{]", name):
         return folder, {"pathGlobFilter": name}
     return source, {}
+
+
+def _is_compressed() -> Column:
+    return F.col("source_file").rlike(_COMPRESSED)

@@ -17,6 +17,14 @@ def raw_zone(spark: SparkSession, root: str) -> PartitionedTable:
     return PartitionedTable(spark, root, Month, RAW_COLUMNS)
 
 
+def store_edition(folder: Location, rows: DataFrame) -> DataFrame:
+    """Write ``rows`` to the next ``edition=N`` of a folder, and return them as stored."""
+    editions = [int(edition.name.partition("=")[2]) for edition in folder.glob("edition=*")]
+    path = f"{folder}/edition={max(editions, default=0) + 1}"
+    rows.write.parquet(path)
+    return folder.spark.read.schema(rows.schema).parquet(path)
+
+
 class Lake:
     """Three zones and their side tables under one base path.
 
@@ -45,8 +53,4 @@ class Lake:
 
     def store_report(self, name: str, rows: DataFrame) -> DataFrame:
         """Keep ``rows`` as the next numbered edition of a report, and return them as stored."""
-        folder = self.base / "reports" / name
-        editions = [int(edition.name.partition("=")[2]) for edition in folder.glob("edition=*")]
-        path = f"{folder}/edition={max(editions, default=0) + 1}"
-        rows.write.parquet(path)
-        return self.spark.read.schema(rows.schema).parquet(path)
+        return store_edition(self.base / "reports" / name, rows)

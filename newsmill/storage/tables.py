@@ -104,9 +104,11 @@ class PartitionedTable:
         return self._scan(self.spark.read.format("parquet").option("mergeSchema", True), wanted)
 
     def files(self, wanted: Container[Period] | None = None) -> DataFrame:
-        """The partition and ``length`` in bytes of each data file. No file is opened."""
+        """Each data file's partition, ``length`` in bytes and ``written_at``. None is opened."""
         listing = self._scan(self.spark.read.format("binaryFile"), wanted)
-        return conform(listing, {"length": "bigint"}).select(*self.keys, "length")
+        columns = {"length": "bigint", "written_at": "timestamp"}
+        described = conform(listing.withColumnRenamed("modificationTime", "written_at"), columns)
+        return described.select(*self.keys, *columns)
 
     def gather(self, rows: DataFrame) -> DataFrame:
         """Bring each partition's rows together, so that writing them makes few files.

@@ -88,8 +88,9 @@ class FeedJob(StreamJob):
         dated = rows.withColumns({**month_keys("received_at"), "day": F.day("received_at")})
         ids = dated.select(*self._seen.columns)
         days = self._seen.partitions_of(ids)
-        distinct = rows.dropDuplicates(["message_id"])
-        unseen = distinct.join(self._seen.read(days), "message_id", "left_anti")
+        # The batch is the small side, so the stored ids are searched without being shuffled.
+        repeated = self._seen.read(days).join(rows, "message_id", "left_semi")
+        unseen = rows.dropDuplicates(["message_id"]).join(repeated, "message_id", "left_anti")
         self.update(FeedBatch(step, days, rows, parse_messages(unseen)))
         # Last, so that a replay finds either the same new messages or all steps already applied.
         self._seen.append(ids)

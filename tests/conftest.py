@@ -1,5 +1,6 @@
 import os
 import time
+from contextlib import chdir
 from pathlib import Path
 
 import pytest
@@ -14,18 +15,19 @@ def spark(tmp_path_factory):
     # Python converts timestamps to and from Spark in the zone of the process.
     os.environ["TZ"] = "UTC"
     time.tzset()
-    return build_session(
-        "newsmill-tests",
-        settings={
-            "spark.master": "local[*]",
-            "spark.driver.memory": "6g",
-            "spark.sql.shuffle.partitions": "8",
-            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-            "spark.ui.enabled": "false",
-            "spark.ui.showConsoleProgress": "false",
-            "spark.log.level": "OFF",
-        },
-    )
+    settings = {
+        "spark.master": "local[*]",
+        "spark.driver.memory": "6g",
+        # Tests run much code briefly, which the JVM's quick compiler suits best.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.log.level": "OFF",
+    }
+    # Started elsewhere, Python workers cannot import the library, just as on a cluster.
+    with chdir(tmp_path_factory.mktemp("spark")):
+        return build_session("newsmill-tests", settings=settings)
 
 
 @pytest.fixture(scope="session")

@@ -13,6 +13,7 @@ from pathlib import Path
 import duckdb
 import pytest
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from newsmill.corpus import TABLES
 from newsmill.operators.cleaning import clean_headlines, keep_timed
@@ -85,6 +86,10 @@ def values(rows: DataFrame, column: str) -> list:
     return sorted(row[0] for row in rows.select(column).collect())
 
 
+def tasks_with_rows(rows: DataFrame) -> int:
+    return rows.select(F.spark_partition_id()).distinct().count()
+
+
 def data_files(root: object) -> set[str]:
     """The Parquet files of a partitioned table, by their paths within it."""
     folder = Path(str(root))

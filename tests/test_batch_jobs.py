@@ -11,6 +11,7 @@ from newsmill.operators.scoring import column_scorer, python_scorer
 from newsmill.periods import Month, MonthRange, Quarter
 from newsmill.plans import backfill
 from newsmill.plans.backfill import Backfill
+from newsmill.plans.catch_up import CatchUpReport, catch_up
 from newsmill.plans.clean import clean_months, store_cleaned
 from newsmill.plans.curate import curate_quarters
 from newsmill.plans.incremental import DumpLedger, offered_dumps
@@ -82,7 +83,7 @@ def test_withdrawing_a_quarters_only_month_withdraws_the_quarter(spark, lake):
     process_months(lake, timed(spark, article(1), article(2, "2020-10-01")))
     report = process_months(lake, timed(spark), MonthRange.only(JULY))
     assert report.raw.emptied == report.cleaned.emptied == (JULY,)
-    assert values(list_datasets(lake), "dataset") == ["year=2020/quarter=4"]
+    assert values(list_datasets(lake.curated), "dataset") == ["year=2020/quarter=4"]
     for zone in (lake.raw, lake.cleaned, lake.curated):
         assert spark.read.parquet(zone.root.path).count() == 1
 
@@ -189,3 +190,26 @@ def test_months_without_a_change_are_not_rewritten(spark, lake):
     assert merge_latest_versions(latest, delivery) == [Month(2020, 9)]
     assert merge_latest_versions(latest, delivery) == []
     assert before < data_files(latest.root)
+
+
+def test_catching_up_redoes_only_the_periods_with_late_articles(spark, lake):
+    process_months(lake, timed(spark, article(1), article(2, "2020-08-01"), article(3, "2021-1-1")))
+    assert catch_up(lake) == CatchUpReport([], [])
+    before = data_files(lake.cleaned.root) | data_files(lake.curated.root)
+    land(lake.raw, timed(spark, article(4), article(5, "2019-12-31")))
+    assert catch_up(lake) == CatchUpReport([Month(2019, 12), JULY], [(2019, 4), (2020, 3)])
+    replaced = before - data_files(lake.cleaned.root) - data_files(lake.curated.root)
+    assert {file.rpartition("/")[0] for file in replaced} == {
+        "year=2020/month=07",
+        "year=2020/quarter=3",
+    }
+    counts = bag(lake.curated.read(), "year", "article_count")
+    assert set(counts) == {(2019, 1), (2020, 3), (2021, 1)}
+
+
+def test_catching_up_completes_a_run_that_stopped_after_cleaning(spark, lake):
+    process_months(lake, timed(spark, article(1)))
+    lake.raw.replace(timed(spark), scope=[JULY])
+    clean_months(lake)
+    assert catch_up(lake) == CatchUpReport([], [Quarter(2020, 3)])
+    assert lake.curated.read().isEmpty()

@@ -57,8 +57,10 @@ def test_invented_articles_go_through_the_csv_ingest(run, lake, tmp_path):
 def test_upkeep_and_reports_on_a_backfilled_lake(spark, run, lake, dumps, tmp_path):
     at = f"--lake {lake.base}"
     assert run(f"backfill {at} --source {dumps} --name history")[0] == 0
-    for command in ("compact", "merge-latest", "reconcile", "load-stats"):
+    for command in ("compact", "catch-up --gated", "merge-latest", "reconcile", "load-stats"):
         assert run(f"{command} {at}")[0] == 0
+    [group] = json.loads(run(f"lookup 2020 3 {at} --by-category")[1])["data"]
+    assert (group["category"], group["article_count"]) == (None, 2)
     assert run(f"export-csv {at} --output {tmp_path}/csv")[0] == 0
     assert run(f"report daily-trend {at} --end 2020-07 --output {tmp_path}/trend")[0] == 0
     assert spark.read.parquet(f"{tmp_path}/trend").count() == 2

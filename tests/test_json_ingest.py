@@ -7,15 +7,26 @@ from collections import Counter
 from datetime import datetime
 
 import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from newsmill.periods import Month, MonthRange
-from newsmill.plans.ingest import ingest_json
+from newsmill.plans.ingest import Delivery, ingest_json
 from newsmill.plans.queries import ingest_trial_sample
 from newsmill.plans.sql import RECORDS_OF_TIMED_FILES
 from newsmill.quality.deliveries import audit_dumps, find_schema_problems, inventory_fields
 from newsmill.sources.archive import archived_file_id, unpack_dumps
+from newsmill.sources.dumps import read_records
 from newsmill.storage.locations import Location
-from tests.support import bag, connect, data_files, dumps_table, write_files
+from tests.support import (
+    bag,
+    connect,
+    data_files,
+    dumps_table,
+    tasks_with_rows,
+    values,
+    write_files,
+)
 
 GOOD = '{"id": 1, "title": "A", "publishedAt": "2020-07-01"}'
 
@@ -24,6 +35,10 @@ def record(article_id: int, time: str = "2020-07-01", **fields) -> dict:
     return {"id": article_id, "title": "A", "publishedAt": time, **fields}
 
 
+def as_json(records: DataFrame) -> Counter:
+    return bag(records.select("source_file", F.to_json("record")))
+
+
 def test_both_layouts_land_by_month_with_their_extra_fields(lake, tmp_path):
     source = write_files(
         tmp_path / "in",
@@ -58,11 +73,25 @@ def test_each_file_has_its_own_time_field_and_records_do_not_fall_back(lake, tmp
     assert report.delivery.profile.dropped_count == 5
 
 
-def test_a_large_file_of_lines_is_split_and_still_has_one_time_field(lake, tmp_path, settings):
+def test_a_large_file_of_lines_is_split_and_still_has_one_time_field(spark, tmp_path, settings):
     lines = [json.dumps({"id": n, "date": "2020-01-01"}) for n in range(500)] + [GOOD]
+    source = write_files(tmp_path / "in", {"a.jsonl": "\n".join(lines)})
+    settings({"spark.sql.files.maxPartitionBytes": 2000})
+    records = read_records(spark, source, whole_bytes=2000)
+    assert tasks_with_rows(records) > 1
+    assert bag(Delivery.of(records).articles, "article_id", "month") == {(1, 7): 1}
+
+
+@pytest.mark.parametrize("style", [{}, {"indent": 2}, {"separators": (",", ":")}])
+def test_a_large_array_is_shared_between_tasks(spark, tmp_path, settings, style):
+    dump = [record(n, title='"}, {"id": ]', media=[{"url": "a"}, {"url": "b"}]) for n in range(300)]
+    dump[7:9] = [{}, dict(reversed(dump[8].items()))]
+    source = write_files(tmp_path / "in", {"a.json": "\ufeff" + json.dumps(dump, **style) + "\n"})
     settings({"spark.sql.files.maxPartitionBytes": 2000})
-    ingest_json(lake.raw, write_files(tmp_path / "in", {"a.jsonl": "\n".join(lines)}))
-    assert bag(lake.raw.read(), "article_id", "month") == {(1, 7): 1}
+    records = read_records(spark, source, whole_bytes=2000)
+    assert tasks_with_rows(records) > 1
+    assert as_json(records) == as_json(read_records(spark, source))
+    assert records.count() == 300
 
 
 def test_ids_and_texts_of_other_json_types(lake, tmp_path):
@@ -81,6 +110,7 @@ def test_a_file_without_a_time_field_is_refused_and_named(lake, tmp_path, caplog
     [(file, names)] = report.delivery.profile.refused_files.collect()
     assert file.endswith("bad.json") and names == ["issued", "title"]
     assert "bad.json" in caplog.text and report.written.total == 1
+    assert values(lake.spark.read.parquet(f"{lake.raw.root}/_refused"), "source_file") == [file]
 
 
 def test_a_known_time_field_needs_no_profile(lake, tmp_path):
@@ -145,6 +175,18 @@ def test_what_counts_as_a_corrupt_record(spark):
     assert list(map(tuple, counts.collect())) == [case[2:] for case in BODIES]
 
 
+def test_files_read_in_pieces_hold_the_same_records_as_when_read_whole(spark, tmp_path):
+    pair, nested = f"{GOOD}, {GOOD}", json.dumps(record(2, related=[{"id": 3}, {"id": 4}]))
+    arrays = [f"[{pair}, {nested}]", f"[{pair}][{pair}]", f"[{pair}], {GOOD}", f"[{pair[:-1]}"]
+    arrays += [f"{pair}]", f"[{pair}, 1, {pair}]", f"[{pair}] more", f"[{pair}, {pair}]"]
+    bodies = [*((layout, body) for layout, body, *_ in BODIES), *(("array", a) for a in arrays)]
+    # The longest file is read first, and shows the seam.
+    bodies.append(("array", f"[{', '.join([GOOD] * 20)}]"))
+    source = unpack_dumps(dumps_table(spark, bodies), str(tmp_path / "in"))
+    (tmp_path / "in" / "packed.json.gz").write_bytes(gzip.compress(f"[{pair}]".encode()))
+    assert as_json(read_records(spark, source, whole_bytes=0)) == as_json(read_records(spark, source))
+
+
 @pytest.mark.parametrize("mounted", [True, False])
 def test_unpacked_files_hold_the_same_records_on_any_store(spark, lake, monkeypatch, mounted):
     monkeypatch.setattr(Location, "is_mounted", mounted)
@@ -161,8 +203,8 @@ def test_the_audit_names_the_least_spelling_of_the_time_field(spark):
 
 
 def test_the_inventory_tells_all_json_types_apart(spark):
-    values = ["null", 1, 1.5, True, [], {}, None]
-    body = json.dumps([{"x": value} for value in values] + [{"X": "y"}])
+    samples = ["null", 1, 1.5, True, [], {}, None]
+    body = json.dumps([{"x": value} for value in samples] + [{"X": "y"}])
     inventory = inventory_fields(dumps_table(spark, [("array", body), ("lines", '{"x": -1e3}')]))
     once = {("x", kind, 1, 1) for kind in ("string", "boolean", "array", "object", "null")}
     assert set(bag(inventory, "field_name", "json_type", "record_count", "file_count")) == (
@@ -189,6 +231,19 @@ def test_a_trial_writes_and_reports_the_very_sample_that_it_took(lake, tmp_path)
     assert report.written.rows == bag(lake.raw.read(), "year", "month")
 
 
+def test_a_trial_opens_only_the_files_that_it_needs(lake, tmp_path):
+    source = write_files(tmp_path / "in", {"a.json": json.dumps([record(n) for n in range(50)])})
+    (tmp_path / "in" / "unreadable.json.gz").write_bytes(b"not what its name says")
+    report = ingest_json(lake.raw, source, sample=30)
+    assert report.written.total == 30 and report.delivery.profile.file_count == 1
+
+
+def test_a_trial_takes_all_records_if_there_are_fewer(lake, tmp_path):
+    files = {"a.json": f"[{GOOD}, {{}}]", "refused.json": "[{}]", "cut.json": f"[{GOOD}"}
+    report = ingest_json(lake.raw, write_files(tmp_path / "in", files), sample=30)
+    assert (report.delivery.records.count(), report.written.total) == (2, 1)
+
+
 def test_a_trial_on_the_corpus_takes_a_hundred_of_its_records(spark, corpus_folder):
     sample = bag(ingest_trial_sample(spark, corpus_folder))
     assert sample.total() == 100

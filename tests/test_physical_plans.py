@@ -52,10 +52,12 @@ def test_a_quarter_is_aggregated_from_its_own_columns_with_one_shuffle(spark, la
     assert re.search(r"PartitionFilters: \[.*month#\d+ = 7", plan)
 
 
-def test_each_dump_is_opened_by_the_reader_of_its_layout_only(spark, tmp_path, settings):
-    source = write_files(tmp_path / "in", {"a.json": "[{}]", "b.json": "[{}]", "c.jsonl": "{}"})
+def test_each_dump_is_opened_by_one_reader_only(spark, tmp_path, settings):
+    dumps = {"a.json": "[{}]", "b.json": '[{"id": 1}]', "c.jsonl": "{}", "d.jsonl": '{"id": 1}'}
+    source = write_files(tmp_path / "in", dumps)
     settings({"spark.sql.files.maxPartitionBytes": 100})
-    assert read_records(spark, source).select("source_file").rdd.getNumPartitions() == 3
+    records = read_records(spark, source, whole_bytes=5)
+    assert records.select("source_file").rdd.getNumPartitions() == len(dumps)
 
 
 @pytest.mark.parametrize(

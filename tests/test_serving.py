@@ -19,7 +19,7 @@ THIRD = Quarter(2020, 3)
 
 
 @pytest.fixture
-def curated(spark, lake):
+def published(spark, lake):
     rows = [
         (None, "Голос 😀", 2, 0.25, 2020, 3),
         ("", None, 1, None, 2020, 3),
@@ -30,18 +30,18 @@ def curated(spark, lake):
 
 
 def test_a_missing_zone_offers_no_datasets(lake):
-    assert list_datasets(lake).isEmpty()
+    assert list_datasets(lake.curated).isEmpty()
 
 
-def test_markers_and_temporary_folders_are_not_datasets(curated):
+def test_markers_and_temporary_folders_are_not_datasets(published):
     for stray in ("_temporary/0", "year=2020/_temporary", "year=2021/quarter=1"):
-        Path(curated.curated.root.path, stray).mkdir(parents=True)
-    datasets = values(list_datasets(curated), "dataset")
+        Path(published.curated.root.path, stray).mkdir(parents=True)
+    datasets = values(list_datasets(published.curated), "dataset")
     assert datasets == ["year=1970/quarter=1", "year=2020/quarter=3"]
 
 
-def test_a_quarter_is_delivered_as_one_document_with_its_nulls(curated):
-    document = json.loads("".join(quarter_document(curated, THIRD)))
+def test_a_quarter_is_delivered_as_one_document_with_its_nulls(published):
+    document = json.loads("".join(quarter_document(published.curated, THIRD)))
     data = sorted(document.pop("data"), key=lambda row: row["article_count"])
     assert document == {"year": 2020, "quarter": 3, "count": 2}
     assert data == [
@@ -50,26 +50,26 @@ def test_a_quarter_is_delivered_as_one_document_with_its_nulls(curated):
     ]
 
 
-def test_an_absent_quarter_is_told_from_an_unreadable_one(curated):
+def test_an_absent_quarter_is_told_from_an_unreadable_one(published):
     with pytest.raises(DatasetNotFound, match="2020-Q4"):
-        lookup_quarter(curated, Quarter(2020, 4))
-    assert lookup_quarter(curated, Quarter(2020, 4), missing_ok=True).isEmpty()
+        lookup_quarter(published.curated, Quarter(2020, 4))
+    assert lookup_quarter(published.curated, Quarter(2020, 4), missing_ok=True).isEmpty()
     # Not Parquet, on purpose.
-    Path(curated.curated.folder_of(THIRD).path, "part-broken.parquet").write_text("broken")
+    Path(published.curated.folder_of(THIRD).path, "part-broken.parquet").write_text("broken")
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        lookup_quarter(curated, THIRD)
+        lookup_quarter(published.curated, THIRD)
 
 
-def test_exporting_twice_equals_exporting_once(spark, curated):
+def test_exporting_twice_equals_exporting_once(spark, published):
     database = Database.in_process(spark)
     tables = {("quarterly_nlp_q3_2020", 2020, 3, 2, 3), ("quarterly_nlp_q1_1970", 1970, 1, 1, 1)}
-    assert [set(bag(export_quarters(curated, database))) for _ in range(2)] == [tables, tables]
+    assert [set(bag(export_quarters(published, database))) for _ in range(2)] == [tables, tables]
 
 
-def test_an_export_that_the_database_alters_is_noticed(spark, curated):
+def test_an_export_that_the_database_alters_is_noticed(spark, published):
     whole_numbers = {"createTableColumnTypes": "avg_sentiment int"}
     with pytest.raises(ExportMismatch, match=r"\['quarterly_nlp_q3_2020'\]"):
-        export_quarters(curated, replace(Database.in_process(spark), options=whole_numbers))
+        export_quarters(published, replace(Database.in_process(spark), options=whole_numbers))
 
 
 def test_the_callers_connection_reaches_spark_and_the_password_is_not_printed():
