@@ -82,12 +82,12 @@ def command(name: str, *options: Option) -> Callable[[Run], Run]:
     RANGE,
     LAYOUT,
     option("--sample", type=count, metavar="N", help="try the ingest on N records"),
-    option("--overwrite", action="store_true", help="replace the months found instead of appending"),
-    option("--time-field", help="the time field of all dumps; saves the pass that looks for it"),
+    option("--overwrite", action="store_true", help="replace the months found; else append"),
+    option("--time-field", help="the time field of all dumps; saves a pass over large ones"),
 )
 def _ingest_json(spark: SparkSession, given: Namespace) -> None:
     """Land JSON dumps in the raw zone, by publication month."""
-    profile = ingest.ingest_json(
+    report = ingest.ingest_json(
         raw_zone(spark, given.target),
         given.source,
         given.months,
@@ -95,8 +95,8 @@ def _ingest_json(spark: SparkSession, given: Namespace) -> None:
         sample=given.sample,
         layout=given.layout,
         time_field=given.time_field,
-    ).delivery.profile
-    if profile and profile.refused_count == profile.file_count:
+    )
+    if not report.written.total and report.records.isEmpty():
         raise NoTimeField(f"no file under {given.source} has a record with a time field")
 
 

@@ -6,7 +6,6 @@ own JSON type, so files with different schemas can be read in one scan.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -78,15 +77,20 @@ def as_time(value: Column) -> Column:
     )
 
 
-def first_named(record: Column, names: Sequence[str]) -> Column:
-    """The first of ``names`` that a record has in any case, or null.
+def first_of(found: Column, names: Sequence[str]) -> Column:
+    """The first of ``names`` that the array ``found`` has in any case, or null.
 
-    The result is a struct of ``rank``, the position in ``names``, and ``name``, as the record
-    spells it. The least of such structs is the best field.
+    It is given as spelled there, and of several spellings in the least.
     """
-    ranks = {name.lower(): rank for rank, name in enumerate(names, 1)}
-    rank_of = F.from_json(F.lit(json.dumps(ranks)), "map<string, int>")
-    named = F.filter(F.map_keys(record), lambda key: rank_of[F.lower(key)].isNotNull())
-    return F.array_min(
-        F.transform(named, lambda key: F.struct(rank_of[F.lower(key)].alias("rank"), key.alias("name")))
-    )
+    in_order = F.lit([name.lower() for name in names])
+
+    def ranked(name: Column) -> Column:
+        return F.struct(F.array_position(in_order, F.lower(name)).alias("rank"), name.alias("name"))
+
+    return F.array_min(F.filter(F.transform(found, ranked), lambda one: one["rank"] > 0))["name"]
+
+
+def spelling_in(record: Column, name: Column) -> Column:
+    """A field's name as a record spells it, in this or another case; null if it lacks the field."""
+    alike = F.filter(F.map_keys(record), lambda key: F.lower(key) == F.lower(name))
+    return F.when(record[name].isNotNull(), name).otherwise(F.array_min(alike))

@@ -63,10 +63,13 @@ def collected_between(start: str | None = None, end: str | None = None) -> Colum
     return F.coalesce(inside, F.lit(False))
 
 
-def raw_rows(articles: DataFrame, origin: str) -> DataFrame:
-    """Articles with a ``published_ts`` in the one schema that all origins share in the raw zone."""
+def raw_rows(articles: DataFrame, origin: str, also: Sequence[str] = ()) -> DataFrame:
+    """Articles with a ``published_ts`` in the one schema that all origins share in the raw zone.
+
+    Of their other columns, only those named in ``also`` are kept.
+    """
     rows = conform(articles.withColumn("origin", F.lit(origin)), RAW_COLUMNS)
-    return rows.selectExpr(*RAW_COLUMNS).withColumns(month_keys("published_ts"))
+    return rows.selectExpr(*RAW_COLUMNS, *also).withColumns(month_keys("published_ts"))
 
 
 def clean_headlines(articles: DataFrame, keep_marks: bool = False) -> DataFrame:

@@ -16,7 +16,7 @@ from newsmill.operators.scoring import Scorer, neutral_scorer
 from newsmill.periods import ALL_MONTHS, Month, MonthRange
 from newsmill.plans.clean import clean_months
 from newsmill.plans.curate import curate_quarters
-from newsmill.plans.ingest import read_delivery
+from newsmill.plans.ingest import ingest_json
 from newsmill.storage.lake import Lake
 
 log = logging.getLogger(__name__)
@@ -67,12 +67,13 @@ class Backfill:
         return {m: work.run for work in self.finished if work.stage == stage for m in work.rows}
 
     def ingest(self, source: str, layout: str = "auto") -> None:
-        """Land the whole range at once: any dump may hold any month, so each step would read all."""
+        """Land the whole range at once: any dump may hold any month, so steps would read all."""
         if self._has_finished("raw"):
             return
-        articles = read_delivery(self.lake.raw, source, layout).articles
-        written = self.lake.raw.replace(articles.where(self.months.predicate()), self.months)
-        self._record("raw", [*written.rows, *self.lake.cleaned.partitions(self.months)], written.rows)
+        rows = ingest_json(
+            self.lake.raw, source, self.months, overwrite=True, scope=self.months, layout=layout
+        ).written.rows
+        self._record("raw", [*rows, *self.lake.cleaned.partitions(self.months)], rows)
 
     def clean(self, only: Container[Month] = ALL_MONTHS) -> None:
         """Clean the ingested months that are not clean yet, or those of them within ``only``."""

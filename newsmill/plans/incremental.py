@@ -7,8 +7,9 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newsmill.operators.cleaning import raw_rows
 from newsmill.operators.groups import join_per_key
-from newsmill.sources.dumps import layout_of, profile_files, split_records, timed_by_file
+from newsmill.sources.dumps import as_articles, layout_of, split_records
 from newsmill.sources.files import DeliveredFiles
 from newsmill.storage.scratch import materialize_measured
 from newsmill.storage.tables import PartitionedTable
@@ -73,12 +74,17 @@ class DumpLedger:
             return 0
         wanted = self.entries([run]).where("rows_written > 0")
         recent = _arrived_since(dumps, wanted.agg(_first_arrival()).first()[0])
-        records = timed_by_file(split_records(recent), wanted, "file_id")
-        written = self.raw.append_once(step, records.where("published_ts IS NOT NULL"))
+        articles = _timed_articles(recent.join(wanted.select("file_id"), "file_id", "left_semi"))
+        rows = raw_rows(articles.withColumnRenamed("file_id", "source_file"), origin="json")
+        written = self.raw.append_once(step, rows)
         log.info("run %d: %s", run, written)
         return written.total
 
 
+def _timed_articles(dumps: DataFrame) -> DataFrame:
+    return as_articles(split_records(dumps)).where("published_ts IS NOT NULL")
+
+
 def _first_arrival() -> Column:
     return F.min(F.unix_micros("delivered_at"))
 
@@ -93,7 +99,7 @@ def _new_entries(
 ) -> DataFrame:
     # Bodies are reduced to digests and counts where they are read, and never shuffled.
     digests = dumps.select("file_id", F.sha2("body", 256).alias("digest"))
-    counts = profile_files(split_records(dumps), "file_id")
+    counts = _timed_articles(dumps).groupBy("file_id").agg(F.count("*").alias("timed_count"))
     new = unseen.join(digests, "file_id").withColumn("run_number", F.lit(run))
     known = new.unionByName(earlier.select(new.columns)) if earlier else new
     firsts = known.groupBy("digest").agg(
@@ -104,7 +110,6 @@ def _new_entries(
         .join(counts, "file_id", "left")
         .selectExpr(
             *new.columns,
-            "time_rank",
             "nullif(first_id, file_id) AS duplicate_of",
             "if(first_id = file_id, coalesce(timed_count, 0), 0) AS rows_written",
         )

@@ -1,156 +1,56 @@
-"""Landing JSON dumps and CSV exports in the raw zone, by publication month."""
+"""Landing JSON dumps and CSV exports in the raw zone, by publication month.
+
+An ingest is one scan, one shuffle that gathers the months, and one write.
+"""
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Container
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from newsmill.functions.json_values import first_named
+from newsmill.operators.cleaning import raw_rows
 from newsmill.periods import ALL_MONTHS, Month, MonthRange
-from newsmill.schema import TIME_FIELDS
-from newsmill.sources.dumps import profile_files, read_records, timed_by_field, timed_by_file
+from newsmill.sources.dumps import as_articles, read_records
 from newsmill.sources.exports import exports_as_raw, read_exports
 from newsmill.storage.lake import store_edition
-from newsmill.storage.scratch import materialize, materialize_measured
+from newsmill.storage.scratch import materialize
 from newsmill.storage.tables import PartitionedTable, WriteReport
 
 log = logging.getLogger(__name__)
 
 _FILES_NAMED_IN_LOG = 10
-
-# The paths of about a million files.
-_MAX_BROADCAST_BYTES = 128 * 1024 * 1024
+_IS_READABLE = "time_field IS NOT NULL AND NOT is_corrupt"
 
 
 @dataclass(frozen=True)
-class DumpProfile:
-    """What a first pass over a delivery of dumps found. ``files`` has one row per file."""
-
-    files: DataFrame
-    file_count: int
-    refused_count: int
-    record_count: int
-    corrupt_count: int
-    timed_count: int
-    path_bytes: int
-
-    @classmethod
-    def take(cls, records: DataFrame) -> DumpProfile:
-        files, totals = materialize_measured(
-            profile_files(records).drop("usable_count"),
-            file_count=F.count("*"),
-            refused_count=F.expr("count_if(time_field IS NULL)"),
-            record_count=F.sum("record_count"),
-            corrupt_count=F.sum("corrupt_count"),
-            timed_count=F.sum("timed_count"),
-            path_bytes=F.sum(F.octet_length("source_file")),
-        )
-        return cls(files, **{name: total or 0 for name, total in totals.items()})
-
-    @property
-    def time_ranks(self) -> DataFrame:
-        """Each file's time field. Unless it is too large to broadcast, no record is shuffled to it."""
-        ranks = self.files.select("source_file", "time_rank")
-        return F.broadcast(ranks) if self.path_bytes <= _MAX_BROADCAST_BYTES else ranks
+class IngestReport:
+    """What became of a delivery of dumps.
 
-    @property
-    def refused_files(self) -> DataFrame:
-        """The files without a time field, and the fields that they have instead."""
-        return self.files.where("time_field IS NULL").select("source_file", "field_names")
+    ``records`` are the well-formed ones of the files that have a time field, or the sample taken
+    of them. Dropped are the corrupt records and those without a valid time, whatever their month.
+    """
 
-    @property
-    def dropped_count(self) -> int:
-        return self.record_count - self.timed_count
+    records: DataFrame
+    written: WriteReport
+    dropped_count: int
+    corrupt_count: int
+    refused_files: list[str]
 
     def __str__(self) -> str:
         return (
-            f"{self.record_count} records in {self.file_count} files, {self.refused_count} files "
-            f"refused; {self.dropped_count} records dropped, {self.corrupt_count} of them corrupt"
+            f"{self.dropped_count} records dropped, {self.corrupt_count} of them corrupt; "
+            f"{len(self.refused_files)} files refused; {self.written}"
         )
 
 
-@dataclass(frozen=True)
-class Delivery:
-    """The well-formed ``records`` of the dumps that have a time field, as raw zone rows."""
-
-    records: DataFrame
-    profile: DumpProfile | None
-
-    @classmethod
-    def of(cls, records: DataFrame, time_field: str | None = None) -> Delivery:
-        """Time the records of dumps, each file by its own time field.
-
-        Finding those takes a pass over the dumps. A caller who knows that all use the same
-        ``time_field`` saves that pass, and gets no profile.
-        """
-        if time_field:
-            return cls(timed_by_field(records, time_field), None)
-        profile = DumpProfile.take(records)
-        log.info("%s", profile)
-        return cls(timed_by_file(records, profile.time_ranks), profile)
-
-    @classmethod
-    def sampled(cls, records: DataFrame, size: int, time_field: str | None = None) -> Delivery:
-        """Any ``size`` of the records, stored so that every later step sees the same ones.
-
-        Only as many files are opened as it takes to find them, and the profile is of those.
-        """
-        own_time = first_named(F.col("record"), [time_field] if time_field else TIME_FIELDS)
-        files = {row[0] for row in records.where(own_time.isNotNull()).select("source_file").take(size)}
-        delivery = cls.of(records.where(F.col("source_file").isin(files)), time_field)
-        return cls(materialize(delivery.records.limit(size)), delivery.profile)
-
-    @property
-    def articles(self) -> DataFrame:
-        """The records that have a valid time."""
-        return self.records.where("published_ts IS NOT NULL")
-
-
-@dataclass(frozen=True)
-class IngestReport:
-    delivery: Delivery
-    written: WriteReport
-
-
-def read_delivery(
-    raw: PartitionedTable,
-    source: str,
-    layout: str = "auto",
-    *,
-    sample: int | None = None,
-    time_field: str | None = None,
-) -> Delivery:
-    """The dumps that match the wildcard ``source``, ready to be landed in ``raw``.
-
-    Every refused file is listed with its field names under ``_refused`` in that zone.
-    """
-    records = read_records(raw.spark, source, layout)
-    if sample is None:
-        delivery = Delivery.of(records, time_field)
-    else:
-        delivery = Delivery.sampled(records, sample, time_field)
-    if delivery.profile and delivery.profile.refused_count:
-        folder = raw.root / "_refused"
-        refused = store_edition(folder, delivery.profile.refused_files)
-        log.warning("%d files refused; all are listed in %s", delivery.profile.refused_count, folder)
-        for file, names in refused.take(_FILES_NAMED_IN_LOG):
-            log.warning("refused %s: no time field among its fields %s", file, names)
-    return delivery
-
-
-def land(
-    raw: PartitionedTable,
-    articles: DataFrame,
-    months: MonthRange = ALL_MONTHS,
-    overwrite: bool = False,
-) -> WriteReport:
-    """Append the timed articles of ``months``, or with ``overwrite`` replace the months they have."""
-    in_range = articles.where(months.predicate())
-    written = raw.replace(in_range) if overwrite else raw.append(in_range)
-    log.info("months %s: %s", "replaced" if overwrite else "appended to", written)
+def land(raw: PartitionedTable, articles: DataFrame) -> WriteReport:
+    """Append timed articles from any source."""
+    written = raw.append(articles)
+    log.info("%s", written)
     return written
 
 
@@ -160,17 +60,42 @@ def ingest_json(
     months: MonthRange = ALL_MONTHS,
     *,
     overwrite: bool = False,
+    scope: Container[Month] = (),
     sample: int | None = None,
     layout: str = "auto",
     time_field: str | None = None,
 ) -> IngestReport:
-    """Land the JSON dumps that match the wildcard ``source``.
+    """Land the articles of ``months`` from the JSON dumps that match the wildcard ``source``.
+
+    They are appended, unless ``overwrite`` replaces the months in which there are any, and empties
+    the others within ``scope``. ``sample`` tries out the ingest on that many records.
 
     Corrupt records and those without a valid time are dropped. A file without a time field is
-    refused, and the others still load. ``sample`` tries out the ingest on that many records.
+    refused and listed with its field names under ``_refused`` in the zone; the others still load.
     """
-    delivery = read_delivery(raw, source, layout, sample=sample, time_field=time_field)
-    return IngestReport(delivery, land(raw, delivery.articles, months, overwrite))
+    records = read_records(raw.spark, source, layout, time_field)
+    rows = _as_rows(records) if sample is None else _take_sample(_as_rows(records), sample)
+
+    # The rejects are counted after the shuffle, where a recomputed stage cannot count one twice.
+    # The refused files are among those whose listing Spark holds in memory anyway.
+    rejects = Observation()
+    gathered = raw.gather(rows.where(F.isnull("published_ts") | months.predicate())).observe(
+        rejects,
+        F.expr("count_if(published_ts IS NULL) AS dropped_count"),
+        F.expr("count_if(is_corrupt) AS corrupt_count"),
+        F.expr("collect_set(if(time_field IS NULL, source_file, NULL)) AS refused_files"),
+    )
+    articles = gathered.where("published_ts IS NOT NULL").select(*raw.columns)
+    if overwrite:
+        written = raw.replace(articles, scope, gathered=True)
+    else:
+        written = raw.append(articles, gathered=True)
+
+    report = IngestReport(rows.where(_IS_READABLE), written, **rejects.get)
+    log.info("months %s: %s", "replaced" if overwrite else "appended to", report)
+    if report.refused_files:
+        _list_refused(raw, records.where(F.col("source_file").isin(report.refused_files)))
+    return report
 
 
 def ingest_csv(
@@ -186,3 +111,29 @@ def ingest_csv(
     written = raw.replace(articles.where(MonthRange.only(month).predicate()), scope=[month])
     log.info("%d rows written to %s", written.total, raw.folder_of(month))
     return written
+
+
+def _as_rows(records: DataFrame) -> DataFrame:
+    articles = as_articles(records).withColumn("is_corrupt", F.isnull("record"))
+    return raw_rows(articles, origin="json", also=("time_field", "is_corrupt"))
+
+
+def _take_sample(rows: DataFrame, size: int) -> DataFrame:
+    """Any ``size`` readable records, stored so that every later step sees the same ones.
+
+    Writing a limited scan would start a task for every file. Fetching from it stops early, and so
+    finds the few files that are needed.
+    """
+    readable = rows.where(_IS_READABLE)
+    files = {row.source_file for row in readable.select("source_file").take(size)}
+    return materialize(readable.where(F.col("source_file").isin(files)).limit(size))
+
+
+def _list_refused(raw: PartitionedTable, records: DataFrame) -> None:
+    """Store each file's field names. No other file is opened again for it."""
+    names = records.select("source_file", F.explode_outer(F.map_keys("record")).alias("name"))
+    files = names.groupBy("source_file").agg(F.expr("sort_array(collect_set(name)) AS field_names"))
+    folder = raw.root / "_refused"
+    for file, field_names in store_edition(folder, files).take(_FILES_NAMED_IN_LOG):
+        log.warning("refused %s: no time field among its fields %s", file, field_names)
+    log.warning("all refused files are listed in %s", folder)

@@ -12,7 +12,7 @@ from newsmill.operators.scoring import Scorer, neutral_scorer
 from newsmill.periods import ALL_MONTHS, Month, MonthRange
 from newsmill.plans.clean import clean_months
 from newsmill.plans.curate import curate_quarters
-from newsmill.plans.ingest import read_delivery
+from newsmill.plans.ingest import ingest_json
 from newsmill.storage.lake import Lake
 from newsmill.storage.tables import WriteReport
 
@@ -44,9 +44,7 @@ def process_months(
     ones do not run; running again is always safe.
     """
     raw = lake.raw.replace(articles.where(months.predicate()), scope=months)
-    report = RunReport(raw, *rescore(lake, scorer, months))
-    log.info("%s", report)
-    return report
+    return _complete(lake, raw, months, scorer)
 
 
 def rescore(
@@ -64,7 +62,8 @@ def process_dumps(
     layout: str = "auto",
 ) -> RunReport:
     """:func:`process_months` for the JSON dumps that match the wildcard ``source``."""
-    return process_months(lake, read_delivery(lake.raw, source, layout).articles, months, scorer)
+    ingested = ingest_json(lake.raw, source, months, overwrite=True, scope=months, layout=layout)
+    return _complete(lake, ingested.written, months, scorer)
 
 
 def run_for_date(
@@ -72,3 +71,9 @@ def run_for_date(
 ) -> RunReport:
     """The scheduled job: process the last month that is over on ``run_date``."""
     return process_dumps(lake, source, MonthRange.only(Month.before(run_date)), scorer)
+
+
+def _complete(lake: Lake, raw: WriteReport, months: MonthRange, scorer: Scorer) -> RunReport:
+    report = RunReport(raw, *rescore(lake, scorer, months))
+    log.info("%s", report)
+    return report

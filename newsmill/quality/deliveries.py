@@ -9,10 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsmill.functions.json_values import first_named, json_type
+from newsmill.functions.json_values import json_type
+from newsmill.functions.text import headline, is_usable
 from newsmill.functions.times import parse_export_time, parse_time
 from newsmill.schema import EXPORT_COLUMNS, TIME_FIELDS
-from newsmill.sources.dumps import profile_files, split_records
+from newsmill.sources.dumps import as_articles, split_records
 from newsmill.sources.exports import field, split_exports
 
 # The fields that cleaning and aggregation depend on. Each must be a JSON string or null.
@@ -21,15 +22,13 @@ REQUIRED_FIELDS = ("title", "en-title", "language", "source-name")
 
 def audit_dumps(dumps: DataFrame) -> DataFrame:
     """Per dump, its time field and how many records are accepted, or rejected for which reason."""
-    profiles = profile_files(split_records(dumps), "file_id")
-    counts = profiles.selectExpr(
-        "file_id",
-        "time_field",
-        "record_count",
-        "corrupt_count",
-        "record_count - corrupt_count - timed_count AS bad_time_count",
-        "timed_count - usable_count AS empty_headline_count",
-        "usable_count AS accepted_count",
+    articles = as_articles(split_records(dumps)).withColumn("is_usable", is_usable(headline()))
+    counts = articles.groupBy("file_id", "time_field").agg(
+        F.expr("count(*) AS record_count"),
+        F.expr("count_if(record IS NULL) AS corrupt_count"),
+        F.expr("count(record) - count(published_ts) AS bad_time_count"),
+        F.expr("count_if(published_ts IS NOT NULL AND NOT is_usable) AS empty_headline_count"),
+        F.expr("count_if(published_ts IS NOT NULL AND is_usable) AS accepted_count"),
     )
     return dumps.select("file_id").join(counts, "file_id", "left").fillna(0)
 
@@ -60,7 +59,7 @@ def find_schema_problems(dumps: DataFrame) -> DataFrame:
         F.struct(F.lit(name).alias("field_name"), json_type(record[name]).alias("json_type"))
         for name in REQUIRED_FIELDS
     ]
-    any_time = F.when(first_named(record, TIME_FIELDS).isNotNull(), "string")
+    any_time = F.when(F.isnotnull("time_field"), "string")
     fields.append(F.struct(F.lit(TIME_FIELDS[0]).alias("field_name"), any_time.alias("json_type")))
     return (
         split_records(dumps)

@@ -63,9 +63,9 @@ class QuarterlyStats:
 
         A delivery is known by its ``name`` and added once, so applying it again changes no count.
         """
-        step = f"delivery-{name}"
-        self.lake.cleaned.append_once(step, enrich(articles, scorer))
-        quarters = {month.quarter for month in self.lake.cleaned.finished_step(step)}
+        step, cleaned = f"delivery-{name}", self.lake.cleaned
+        cleaned.append_once(step, enrich(cleaned.gather(articles), scorer), gathered=True)
+        quarters = {month.quarter for month in cleaned.finished_step(step)}
         self.load(read_cleaned_quarters(self.lake, quarters))
         return sorted(quarters)
 

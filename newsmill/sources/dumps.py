@@ -1,7 +1,8 @@
 """JSON dumps, each with a schema and a time field of its own.
 
 A dump is one JSON array of objects (layout ``array``) or one object per line (layout ``lines``).
-A line that is not an object is one corrupt record, and so is a whole broken array.
+A line that is not an object is one corrupt record, and so is a whole broken array. A dump's *time
+field* is the most trusted of :data:`newsmill.schema.TIME_FIELDS` that any of its records names.
 """
 
 from __future__ import annotations
@@ -14,15 +15,15 @@ from newsmill.functions.json_values import (
     as_id,
     as_text,
     as_time,
-    first_named,
+    first_of,
     parse_array,
     parse_object,
+    spelling_in,
 )
-from newsmill.functions.text import headline, is_usable
-from newsmill.operators.cleaning import raw_rows
 from newsmill.schema import TIME_FIELDS
 from newsmill.sources.arrays import read_in_pieces
 from newsmill.sources.files import DeliveredFiles, is_larger_than
+from newsmill.storage.scratch import materialize_measured
 
 LAYOUTS = ("auto", "array", "lines")
 
@@ -40,6 +41,9 @@ TEXT_FIELDS = {
 # A dump up to this size is read in one piece.
 WHOLE_DUMP_BYTES = 32 * 1024 * 1024
 
+# The paths of about a million files.
+_MAX_BROADCAST_BYTES = 128 * 1024 * 1024
+
 _COLLECTION_FIELDS = tuple(name for name in TIME_FIELDS if name.startswith("collected"))
 _LINES_SUFFIX = r"(?i)\.(jsonl|ndjson)(\.\w+|/part-[^/]*)?\z"
 _NOT_BLANK = r"\S"
@@ -55,123 +59,93 @@ def layout_of(path: Column, layout: str = "auto") -> Column:
 
 
 def read_records(
-    spark: SparkSession, source: str, layout: str = "auto", whole_bytes: int = WHOLE_DUMP_BYTES
+    spark: SparkSession,
+    source: str,
+    layout: str = "auto",
+    time_field: str | None = None,
+    whole_bytes: int = WHOLE_DUMP_BYTES,
 ) -> DataFrame:
-    """``source_file`` and ``record`` (null if corrupt) for every record of the matching files.
+    """Each ``record`` (null if corrupt) with its ``source_file`` and that file's ``time_field``.
 
-    A file that is larger than ``whole_bytes`` is shared between tasks, and never held in memory.
-    The layout is decided from the path, before a file is opened.
+    A file of up to ``whole_bytes`` is parsed once, by one task. A larger one is shared between
+    tasks and never held in memory, so finding its time field takes a pass of its own. A caller who
+    knows the ``time_field`` of all files saves that pass.
     """
     files, layouts = DeliveredFiles(spark, source), layout_of(F.col("source_file"), layout)
     large = is_larger_than(whole_bytes)
-    large_lines, large_arrays = large & (layouts == "lines"), large & (layouts == "array")
 
     def read_whole(which: Column) -> DataFrame:
-        return split_records(files.whole(which).select("source_file", layouts.alias("layout"), "body"))
+        return split_records(files.whole(which).withColumn("layout", layouts)).drop("delivered_at")
 
     records = read_whole(~large)
-    if not files.has(large):
-        return records
-    line = F.col("piece")
-    lines = files.pieces(large_lines, "\n").where(line.rlike(_NOT_BLANK))
-    records = records.union(lines.select("source_file", once(parse_object(line))))
-    cut, uncut = read_in_pieces(files, large_arrays)
-    return records.union(cut).union(read_whole(uncut))
+    if files.has(large):
+        cut, uncut = read_in_pieces(files, large & (layouts == "array"))
+        shared = cut.unionByName(_read_lines(files, large & (layouts == "lines")))
+        if time_field is None:
+            shared = shared.join(_time_fields(shared), "source_file")
+        records = records.union(read_whole(uncut)).unionByName(shared, allowMissingColumns=True)
+    return records if time_field is None else records.withColumn("time_field", F.lit(time_field))
 
 
 def split_records(dumps: DataFrame) -> DataFrame:
-    """Replace the ``layout`` and ``body`` of whole dumps by one ``record`` per row."""
+    """Replace each dump's ``layout`` and ``body`` by rows of a ``record`` and the ``time_field``."""
     body = F.col("body")
     lines = F.filter(F.split(body, "\n"), lambda line: line.rlike(_NOT_BLANK))
-    records = F.when(F.col("layout") == "lines", F.transform(lines, parse_object)).otherwise(
-        _array_records(body)
+    records = F.when(F.col("layout") == "lines", F.transform(lines, parse_object)).when(
+        body.rlike(_NOT_BLANK), F.coalesce(parse_array(body), F.array(F.lit(None)))
+    )
+    names = F.array_distinct(F.flatten(F.transform(F.array_compact("records"), F.map_keys)))
+    return (
+        dumps.withColumn("records", once(records))
+        .withColumn("time_field", once(first_of(names, TIME_FIELDS)))
+        .withColumn("record", F.explode("records"))
+        .drop("layout", "body", "records")
     )
-    return dumps.withColumn("record", F.explode(records)).drop("layout", "body")
-
 
-def _array_records(body: Column) -> Column:
-    return F.when(body.rlike(_NOT_BLANK), F.coalesce(parse_array(body), F.array(F.lit(None))))
 
+def with_article_fields(records: DataFrame, time_field: Column) -> DataFrame:
+    """Add the article columns of each ``record``. Its other fields are kept as text in ``extra``.
 
-def article_fields(record: Column, time_field: Column) -> dict[str, Column]:
-    """The article columns of a record. Its other fields are kept as text in ``extra``."""
+    ``published_ts`` is null unless the record has a valid time under exactly that ``time_field``.
+    """
+    record = F.col("record")
     time = record[time_field]
     others = F.map_filter(
         record, lambda name, _: ~name.isin("id", *TEXT_FIELDS) & ~name.eqNullSafe(time_field)
     )
-    return {
-        "article_id": as_id(record["id"]),
-        **{column: as_text(record[field]) for field, column in TEXT_FIELDS.items()},
-        "published_at": as_text(time),
-        "collected_at": F.coalesce(*(as_text(record[field]) for field in _COLLECTION_FIELDS)),
-        "published_ts": once(as_time(time)),
-        "extra": F.transform_values(others, lambda _, value: as_text(value)),
-    }
-
-
-def profile_files(records: DataFrame, file: str = "source_file") -> DataFrame:
-    """One row per file with records: its time field, and what becomes of the records.
-
-    The time field is the most trusted one that any record names, and ``time_rank`` its place among
-    those. Of the well-formed records, ``timed_count`` have a valid value in it, and
-    ``usable_count`` of those have a headline too. ``field_names`` lists what a file without a time
-    field has instead.
-    """
-    record, own_field = F.col("record"), F.col("own_time.name")
-    articles = _with_own_time(records).withColumns(article_fields(record, own_field))
-    timed = F.col("published_ts").isNotNull()
-    shapes = articles.groupBy(
-        file,
-        F.expr("own_time.rank AS time_rank"),
-        F.expr("if(own_time IS NULL, sort_array(map_keys(record)), NULL) AS names"),
-    ).agg(
-        # The plain minimum of a text would make Spark sort all records.
-        F.array_min(F.collect_set(own_field)).alias("time_field"),
-        F.expr("count(*) AS record_count"),
-        F.expr("count_if(record IS NULL) AS corrupt_count"),
-        F.count_if(timed).alias("timed_count"),
-        F.count_if(timed & is_usable(headline())).alias("usable_count"),
-    )
-    return shapes.groupBy(file).agg(
-        F.expr("min(time_rank) AS time_rank"),
-        F.expr("min_by(time_field, time_rank) AS time_field"),
-        F.expr("sum(record_count) AS record_count"),
-        F.expr("sum(corrupt_count) AS corrupt_count"),
-        F.expr("coalesce(min_by(timed_count, time_rank), 0) AS timed_count"),
-        F.expr("coalesce(min_by(usable_count, time_rank), 0) AS usable_count"),
-        F.when(
-            F.min("time_rank").isNull(),
-            F.expr("sort_array(array_distinct(flatten(collect_list(names))))"),
-        ).alias("field_names"),
-    )
-
-
-def timed_by_file(records: DataFrame, profiles: DataFrame, file: str = "source_file") -> DataFrame:
-    """The well-formed records of the files that have a time field, in the raw zone's columns.
-
-    ``published_ts`` is null for a record that lacks its file's time field: it never falls back to
-    another one.
-    """
-    ranks = profiles.where("time_rank IS NOT NULL").select(file, "time_rank")
-    joined = _with_own_time(records.join(ranks, file)).withColumns(
+    return records.withColumns(
         {
-            "source_file": F.col(file).cast("string"),
-            "time_field": F.expr("if(own_time.rank = time_rank, own_time.name, NULL)"),
+            "article_id": as_id(record["id"]),
+            **{column: as_text(record[field]) for field, column in TEXT_FIELDS.items()},
+            "published_at": as_text(time),
+            "collected_at": F.coalesce(*(as_text(record[field]) for field in _COLLECTION_FIELDS)),
+            "published_ts": once(as_time(time)),
+            "extra": F.transform_values(others, lambda _, value: as_text(value)),
         }
     )
-    return _as_raw(joined)
 
 
-def timed_by_field(records: DataFrame, time_field: str) -> DataFrame:
-    """The well-formed records in the raw zone's columns, all timed by one field in any case."""
-    spelling = first_named(F.col("record"), [time_field])["name"]
-    return _as_raw(records.withColumn("time_field", spelling))
+def as_articles(records: DataFrame) -> DataFrame:
+    """Add the article columns to the records of dumps, each timed by its file's ``time_field``.
+
+    A record may spell that field in another case, but never falls back to a different one.
+    """
+    spelled = records.withColumn("spelling", spelling_in(F.col("record"), F.col("time_field")))
+    return with_article_fields(spelled, F.col("spelling")).drop("spelling")
 
 
-def _with_own_time(records: DataFrame) -> DataFrame:
-    return records.withColumn("own_time", first_named(F.col("record"), TIME_FIELDS))
+def _read_lines(files: DeliveredFiles, which: Column) -> DataFrame:
+    line = F.col("piece")
+    lines = files.pieces(which, "\n").where(line.rlike(_NOT_BLANK))
+    return lines.select("source_file", once(parse_object(line)).alias("record"))
 
 
-def _as_raw(records: DataFrame) -> DataFrame:
-    fields = article_fields(F.col("record"), F.col("time_field"))
-    return raw_rows(records.where("record IS NOT NULL").withColumns(fields), origin="json")
+def _time_fields(records: DataFrame) -> DataFrame:
+    """Each file's time field. Unless too large to broadcast, no record is shuffled to join it."""
+    own_field = first_of(F.map_keys("record"), TIME_FIELDS)
+    files = records.groupBy("source_file").agg(F.collect_set(own_field).alias("names"))
+    fields, size = materialize_measured(
+        files.select("source_file", first_of(F.col("names"), TIME_FIELDS).alias("time_field")),
+        path_bytes=F.expr("coalesce(sum(octet_length(source_file)), 0)"),
+    )
+    return F.broadcast(fields) if size["path_bytes"] <= _MAX_BROADCAST_BYTES else fields

@@ -10,7 +10,7 @@ from newsmill.functions.evaluation import once
 from newsmill.functions.json_values import parse_object
 from newsmill.functions.times import month_keys
 from newsmill.schema import ddl
-from newsmill.sources.dumps import article_fields, layout_of
+from newsmill.sources.dumps import layout_of, with_article_fields
 from newsmill.sources.files import body_of, split_wildcard
 
 MESSAGE_COLUMNS = {"message_id": "bigint", "received_at": "timestamp", "payload": "string"}
@@ -24,7 +24,7 @@ def watch_messages(spark: SparkSession, folder: str, files_per_batch: int = 1000
 def watch_dumps(
     spark: SparkSession, source: str, layout: str = "auto", files_per_batch: int = 10_000
 ) -> DataFrame:
-    """The stream of dumps that appear under a wildcard: ``source_file``, ``body`` and ``layout``."""
+    """The stream of new dumps under a wildcard: ``source_file``, ``body`` and ``layout``."""
     path, options = split_wildcard(source)
     scan = _folder_reader(spark, files_per_batch).options(**options).text(path, wholetext=True)
     files = scan.select(F.expr("_metadata.file_path AS source_file"), body_of("value"))
@@ -43,11 +43,12 @@ def kafka_messages(records: DataFrame) -> DataFrame:
 def parse_messages(messages: DataFrame) -> DataFrame:
     """Add the article columns and ``skip_reason``: ``corrupt``, ``bad_time`` or null."""
     parsed = messages.withColumn("record", once(parse_object(F.col("payload"))))
-    articles = parsed.withColumns(article_fields(F.col("record"), F.lit("publishedAt")))
+    articles = with_article_fields(parsed, F.lit("publishedAt"))
     reason = F.expr(
         "CASE WHEN record IS NULL THEN 'corrupt' WHEN published_ts IS NULL THEN 'bad_time' END"
     )
-    return articles.withColumns({"skip_reason": reason, **month_keys("published_ts")}).drop("record")
+    judged = articles.withColumn("skip_reason", reason).drop("record")
+    return judged.withColumns(month_keys("published_ts"))
 
 
 def _folder_reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:

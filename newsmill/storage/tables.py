@@ -88,7 +88,9 @@ class PartitionedTable:
         levels = (f"{key}={n:0{_FOLDER_DIGITS[key]}d}" for key, n in zip(self.keys, partition))
         return self.root / "/".join(levels)
 
-    def read(self, wanted: Container[Period] | None = None, also: Columns | None = None) -> DataFrame:
+    def read(
+        self, wanted: Container[Period] | None = None, also: Columns | None = None
+    ) -> DataFrame:
         """The declared columns, and those in ``also``, of the wanted partitions or of all.
 
         Columns are matched by name or alias in each file, so partitions may differ in schema.
@@ -113,14 +115,16 @@ class PartitionedTable:
     def gather(self, rows: DataFrame) -> DataFrame:
         """Bring each partition's rows together, so that writing them makes few files.
 
-        Unlike a repartition by key, a rebalance splits a large partition over many tasks.
+        Unlike a repartition by key, a rebalance splits a large partition over many tasks. Every
+        write does this, unless it is told that its rows are ``gathered`` already, as are those
+        read from a table with the same periods.
         """
         return rows.hint("rebalance", *self.keys)
 
-    def append(self, rows: DataFrame) -> WriteReport:
+    def append(self, rows: DataFrame, *, gathered: bool = False) -> WriteReport:
         """Add rows to those that are there."""
         self.finish_pending_steps()
-        return self._write(self.gather(rows), self.root, "append")
+        return self._write(rows if gathered else self.gather(rows), self.root, "append")
 
     def replace(
         self,
@@ -132,8 +136,7 @@ class PartitionedTable:
     ) -> WriteReport:
         """Replace the partitions that ``rows`` fall into, and empty the others within ``scope``.
 
-        Rows that are ``gathered`` already, as are those read from a table with the same periods,
-        are written without a shuffle. ``measures`` are aggregates over them for the report.
+        ``measures`` are aggregates over the rows, which are taken on the way and reported.
         """
         self.finish_pending_steps()
         return self._overwrite(rows if gathered else self.gather(rows), scope, measures)
@@ -144,7 +147,7 @@ class PartitionedTable:
         note = self._note("applied", step)
         return self._partitions_in(json.loads(note.read_text())) if note.exists() else None
 
-    def append_once(self, step: str, rows: DataFrame) -> WriteReport:
+    def append_once(self, step: str, rows: DataFrame, *, gathered: bool = False) -> WriteReport:
         """Append rows unless a step of this name has done so, even one that was interrupted.
 
         The files are written aside, a note records that they are complete, and they are then moved
@@ -153,7 +156,7 @@ class PartitionedTable:
         if self.finished_step(step) is not None:
             return WriteReport(self.root.path, {})
         staged = OwnFolder(self._steps, "staged")
-        written = self._write(self.gather(rows), staged, "append")
+        written = self._write(rows if gathered else self.gather(rows), staged, "append")
         self._apply(self._announce(step, "append", staged, written.rows))
         staged.discard()
         return written

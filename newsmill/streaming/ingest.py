@@ -12,9 +12,9 @@ from newsmill.operators.cleaning import raw_rows
 from newsmill.operators.scoring import Scorer, neutral_scorer
 from newsmill.periods import Month
 from newsmill.plans.clean import enrich
-from newsmill.plans.ingest import Delivery
 from newsmill.plans.upsert import upsert
-from newsmill.sources.dumps import split_records
+from newsmill.quality.deliveries import audit_dumps
+from newsmill.sources.dumps import as_articles, split_records
 from newsmill.sources.feed import MESSAGE_COLUMNS
 from newsmill.storage.lake import Lake
 from newsmill.storage.scratch import cached
@@ -39,10 +39,13 @@ class DumpFolderIngest(StreamJob):
         self.fruitless = lake.table("fruitless_dumps", Month, columns)
 
     def process(self, rows: DataFrame, step: str) -> None:
-        delivery = Delivery.of(split_records(rows))
-        log.info("%s", self.lake.raw.append_once(step, delivery.articles))
-        files = rows.select("source_file").join(delivery.profile.files, "source_file", "left")
-        fruitless = files.fillna(0).where("timed_count = 0").withColumns(month_keys(F.now()))
+        records = as_articles(split_records(rows))
+        articles = raw_rows(records.where("published_ts IS NOT NULL"), origin="json")
+        log.info("%s", self.lake.raw.append_once(step, articles))
+        audit = audit_dumps(rows.withColumnRenamed("source_file", "file_id"))
+        fruitless = audit.where("record_count = corrupt_count + bad_time_count").withColumns(
+            {"source_file": F.col("file_id"), **month_keys(F.now())}
+        )
         listed = self.fruitless.append_once(step, fruitless.select(*self.fruitless.columns))
         if listed.total:
             log.warning("%d files yielded no record; see %s", listed.total, listed.path)

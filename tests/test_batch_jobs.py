@@ -114,7 +114,7 @@ def test_a_backfill_equals_its_monthly_runs_in_any_order(spark, lake, tmp_path,
 
 
 def test_a_stopped_backfill_resumes_without_redoing_finished_work(lake, source):
-    with failing(backfill, "store_cleaned", after=1):
+    with failing(backfill, "clean_months", after=1):
         Backfill(lake, "all", months_per_step=2).run(source)
     finished = data_files(lake.raw.root), data_files(lake.cleaned.root)
     with pytest.raises(RuntimeError, match="cannot be curated"):

@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsmill.periods import Month, MonthRange
-from newsmill.plans.ingest import Delivery, ingest_json
+from newsmill.plans.ingest import ingest_json
 from newsmill.plans.queries import ingest_trial_sample
 from newsmill.plans.sql import RECORDS_OF_TIMED_FILES
 from newsmill.quality.deliveries import audit_dumps, find_schema_problems, inventory_fields
 from newsmill.sources.archive import archived_file_id, unpack_dumps
-from newsmill.sources.dumps import read_records
+from newsmill.sources.dumps import as_articles, read_records
 from newsmill.storage.locations import Location
 from tests.support import (
     bag,
@@ -36,7 +36,7 @@ def record(article_id: int, time: str = "2020-07-01", **fields) -> dict:
 
 
 def as_json(records: DataFrame) -> Counter:
-    return bag(records.select("source_file", F.to_json("record")))
+    return bag(records.select("source_file", "time_field", F.to_json("record")))
 
 
 def test_both_layouts_land_by_month_with_their_extra_fields(lake, tmp_path):
@@ -50,8 +50,9 @@ def test_both_layouts_land_by_month_with_their_extra_fields(lake, tmp_path):
     )
     report = ingest_json(lake.raw, f"{source}/*.json*")
     assert report.written.rows == {Month(2020, 6): 1, Month(2020, 7): 1}
-    assert report.delivery.profile.file_count == 2
-    assert {path[:18] for path in data_files(lake.raw.root)} == {"year=2020/month=06", "year=2020/month=07"}
+    assert (report.dropped_count, report.refused_files) == (0, [])
+    folders = {path[:18] for path in data_files(lake.raw.root)}
+    assert folders == {"year=2020/month=06", "year=2020/month=07"}
     first = lake.raw.read([Month(2020, 7)]).first()
     assert (first.en_title, first.extra, first.origin) == ("É", {"tags": '["x"]'}, "json")
 
@@ -70,7 +71,7 @@ def test_each_file_has_its_own_time_field_and_records_do_not_fall_back(lake, tmp
     report = ingest_json(lake.raw, write_files(tmp_path / "in", files))
     landed = bag(lake.raw.read(), "article_id", "published_ts")
     assert set(landed) == {(2, datetime(2020, 2, 1)), (4, datetime(1970, 1, 1))}
-    assert report.delivery.profile.dropped_count == 5
+    assert report.dropped_count == 5
 
 
 def test_a_large_file_of_lines_is_split_and_still_has_one_time_field(spark, tmp_path, settings):
@@ -79,7 +80,8 @@ def test_a_large_file_of_lines_is_split_and_still_has_one_time_field(spark, tmp_
     settings({"spark.sql.files.maxPartitionBytes": 2000})
     records = read_records(spark, source, whole_bytes=2000)
     assert tasks_with_rows(records) > 1
-    assert bag(Delivery.of(records).articles, "article_id", "month") == {(1, 7): 1}
+    articles = as_articles(records).where("published_ts IS NOT NULL")
+    assert bag(articles, "article_id", "published_ts") == {(1, datetime(2020, 7, 1)): 1}
 
 
 @pytest.mark.parametrize("style", [{}, {"indent": 2}, {"separators": (",", ":")}])
@@ -107,16 +109,23 @@ def test_a_file_without_a_time_field_is_refused_and_named(lake, tmp_path, caplog
     files = {"good.json": f"[{GOOD}]", "bad.json": '[{"issued": "2020-01-01"}, {"title": "A"}]'}
     with caplog.at_level(logging.WARNING):
         report = ingest_json(lake.raw, write_files(tmp_path / "in", files))
-    [(file, names)] = report.delivery.profile.refused_files.collect()
+    [(file, names, _)] = lake.spark.read.parquet(f"{lake.raw.root}/_refused").collect()
     assert file.endswith("bad.json") and names == ["issued", "title"]
     assert "bad.json" in caplog.text and report.written.total == 1
-    assert values(lake.spark.read.parquet(f"{lake.raw.root}/_refused"), "source_file") == [file]
+    assert report.refused_files == [file]
 
 
-def test_a_known_time_field_needs_no_profile(lake, tmp_path):
+def test_rejects_are_reported_even_if_nothing_is_written(lake, tmp_path):
+    files = {"a.jsonl": f'{GOOD}\n{{}}\n{{"cut', "b.json": "[{}, {}]"}
+    report = ingest_json(lake.raw, write_files(tmp_path / "in", files), MonthRange.parse("2030-01"))
+    assert (report.written.total, report.dropped_count, report.corrupt_count) == (0, 4, 1)
+    assert [file[-6:] for file in report.refused_files] == ["b.json"]
+
+
+def test_the_caller_may_name_any_time_field(lake, tmp_path):
     source = write_files(tmp_path / "in", {"a.txt": '{"issued": "2020-01-01"}\n{"cut'})
     report = ingest_json(lake.raw, source, layout="lines", time_field="issued")
-    assert report.delivery.profile is None and report.written.rows == {Month(2020, 1): 1}
+    assert report.corrupt_count == 1 and report.written.rows == {Month(2020, 1): 1}
 
 
 def test_appending_doubles_and_overwriting_replaces_only_its_months(lake, tmp_path):
@@ -139,7 +148,7 @@ def test_months_are_reported_in_calendar_order_within_the_range(lake, tmp_path):
 
 def test_an_empty_delivery_leaves_an_empty_readable_zone(lake, tmp_path):
     report = ingest_json(lake.raw, write_files(tmp_path / "in", {}) + "/*.json")
-    assert report.written.total == report.delivery.profile.record_count == 0
+    assert report.written.total == report.dropped_count == 0
     assert lake.raw.read().count() == 0
 
 
@@ -184,15 +193,16 @@ def test_files_read_in_pieces_hold_the_same_records_as_when_read_whole(spark, tm
     bodies.append(("array", f"[{', '.join([GOOD] * 20)}]"))
     source = unpack_dumps(dumps_table(spark, bodies), str(tmp_path / "in"))
     (tmp_path / "in" / "packed.json.gz").write_bytes(gzip.compress(f"[{pair}]".encode()))
-    assert as_json(read_records(spark, source, whole_bytes=0)) == as_json(read_records(spark, source))
+    in_pieces, whole = read_records(spark, source, whole_bytes=0), read_records(spark, source)
+    assert as_json(in_pieces) == as_json(whole)
 
 
 @pytest.mark.parametrize("mounted", [True, False])
 def test_unpacked_files_hold_the_same_records_on_any_store(spark, lake, monkeypatch, mounted):
     monkeypatch.setattr(Location, "is_mounted", mounted)
     dumps = dumps_table(spark, [(layout, body) for layout, body, *_ in BODIES])
-    files = ingest_json(lake.raw, unpack_dumps(dumps, lake.path("in"))).delivery.profile.files
-    counts = files.select(archived_file_id(), files.record_count - files.corrupt_count, "corrupt_count")
+    files = read_records(spark, unpack_dumps(dumps, lake.path("in"))).groupBy(archived_file_id())
+    counts = files.agg(F.count("record"), F.count_if(F.isnull("record")))
     assert set(bag(counts)) == {(n, *case[2:]) for n, case in enumerate(BODIES) if any(case[2:])}
 
 
@@ -226,8 +236,9 @@ def test_missing_and_mistyped_fields_are_found(spark):
 def test_a_trial_writes_and_reports_the_very_sample_that_it_took(lake, tmp_path):
     dump = json.dumps([record(n, f"2020-{n % 14}-1") for n in range(200)])
     report = ingest_json(lake.raw, write_files(tmp_path / "in", {"a.json": dump}), sample=30)
-    assert report.delivery.records.count() == 30
-    assert bag(lake.raw.read(), "article_id") == bag(report.delivery.articles, "article_id")
+    assert report.records.count() == 30
+    valid = report.records.where("published_ts IS NOT NULL")
+    assert bag(lake.raw.read(), "article_id") == bag(valid, "article_id")
     assert report.written.rows == bag(lake.raw.read(), "year", "month")
 
 
@@ -235,13 +246,13 @@ def test_a_trial_opens_only_the_files_that_it_needs(lake, tmp_path):
     source = write_files(tmp_path / "in", {"a.json": json.dumps([record(n) for n in range(50)])})
     (tmp_path / "in" / "unreadable.json.gz").write_bytes(b"not what its name says")
     report = ingest_json(lake.raw, source, sample=30)
-    assert report.written.total == 30 and report.delivery.profile.file_count == 1
+    assert report.written.total == 30 and len(set(values(report.records, "source_file"))) == 1
 
 
 def test_a_trial_takes_all_records_if_there_are_fewer(lake, tmp_path):
     files = {"a.json": f"[{GOOD}, {{}}]", "refused.json": "[{}]", "cut.json": f"[{GOOD}"}
     report = ingest_json(lake.raw, write_files(tmp_path / "in", files), sample=30)
-    assert (report.delivery.records.count(), report.written.total) == (2, 1)
+    assert (report.records.count(), report.written.total) == (2, 1)
 
 
 def test_a_trial_on_the_corpus_takes_a_hundred_of_its_records(spark, corpus_folder):

@@ -12,7 +12,7 @@ from newsmill.operators.groups import with_group_totals
 from newsmill.periods import Month
 from newsmill.plans.clean import enrich, store_cleaned
 from newsmill.reports import queries as reports
-from newsmill.sources.dumps import read_records
+from newsmill.sources.dumps import as_articles, read_records
 from tests.support import article, data_files, timed, write_files
 
 # With these, some kilobytes count as much as some hundred megabytes do by default.
@@ -52,6 +52,12 @@ def test_a_quarter_is_aggregated_from_its_own_columns_with_one_shuffle(spark, la
     assert re.search(r"PartitionFilters: \[.*month#\d+ = 7", plan)
 
 
+def test_dumps_are_timed_in_the_scan_that_parses_them(spark, tmp_path, plan_of):
+    source = write_files(tmp_path / "in", {"a.json": '[{"date": 0}]', "b.jsonl": '{"date": 0}'})
+    plan = plan_of(as_articles(read_records(spark, source)).select("published_ts"))
+    assert plan.count("FileScan") == 1 and "Exchange" not in plan and "Python" not in plan
+
+
 def test_each_dump_is_opened_by_one_reader_only(spark, tmp_path, settings):
     dumps = {"a.json": "[{}]", "b.json": '[{"id": 1}]', "c.jsonl": "{}", "d.jsonl": '{"id": 1}'}
     source = write_files(tmp_path / "in", dumps)
