@@ -208,7 +208,9 @@ def _merge_latest(spark: SparkSession, given: Namespace) -> None:
     merge_latest_versions(latest_articles_table(lake), lake.raw.read(given.months))
 
 
-@command("compact", LAKE, RANGE, option("--zone", choices=("raw", "cleaned"), default="raw"), OUTPUT)
+@command(
+    "compact", LAKE, RANGE, option("--zone", choices=("raw", "cleaned"), default="raw"), OUTPUT
+)
 def _compact(spark: SparkSession, given: Namespace) -> None:
     """Merge the small files of a zone."""
     deliver(compact(getattr(lake_of(spark, given), given.zone), given.months), given)
@@ -315,8 +317,8 @@ def _generate(spark: SparkSession, given: Namespace) -> None:
 @command("watch-dumps", LAKE, SOURCE, LAYOUT, _EVERY)
 def _watch_dumps(spark: SparkSession, given: Namespace) -> None:
     """Ingest each JSON dump as it appears in a landing folder."""
-    dumps = watch_dumps(spark, given.source, given.layout)
-    DumpFolderIngest(lake_of(spark, given)).start(dumps, given.every).awaitTermination()
+    job = DumpFolderIngest(lake_of(spark, given), given.layout)
+    job.start(watch_dumps(spark, given.source), given.every).awaitTermination()
 
 
 @command("watch-feed", option("name", choices=catalog.FEED_JOBS), LAKE, SOURCE, SCORER, _EVERY)

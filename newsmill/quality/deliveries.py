@@ -22,15 +22,20 @@ REQUIRED_FIELDS = ("title", "en-title", "language", "source-name")
 
 def audit_dumps(dumps: DataFrame) -> DataFrame:
     """Per dump, its time field and how many records are accepted, or rejected for which reason."""
-    articles = as_articles(split_records(dumps)).withColumn("is_usable", is_usable(headline()))
-    counts = articles.groupBy("file_id", "time_field").agg(
+    return audit_records(split_records(dumps), dumps.select("file_id"))
+
+
+def audit_records(records: DataFrame, files: DataFrame) -> DataFrame:
+    """:func:`audit_dumps` for dumps already cut into records. ``files`` has the key of each."""
+    articles = as_articles(records).withColumn("is_usable", is_usable(headline()))
+    counts = articles.groupBy(*files.columns, "time_field").agg(
         F.expr("count(*) AS record_count"),
         F.expr("count_if(record IS NULL) AS corrupt_count"),
         F.expr("count(record) - count(published_ts) AS bad_time_count"),
         F.expr("count_if(published_ts IS NOT NULL AND NOT is_usable) AS empty_headline_count"),
         F.expr("count_if(published_ts IS NOT NULL AND is_usable) AS accepted_count"),
     )
-    return dumps.select("file_id").join(counts, "file_id", "left").fillna(0)
+    return files.join(counts, files.columns, "left").fillna(0)
 
 
 def inventory_fields(dumps: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Archived deliveries, kept as one table row per file, unpacked so that they can be loaded again."""
+"""Archived deliveries, kept as one table row per file, unpacked to be loaded again."""
 
 from __future__ import annotations
 
@@ -30,7 +30,7 @@ def archived_file_id() -> Column:
 
 
 def in_waves(archive: DataFrame, arrival: str, count: int) -> list[DataFrame]:
-    """All rows of an archive, in ``count`` parts of similar size that follow one another in time."""
+    """All rows of an archive, in ``count`` parts of similar size in order of arrival."""
     time = F.unix_micros(arrival)
     shares = [part / count for part in range(1, count)]
     ends = archive.agg(F.percentile_approx(time, shares, 100)).first()[0] or []

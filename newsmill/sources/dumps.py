@@ -7,6 +7,8 @@ field* is the most trusted of :data:`newsmill.schema.TIME_FIELDS` that any of it
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +24,7 @@ from newsmill.functions.json_values import (
 )
 from newsmill.schema import TIME_FIELDS
 from newsmill.sources.arrays import read_in_pieces
-from newsmill.sources.files import DeliveredFiles, is_larger_than
+from newsmill.sources.files import WHOLE_FILE_BYTES, DeliveredFiles, is_larger_than
 from newsmill.storage.scratch import materialize_measured
 
 LAYOUTS = ("auto", "array", "lines")
@@ -38,9 +40,6 @@ TEXT_FIELDS = {
     "url": "url",
 }
 
-# A dump up to this size is read in one piece.
-WHOLE_DUMP_BYTES = 32 * 1024 * 1024
-
 # The paths of about a million files.
 _MAX_BROADCAST_BYTES = 128 * 1024 * 1024
 
@@ -60,10 +59,10 @@ def layout_of(path: Column, layout: str = "auto") -> Column:
 
 def read_records(
     spark: SparkSession,
-    source: str,
+    source: str | Sequence[str],
     layout: str = "auto",
     time_field: str | None = None,
-    whole_bytes: int = WHOLE_DUMP_BYTES,
+    whole_bytes: int = WHOLE_FILE_BYTES,
 ) -> DataFrame:
     """Each ``record`` (null if corrupt) with its ``source_file`` and that file's ``time_field``.
 
@@ -88,7 +87,7 @@ def read_records(
 
 
 def split_records(dumps: DataFrame) -> DataFrame:
-    """Replace each dump's ``layout`` and ``body`` by rows of a ``record`` and the ``time_field``."""
+    """Replace each dump's ``layout`` and ``body`` by rows of a ``record`` and ``time_field``."""
     body = F.col("body")
     lines = F.filter(F.split(body, "\n"), lambda line: line.rlike(_NOT_BLANK))
     records = F.when(F.col("layout") == "lines", F.transform(lines, parse_object)).when(

@@ -7,14 +7,14 @@ own. Fields may be quoted with ``"``, doubled inside, and then hold commas and l
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from newsmill.functions.evaluation import once
 from newsmill.functions.times import parse_export_time
 from newsmill.operators.cleaning import raw_rows
 from newsmill.schema import EXPORT_COLUMNS, quoted
-from newsmill.sources.files import DeliveredFiles, split_wildcard
+from newsmill.sources.files import WHOLE_FILE_BYTES, DeliveredFiles, is_larger_than, split_wildcard
 
 # Possessive quantifiers match a field of any length without backtracking or recursion.
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
@@ -22,23 +22,24 @@ _FIELD = rf'(?:"{_INSIDE_QUOTES}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"(?!\r?\n|\z)({_FIELD}(?:,{_FIELD})*+)"
 
 
-def read_exports(spark: SparkSession, source: str, uniform: bool = False) -> DataFrame:
+def read_exports(
+    spark: SparkSession, source: str, uniform: bool = False, whole_bytes: int = WHOLE_FILE_BYTES
+) -> DataFrame:
     """``source_file`` and the nine export columns, as text, for the records of the matching files.
 
-    A quoted line break can only be recognised from the start of a file, so each file is read by
-    one task. If all files share one header and have no line breaks within fields, pass
-    ``uniform``: many tasks then share a large file, and a file with another header fails the job.
+    A file of up to ``whole_bytes`` is read by one task. A larger one is shared between tasks,
+    which takes a second pass and a shuffle to tell the line breaks within fields from the others.
+    If all files share one header and have no such breaks, ``uniform`` saves both; a file with
+    another header then fails the job.
     """
-    if not uniform:
-        records = split_exports(DeliveredFiles(spark, source).whole()).where("fields IS NOT NULL")
-        return records.select("source_file", *(field(name).alias(name) for name in EXPORT_COLUMNS))
-    path, options = split_wildcard(source)
-    scan = spark.read.options(**options).csv(path, header=True, escape='"', enforceSchema=False)
-    values = {name: quoted(name) if name in scan.columns else "''" for name in EXPORT_COLUMNS}
-    return scan.selectExpr(
-        "_metadata.file_path AS source_file",
-        *(f"nullif({value}, '') AS {name}" for name, value in values.items()),
-    )
+    if uniform:
+        return _read_uniform(spark, source)
+    files, large = DeliveredFiles(spark, source), is_larger_than(whole_bytes)
+    exports = files.whole(~large).select("source_file", "body")
+    if files.has(large):
+        exports = exports.union(_one_export_per_record(files.pieces(large, "\n")))
+    records = split_exports(exports).where("fields IS NOT NULL")
+    return records.select("source_file", *(field(name).alias(name) for name in EXPORT_COLUMNS))
 
 
 def split_exports(exports: DataFrame) -> DataFrame:
@@ -50,7 +51,8 @@ def split_exports(exports: DataFrame) -> DataFrame:
     split = exports.withColumn("lines", F.regexp_extract_all("body", F.lit(_RECORD), 1))
     headed = split.withColumn("header", _fields(F.coalesce(F.get(lines, 0), F.lit(""))))
     records = headed.withColumn("record", F.explode_outer(F.slice(lines, 2, F.size(lines))))
-    return records.withColumn("fields", once(_fields(F.col("record")))).drop("body", "lines", "record")
+    fields = once(_fields(F.col("record")))
+    return records.withColumn("fields", fields).drop("body", "lines", "record")
 
 
 def field(name: str) -> Column:
@@ -74,6 +76,59 @@ def exports_as_raw(records: DataFrame) -> DataFrame:
     return raw_rows(articles, origin="csv")
 
 
+def _read_uniform(spark: SparkSession, source: str) -> DataFrame:
+    path, options = split_wildcard(source)
+    scan = spark.read.options(**options).csv(path, header=True, escape='"', enforceSchema=False)
+    values = {name: quoted(name) if name in scan.columns else "''" for name in EXPORT_COLUMNS}
+    return scan.selectExpr(
+        "_metadata.file_path AS source_file",
+        *(f"nullif({value}, '') AS {name}" for name, value in values.items()),
+    )
+
+
+def _one_export_per_record(lines: DataFrame) -> DataFrame:
+    """``source_file`` and a ``body`` of its header and one record, from the lines of large files.
+
+    Quotes come in pairs, so a line with an odd number of them opens or closes a field that spans
+    lines. Counting such lines, within each task's split and over the splits before it, tells
+    which lines belong together without any task seeing a whole file.
+    """
+    split, piece = ["source_file", "split_start"], F.col("piece")
+    is_filled = ~piece.isin("", "\r")
+    lines = lines.withColumns(
+        {"number": F.monotonically_increasing_id(), "odd": F.regexp_count(piece, F.lit('"')) % 2}
+    )
+    in_file = Window.partitionBy("source_file").orderBy("split_start")
+    splits = (
+        lines.groupBy(split)
+        .agg(
+            F.sum("odd").alias("odd"),
+            F.min_by(piece, F.when(is_filled, F.col("number"))).alias("first_line"),
+        )
+        .select(
+            *split,
+            F.first("first_line").over(in_file).alias("header"),
+            (F.sum("odd").over(in_file) - F.col("odd")).alias("odd_before"),
+        )
+    )
+    in_split = Window.partitionBy(split).orderBy("number")
+    placed = (
+        lines.join(splits, split)
+        .withColumn("odd_before", F.col("odd_before") + F.sum("odd").over(in_split) - F.col("odd"))
+        .withColumn("filled_so_far", F.count_if(is_filled).over(in_split))
+        .where("split_start > 0 OR filled_so_far > 1")
+    )
+    stands_alone = F.expr("odd = 0 AND odd_before % 2 = 0")
+    in_order = F.sort_array(F.collect_list(F.struct("split_start", "number", "piece")))
+    rejoined = (
+        placed.where(~stands_alone)
+        .groupBy("source_file", "header", F.expr("odd_before DIV 2"))
+        .agg(F.array_join(in_order["piece"], "\n").alias("piece"))
+    )
+    export = ("source_file", F.concat("header", F.lit("\n"), piece, F.lit("\n")).alias("body"))
+    return placed.where(stands_alone).select(*export).union(rejoined.select(*export))
+
+
 def _fields(record: Column) -> Column:
     written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
     has_quotes = record.contains('"')

@@ -1,4 +1,4 @@
-"""The live feed: messages whose payload is one JSON record, timed by ``publishedAt``."""
+"""Streams: new dumps, and feed messages with one JSON record each, timed by ``publishedAt``."""
 
 from __future__ import annotations
 
@@ -10,25 +10,28 @@ from newsmill.functions.evaluation import once
 from newsmill.functions.json_values import parse_object
 from newsmill.functions.times import month_keys
 from newsmill.schema import ddl
-from newsmill.sources.dumps import layout_of, with_article_fields
-from newsmill.sources.files import body_of, split_wildcard
+from newsmill.sources.dumps import with_article_fields
+from newsmill.sources.files import split_wildcard
 
 MESSAGE_COLUMNS = {"message_id": "bigint", "received_at": "timestamp", "payload": "string"}
 
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 def watch_messages(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
     """The stream of messages that a broker's connector drops into a folder as Parquet files."""
     return _folder_reader(spark, files_per_batch).schema(ddl(MESSAGE_COLUMNS)).parquet(folder)
 
 
-def watch_dumps(
-    spark: SparkSession, source: str, layout: str = "auto", files_per_batch: int = 10_000
-) -> DataFrame:
-    """The stream of new dumps under a wildcard: ``source_file``, ``body`` and ``layout``."""
+def watch_dumps(spark: SparkSession, source: str, files_per_batch: int = 10_000) -> DataFrame:
+    """The stream of files that appear under a wildcard. None is opened.
+
+    ``path`` is a file's plain path, and ``source_file`` the URI by which its records name it.
+    """
     path, options = split_wildcard(source)
-    scan = _folder_reader(spark, files_per_batch).options(**options).text(path, wholetext=True)
-    files = scan.select(F.expr("_metadata.file_path AS source_file"), body_of("value"))
-    return files.withColumn("layout", layout_of(F.col("source_file"), layout))
+    reader = _folder_reader(spark, files_per_batch)
+    listing = reader.load(path, "binaryFile", _FILE_SCHEMA, **options)
+    return listing.selectExpr("path", "_metadata.file_path AS source_file")
 
 
 def kafka_messages(records: DataFrame) -> DataFrame:

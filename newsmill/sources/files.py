@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# A file with up to so much text is read in one piece. A larger one is shared between tasks.
+WHOLE_FILE_BYTES = 32 * 1024 * 1024
+
 _BYTE_ORDER_MARK = "\ufeff"
 
 # The suffixes by which Spark's text reader recognises a compressed file.
@@ -15,15 +19,18 @@ _USUAL_COMPRESSION = 8
 
 
 class DeliveredFiles:
-    """The files that a path or wildcard matches.
+    """The files that a path or wildcard matches, or those of a list of plain paths.
 
     The methods take a condition on a file's ``source_file``, ``size`` and ``delivered_at``, which
     is its modification time. It is decided from the listing, so no other file is opened.
     """
 
-    def __init__(self, spark: SparkSession, source: str) -> None:
+    def __init__(self, spark: SparkSession, source: str | Sequence[str]) -> None:
         self.spark = spark
-        self._path, self._options = split_wildcard(source)
+        if isinstance(source, str):
+            self._path, self._options = split_wildcard(source)
+        else:
+            self._path, self._options = [re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", p) for p in source], {}
         self._listed = self._scan("binaryFile")
 
     def has(self, which: Column) -> bool:
@@ -34,10 +41,10 @@ class DeliveredFiles:
         which = F.lit(True) if which is None else which
         described = ("source_file", "delivered_at")
         # The binary reader opens a file several times as fast, but cannot decompress it.
-        files = self._listed.where(which & ~_is_compressed()).select(*described, body_of("content"))
+        files = self._listed.where(which & ~_is_compressed()).select(*described, _body("content"))
         if self.has(which & _is_compressed()):
             packed = self._scan("text", wholetext="true").where(which & _is_compressed())
-            files = files.union(packed.select(*described, body_of("value")))
+            files = files.union(packed.select(*described, _body("value")))
         return files
 
     def pieces(self, which: Column, separator: str) -> DataFrame:
@@ -64,11 +71,6 @@ def is_larger_than(text_bytes: int) -> Column:
     return F.col("size") * F.when(_is_compressed(), _USUAL_COMPRESSION).otherwise(1) > text_bytes
 
 
-def body_of(content: str) -> Column:
-    """A column with a file's content as the text ``body``, without a byte order mark."""
-    return F.ltrim(F.col(content).cast("string"), F.lit(_BYTE_ORDER_MARK)).alias("body")
-
-
 def split_wildcard(source: str) -> tuple[str, dict[str, str]]:
     """The path and reader options that select the files which ``source`` names.
 
@@ -81,5 +83,10 @@ def split_wildcard(source: str) -> tuple[str, dict[str, str]]:
     return source, {}
 
 
+def _body(content: str) -> Column:
+    """A column with a file's content as the text ``body``, without a byte order mark."""
+    return F.ltrim(F.col(content).cast("string"), F.lit(_BYTE_ORDER_MARK)).alias("body")
+
+
 def _is_compressed() -> Column:
     return F.col("source_file").rlike(_COMPRESSED)

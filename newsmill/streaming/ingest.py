@@ -13,8 +13,8 @@ from newsmill.operators.scoring import Scorer, neutral_scorer
 from newsmill.periods import Month
 from newsmill.plans.clean import enrich
 from newsmill.plans.upsert import upsert
-from newsmill.quality.deliveries import audit_dumps
-from newsmill.sources.dumps import as_articles, split_records
+from newsmill.quality.deliveries import audit_records
+from newsmill.sources.dumps import as_articles, read_records
 from newsmill.sources.feed import MESSAGE_COLUMNS
 from newsmill.storage.lake import Lake
 from newsmill.storage.scratch import cached
@@ -28,8 +28,9 @@ class DumpFolderIngest(StreamJob):
 
     name = "dump-folder"
 
-    def __init__(self, lake: Lake) -> None:
+    def __init__(self, lake: Lake, layout: str = "auto") -> None:
         super().__init__(lake)
+        self.layout = layout
         columns = {
             "source_file": "string",
             "time_field": "string",
@@ -39,13 +40,17 @@ class DumpFolderIngest(StreamJob):
         self.fruitless = lake.table("fruitless_dumps", Month, columns)
 
     def process(self, rows: DataFrame, step: str) -> None:
-        records = as_articles(split_records(rows))
-        articles = raw_rows(records.where("published_ts IS NOT NULL"), origin="json")
+        # A batch is a list of at most ``files_per_batch`` paths. Spark repeats them if one has a
+        # character that could be a wildcard.
+        paths = sorted({file.path for file in rows.collect()})
+        if not paths:
+            return
+        records = read_records(self.lake.spark, paths, self.layout)
+        articles = raw_rows(as_articles(records).where("published_ts IS NOT NULL"), origin="json")
         log.info("%s", self.lake.raw.append_once(step, articles))
-        audit = audit_dumps(rows.withColumnRenamed("source_file", "file_id"))
-        fruitless = audit.where("record_count = corrupt_count + bad_time_count").withColumns(
-            {"source_file": F.col("file_id"), **month_keys(F.now())}
-        )
+        files = rows.select("source_file").distinct()
+        audit = audit_records(records, files).withColumns(month_keys(F.now()))
+        fruitless = audit.where("record_count = corrupt_count + bad_time_count")
         listed = self.fruitless.append_once(step, fruitless.select(*self.fruitless.columns))
         if listed.total:
             log.warning("%d files yielded no record; see %s", listed.total, listed.path)

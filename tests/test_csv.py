@@ -38,7 +38,20 @@ def test_every_file_is_read_by_its_own_header_as_python_reads_it(spark, tmp_path
         for fields in filter(None, records):
             named = dict(zip(header, fields))
             expected[tuple(named.get(column) or None for column in EXPORT_COLUMNS)] += 1
-    assert bag(read_exports(spark, write_files(tmp_path / "in", files)), *EXPORT_COLUMNS) == expected
+    source = write_files(tmp_path / "in", files)
+    assert bag(read_exports(spark, source), *EXPORT_COLUMNS) == expected
+
+
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+def test_large_exports_are_shared_between_tasks_at_any_line(spark, tmp_path, settings, ending):
+    titles = ["plain", '"two\nlines"', '"a ""b""\r\n\n,""\nc"', '"' + "long\n" * 300 + '"', '""']
+    records = [f"{n},{titles[n % 5]}" + ',"x\ny"' * (n % 2) for n in range(60)]
+    headers = {"a.csv": "\ufeffid,title,url", "b.csv": ending + "title,id"}
+    files = {name: ending.join([header, "", *records]) for name, header in headers.items()}
+    source = write_files(tmp_path / "in", {**files, "small.csv": "id\n1"})
+    settings({"spark.sql.files.maxPartitionBytes": 700})
+    in_pieces = bag(read_exports(spark, source, whole_bytes=700))
+    assert in_pieces == bag(read_exports(spark, source)) and in_pieces.total() == 121
 
 
 def test_a_very_long_quoted_field_is_read_whole(spark, tmp_path):
@@ -62,11 +75,14 @@ def test_an_export_comes_back_exactly(spark, tmp_path):
 
 
 def test_a_month_is_replaced_even_by_nothing_and_others_stay(lake, tmp_path):
-    body = "published_at,id,source\n2021-01-31T23:59:59Z,article_00000012, W \n2021-02-01T00:00:00Z,x,"
+    body = (
+        "published_at,id,source\n2021-01-31T23:59:59Z,article_00000012, W \n2021-02-01T00:00:00Z,x,"
+    )
     full = write_files(tmp_path / "full", {"a.csv": body})
     ingest_csv(lake.raw, full)
     assert ingest_csv(lake.raw, full, Month(2021, 1)).total == 1
-    assert set(bag(lake.raw.read(), "article_id", "source_name", "month")) == {(12, " W ", 1), (None, None, 2)}
+    stored = bag(lake.raw.read(), "article_id", "source_name", "month")
+    assert set(stored) == {(12, " W ", 1), (None, None, 2)}
 
     loose = write_files(tmp_path / "loose", {"a.csv": "published_at\n2021-01-05\n"})
     assert ingest_csv(lake.raw, loose, Month(2021, 1)).emptied == (Month(2021, 1),)
@@ -91,7 +107,8 @@ def test_a_uniform_read_fails_on_a_file_with_another_header(spark, tmp_path):
 def test_the_audit_counts_ragged_records_and_time_forms(spark):
     header = ",".join(reversed(EXPORT_COLUMNS))
     times = 'published_at,id\n2021-01-01T00:00:00Z,"a\nb"\n\n 2021-01-01T00:00:00Z\nsoon,1,2\n'
-    audit = audit_exports(spark.createDataFrame(enumerate([header, times, ""]), "file_id long, body string"))
+    exports = spark.createDataFrame(enumerate([header, times, ""]), "file_id long, body string")
+    audit = audit_exports(exports)
     assert set(bag(audit)) == {
         (0, "", 0, 0, 0, 0, 0),
         (1, "category,collected_at,headline,language,source,title,url", 3, 2, 1, 1, 1),

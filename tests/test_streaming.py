@@ -68,7 +68,10 @@ def disorderly_feed(spark, tmp_path_factory):
     messages += draw.choices(messages, k=50)
     draw.shuffle(messages)
     folder = tmp_path_factory.mktemp("feed")
-    table(spark, "feed_messages", messages).write.parquet(f"{folder}/feed_messages.parquet")
+    # A corpus stores its times without a zone.
+    feed = table(spark, "feed_messages", messages)
+    zoneless = feed.withColumn("received_at", feed.received_at.cast("timestamp_ntz"))
+    zoneless.write.parquet(f"{folder}/feed_messages.parquet")
     weights = table(spark, "sentiment_lexicon", [("en", "good", 0.5), ("en", "bad", -0.25)])
     weights.write.parquet(f"{folder}/sentiment_lexicon.parquet")
     return messages, str(folder)
@@ -136,7 +139,8 @@ def test_live_totals_add_to_a_quarter_that_the_batch_job_wrote(spark, lake, diso
 
 def test_dumps_are_ingested_once_however_old_and_fruitless_ones_are_listed(spark, lake, tmp_path):
     line = '{"id": 1, "date": "2020-07-01"}'
-    landing = write_files(tmp_path / "in", {"a.jsonl": line, "cut.json": "[{", "none.json": "[]"})
+    first = {"a [1].jsonl": line, "cut.json": "[{", "none.json": "[]"}
+    landing = write_files(tmp_path / "in", first)
     DumpFolderIngest(lake).catch_up(watch_dumps(spark, landing))
     write_files(tmp_path / "in", {"again.jsonl": line, "untimed.json": '[{"id": 2}]'})
     os.utime(tmp_path / "in" / "again.jsonl", (1e9, 1e9))
@@ -145,7 +149,7 @@ def test_dumps_are_ingested_once_however_old_and_fruitless_ones_are_listed(spark
     def names(stored):
         return list(map(os.path.basename, values(stored.read(), "source_file")))
 
-    assert names(lake.raw) == ["a.jsonl", "again.jsonl"]
+    assert names(lake.raw) == ["a%20%5B1%5D.jsonl", "again.jsonl"]
     assert names(DumpFolderIngest(lake).fruitless) == ["cut.json", "none.json", "untimed.json"]
 
 
