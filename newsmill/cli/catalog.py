@@ -18,7 +18,16 @@ from newsmill.models.sentiment import SentimentModel, rated_headlines
 from newsmill.models.topics import TopicModel
 from newsmill.operators.aggregates import monthly_counts
 from newsmill.quality import deliveries, feeds
-from newsmill.reports import entities, estimates, lexicon, outlets, sentiment, stories, terms, volume
+from newsmill.reports import (
+    entities,
+    estimates,
+    lexicon,
+    outlets,
+    sentiment,
+    stories,
+    terms,
+    volume,
+)
 from newsmill.streaming import aggregates, ingest
 
 
@@ -70,28 +79,42 @@ TEXT_REPORTS: dict[str, Callable[[DataFrame, Corpus], DataFrame]] = {
     "score-accuracy": lambda rows, lists: lexicon.accuracy_by_rating(
         rows, lists.table("sentiment_labels")
     ),
-    "news-events": lambda rows, lists: cluster_events(rows, lists.stop_words(), learn_glossary(rows)),
+    "news-events": lambda rows, lists: cluster_events(
+        rows, lists.stop_words(), learn_glossary(rows)
+    ),
 }
 
 
 class Learned(NamedTuple):
+    """How a model is trained on cleaned rows, and how a saved one is applied to them."""
+
     train: Callable[[DataFrame, Corpus], Any]
     apply: Callable[[str, DataFrame, Corpus], DataFrame]
 
 
+def _train_sentiment(cleaned: DataFrame, lists: Corpus) -> SentimentModel:
+    return SentimentModel.train(rated_headlines(cleaned, lists.table("sentiment_labels")))
+
+
+def _assign_topics(path: str, cleaned: DataFrame, lists: Corpus) -> DataFrame:
+    return TopicModel.load(lists.spark, path).assign(cleaned, lists.stop_words())
+
+
+def _train_topics(cleaned: DataFrame, lists: Corpus) -> TopicModel:
+    stop_words = lists.stop_words()
+    return TopicModel.train(cleaned, stop_words).with_other_languages(cleaned, stop_words)
+
+
 MODELS = {
     "sentiment": Learned(
-        lambda rows, lists: SentimentModel.train(rated_headlines(rows, lists.table("sentiment_labels"))),
+        _train_sentiment,
         lambda path, rows, lists: SentimentModel.load(path)(rows),
     ),
     "categories": Learned(
         lambda rows, lists: CategoryModel.train(rows),
         lambda path, rows, lists: CategoryModel.load(path).predict(rows),
     ),
-    "topics": Learned(
-        lambda rows, lists: TopicModel.train(rows, lists.stop_words()),
-        lambda path, rows, lists: TopicModel.load(lists.spark, path).assign(rows, lists.stop_words()),
-    ),
+    "topics": Learned(_train_topics, _assign_topics),
     "names": Learned(
         lambda rows, lists: NameModel.train(rows, lists.table("entity_names")),
         lambda path, rows, lists: NameModel.load(lists.spark, path).recognise(rows),

@@ -37,6 +37,7 @@ class Corpus:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = configure(spark)
         self.folder = str(folder).rstrip("/")
+        self._spread: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
         return self.spark.read.schema(ddl(TABLES[name])).parquet(self._path_of(name))
@@ -50,12 +51,14 @@ class Corpus:
 
         A row group is read by a single task. A table that has enough of them is not shuffled.
         """
-        rows, cores = self.table(name), self.spark.sparkContext.defaultParallelism
-        size = Location(self.spark, self._path_of(name)).size()
-        if not _SMALL_TABLE_BYTES < size < cores * _ROW_GROUP_BYTES:
-            return rows
-        tasks_with_rows = len(rows.select(F.spark_partition_id()).distinct().take(cores))
-        return rows.repartition(cores) if 2 * tasks_with_rows <= cores else rows
+        if name not in self._spread:
+            rows, cores = self.table(name), self.spark.sparkContext.defaultParallelism
+            size = Location(self.spark, self._path_of(name)).size()
+            if _SMALL_TABLE_BYTES < size < cores * _ROW_GROUP_BYTES:
+                busy = len(rows.select(F.spark_partition_id()).distinct().take(cores))
+                rows = rows.repartition(cores) if 2 * busy <= cores else rows
+            self._spread[name] = rows
+        return self._spread[name]
 
     def timed(self) -> DataFrame:
         """What the raw zone would hold: the articles with a valid publication time."""

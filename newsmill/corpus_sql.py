@@ -86,12 +86,14 @@ _RECORD_FIELDS = r"""
 _CSV_FIELDS = r"""
     list_transform(
         regexp_extract_all(',' || {0}, ',((?:"[^"]*")+|[^,]*)', 1),
-        lambda raw: nullif(CASE WHEN raw[1] = '"' THEN replace(raw[2:-2], '""', '"') ELSE raw END, ''))"""
+        lambda raw: nullif(
+            CASE WHEN raw[1] = '"' THEN replace(raw[2:-2], '""', '"') ELSE raw END, ''))"""
 
 # Each definition may use those before it.
 _DEFINITIONS = {
     "parsed_articles": f"""
-        SELECT *, {time_of("published_at")} AS published_ts, {time_of("collected_at")} AS collected_ts
+        SELECT *, {time_of("published_at")} AS published_ts,
+            {time_of("collected_at")} AS collected_ts
         FROM articles""",
     "timed_articles": _dated("parsed_articles"),
     "cleaned_articles": _cleaned("timed_articles"),
@@ -105,7 +107,8 @@ _DEFINITIONS = {
         SELECT text, first, first + extra AS last, phrase
         FROM (
             SELECT text, first, unnest([0, 1, 2]) AS extra,
-                unnest([word, word || ' ' || second, word || ' ' || second || ' ' || third]) AS phrase
+                unnest([word, word || ' ' || second, word || ' ' || second || ' ' || third])
+                    AS phrase
             FROM (
                 SELECT *, lead(word, 1) OVER along AS second, lead(word, 2) OVER along AS third
                 FROM (

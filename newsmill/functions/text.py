@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_WORD_CHARACTERS = r"\p{L}\p{N}_"
+# Letters, numbers and underscore. The commonest letters come first, as a range is quick to test.
+_WORD_CHARACTERS = r"a-z\p{L}\p{N}_"
 
 
 def headline() -> Column:
@@ -38,7 +39,9 @@ def normalise(text: Column, keep_marks: bool = False) -> Column:
     Arabic. ``keep_marks`` leaves them in.
     """
     kept = _WORD_CHARACTERS + (r"\p{M}" if keep_marks else "")
-    return F.lower(F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), f"[^{kept}]+", " ")))
+    # A single space is not matched: replacing it by itself would be most of the work.
+    separator = f"[^{kept}](?:[^{kept}]++|(?<! ))"
+    return F.lower(F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), separator, " ")))
 
 
 def is_usable(text: Column) -> Column:
@@ -52,5 +55,8 @@ def words(normalised: Column | str) -> Column:
 
 
 def digest(text: Column | str) -> Column:
-    """32 bytes that stand in for a text of any length where it is only compared for equality."""
-    return F.unhex(F.sha2(text, 256))
+    """16 bytes that stand in for a text of any length where it is only compared for equality.
+
+    Among a trillion different texts, the chance that any two collide is about one in 10^15.
+    """
+    return F.unhex(F.substring(F.sha2(text, 256), 1, 32))

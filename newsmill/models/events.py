@@ -60,20 +60,21 @@ def cluster_events(cleaned: DataFrame, stop_words: StopWords, glossary: DataFram
 
 
 def _with_story(wordings: DataFrame) -> DataFrame:
+    """Add ``story``: the least ``wording`` that a chain of nearly equal ones leads to."""
     # Sets that differ in one term have the same hash once the right term is left out of either.
     whole = F.expr("aggregate(terms, 0L, (hash, term) -> hash ^ xxhash64(term))")
-    signatures = f"""concat(
-        array(whole),
-        if(size(terms) > {_MIN_SHARED_TERMS}, transform(terms, term -> whole ^ xxhash64(term)), array()))"""
-    signed = wordings.withColumn("whole", once(whole)).selectExpr(
-        "wording", "day", f"explode({signatures}) AS signature"
+    less_one = F.expr("transform(terms, term -> whole ^ xxhash64(term))")
+    has_enough = F.size("terms") > _MIN_SHARED_TERMS
+    signatures = F.concat(F.array("whole"), F.when(has_enough, less_one).otherwise(F.array()))
+    signed = wordings.withColumn("whole", once(whole)).select(
+        "wording", "day", F.explode(signatures).alias("signature")
     )
     links = with_least_of_run(signed, ["signature"], "day", _GAP, "wording")
     return with_component(wordings, "wording", links.select("wording", "least"), "story")
 
 
 def _bursting_stories(wordings: DataFrame) -> DataFrame:
-    """The stories that have an anchor and a partner, with their first ``day`` and ``event_terms``."""
+    """The stories with an anchor and a partner, with their first ``day`` and ``event_terms``."""
     dated = with_group_totals(wordings, ["story"], first_day=F.min("day"))
     uses, corpus = materialize_measured(
         dated.selectExpr("story", "first_day AS day", "explode(terms) AS term").distinct(),
@@ -88,7 +89,7 @@ def _bursting_stories(wordings: DataFrame) -> DataFrame:
 
 
 def _most_surprising_term(uses: DataFrame, rates: DataFrame, among: Sequence[str]) -> DataFrame:
-    """Each story's term that bursts most among the stories of those days with the same ``among``."""
+    """Each story's term that bursts most among those days' stories with the same ``among``."""
 
     def around_each_day(keys: Sequence[str], name: str) -> DataFrame:
         by_day = Window.partitionBy(*keys).orderBy(F.unix_date(F.to_date("day")))
@@ -96,7 +97,7 @@ def _most_surprising_term(uses: DataFrame, rates: DataFrame, among: Sequence[str
         return uses.groupBy(*keys, "day").count().select(*keys, "day", total.alias(name))
 
     # Every day's total also counts for the days around it. Days are few, so this stays small.
-    nearby = F.expr(f"sequence(day - INTERVAL {_DAYS_AROUND} DAYS, day + INTERVAL {_DAYS_AROUND} DAYS)")
+    nearby = F.sequence(F.col("day") - F.lit(_GAP), F.col("day") + F.lit(_GAP))
     volume = (
         uses.groupBy(*among, "day")
         .count()
@@ -107,7 +108,8 @@ def _most_surprising_term(uses: DataFrame, rates: DataFrame, among: Sequence[str
     frequent = around_each_day([*among, "term"], "found").where(F.col("found") >= _MIN_STORIES)
     bursts = (
         join_per_key(frequent.join(rates, "term"), volume, [*among, "day"])
-        .select(*among, "term", "day", _surprise(F.col("found"), F.expr("rate * volume")).alias("surprise"))
+        .withColumn("surprise", _surprise(F.col("found"), F.expr("rate * volume")))
+        .select(*among, "term", "day", "surprise")
         .where(F.col("surprise") >= _MIN_SURPRISE)
     )
     return (
@@ -118,5 +120,6 @@ def _most_surprising_term(uses: DataFrame, rates: DataFrame, among: Sequence[str
 
 
 def _surprise(found: Column, expected: Column) -> Column:
-    """The Poisson log-likelihood ratio of a count against its expectation; 0 unless it is higher."""
-    return F.when(found > expected, found * F.log(found / expected) - found + expected).otherwise(0.0)
+    """The Poisson log-likelihood ratio of a count to its expectation; 0 unless it is higher."""
+    ratio = found * F.log(found / expected) - found + expected
+    return F.when(found > expected, ratio).otherwise(0.0)

@@ -23,7 +23,7 @@ def bag_of_words() -> CountVectorizer:
 
 
 def with_blank_examples(examples: DataFrame, labels: Sequence[int]) -> DataFrame:
-    """The ``terms`` and ``label`` of the examples, plus one example without words per label.
+    """The examples, plus one without ``terms`` for each ``label``, its other columns null.
 
     These act as a prior. They also keep the vocabulary from being empty, and keep Spark from
     renumbering the classes when one has no example.
@@ -31,7 +31,7 @@ def with_blank_examples(examples: DataFrame, labels: Sequence[int]) -> DataFrame
     blanks = examples.sparkSession.range(1, numPartitions=1).select(
         F.array(F.lit("")).alias("terms"), F.explode(F.lit(list(labels))).alias("label")
     )
-    return examples.select("terms", "label").unionByName(blanks)
+    return examples.unionByName(blanks, allowMissingColumns=True)
 
 
 def fit_naive_bayes(examples: DataFrame, class_count: int, smoothing: float = 1.0) -> PipelineModel:

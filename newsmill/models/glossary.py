@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from newsmill.functions.evaluation import once
 from newsmill.functions.text import is_in_english, is_usable, normalise, words
-from newsmill.operators.groups import top_per_group, with_group_totals
+from newsmill.operators.groups import with_group_totals
 from newsmill.operators.lookup import Lookup
 from newsmill.storage.scratch import materialize
 
@@ -22,46 +22,56 @@ def learn_glossary(articles: DataFrame, min_strength: float = 0.1) -> DataFrame:
     linear in the length of a text. ``strength`` is the geometric mean of the shares that the pair
     has in the pairings of either word, scaled so that words which always go together have 1.
     """
-    title, translation = F.col("title"), F.col("en_title")
-    place = "CAST((i + 0.5D) * size(translated) / size(original) AS int)"
-    nearby = ", ".join(
-        f"named_struct('token', token, 'english', get(translated, {place} + {offset}), 'weight', {weight})"
-        for offset, weight in _CLOSENESS.items()
+    pairs = materialize(_word_pairs(articles))
+    pairs = with_group_totals(pairs, ["language", "english"], of_english=F.sum("weight"))
+    tokens = pairs.groupBy("language", "token").agg(
+        F.sum("weight").alias("of_token"),
+        F.expr("min(struct(-weight / sqrt(of_english) AS doubt, english)) AS best"),
+    )
+    scale = sum(_CLOSENESS.values()) / _CLOSENESS[0]
+    strength = F.least(F.expr("-best.doubt / sqrt(of_token)") * scale, F.lit(1.0))
+    rated = tokens.select("language", "token", "best.english", strength.alias("strength"))
+    return rated.where(F.col("strength") >= min_strength)
+
+
+def with_english_gloss(cleaned: DataFrame, glossary: DataFrame) -> DataFrame:
+    """Add ``gloss``: the clean headline, put into English word by word if it has no translation.
+
+    A word that the glossary lacks, such as a name, stays as it is.
+    """
+    keyed = glossary.where("token != english").selectExpr("token || ' ' || language", "english")
+    # The list is long and few headlines need it, so joining beats sending it with every task.
+    entries = Lookup(materialize(keyed.toDF("key", "english")), max_inline_bytes=0)
+    title_words = _title_words(F.col("title"))
+    keys = F.transform(title_words, lambda word: F.concat_ws(" ", word, "language"))
+    gloss = F.zip_with("_english", title_words, lambda english, word: F.coalesce(english, word))
+    glossed = (
+        entries.values_of(cleaned.where(~is_in_english()), keys, "_english")
+        .withColumn("gloss", F.array_join(gloss, " "))
+        .drop("_english")
     )
-    pairs = materialize(
+    english = cleaned.where(is_in_english()).withColumn("gloss", F.col("clean_headline"))
+    return english.unionByName(glossed)
+
+
+def _word_pairs(articles: DataFrame) -> DataFrame:
+    """The ``weight`` with which each title word meets each word of a translation."""
+    title, translation = F.col("title"), F.col("en_title")
+    closeness = F.map_from_arrays(F.lit(list(_CLOSENESS)), F.lit(list(_CLOSENESS.values())))
+    same_place = F.expr("CAST((position + 0.5D) * size(translated) / size(original) AS int)")
+    return (
         articles.where(F.isnotnull("language") & is_usable(title) & is_usable(translation))
         .select("language", title, translation)
         .distinct()
         .withColumn("original", once(_title_words(title)))
         .withColumn("translated", once(words(normalise(translation))))
-        .selectExpr("language", f"inline(flatten(transform(original, (token, i) -> array({nearby}))))")
+        .select("*", F.posexplode("original").alias("position", "token"))
+        .select("*", F.explode(closeness).alias("offset", "weight"))
+        .withColumn("english", F.get("translated", same_place + F.col("offset")))
         .where("english IS NOT NULL")
         .groupBy("language", "token", "english")
         .agg(F.sum("weight").alias("weight"))
     )
-    pairs = with_group_totals(pairs, ["language", "token"], of_token=F.sum("weight"))
-    pairs = with_group_totals(pairs, ["language", "english"], of_english=F.sum("weight"))
-    scale = sum(_CLOSENESS.values()) / _CLOSENESS[0]
-    rated = pairs.withColumn(
-        "strength", F.expr(f"least({scale}D * weight / sqrt(of_token) / sqrt(of_english), 1)")
-    ).where(F.col("strength") >= min_strength)
-    best = top_per_group(rated, ["language", "token"], [F.desc("strength"), "english"], 1, "rank")
-    return best.select("language", "token", "english", "strength")
-
-
-def with_english_gloss(cleaned: DataFrame, glossary: DataFrame) -> DataFrame:
-    """Add ``gloss``: the clean headline, put into English word by word if it has no translation."""
-    entries = Lookup(materialize(glossary.selectExpr("concat(token, ' ', language) AS key", "english")))
-    untranslated = ~is_in_english()
-    keys = F.transform(_title_words(F.col("title")), lambda word: F.concat_ws(" ", word, "language"))
-    # A word that the glossary lacks, such as a name, stays as it is.
-    gloss = F.zip_with("_english", _title_words(F.col("title")), lambda a, b: F.coalesce(a, b))
-    glossed = (
-        entries.values_of(cleaned.where(untranslated), keys, "_english")
-        .withColumn("gloss", F.array_join(gloss, " "))
-        .drop("_english")
-    )
-    return cleaned.where(~untranslated).withColumn("gloss", F.col("clean_headline")).unionByName(glossed)
 
 
 def _title_words(title: Column) -> Column:

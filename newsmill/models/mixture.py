@@ -1,64 +1,54 @@
-"""The arithmetic of a mixture of unigrams on one Arrow batch. It runs inside Spark's tasks."""
+"""The arithmetic of a mixture of unigrams on one Arrow batch. It runs inside Spark's tasks.
+
+A text is a list of term numbers. ``counts`` and ``log_weights`` are arrays of topics by terms.
+"""
 
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
 
-# The class travels with the tasks, so executors need not have this package installed.
+# The functions travel with the tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # A text with more terms than this is weighted down to count as much as one with so many.
 _HEADLINE_TERMS = 20
 
 
-class Mixture:
-    """Topics given by ``counts``: how often each term of the ``vocabulary`` occurs in each."""
-
-    def __init__(self, vocabulary: pa.Array, counts: np.ndarray) -> None:
-        self.vocabulary = vocabulary
-        self.counts = counts
+def term_probabilities(counts: np.ndarray) -> np.ndarray:
+    """Each topic's distribution, with one occurrence added to each count so that none is 0."""
+    return (counts + 1) / (counts + 1).sum(axis=1, keepdims=True)
 
-    def term_probabilities(self) -> np.ndarray:
-        """Terms by topics, with one occurrence added to each count so that none is 0."""
-        return (self.counts + 1) / (self.counts + 1).sum(axis=0)
 
-    def shares(self, batches: Iterable[pa.ListArray]) -> Iterator[np.ndarray]:
-        """For each batch of term lists, texts by topics: the chance that a text is about a topic."""
-        log_probabilities = np.log(self.term_probabilities())
-        for texts in batches:
-            yield _shares(len(texts), *self._occurrences(texts), log_probabilities)
+def numbered(texts: pa.ListArray, vocabulary: pa.Array) -> pa.ListArray:
+    """Lists of terms as lists of their places in the vocabulary. Unknown terms are left out."""
+    places = pc.index_in(texts.flatten(), vocabulary)
+    owners = pc.list_parent_indices(texts).filter(places.is_valid()).to_numpy()
+    offsets = np.searchsorted(owners, np.arange(len(texts) + 1))
+    return pa.ListArray.from_arrays(offsets, places.drop_null())
 
-    def expected_counts(self, batches: Iterable[pa.ListArray]) -> np.ndarray:
-        """Terms by topics: the terms of all texts, each counted by its text's shares."""
-        log_probabilities = np.log(self.term_probabilities())
-        counts = np.zeros_like(self.counts)
-        for texts in batches:
-            text, term, weight = self._occurrences(texts)
-            shares = _shares(len(texts), text, term, weight, log_probabilities)
-            counts += _sum_by(term, shares[text] * weight, len(counts))
-        return counts
 
-    def _occurrences(self, texts: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The text's number, the term's number and the weight of every known term in a batch."""
-        term = pc.index_in(texts.flatten(), self.vocabulary)
-        text = pc.list_parent_indices(texts).filter(term.is_valid()).to_numpy()
-        weight = np.minimum(_HEADLINE_TERMS / np.bincount(text)[text], 1)
-        return text, term.drop_null().to_numpy(), weight[:, None]
+def topic_shares(texts: pa.ListArray, log_weights: np.ndarray) -> np.ndarray:
+    """Topics by texts: the chance that a text is about a topic."""
+    text, term, weight = _occurrences(texts)
+    evidence = np.stack([np.bincount(text, own[term] * weight, len(texts)) for own in log_weights])
+    odds = np.exp(evidence - evidence.max(axis=0))
+    return odds / odds.sum(axis=0)
 
 
-def _shares(
-    size: int, text: np.ndarray, term: np.ndarray, weight: np.ndarray, log_probabilities: np.ndarray
-) -> np.ndarray:
-    evidence = _sum_by(text, log_probabilities[term] * weight, size)
-    odds = np.exp(evidence - evidence.max(axis=1, keepdims=True))
-    return odds / odds.sum(axis=1, keepdims=True)
+def expected_counts(texts: pa.ListArray, log_weights: np.ndarray) -> np.ndarray:
+    """Topics by terms: the terms of all texts, each counted by its text's shares."""
+    text, term, weight = _occurrences(texts)
+    shares, term_count = topic_shares(texts, log_weights), log_weights.shape[1]
+    return np.stack([np.bincount(term, own[text] * weight, term_count) for own in shares])
 
 
-def _sum_by(group: np.ndarray, rows: np.ndarray, group_count: int) -> np.ndarray:
-    return np.stack([np.bincount(group, column, group_count) for column in rows.T], axis=1)
+def _occurrences(texts: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The text's number, the term's number and the weight of every term in a batch."""
+    text = pc.list_parent_indices(texts).to_numpy()
+    weight = np.minimum(_HEADLINE_TERMS / np.bincount(text)[text], 1)
+    return text, texts.flatten().to_numpy().astype(np.intp), weight

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from newsmill.functions.evaluation import once
@@ -29,10 +29,13 @@ from newsmill.storage.scratch import materialize, materialize_measured
 ENTITY_TYPES = ("person", "organization", "place")
 
 # A word also ends where Latin letters meet another script, as a name does within Chinese or Thai.
-_WORD = r"[\p{IsLatin}\p{N}][\p{IsLatin}\p{N}\p{M}]*+|[\p{L}\p{M}&&[^\p{IsLatin}]]++"
+# Looking up a character's script is slow, so plain ASCII is tested first.
+_WORD = r"[a-zA-Z\p{IsLatin}\p{N}][a-z\p{IsLatin}\p{N}\p{M}]*+|[\p{L}\p{M}&&\P{IsLatin}]++"
+_OTHER_SCRIPT = r"[\P{ASCII}&&\p{L}&&\P{IsLatin}]"
 
 # All that the detector knows of a word. Each has a handful of values.
-_CONTEXT = ("shape", "shape_before", "shape_after", "title_style", "usual_case", "is_foreign")
+_AS_WRITTEN = ("shape", "shape_before", "shape_after", "title_style", "is_foreign")
+_CONTEXT = (*_AS_WRITTEN, "usual_case")
 _PRIOR_WORDS = 20
 
 # In words. A longer source name is a description rather than a name.
@@ -49,18 +52,19 @@ class NameModel:
 
     @classmethod
     def train(cls, articles: DataFrame, entity_names: DataFrame) -> NameModel:
-        """Learn from the mentions of known entities, and of the outlets themselves, in the titles."""
+        """Learn from the titles' mentions of known entities, and of the outlets themselves."""
         gazetteer = Gazetteer(materialize(entity_names.unionByName(_outlet_names(articles))))
-        titles = _worded_titles(articles)
-        words = materialize(
-            _words_in_context(titles).join(
-                _listed_tags(titles, gazetteer), ["title_id", "position"], "left"
+        titles = materialize(_with_labels(_worded_titles(articles), gazetteer))
+        words = _words_in_context(titles, label=F.get("labels", "position"))
+        usage = materialize(
+            words.groupBy("folded", *_AS_WRITTEN).agg(
+                F.count("*").alias("seen"), F.count("label").alias("listed")
             )
         )
-        word_cases = materialize(_word_cases(words))
-        contexts = _name_contexts(_with_usual_case(words, word_cases))
+        word_cases = materialize(_word_cases(usage))
+        contexts = _name_contexts(_with_usual_case(usage, word_cases))
         named = _with_neighbour_terms(_detect(words, word_cases, contexts))
-        examples = materialize(named.where("label IS NOT NULL").select("terms", "label").distinct())
+        examples = materialize(_wholly_listed(named).select("terms", "label").distinct())
         tagger = fit_naive_bayes(examples, 2 * len(ENTITY_TYPES), smoothing=0.01)
         return cls(word_cases, contexts, tagger)
 
@@ -86,7 +90,6 @@ class NameModel:
         words = _words_in_context(_worded_titles(articles))
         named = _with_neighbour_terms(_detect(words, self.word_cases, self.name_contexts))
         begins = F.col("name_word_before").isNull() | (F.col("prediction") < len(ENTITY_TYPES))
-        along = Window.partitionBy("title_id").orderBy("position")
         tagged = self.tagger.transform(named).select(
             "title_id",
             "position",
@@ -95,17 +98,14 @@ class NameModel:
             vector_to_array("probability").alias("chances"),
             begins.alias("begins"),
         )
-        votes = ", ".join(
-            f"struct(sum(chances[{n}] + chances[{n + len(ENTITY_TYPES)}]) AS votes, '{kind}' AS kind)"
-            for n, kind in enumerate(ENTITY_TYPES)
-        )
+        in_order = F.sort_array(F.collect_list(F.struct("position", "word")))
         names = (
-            tagged.withColumn("name_number", F.count_if("begins").over(along))
+            tagged.withColumn("name_number", F.count_if("begins").over(_along_title()))
             .groupBy("title_id", "name_number")
             .agg(
                 F.expr("min(position) + 1 AS word_position"),
-                F.expr("array_join(array_sort(collect_list(struct(position, word))).word, ' ') AS name"),
-                F.expr(f"greatest({votes}).kind AS entity_type"),
+                F.array_join(in_order["word"], " ").alias("name"),
+                _likeliest_type(F.col("chances")).alias("entity_type"),
                 F.expr("avg(confidence) AS confidence"),
             )
         )
@@ -113,12 +113,25 @@ class NameModel:
         return join_per_key(keyed, names, ["title_id"]).drop("title_id", "name_number")
 
 
+def _likeliest_type(chances: Column) -> Column:
+    """An aggregate over a name's words: the type to which their labels' ``chances`` add up most."""
+    totals = [F.sum(chances[n] + chances[n + len(ENTITY_TYPES)]) for n in range(len(ENTITY_TYPES))]
+    votes = (F.struct(total, F.lit(kind)) for total, kind in zip(totals, ENTITY_TYPES))
+    return F.greatest(*(vote.cast("struct<total: double, kind: string>") for vote in votes))["kind"]
+
+
 def _outlet_names(articles: DataFrame) -> DataFrame:
-    """The outlets as gazetteer entries. Titles are often signed with one, and each is an example."""
+    """The outlets as gazetteer entries: titles are often signed with one."""
     words = F.regexp_extract_all(F.lower("source_name"), F.lit(_WORD), 0)
-    phrases = articles.select("source_name").distinct().select(words.alias("words")).distinct()
-    return phrases.where(F.size("words").between(1, _LONGEST_OUTLET_NAME)).selectExpr(
-        "xxhash64(words) AS entity_id", "'organization' AS entity_type", "array_join(words, ' ') AS phrase"
+    phrases = articles.select("source_name").distinct().select(once(words).alias("words"))
+    return (
+        phrases.where(F.size("words").between(1, _LONGEST_OUTLET_NAME))
+        .distinct()
+        .selectExpr(
+            "xxhash64(words) AS entity_id",
+            "'organization' AS entity_type",
+            "array_join(words, ' ') AS phrase",
+        )
     )
 
 
@@ -137,8 +150,9 @@ def _worded_titles(articles: DataFrame) -> DataFrame:
             digest(title).alias("title_id"),
             F.regexp_extract_all(title, F.lit(_WORD), 0).alias("words"),
             style.alias("title_style"),
-            title.rlike(r"[\p{L}&&[^\p{IsLatin}]]").alias("has_other_script"),
+            title.rlike(_OTHER_SCRIPT).alias("has_other_script"),
         )
+        .withColumn("shapes", once(F.transform("words", _shape)))
     )
 
 
@@ -152,26 +166,54 @@ def _shape(word: Column) -> Column:
     )
 
 
-def _words_in_context(titles: DataFrame) -> DataFrame:
-    in_context = """
-        transform(words, (word, i) -> named_struct(
-            'position', i, 'word', word, 'folded', lower(word), 'shape', shapes[i],
-            'shape_before', coalesce(get(shapes, i - 1), 'edge'),
-            'shape_after', coalesce(get(shapes, i + 1), 'edge')))"""
-    return (
-        titles.withColumn("shapes", once(F.transform("words", _shape)))
-        .select("title_id", "title_style", "has_other_script", F.inline(F.expr(in_context)))
-        .withColumn("is_foreign", F.col("has_other_script") & F.col("word").rlike(r"\A\p{IsLatin}"))
-        .drop("has_other_script")
+def _words_in_context(titles: DataFrame, **more: Column) -> DataFrame:
+    """One row per word, with how it is written and ``more`` columns taken at its ``position``."""
+    is_latin = F.col("word").rlike(r"\A\p{IsLatin}")
+    return titles.select("*", F.posexplode("words").alias("position", "word")).select(
+        "title_id",
+        "title_style",
+        "position",
+        "word",
+        F.lower("word").alias("folded"),
+        F.expr("shapes[position] AS shape"),
+        F.expr("coalesce(get(shapes, position - 1), 'edge') AS shape_before"),
+        F.expr("coalesce(get(shapes, position + 1), 'edge') AS shape_after"),
+        (F.col("has_other_script") & is_latin).alias("is_foreign"),
+        *(value.alias(name) for name, value in more.items()),
     )
 
 
-def _word_cases(words: DataFrame) -> DataFrame:
+def _with_labels(titles: DataFrame, gazetteer: Gazetteer) -> DataFrame:
+    """Add ``labels``, one for each word up to the last listed name and null outside of names.
+
+    A name's first word has the number of its type, and the others have three more. Of two names
+    that overlap, the later one has the shared words.
+    """
+
+    def up_to_end_of(name: Column, number: Column) -> Column:
+        before, after = F.get("mentions", number - 1), F.get("mentions", number + 1)
+        unlisted = name.word_position - F.coalesce(before.word_position + before.length, F.lit(1))
+        length = F.least(name.length, after.word_position - name.word_position)
+        # An ambiguous name is an example of each of its types in some of its titles.
+        kind = name.entities[F.pmod(F.hash("title_id"), F.size(name.entities))].entity_type
+        first = F.nullif(F.array_position(F.lit(list(ENTITY_TYPES)), kind), F.lit(0)) - 1
+        return F.concat(
+            F.array_repeat(F.lit(None), unlisted),
+            F.array(first),
+            F.array_repeat(first + len(ENTITY_TYPES), length - 1),
+        )
+
+    mentioned = gazetteer.with_mentions(titles, F.transform("words", F.lower))
+    labels = F.flatten(F.transform("mentions", up_to_end_of))
+    return mentioned.withColumn("labels", labels).drop("mentions")
+
+
+def _word_cases(usage: DataFrame) -> DataFrame:
     """How each word is written where neither its place nor the style of the title decides that."""
-    free = words.where("title_style = 'sentence' AND shape_before != 'edge' OR is_foreign")
-    lower_share = F.expr("count_if(shape = 'lower') / count(*)")
-    usual = F.when(lower_share >= 0.5, "lower").when(lower_share > 0.1, "mixed").otherwise("capital")
+    free = usage.where("title_style = 'sentence' AND shape_before != 'edge' OR is_foreign")
     cased = free.where("shape IN ('lower', 'capitalised', 'upper')")
+    share = F.expr("sum(if(shape = 'lower', seen, 0)) / sum(seen)")
+    usual = F.when(share >= 0.5, "lower").when(share > 0.1, "mixed").otherwise("capital")
     return cased.groupBy("folded").agg(usual.alias("usual_case"))
 
 
@@ -179,32 +221,19 @@ def _with_usual_case(words: DataFrame, word_cases: DataFrame) -> DataFrame:
     return words.join(word_cases, "folded", "left").fillna({"usual_case": "unknown"})
 
 
-def _listed_tags(titles: DataFrame, gazetteer: Gazetteer) -> DataFrame:
-    """The ``label`` of each word of a listed name: its type's number, plus 3 after the first word."""
-    # An ambiguous name is an example of each of its types in some of its titles.
-    kind = F.expr("entities[CAST(pmod(hash(title_id), size(entities)) AS int)].entity_type")
-    number = F.array_position(F.lit(list(ENTITY_TYPES)), kind) - 1
-    return (
-        gazetteer.with_mentions(titles, F.transform("words", F.lower))
-        .select("title_id", F.inline("mentions"))
-        .withColumns({"type_number": number, "offset": F.explode(F.expr("sequence(0, length - 1)"))})
-        .where("type_number >= 0")
-        .groupBy("title_id", F.expr("word_position - 1 + offset AS position"))
-        .agg(F.expr(f"min(type_number + if(offset > 0, {len(ENTITY_TYPES)}, 0)) AS label"))
-    )
-
-
-def _name_contexts(words: DataFrame) -> DataFrame:
-    """The contexts in which a word is more likely than not part of a name, with that ``confidence``.
+def _name_contexts(usage: DataFrame) -> DataFrame:
+    """The contexts in which a word is more likely part of a name than not, with that chance.
 
     What can be counted is how often a word in a context is listed. Dividing by the share of names
     that are listed, estimated as in Elkan and Noto (2008), gives how often it is a name.
     """
-    counts = words.groupBy(*_CONTEXT).agg(F.count("label").alias("listed"), F.count("*").alias("seen"))
+    seen, listed = F.sum("seen"), F.sum("listed")
+    counts = usage.groupBy(*_CONTEXT).agg(seen.alias("seen"), listed.alias("listed"))
     # A rarely seen context leans on all those with the same shape and usual case.
-    broad = with_group_totals(counts, ["shape", "usual_case"], broad=F.sum("listed") / F.sum("seen"))
+    broad = with_group_totals(counts, ["shape", "usual_case"], broad=listed / seen)
+    rate = F.expr(f"(listed + {_PRIOR_WORDS} * broad) / (seen + {_PRIOR_WORDS})")
     rates, overall = materialize_measured(
-        broad.withColumn("rate", F.expr(f"(listed + {_PRIOR_WORDS} * broad) / (seen + {_PRIOR_WORDS})")),
+        broad.withColumn("rate", rate),
         listed_share=F.expr("try_divide(sum(rate * listed), sum(listed))"),
     )
     confidence = F.least(F.col("rate") / (overall["listed_share"] or 1.0), F.lit(1.0))
@@ -215,11 +244,23 @@ def _detect(words: DataFrame, word_cases: DataFrame, name_contexts: DataFrame) -
     return _with_usual_case(words, word_cases).join(name_contexts, list(_CONTEXT))
 
 
-def _with_neighbour_terms(named: DataFrame) -> DataFrame:
-    along = Window.partitionBy("title_id").orderBy("position")
+def _wholly_listed(named: DataFrame) -> DataFrame:
+    """The words of those unbroken runs of name words in which every word has a label.
 
+    A listed surname after an unlisted first name would teach that a name begins in its middle.
+    """
+    run = F.col("position") - F.row_number().over(_along_title())
+    is_whole = F.bool_and(F.isnotnull("label")).over(Window.partitionBy("title_id", "run"))
+    return named.withColumn("run", run).withColumn("is_whole", is_whole).where("is_whole")
+
+
+def _along_title() -> WindowSpec:
+    return Window.partitionBy("title_id").orderBy("position")
+
+
+def _with_neighbour_terms(named: DataFrame) -> DataFrame:
     def name_word(distance: int) -> Column:
-        return F.first("folded").over(along.rangeBetween(distance, distance))
+        return F.first("folded").over(_along_title().rangeBetween(distance, distance))
 
     # The last term holds for unknown words too: where in its run of name words this one stands.
     terms = """array_compact(array(

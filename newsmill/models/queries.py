@@ -11,7 +11,7 @@ from newsmill.corpus import Corpus
 from newsmill.functions.text import is_in_english
 from newsmill.models.categories import CategoryModel, accuracy_per_category, is_labelled
 from newsmill.models.events import cluster_events
-from newsmill.models.glossary import learn_glossary, with_english_gloss
+from newsmill.models.glossary import learn_glossary
 from newsmill.models.names import NameModel
 from newsmill.models.sentiment import SentimentModel, held_out_errors, rated_headlines
 from newsmill.models.topics import TopicModel
@@ -31,7 +31,7 @@ _HELD_OUT = "article_id % 5 = 0"
 
 
 def sentiment_model_training(spark: SparkSession, folder: str) -> DataFrame:
-    """Learn sentiment from four fifths of the rated articles, and predict the ratings of the rest."""
+    """Learn sentiment from four fifths of the rated articles, and predict the other ratings."""
     lake, corpus = Lake.scratch(spark), Corpus(spark, folder)
     labels = corpus.table("sentiment_labels")
     rated, found = materialize_measured(
@@ -48,13 +48,15 @@ def sentiment_model_training(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def model_sentiment_enrich(spark: SparkSession, folder: str) -> DataFrame:
-    """Learn sentiment from all ratings; build the cleaned and curated zones with the saved model."""
+    """Learn sentiment from all ratings; score the cleaned and curated zones by the saved model."""
     lake, corpus = Lake.scratch(spark), Corpus(spark, folder)
     path = lake.path("models/sentiment")
-    SentimentModel.train(rated_headlines(corpus.cleaned(), corpus.table("sentiment_labels"))).save(path)
+    rated = rated_headlines(corpus.cleaned(), corpus.table("sentiment_labels"))
+    SentimentModel.train(rated).save(path)
     store_cleaned(lake, corpus.timed(), SentimentModel.load(path))
     curate_quarters(lake)
-    return lake.cleaned.read().select("article_id", "published_ts", "clean_headline", "sentiment_score")
+    scored = lake.cleaned.read()
+    return scored.select("article_id", "published_ts", "clean_headline", "sentiment_score")
 
 
 def category_classifier(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,20 +99,21 @@ def topic_assignments(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarterly_topic_stats(spark: SparkSession, folder: str) -> DataFrame:
-    """Articles and mean lexicon sentiment per quarter, language and learned topic.
-
-    Topics are learned in English, into which untranslated headlines are glossed. Learned from all
-    languages at once, half of the topics would each stand for a language.
-    """
+    """Articles and mean lexicon sentiment per quarter, language and learned topic."""
     lake, corpus = Lake.scratch(spark), Corpus(spark, folder)
-    stop_words = corpus.stop_words()
-    model = TopicModel.train(corpus.cleaned(), stop_words)
-    lake.store_report("topic_terms", model.leading_terms())
-    columns = {"language": "string", "topic": "int", "article_count": "bigint", "avg_sentiment": "double"}
+    cleaned, stop_words = corpus.cleaned(), corpus.stop_words()
+    english = TopicModel.train(cleaned, stop_words)
+    lake.store_report("topic_terms", english.leading_terms())
+    model = english.with_other_languages(cleaned, stop_words)
+    scored = corpus.lexicon()(model.assign(cleaned, stop_words, always=True))
+    columns = {
+        "language": "string",
+        "topic": "int",
+        "article_count": "bigint",
+        "avg_sentiment": "double",
+    }
     table = lake.table("topic_stats", Quarter, columns)
-    glossed = with_english_gloss(corpus.scored(), learn_glossary(corpus.spread("articles")))
-    assigned = model.assign(glossed, stop_words, text="gloss", always=True)
-    table.replace(quarterly_sentiment(assigned, ["language", "topic"]))
+    table.replace(quarterly_sentiment(scored, ["language", "topic"]))
     return table.read().select("year", "quarter", *columns)
 
 

@@ -36,14 +36,23 @@ class SentimentModel:
 
     @classmethod
     def train(cls, rated: DataFrame) -> SentimentModel:
-        """Learn ``rating`` from ``clean_headline``."""
-        labelled = rated.select(words("clean_headline").alias("terms"), F.col("rating").alias("label"))
-        examples, size = materialize_measured(with_blank_examples(labelled, [0]), rows=F.count("*"))
+        """Learn ``rating`` from ``clean_headline``.
+
+        All ratings of a headline make one weighted example, which leaves the best fit unchanged.
+        """
+        headlines = rated.groupBy("clean_headline").agg(
+            F.avg("rating").alias("label"), F.count("*").alias("ratings")
+        )
+        labelled = headlines.select(words("clean_headline").alias("terms"), "label", "ratings")
+        examples, size = materialize_measured(
+            with_blank_examples(labelled, [0]).fillna({"ratings": 1}), ratings=F.sum("ratings")
+        )
         # At unit length, a pasted article weighs no more than a headline.
         unit_length = Normalizer(inputCol="features", outputCol="direction")
         regression = LinearRegression(
             featuresCol="direction",
-            regParam=_PENALTY / size["rows"],
+            weightCol="ratings",
+            regParam=_PENALTY / size["ratings"],
             elasticNetParam=_L1_SHARE,
             standardization=False,
             solver="l-bfgs",
@@ -60,7 +69,7 @@ class SentimentModel:
         self.pipeline.save(path)
 
     def __call__(self, articles: DataFrame) -> DataFrame:
-        """Add ``sentiment_score``, within [-1, 1]. Words that the model never saw count for nothing."""
+        """Add ``sentiment_score``, within [-1, 1]. Words never seen before count for nothing."""
         lowest, highest = map(F.lit, SCORE_RANGE)
         predicted = self.pipeline.transform(articles.withColumn("terms", words("clean_headline")))
         score = F.greatest(lowest, F.least(highest, "prediction"))

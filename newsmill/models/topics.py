@@ -12,22 +12,27 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsmill.functions.text import is_in_english
+from newsmill.functions.text import is_in_english, is_usable, normalise
 from newsmill.models.features import VOCABULARY_SIZE
-from newsmill.models.mixture import Mixture
+from newsmill.models.mixture import expected_counts, numbered, term_probabilities, topic_shares
 from newsmill.operators.groups import top_per_group
-from newsmill.operators.terms import StopWords
-from newsmill.storage.scratch import materialize
+from newsmill.operators.terms import StopWords, explode_terms
+from newsmill.storage.scratch import materialize, scratch_scope
 
 
 @dataclass(frozen=True)
 class TopicModel:
+    """``counts`` tells for each topic how often each term of the ``vocabulary`` occurs in it.
+
+    The vocabulary has a fixed greatest size, which bounds what is collected and broadcast.
+    """
+
     spark: SparkSession
-    mixture: Mixture
+    vocabulary: pa.Array
+    counts: np.ndarray
 
     @classmethod
     def train(
@@ -44,91 +49,113 @@ class TopicModel:
         pass: share out every headline among the topics, and count the terms by those shares.
         """
         headlines = cleaned.where(is_in_english()).select("clean_headline").distinct()
-        texts = materialize(stop_words.with_terms(headlines).select("terms"))
-        start = F.pmod(F.xxhash64("terms", F.lit(seed)), topic_count)
-        counts = (
-            texts.withColumn("topic", start)
-            .select("topic", F.explode(F.array_distinct("terms")).alias("term"))
-            .groupBy("term")
-            .agg(*(F.expr(f"count_if(topic = {n}) AS topic_{n}") for n in range(topic_count)))
-        )
-        commonest = counts.orderBy(F.expr(" + ".join(counts.columns[1:])).desc(), "term")
-        mixture = _mixture_from(commonest.limit(VOCABULARY_SIZE))
-        for _ in range(iterations):
-            mixture = _improved(mixture, texts)
-        return cls(cleaned.sparkSession, mixture)
+        with scratch_scope():
+            texts = materialize(stop_words.with_terms(headlines).select("terms"))
+            dealt = texts.withColumn("topic", F.pmod(F.xxhash64("terms", F.lit(seed)), topic_count))
+            uses = dealt.select("topic", F.explode(F.array_distinct("terms")).alias("term"))
+            start = cls._of_table(_count_by_topic(uses, topic_count))
+            texts, counts = materialize(texts.select(start._numbered("terms"))), start.counts
+            for _ in range(iterations):
+                counts = _improved(counts, texts)
+        return cls(start.spark, start.vocabulary, counts)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> TopicModel:
-        return cls(spark, _mixture_from(spark.read.parquet(path)))
+        return cls._of_table(spark.read.parquet(path))
 
     def save(self, path: str) -> None:
-        """Store the model as a Parquet table: each term of its vocabulary with its count per topic."""
-        table = pa.table({"term": self.mixture.vocabulary, **_by_topic(self.mixture.counts)})
-        self.spark.createDataFrame(table).write.parquet(path)
+        """Store the model as a Parquet table: each term with its count per topic."""
+        self._as_table(self.counts).write.parquet(path)
+
+    def with_other_languages(self, cleaned: DataFrame, stop_words: StopWords) -> TopicModel:
+        """The same topics, knowing also the terms of the languages that were translated.
+
+        Each original title is counted under the topic of its translation. Topics learned from all
+        languages at once would instead stand for one language each.
+        """
+        title = F.col("title")
+        translated = cleaned.where(F.isnotnull("en_title") & is_usable(title))
+        assigned = self.assign(translated, stop_words)
+        originals = assigned.withColumn("clean_headline", normalise(title))
+        foreign = _count_by_topic(explode_terms(originals, stop_words.tokens), len(self.counts))
+        return self._of_table(foreign.union(self._as_table(self.counts)).groupBy("term").sum())
 
     def leading_terms(self, count: int = 10) -> DataFrame:
         """Each topic's likeliest terms, with their probability within it as ``weight``."""
-        topics = _by_topic(self.mixture.term_probabilities())
-        terms = self.spark.createDataFrame(pa.table({"term": self.mixture.vocabulary, **topics}))
-        weights = terms.select("term", F.posexplode(F.array(*topics)).alias("topic", "weight"))
+        terms = self._as_table(term_probabilities(self.counts))
+        by_topic = F.posexplode(F.array(*terms.columns[1:])).alias("topic", "weight")
+        weights = terms.select("term", by_topic)
         leading = top_per_group(weights, ["topic"], [F.desc("weight"), "term"], count, "term_rank")
         return leading.select("topic", "term_rank", "term", "weight")
 
-    def assign(
-        self,
-        cleaned: DataFrame,
-        stop_words: StopWords,
-        text: str = "clean_headline",
-        always: bool = False,
-    ) -> DataFrame:
+    def assign(self, cleaned: DataFrame, stop_words: StopWords, always: bool = False) -> DataFrame:
         """Add each headline's strongest ``topic`` and its ``topic_share``.
 
         Both are null for a headline of stop words only, unless ``always`` asks for a topic anyway.
         """
-        shared = _broadcast(self.spark, self.mixture)
+        log_weights = np.log(term_probabilities(self.counts))
+        shared = self.spark.sparkContext.broadcast((self.vocabulary, log_weights))
 
         @F.arrow_udf("struct<topic: int, share: double>")
-        def strongest(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for shares in Mixture(*shared.value).shares(batches):
-                best = [shares.argmax(axis=1).astype(np.int32), shares.max(axis=1)]
-                yield pa.StructArray.from_arrays(best, ["topic", "share"])
+        def strongest(terms: pa.Array) -> pa.Array:
+            vocabulary, weights = shared.value
+            shares = topic_shares(numbered(terms, vocabulary), weights)
+            best = [shares.argmax(axis=0).astype(np.int32), shares.max(axis=0)]
+            return pa.StructArray.from_arrays(best, ["topic", "share"])
 
-        assigned = stop_words.with_terms(cleaned, text).withColumn("strongest", strongest("terms"))
+        assigned = stop_words.with_terms(cleaned).withColumn("strongest", strongest("terms"))
         found = F.when(F.lit(always) | (F.size("terms") > 0), F.col("strongest"))
         return assigned.select(
             *cleaned.columns, found["topic"].alias("topic"), found["share"].alias("topic_share")
         )
 
+    @classmethod
+    def _of_table(cls, counts: DataFrame) -> TopicModel:
+        """The model of the commonest terms in a table of ``term`` and one count for each topic."""
+        total = sum(counts[topic] for topic in counts.columns[1:])
+        commonest = counts.orderBy(total.desc(), "term").limit(VOCABULARY_SIZE)
+        terms, *topics = commonest.toArrow().columns
+        return cls(counts.sparkSession, terms.combine_chunks(), np.stack(topics).astype(float))
+
+    def _as_table(self, values: np.ndarray) -> DataFrame:
+        names = ["term", *_topic_columns(len(values))]
+        return self.spark.createDataFrame(pa.table([self.vocabulary, *values], names))
+
+    def _numbered(self, terms: str) -> Column:
+        vocabulary = self.spark.sparkContext.broadcast(self.vocabulary)
+
+        @F.arrow_udf("array<int>")
+        def term_numbers(texts: pa.Array) -> pa.Array:
+            return numbered(texts, vocabulary.value)
 
-def _broadcast(spark: SparkSession, mixture: Mixture) -> Broadcast:
-    """Send the arrays, bounded by the vocabulary size; executors may be unable to import a class."""
-    return spark.sparkContext.broadcast((mixture.vocabulary, mixture.counts))
+        return term_numbers(terms).alias(terms)
 
 
-def _by_topic(matrix: np.ndarray) -> dict[str, np.ndarray]:
-    return {f"topic_{number}": column for number, column in enumerate(matrix.T)}
+def _topic_columns(topic_count: int) -> list[str]:
+    return [f"topic_{number}" for number in range(topic_count)]
 
 
-def _mixture_from(counts: DataFrame) -> Mixture:
-    terms, *topics = counts.toArrow().columns
-    return Mixture(terms.combine_chunks(), np.stack(topics, axis=1).astype(float))
+def _count_by_topic(uses: DataFrame, topic_count: int) -> DataFrame:
+    names = enumerate(_topic_columns(topic_count))
+    return uses.groupBy("term").agg(*(F.count_if(F.col("topic") == n).alias(s) for n, s in names))
 
 
-def _improved(mixture: Mixture, texts: DataFrame) -> Mixture:
+def _improved(counts: np.ndarray, texts: DataFrame) -> np.ndarray:
     """One iteration. Every task sums its own texts, and Spark adds up the tasks' sums by term."""
-    shared = _broadcast(texts.sparkSession, mixture)
-    topics = list(_by_topic(mixture.counts))
+    log_weights = texts.sparkSession.sparkContext.broadcast(np.log(term_probabilities(counts)))
+    topics = _topic_columns(len(counts))
 
     def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = Mixture(*shared.value).expected_counts(batch["terms"] for batch in batches)
-        seen = np.flatnonzero(counts.any(axis=1))
-        yield pa.record_batch([seen, *counts[seen].T], ["term_number", *topics])
+        sums = np.zeros_like(log_weights.value)
+        for batch in batches:
+            sums += expected_counts(batch["terms"], log_weights.value)
+        seen = np.flatnonzero(sums.any(axis=0))
+        yield pa.record_batch([seen, *sums[:, seen]], ["term_number", *topics])
 
     schema = "term_number bigint, " + ", ".join(f"{topic} double" for topic in topics)
     totals = texts.mapInArrow(count_terms, schema).groupBy("term_number").sum(*topics)
-    seen, *sums = totals.toArrow().columns
-    shared.unpersist()
-    counts = np.zeros_like(mixture.counts)
-    counts[seen.to_numpy()] = np.stack(sums, axis=1)
-    return Mixture(mixture.vocabulary, counts)
+    terms, *by_topic = totals.toArrow().columns
+    log_weights.unpersist()
+    improved = np.zeros_like(counts)
+    improved[:, terms.to_numpy()] = np.stack(by_topic)
+    return improved

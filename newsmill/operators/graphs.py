@@ -19,29 +19,54 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``links`` has two columns of one orderable type. The method alternates the large-star and
     small-star steps of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). They
     never add to the number of links, and they shorten a chain geometrically.
+
+    Most nodes are leaves: their only link is to a lesser node, as with the copies of a story.
+    Leaves stay out of the iterations and take that node's root at the end.
     """
     one, other = links.columns
-    edges = materialize(
+    edges = (
         links.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
         .where("node != root")
         .distinct()
     )
-    while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
-    return edges
+    marked, found = materialize_measured(
+        join_per_key(edges, _tangled_nodes(edges), ["node"], "left"), tangled=F.count("tangled")
+    )
+    leaves = marked.where("tangled IS NULL").drop("tangled")
+    if not found["tangled"]:
+        return leaves
+    core = marked.where("tangled").drop("tangled")
+    while True:
+        core = materialize(_small_star(_large_star(core)))
+        if _tangled_nodes(core).isEmpty():
+            return core.union(_redirect(leaves, core))
+
+
+def with_component(
+    rows: DataFrame, node: str, links: DataFrame, name: str, size: str | None = None
+) -> DataFrame:
+    """Add the column ``name``: the least node that chains of ``links`` join to a row's ``node``.
+
+    ``size`` names a further column, for the number of nodes so joined.
+    """
+    roots = connected_components(links).toDF(node, name)
+    rooted = rows.join(roots, node, "left").withColumn(name, F.coalesce(name, node))
+    if size is None:
+        return rooted
+    sizes = roots.groupBy(name).agg((F.count("*") + 1).alias(size))
+    return join_per_key(rooted, sizes, [name], "left").fillna({size: 1})
 
 
-def with_component(rows: DataFrame, node: str, links: DataFrame, name: str) -> DataFrame:
-    """Add the column ``name``: the least node that chains of ``links`` join to a row's ``node``."""
-    roots = connected_components(links).toDF(node, name)
-    return rows.join(roots, node, "left").withColumn(name, F.coalesce(name, node))
+def _redirect(edges: DataFrame, onward: DataFrame) -> DataFrame:
+    """Point each edge to where ``onward``, which has one edge per node, points its lesser end."""
+    ends = edges.toDF("node", "lesser")
+    joined = join_per_key(ends, onward.toDF("lesser", "least"), ["lesser"], "left")
+    return joined.selectExpr("node", "coalesce(least, lesser) AS root")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point each edge at the least lesser neighbour of its lesser end, if there is one."""
-    least = edges.groupBy(F.col("node").alias("lesser")).agg(F.min("root").alias("least"))
-    joined = join_per_key(edges.toDF("node", "lesser"), least, ["lesser"], "left")
-    return joined.selectExpr("node", "coalesce(least, lesser) AS root").distinct()
+    return _redirect(edges, edges.groupBy("node").agg(F.min("root"))).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
@@ -50,11 +75,11 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return joined.selectExpr("if(root = least, node, root) AS node", "least AS root").distinct()
 
 
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether every node that points anywhere has that one edge and no other."""
-    ends = edges.selectExpr("stack(2, node, true, root, false) AS (end, points)")
+def _tangled_nodes(edges: DataFrame) -> DataFrame:
+    """The nodes that point somewhere and have another edge too. Without any, all are stars."""
+    ends = edges.selectExpr("stack(2, node, true, root, false) AS (node, points)")
     tangled = F.bool_or("points") & (F.count("*") > 1)
-    return ends.groupBy("end").agg(tangled.alias("tangled")).where("tangled").isEmpty()
+    return ends.groupBy("node").agg(tangled.alias("tangled")).where("tangled")
 
 
 def page_rank(nodes: DataFrame, votes: DataFrame, iterations: int, damping: float) -> DataFrame:

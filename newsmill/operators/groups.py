@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from newsmill.storage.scratch import materialize
+
 
 def join_per_key(
     rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -23,11 +25,26 @@ def join_per_key(
 
 
 def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
-    """Add aggregates of each row's group, without gathering the group in a task as a window does."""
+    """Add aggregates of each row's group, without gathering it in one task as a window does."""
     per_group = rows.groupBy(*keys).agg(*(total.alias(name) for name, total in totals.items()))
     return join_per_key(rows, per_group, keys)
 
 
+def bounds(column: str) -> tuple[Column, Column]:
+    """The aggregates ``least`` and ``greatest`` of a column."""
+    return F.min(column).alias("least"), F.max(column).alias("greatest")
+
+
+def with_least(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+    """Add ``least``, the least ``column`` of each row's group, from the groups' :func:`bounds`.
+
+    Most groups have a single value and need no lookup. The others are stored, so that Spark knows
+    their size and shuffles the rows only if they are too many to broadcast.
+    """
+    mixed = materialize(per_key.where("least != greatest").select(*keys, "least"))
+    return join_per_key(rows, mixed, keys, "left").withColumn("least", F.coalesce("least", column))
+
+
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, rank: str
 ) -> DataFrame:

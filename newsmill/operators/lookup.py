@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -27,11 +29,20 @@ class Lookup:
         if self.is_inline:
             self._inline(encoded.collect())
 
-    def values_of(self, rows: DataFrame, keys: Column, name: str) -> DataFrame:
-        """Add the array ``name``: the value of each of ``keys``, null for a key without one."""
+    def values_of(
+        self,
+        rows: DataFrame,
+        keys: Column,
+        name: str,
+        pick: Callable[[Column], Column] = lambda value: value,
+    ) -> DataFrame:
+        """Add the array ``name``: the value of each of ``keys``, null for a key without one.
+
+        ``pick`` takes the part of a value that a row needs, which saves copying the rest.
+        """
         if self.is_inline:
-            return rows.withColumn(name, F.transform(keys, self._value_of))
-        return self._join(rows, keys, name)
+            return rows.withColumn(name, F.transform(keys, lambda key: pick(self._value_of(key))))
+        return self._join(rows, keys, name).withColumn(name, F.transform(name, pick))
 
     def _inline(self, encoded: list[Row]) -> None:
         # Spark searches a map from its start, so the keys are spread over many tiny maps by the

@@ -66,9 +66,8 @@ class Lexicon:
 
         They are sorted, so that not even the rounding of their sum depends on the word order.
         """
-        weights = F.transform(F.array_compact("_listed"), lambda by_language: by_language[language])
-        listed = self._tokens.values_of(rows, words(text), "_listed")
-        return listed.withColumn(name, F.sort_array(F.array_compact(weights))).drop("_listed")
+        listed = self._tokens.values_of(rows, words(text), name, lambda weights: weights[language])
+        return listed.withColumn(name, F.sort_array(F.array_compact(name)))
 
 
 def total_weight(weights: str) -> Column:

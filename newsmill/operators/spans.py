@@ -8,7 +8,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from newsmill.operators.groups import join_per_key
+from newsmill.operators.groups import bounds, with_least
 
 
 def slot_spans(
@@ -36,11 +36,13 @@ def with_least_of_run(
     events: DataFrame, keys: Sequence[str], time: str, gap: timedelta, column: str
 ) -> DataFrame:
     """Add ``least``: the least ``column`` in the run of its key that an event belongs to."""
-    spans = slot_spans(events, keys, time, gap, F.min(column).alias("least"))
-    least = F.min("least").over(Window.partitionBy(*keys, "run"))
-    slots = number_runs(spans, keys, gap).select(*keys, "slot", least.alias("least"))
+    run = Window.partitionBy(*keys, "run")
+    spans = slot_spans(events, keys, time, gap, *bounds(column))
+    slots = number_runs(spans, keys, gap).withColumns(
+        {"least": F.min("least").over(run), "greatest": F.max("greatest").over(run)}
+    )
     slotted = events.withColumn("slot", _slot(time, gap))
-    return join_per_key(slotted, slots, [*keys, "slot"]).drop("slot")
+    return with_least(slotted, slots, [*keys, "slot"], column).drop("slot")
 
 
 def _slot(time: str, gap: timedelta) -> Column:

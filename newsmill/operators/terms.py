@@ -25,6 +25,7 @@ class StopWords:
 
     def with_terms(self, rows: DataFrame, text: str = "clean_headline") -> DataFrame:
         """Add the array ``terms``, in the order of the normalised text and with its repeats."""
-        marked = self._listed.values_of(rows, words(text), "_listed")
-        unlisted = F.zip_with(words(text), "_listed", lambda word, hit: F.when(hit.isNull(), word))
-        return marked.withColumn("terms", F.array_compact(unlisted)).drop("_listed")
+        worded = rows.withColumn("_words", words(text))
+        marked = self._listed.values_of(worded, F.col("_words"), "_listed")
+        unlisted = F.zip_with("_words", "_listed", lambda word, hit: F.when(hit.isNull(), word))
+        return marked.withColumn("terms", F.array_compact(unlisted)).drop("_words", "_listed")

@@ -64,7 +64,7 @@ class Quarter(NamedTuple):
 
 @dataclass(frozen=True)
 class MonthRange:
-    """The months from ``start`` to ``end``, both included. A missing bound leaves that side open."""
+    """The months from ``start`` to ``end``, both included. Either side may be left open."""
 
     start: Month | None = None
     end: Month | None = None
@@ -87,7 +87,7 @@ class MonthRange:
             first, last = period.first_month, period.last_month
         else:
             first = last = period
-        return (self.start is None or self.start <= last) and (self.end is None or first <= self.end)
+        return (self.start or last) <= last and first <= (self.end or first)
 
     def predicate(self) -> Column:
         """True for rows whose ``year`` and ``month`` lie in the range."""

@@ -55,7 +55,10 @@ def ingest_json_month_range(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_json_append(spark: SparkSession, folder: str) -> DataFrame:
     """Append two deliveries that share a quarter's files; count each month's rows from either."""
     lake, dumps = Lake.scratch(spark), Corpus(spark, folder).table("dump_files")
-    deliveries = {"first": _DELIVERED_UNTIL_2020, "second": "delivered_at >= TIMESTAMP '2020-10-01'"}
+    deliveries = {
+        "first": _DELIVERED_UNTIL_2020,
+        "second": "delivered_at >= TIMESTAMP '2020-10-01'",
+    }
     first, second = (
         ingest_json(lake.raw, unpack_dumps(dumps.where(arrived), lake.path(name))).written.rows
         for name, arrived in deliveries.items()
@@ -81,7 +84,7 @@ def ingest_json_overwrite(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_trial_sample(spark: SparkSession, folder: str) -> DataFrame:
     """Try out the ingest on 100 records, and show which of them it wrote."""
     lake, source = _lake_with_dumps(spark, folder)
-    sampled = ingest_json(lake.raw, source, sample=100).delivery.records
+    sampled = ingest_json(lake.raw, source, sample=100).records
     written = F.expr("published_ts IS NOT NULL AS written")
     return sampled.select(archived_file_id(), "article_id", "title", "published_ts", written)
 
@@ -169,7 +172,12 @@ def lexicon_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     lake, corpus = Lake.scratch(spark), Corpus(spark, folder)
     store_cleaned(lake, corpus.timed(), corpus.lexicon())
     return lake.cleaned.read(also={"matched_words": "int"}).select(
-        "article_id", "language", "published_ts", "clean_headline", "matched_words", "sentiment_score"
+        "article_id",
+        "language",
+        "published_ts",
+        "clean_headline",
+        "matched_words",
+        "sentiment_score",
     )
 
 

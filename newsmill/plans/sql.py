@@ -75,7 +75,8 @@ UPSERT_LATEST_ARTICLES = statement(
 )
 
 RAW_MONTH_CONTENTS = statement(
-    """SELECT year, month, count(*) AS article_count, count(DISTINCT article_id) AS distinct_articles,
+    """SELECT year, month, count(*) AS article_count,
+        count(DISTINCT article_id) AS distinct_articles,
         min(published_ts) AS first_published, max(published_ts) AS last_published
     FROM timed_articles GROUP BY ALL"""
 )
@@ -108,7 +109,9 @@ CUSTOM_SCORER_ENRICH = statement(
 
 QUARTERLY_AGGREGATE = statement(_CURATED.format("cleaned_articles"))
 
-MONTHLY_BATCH_RUN = statement(_CURATED.format("cleaned_records WHERE year = 2020 AND month IN (7, 8)"))
+MONTHLY_BATCH_RUN = statement(
+    _CURATED.format("cleaned_records WHERE year = 2020 AND month IN (7, 8)")
+)
 
 BACKFILL_MONTHS = statement(_CURATED.format("cleaned_records WHERE year >= 2021"))
 

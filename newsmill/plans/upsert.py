@@ -45,10 +45,8 @@ def upsert(
         return already
     row = f"struct({', '.join(table.columns)})"
     stored, new = F.col("stored"), F.col("new")
-    # Once stored, the changes have a known size. If their keys are few enough for Spark to
-    # broadcast, the table is searched for them in place instead of being shuffled.
     changes = materialize(changes)
-    affected = table.read().join(changes.select(key), key, "left_semi")
+    affected = _rows_with(table, changes.select(key))
     pairs = changes.selectExpr(key, f"{row} AS new").join(
         affected.selectExpr(key, f"{row} AS stored"), key, "left"
     )
@@ -67,6 +65,16 @@ def upsert(
     return scope
 
 
+def _rows_with(table: PartitionedTable, keys: DataFrame) -> DataFrame:
+    """The table's rows with one of the stored ``keys``.
+
+    Only the key column is read from partitions that have none. If the keys are few enough for
+    Spark to broadcast, the table is searched in place instead of being shuffled.
+    """
+    holding = table.partitions_of(table.read().join(keys, keys.columns, "left_semi"))
+    return table.read(holding).join(keys, keys.columns, "left_semi")
+
+
 def latest_articles_table(lake: Lake) -> PartitionedTable:
     return lake.table("latest_articles", Month, LATEST_ARTICLE_COLUMNS)
 

@@ -41,12 +41,12 @@ def late_arrivals(timed: DataFrame) -> DataFrame:
 
 def source_health(articles: DataFrame) -> DataFrame:
     """Per outlet: repeated rows, revised articles, unreadable times and missing translations."""
-    # Digests stand in for the texts, so that the shuffle carries some 100 bytes per row.
+    # Digests stand in for the texts, so that the shuffle carries under 100 bytes per row.
     versions = articles.groupBy(
         "source_name",
         "article_id",
         digest(F.to_json(F.struct(*ARTICLE_COLUMNS))).alias("row_digest"),
-        digest("title").alias("title_digest"),
+        F.expr("if(title IS NULL, NULL, xxhash64(title)) AS title_hash"),
     ).agg(
         F.count("*").alias("copies"),
         F.count_if(parse_time(F.col("published_at")).isNull()).alias("bad_times"),
@@ -54,7 +54,7 @@ def source_health(articles: DataFrame) -> DataFrame:
     )
     per_article = versions.groupBy("source_name", "article_id").agg(
         F.count("*").alias("versions"),
-        F.expr("min(title_digest) != max(title_digest) AS revised"),
+        F.expr("min(title_hash) != max(title_hash) AS revised"),
         *(F.sum(name).alias(name) for name in ("copies", "bad_times", "untranslated")),
     )
     return per_article.groupBy("source_name").agg(

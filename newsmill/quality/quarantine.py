@@ -28,7 +28,7 @@ class QuarantineReport:
 
 
 def with_rejection(articles: DataFrame) -> DataFrame:
-    """Add the publication time, and the ``stage`` and ``reason`` of a rejection, if there is one."""
+    """Add the publication time, and the ``stage`` and ``reason`` of a rejection, if any."""
     reason = (
         F.when(F.isnull("published_at"), "missing_time")
         .when(F.isnull("published_ts"), "bad_time")

@@ -45,7 +45,8 @@ QUALITY_SUITE = statement(
         UNION ALL SELECT 'sentiment_score', count(*), count(score), count(*) FILTER (abs(score) > 1)
         FROM scored_articles
         UNION ALL SELECT 'published_ts', count(*), count(published_ts), NULL FROM scored_articles
-        UNION ALL SELECT 'clean_headline', count(*), count(clean_headline), NULL FROM scored_articles
+        UNION ALL SELECT 'clean_headline', count(*), count(clean_headline), NULL
+            FROM scored_articles
         UNION ALL SELECT 'language', count(*), count(language), NULL FROM scored_articles
         UNION ALL SELECT 'source_name', count(*), count(source_name), NULL FROM scored_articles""",
 )

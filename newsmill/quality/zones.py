@@ -73,7 +73,8 @@ def publish_passing_quarters(
             F.expr("count_if(language IS NULL OR source_name IS NULL) AS faulty_count"),
         )
         .withColumn(
-            "month_passed", F.col("faulty_count") * 100 <= F.col("article_count") * max_faulty_percent
+            "month_passed",
+            F.col("faulty_count") * 100 <= F.col("article_count") * max_faulty_percent,
         )
     )
     all_passed = F.bool_and("month_passed").over(Window.partitionBy("year", "quarter"))

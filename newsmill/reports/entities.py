@@ -49,6 +49,7 @@ def comentions(cleaned: DataFrame, gazetteer: Gazetteer, min_articles: int = 2)
     )
     alone = members.groupBy("entity_a").agg(F.sum("count"))
     for side in ("a", "b"):
-        pairs = join_per_key(pairs, alone.toDF(f"entity_{side}", f"count_{side}"), [f"entity_{side}"])
+        entity = f"entity_{side}"
+        pairs = join_per_key(pairs, alone.toDF(entity, f"count_{side}"), [entity])
     lift = F.expr("article_count / count_a / count_b") * (corpus["articles"] or 0)
     return pairs.select("entity_a", "entity_b", "article_count", lift.alias("lift"))

@@ -38,7 +38,7 @@ def summarise_months(cleaned: DataFrame) -> DataFrame:
 
 
 def distinct_by_period(summaries: DataFrame) -> DataFrame:
-    """Different articles and headlines per month, quarter and year, from monthly summaries alone."""
+    """Different articles and headlines per month, quarter and year, from the summaries alone."""
     periods = F.array(
         F.format_string("%04d-%02d", "year", "month"),
         F.format_string("%04d-Q%d", "year", "quarter"),
@@ -96,7 +96,8 @@ def repeatable_sample(stored: DataFrame, one_in: int, seed: int = 0) -> DataFram
     The draw is a hash of where the row is stored. Unlike ``DataFrame.sample`` it does not depend
     on how files are split into tasks, and unlike a hash of the values it draws copies one by one.
     """
-    place = F.xxhash64("_metadata.file_name", "_metadata.file_size", "_metadata.row_index", F.lit(seed))
+    file = ("_metadata.file_name", "_metadata.file_size")
+    place = F.xxhash64(*file, "_metadata.row_index", F.lit(seed))
     return stored.where(F.shiftrightunsigned(place, 1) <= (2**63 - 1) // one_in)
 
 

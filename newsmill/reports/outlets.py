@@ -24,7 +24,8 @@ def most_active(cleaned: DataFrame, count: int = 10) -> DataFrame:
     return (
         top_per_group(shares, market, order, count, "source_rank")
         .where("source_name IS NOT NULL")
-        .selectExpr(*market, "source_rank", "source_name", "article_count", "article_count / total AS share")
+        .withColumn("share", F.expr("article_count / total"))
+        .select(*market, "source_rank", "source_name", "article_count", "share")
     )
 
 
@@ -49,7 +50,8 @@ def resolve_identities(articles: DataFrame) -> DataFrame:
         articles.where("trim(source_name) != ''").groupBy("source_name", "source_id").count()
     )
     traits = uses.selectExpr(
-        "source_name", "stack(2, 'name', lower(trim(source_name)), 'id', source_id) AS (kind, trait)"
+        "source_name",
+        "stack(2, 'name', lower(trim(source_name)), 'id', source_id) AS (kind, trait)",
     ).where("trait != ''")
     links = with_group_totals(traits, ["kind", "trait"], least=F.min("source_name"))
     names = uses.groupBy("source_name").agg(F.sum("count").alias("article_count"))
@@ -82,7 +84,7 @@ def quarterly_by_outlet(scored: DataFrame, identities: DataFrame) -> DataFrame:
 
 
 def influence(cleaned: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
-    """PageRank of outlets, where carrying a headline is a vote for whoever had it first that day."""
+    """PageRank of outlets: carrying a headline is a vote for whoever had it first that day."""
     carried = (
         cleaned.where("source_name IS NOT NULL")
         .groupBy(

@@ -7,7 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from newsmill.corpus import Corpus
 from newsmill.operators.aggregates import monthly_counts
 from newsmill.operators.cleaning import clean_headlines, keep_timed
-from newsmill.reports import entities, estimates, lexicon, outlets, sentiment, stories, terms, volume
+from newsmill.reports import (
+    entities,
+    estimates,
+    lexicon,
+    outlets,
+    sentiment,
+    stories,
+    terms,
+    volume,
+)
 from newsmill.sources.archive import unpack_exports
 from newsmill.sources.exports import read_exports
 from newsmill.storage.lake import Lake
@@ -89,7 +98,7 @@ def resolve_source_identities(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def outlet_quarterly_aggregate(spark: SparkSession, folder: str) -> DataFrame:
-    """Articles and lexicon sentiment per quarter, language and outlet, however these are spelled."""
+    """Articles and lexicon sentiment per quarter, language and outlet, in whatever spelling."""
     corpus = Corpus(spark, folder)
     identities = outlets.resolve_identities(corpus.table("articles"))
     return outlets.quarterly_by_outlet(corpus.scored(), identities)
@@ -146,7 +155,7 @@ def story_threads(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_distinct_by_period(spark: SparkSession, folder: str) -> DataFrame:
-    """Different articles and headlines per month, quarter and year, from stored monthly sketches."""
+    """Different articles and headlines per month, quarter and year, from monthly sketches."""
     summaries = estimates.month_summaries_table(Lake.scratch(spark))
     summaries.replace(estimates.summarise_months(Corpus(spark, folder).cleaned()))
     return estimates.distinct_by_period(summaries.read())

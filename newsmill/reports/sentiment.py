@@ -30,7 +30,8 @@ def rollup(scored: DataFrame) -> DataFrame:
     levels = ("year", "quarter", *BY_SOURCE)
     depth = (len(levels) - F.bit_count(F.grouping_id())).alias("depth")
     distinct = F.count_distinct("article_id").alias("distinct_articles")
-    totals = with_quarter(scored).rollup(*levels).agg(depth, article_count(), distinct, avg_sentiment())
+    groups = with_quarter(scored).rollup(*levels)
+    totals = groups.agg(depth, article_count(), distinct, avg_sentiment())
     return totals.select("depth", *levels, "article_count", "distinct_articles", "avg_sentiment")
 
 
@@ -57,7 +58,9 @@ def daily_trend(scored: DataFrame) -> DataFrame:
     return days.withColumns(
         {
             "week_count": F.sum("article_count").over(week),
-            "week_sentiment": F.try_divide(F.sum("score_sum").over(week), F.sum("scores").over(week)),
+            "week_sentiment": F.try_divide(
+                F.sum("score_sum").over(week), F.sum("scores").over(week)
+            ),
         }
     ).drop("scores", "score_sum")
 
@@ -96,7 +99,10 @@ def tone_against_peers(scored: DataFrame) -> DataFrame:
     )
     peer_mean = "(all_sum - score_sum) / (all_scores - scores)"
     outlets = Window.partitionBy(*beat)
-    totals = {"all_scores": F.sum("scores").over(outlets), "all_sum": F.sum("score_sum").over(outlets)}
+    totals = {
+        "all_scores": F.sum("scores").over(outlets),
+        "all_sum": F.sum("score_sum").over(outlets),
+    }
     return (
         own.withColumns(totals)
         .where("least(scores, all_scores - scores) > 0")

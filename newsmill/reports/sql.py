@@ -121,7 +121,8 @@ LEXICON_ACCURACY = statement(
         avg(abs(score - rating)) AS mean_abs_error,
         count(*) FILTER (sign(score) = sign(rating)) AS same_sign_count
     FROM sentiment_labels
-    JOIN (SELECT article_id, avg(score) AS score FROM scored_articles GROUP BY ALL) USING (article_id)
+    JOIN (SELECT article_id, avg(score) AS score FROM scored_articles GROUP BY ALL)
+        USING (article_id)
     WHERE rating BETWEEN -1 AND 1 GROUP BY rating"""
 )
 
@@ -276,7 +277,8 @@ ENTITY_COMENTIONS = statement(
 )
 
 SYNDICATED_HEADLINES = statement(
-    """SELECT clean_headline, count(*) AS article_count, count(DISTINCT source_name) AS source_count,
+    """SELECT clean_headline, count(*) AS article_count,
+        count(DISTINCT source_name) AS source_count,
         count(DISTINCT language) AS language_count,
         first(source_name ORDER BY published_ts, source_name) AS first_source,
         min(published_ts) AS first_published, max(published_ts) AS last_published

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsmill.functions.text import digest
 from newsmill.functions.times import parse_time
 from newsmill.operators.graphs import with_component
-from newsmill.operators.groups import with_group_totals
+from newsmill.operators.groups import bounds, with_least
 from newsmill.operators.spans import with_least_of_run
 from newsmill.storage.scratch import materialize
 
@@ -47,7 +47,16 @@ def revisions(scored: DataFrame) -> DataFrame:
 
 
 def syndicated(cleaned: DataFrame) -> DataFrame:
-    """Headlines that at least two outlets carried: how far each spread, and who had it first."""
+    """Headlines that at least two outlets carried: how far each spread, and who had it first.
+
+    Copies are reduced to one row per outlet and language first. Numbering those counts both in a
+    single further shuffle, where two distinct counts would shuffle every headline five times.
+    """
+
+    def numbered(column: str) -> Column:
+        in_order = Window.partitionBy("clean_headline").orderBy(F.asc_nulls_last(column))
+        return F.when(F.isnull(column), 0).otherwise(F.dense_rank().over(in_order)).cast("bigint")
+
     editions = (
         cleaned.where("source_name IS NOT NULL")
         .groupBy("clean_headline", "source_name", "language")
@@ -58,11 +67,13 @@ def syndicated(cleaned: DataFrame) -> DataFrame:
         )
     )
     return (
-        editions.groupBy("clean_headline")
+        editions.withColumn("source_number", numbered("source_name"))
+        .withColumn("language_number", numbered("language"))
+        .groupBy("clean_headline")
         .agg(
             F.sum("copies").alias("article_count"),
-            F.count_distinct("source_name").alias("source_count"),
-            F.count_distinct("language").alias("language_count"),
+            F.max("source_number").alias("source_count"),
+            F.max("language_number").alias("language_count"),
             F.expr("min(struct(since, source_name)).source_name AS first_source"),
             F.min("since").alias("first_published"),
             F.max("until").alias("last_published"),
@@ -86,8 +97,9 @@ def threads(cleaned: DataFrame, gap: timedelta = timedelta(hours=48)) -> DataFra
             digest(F.expr("nullif(url, '')")).alias("page"),
         )
     )
-    by_page = with_group_totals(rows.where("page IS NOT NULL"), ["page"], least=F.min("article_id"))
+    pages = rows.where("page IS NOT NULL").groupBy("page").agg(*bounds("article_id"))
+    by_page = with_least(rows, pages, ["page"], "article_id")
     by_headline = with_least_of_run(rows, ["headline"], "published_ts", gap, "article_id")
-    links = by_page.select("article_id", "least").union(by_headline.select("article_id", "least"))
-    threaded = with_component(rows.select("article_id").distinct(), "article_id", links, "thread_id")
-    return with_group_totals(threaded, ["thread_id"], thread_size=F.count("*"))
+    links = by_page.union(by_headline).select("article_id", "least")
+    articles = rows.select("article_id").distinct()
+    return with_component(articles, "article_id", links, "thread_id", size="thread_size")

@@ -27,10 +27,12 @@ def trending(
 
     One is added to both counts, so that a new term has a finite ``growth``.
     """
-    counts = explode_terms(cleaned, stop_words).groupBy("year", "month", "term").agg(article_count())
+    terms = explode_terms(cleaned, stop_words)
+    counts = terms.groupBy("year", "month", "term").agg(article_count())
     previous = Window.partitionBy("term").orderBy(F.expr("year * 12 + month")).rangeBetween(-1, -1)
     grown = (
-        counts.withColumn("previous_count", F.coalesce(F.first("article_count").over(previous), F.lit(0)))
+        counts.withColumn("previous_count", F.first("article_count").over(previous))
+        .fillna({"previous_count": 0})
         .where((F.col("article_count") >= min_articles) & F.expr("article_count > previous_count"))
         .withColumn("growth", F.expr("(article_count + 1) / (previous_count + 1)"))
     )

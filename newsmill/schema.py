@@ -41,6 +41,21 @@ CURATED_COLUMNS = {
     "avg_sentiment": "double",
 }
 
+# Columns whose values hardly ever repeat. Parquet would try a dictionary for each and give it up.
+_UNREPEATED = (
+    "article_id",
+    "message_id",
+    "title",
+    "en_title",
+    "clean_headline",
+    "url",
+    "published_at",
+    "collected_at",
+    "published_ts",
+    "collected_ts",
+)
+PARQUET_OPTIONS = {f"parquet.enable.dictionary#{column}": "false" for column in _UNREPEATED}
+
 # Names that deliveries, and months stored by other tools, use for the article columns.
 ALIASES = {
     "en-title": "en_title",

@@ -8,7 +8,8 @@ CATEGORY_STATISTICS = statement(
 )
 
 SERVING_TABLE_REFRESH = statement(
-    """SELECT year, quarter, category, count(*) AS article_count, avg(score)::FLOAT AS avg_sentiment,
+    """SELECT year, quarter, category, count(*) AS article_count,
+        avg(score)::FLOAT AS avg_sentiment,
         bool_or(count(*) FILTER (collected_ts >= '2021-07-01') > 0)
             OVER (PARTITION BY year, quarter) AS refreshed
     FROM scored_articles GROUP BY year, quarter, category"""

@@ -7,12 +7,30 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import SparkSession
 
-# Settings for sessions that this library starts itself. None of them changes a result.
-_TUNING = {
+# Results depend on these.
+_REQUIRED = {
+    # Months and quarters are those of UTC, and a time without a zone is a UTC time.
+    "spark.sql.session.timeZone": "UTC",
+    # A nested JSON object that repeats a name is still well-formed.
+    "spark.sql.variant.allowDuplicateKeys": "true",
+}
+
+# These only make jobs faster, and give way to whatever a session has chosen.
+_PREFERRED = {
+    # Split a hot join key even where that costs one more shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Parsing text and opening a file per month cost much per byte, so small shuffles use all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64KB",
     # Unlike the default INT96, this encoding has the statistics that let scans skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
+
+# These can be set only when a session starts.
+_AT_START = {
     # Recording the Python call site of every column doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Each batch of a stream and each iteration of a model runs the code generated for the last.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 
@@ -42,17 +60,12 @@ class ObjectStore:
 
 def configure(spark: SparkSession) -> SparkSession:
     """Prepare a session that was started elsewhere. Call it before using the library."""
-    # Months and quarters are those of UTC, and a time without a zone is a UTC time.
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
-    # A nested JSON object that repeats a name is still well-formed.
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    # Split a hot join key even where that costs one more shuffle.
-    spark.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
     # List many small dumps with one task per core instead of one task per file.
-    spark.conf.set(
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism",
-        str(max(spark.sparkContext.defaultParallelism, 16)),
-    )
+    listers = str(max(spark.sparkContext.defaultParallelism, 16))
+    preferred = {**_PREFERRED, "spark.sql.sources.parallelPartitionDiscovery.parallelism": listers}
+    unchosen = {key: value for key, value in preferred.items() if spark.conf.get(key, None) is None}
+    for key, value in {**unchosen, **_REQUIRED}.items():
+        spark.conf.set(key, value)
     return spark
 
 
@@ -64,4 +77,4 @@ def build_session(
     """Start a configured session. The master comes from ``spark-submit`` or from ``settings``."""
     store = object_store.settings() if object_store else {}
     builder = SparkSession.builder.appName(app_name)
-    return configure(builder.config(map={**_TUNING, **store, **(settings or {})}).getOrCreate())
+    return configure(builder.config(map={**_AT_START, **store, **(settings or {})}).getOrCreate())

@@ -12,6 +12,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from newsmill.schema import PARQUET_OPTIONS
 from newsmill.storage.locations import Location, OwnFolder
 
 _made_in_scope: ContextVar[list[OwnFolder] | None] = ContextVar("made_in_scope", default=None)
@@ -50,7 +51,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, "table").path
-    rows.write.mode("append").parquet(path)
+    rows.write.options(**PARQUET_OPTIONS).parquet(path, mode="append")
     return spark.read.schema(rows.schema).parquet(path)
 
 

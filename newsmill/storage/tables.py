@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSe
 from pyspark.sql import functions as F
 
 from newsmill.periods import Day, Month, Quarter
-from newsmill.schema import ALIASES, Columns, conform, ddl
+from newsmill.schema import ALIASES, PARQUET_OPTIONS, Columns, conform, ddl
 from newsmill.storage.locations import Location, OwnFolder
 
 log = logging.getLogger(__name__)
@@ -177,7 +177,7 @@ class PartitionedTable:
         if not scope or self.finished_step(step) is not None:
             return
         staged = OwnFolder(self._steps, "staged")
-        rows.write.mode("append").parquet(staged.path)
+        rows.write.options(**PARQUET_OPTIONS).parquet(staged.path, mode="append")
         note = self._announce(step, "rewrite", staged, scope, ddl(dict(rows.dtypes)))
         self._apply(note, arrange)
         staged.discard()
@@ -223,7 +223,7 @@ class PartitionedTable:
             for key in self.keys
         }
         in_order = observed.withColumns(padded).sortWithinPartitions(*self.keys, *self.order_by)
-        writer = in_order.write.option("partitionOverwriteMode", "dynamic")
+        writer = in_order.write.options(partitionOverwriteMode="dynamic", **PARQUET_OPTIONS)
         writer.parquet(target.path, mode=mode, partitionBy=list(self.keys))
         measured = observation.get
         counts = {self.period(*map(int, key.split())): n for key, n in measured.pop("tally")}

@@ -27,7 +27,7 @@ from newsmill.periods import Month, MonthRange, Quarter
 from newsmill.plans.clean import enrich
 from newsmill.schema import CURATED_COLUMNS, RAW_COLUMNS
 from newsmill.storage.lake import Lake
-from newsmill.storage.scratch import cached
+from newsmill.storage.scratch import cached, materialize_measured
 from newsmill.storage.tables import PartitionedTable
 from newsmill.streaming.jobs import FeedBatch, FeedJob
 
@@ -44,10 +44,10 @@ def merge_totals(
     table: PartitionedTable, step: str, totals: DataFrame, keys: Sequence[str], *merged: Column
 ) -> None:
     """Add a batch's ``totals`` to the stored ones with the same ``keys``, once per ``step``."""
-    with cached(totals):
-        scope = table.partitions_of(totals)
-        both = table.read(scope).unionByName(totals)
-        table.rewrite_once(step, both.groupBy(*table.keys, *keys).agg(*merged), scope)
+    totals, touched = materialize_measured(totals, periods=F.collect_set(F.array(*table.keys)))
+    scope = {table.period(*period) for period in touched["periods"]}
+    both = table.read(scope).unionByName(totals)
+    table.rewrite_once(step, both.groupBy(*table.keys, *keys).agg(*merged), scope)
 
 
 def _summed(*counts: str) -> list[Column]:

@@ -30,7 +30,7 @@ class StreamJob(ABC):
         self.lake = lake
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Go on from the saved progress: at an interval such as ``1 minute``, or until caught up."""
+        """Go on from saved progress: at an interval such as ``1 minute``, or until caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             stream.writeStream.foreachBatch(self._run_batch)

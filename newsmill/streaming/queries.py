@@ -47,14 +47,16 @@ def stream_dump_folder(spark: SparkSession, folder: str) -> DataFrame:
 def stream_ingest_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest the live feed into the raw zone, each message once."""
     raw = _replay_feed(spark, folder, FeedIngest).lake.raw.read()
-    return raw.select("message_id", "article_id", *TEXT_FIELDS.values(), "published_ts", "year", "month")
+    fields = ("article_id", *TEXT_FIELDS.values())
+    return raw.select("message_id", *fields, "published_ts", "year", "month")
 
 
 def stream_clean_enrich(spark: SparkSession, folder: str) -> DataFrame:
     """Clean live articles, score them with the lexicon and append them to the cleaned zone."""
     job = _replay_feed(spark, folder, FeedEnrich, Corpus(spark, folder).lexicon())
     unchanged = ("message_id", "article_id", "language", "source_name")
-    return job.lake.cleaned.read().select(*unchanged, "published_ts", "clean_headline", "sentiment_score")
+    added = ("published_ts", "clean_headline", "sentiment_score")
+    return job.lake.cleaned.read().select(*unchanged, *added)
 
 
 def stream_latest_articles(spark: SparkSession, folder: str) -> DataFrame:

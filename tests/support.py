@@ -58,7 +58,7 @@ class InjectedFailure(Exception):
 
 @contextmanager
 def failing(owner: object, function: str, after: int = 0) -> Iterator[None]:
-    """Expect the block to be stopped by a function that fails once it was called ``after`` times."""
+    """Expect the block to be stopped by a function that fails after so many calls."""
     real, calls = getattr(owner, function), count()
 
     def stand_in(*arguments, **named):
@@ -66,7 +66,10 @@ def failing(owner: object, function: str, after: int = 0) -> Iterator[None]:
             raise InjectedFailure("failure injected by the test")
         return real(*arguments, **named)
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="injected by the test"):
+    with (
+        pytest.MonkeyPatch.context() as patch,
+        pytest.raises(Exception, match="injected by the test"),
+    ):
         patch.setattr(owner, function, stand_in)
         yield
 
@@ -124,6 +127,7 @@ def assert_matches_sql(rows: DataFrame, sql: str, folder: str) -> None:
         for one, other, data_type in zip(got_row, wanted_row, types):
             if isinstance(one, float) and isinstance(other, float):
                 tolerance = 1e-6 if data_type == "float" else 1e-10
-                assert math.isclose(one, other, rel_tol=tolerance, abs_tol=1e-12), (got_row, wanted_row)
+                is_close = math.isclose(one, other, rel_tol=tolerance, abs_tol=1e-12)
+                assert is_close, (got_row, wanted_row)
             else:
                 assert one == other, (got_row, wanted_row)

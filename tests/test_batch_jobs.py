@@ -62,12 +62,14 @@ def test_scores_out_of_range_are_stored_as_null_and_counted(spark, lake):
 
 def test_months_stored_by_other_tools_are_matched_by_name(spark, lake):
     old = "title string, `en-title` string, `source-name` string, year string, month string"
-    spark.createDataFrame([("a", "B", "Old", "2020", "7")], old).write.parquet(lake.raw.folder_of(JULY).path)
+    july = lake.raw.folder_of(JULY).path
+    spark.createDataFrame([("a", "B", "Old", "2020", "7")], old).write.parquet(july)
     land(lake.raw, timed(spark, article(1, "2020-08-01")))
     clean_months(lake)
     curate_quarters(lake)
     assert values(lake.cleaned.read(), "clean_headline") == ["b", "plain news"]
-    assert set(bag(lake.curated.read(), "language", "source_name")) == {(None, "Old"), ("en", "Wire")}
+    groups = bag(lake.curated.read(), "language", "source_name")
+    assert set(groups) == {(None, "Old"), ("en", "Wire")}
 
 
 def test_an_unreadable_month_fails_its_quarter_and_no_other(spark, lake):
@@ -142,7 +144,8 @@ def test_of_equal_dumps_the_first_delivered_is_loaded(spark, lake):
     assert DumpLedger(lake.raw).ingest(delivered(*first)) == 1
     both = delivered(*first, (3, 4, july), (4, 4, dump("2020-08-01")))
     assert [DumpLedger(lake.raw).ingest(both) for _ in range(2)] == [1, 0]
-    entries = bag(DumpLedger(lake.raw).entries(), "file_id", "run_number", "duplicate_of", "rows_written")
+    columns = ("file_id", "run_number", "duplicate_of", "rows_written")
+    entries = bag(DumpLedger(lake.raw).entries(), *columns)
     assert sorted(entries.elements()) == [
         (1, 1, 9, 0),
         (2, 1, None, 0),
@@ -186,7 +189,9 @@ def test_months_without_a_change_are_not_rewritten(spark, lake):
     latest = latest_articles_table(lake)
     merge_latest_versions(latest, timed(spark, article(1, title="B"), article(2, "2020-08-01")))
     before = data_files(latest.root)
-    delivery = timed(spark, article(1, title="A"), article(2, "2020-08-01"), article(3, "2020-09-01"))
+    delivery = timed(
+        spark, article(1, title="A"), article(2, "2020-08-01"), article(3, "2020-09-01")
+    )
     assert merge_latest_versions(latest, delivery) == [Month(2020, 9)]
     assert merge_latest_versions(latest, delivery) == []
     assert before < data_files(latest.root)

@@ -84,6 +84,8 @@ def test_a_very_long_text_is_scored_and_searched_to_its_end(spark):
     assert bag(found) == {("new york", 100_000): 1}
     lexicon = Lexicon(table(spark, "sentiment_lexicon", [("en", "good", 0.5)]))
     assert lexicon(articles).first().sentiment_score == 0.5
+    stop_words = StopWords(table(spark, "stop_words", [("en", "new"), ("en", "york")]))
+    assert stop_words.with_terms(articles).first().terms == ["good"]
 
 
 def test_components_of_a_chain_a_hub_and_random_links(spark):

@@ -11,7 +11,9 @@ def test_only_the_year_and_month_of_a_bound_count(text):
     assert Month.parse(text) == Month(2020, 7)
 
 
-@pytest.mark.parametrize("text", ["", "2020", "2020-7", "2020-13", "2020-02-30", "07/2020", "2020-07\n"])
+@pytest.mark.parametrize(
+    "text", ["", "2020", "2020-7", "2020-13", "2020-02-30", "07/2020", "2020-07\n"]
+)
 def test_malformed_months_are_refused(text):
     with pytest.raises(ValueError, match="not a month"):
         Month.parse(text)

@@ -2,12 +2,16 @@ from newsmill.schema import conform
 
 
 def test_columns_are_matched_by_name_or_alias_in_any_case(spark):
-    rows = spark.createDataFrame([("x", "Wire", "7")], "`a.b` string, `Source-Name` string, ID string")
+    schema = "`a.b` string, `Source-Name` string, ID string"
+    rows = spark.createDataFrame([("x", "Wire", "7")], schema)
     conformed = conform(rows, {"id": "bigint", "source_name": "string", "language": "string"})
-    assert conformed.first().asDict() == {"id": 7, "source_name": "Wire", "language": None, "a.b": "x"}
-    assert conformed.dtypes[:3] == [("id", "bigint"), ("source_name", "string"), ("language", "string")]
+    expected = {"id": 7, "source_name": "Wire", "language": None, "a.b": "x"}
+    assert conformed.first().asDict() == expected
+    declared = [("id", "bigint"), ("source_name", "string"), ("language", "string")]
+    assert conformed.dtypes[:3] == declared
 
 
 def test_several_spellings_are_merged_and_bad_values_become_null(spark):
-    rows = spark.createDataFrame([(None, "Wire", "x")], "source_name string, source string, id string")
+    schema = "source_name string, source string, id string"
+    rows = spark.createDataFrame([(None, "Wire", "x")], schema)
     assert tuple(conform(rows, {"source_name": "string", "id": "bigint"}).first()) == ("Wire", None)

@@ -1,6 +1,6 @@
 import pytest
 
-from newsmill.session import ObjectStore
+from newsmill.session import ObjectStore, configure
 from newsmill.storage.scratch import materialize, scratch_folder
 
 # The address and the keys are made up for these tests.
@@ -29,12 +29,21 @@ def test_half_a_key_pair_is_refused():
         ObjectStore(access_key="made-up-key")
 
 
+def test_a_sessions_own_tuning_is_kept_but_not_its_time_zone(spark, settings):
+    tuning, zone = "spark.sql.adaptive.forceOptimizeSkewedJoin", "spark.sql.session.timeZone"
+    settings({tuning: "false", zone: "Asia/Tokyo"})
+    configure(spark)
+    assert (spark.conf.get(tuning), spark.conf.get(zone)) == ("false", "UTC")
+
+
 def test_scratch_tables_lie_in_the_shared_folder_of_the_session(spark, tmp_path, monkeypatch):
     setting = spark.conf.get
     monkeypatch.setattr(
         spark.conf,
         "get",
-        lambda key, *default: str(tmp_path) if key == "spark.checkpoint.dir" else setting(key, *default),
+        lambda key, *default: (
+            str(tmp_path) if key == "spark.checkpoint.dir" else setting(key, *default)
+        ),
     )
     stored = materialize(spark.range(3))
     assert stored.count() == 3

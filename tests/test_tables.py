@@ -19,7 +19,8 @@ def numbers(lake):
 
 
 def rows(spark, *pairs):
-    return spark.createDataFrame([(n, *month) for n, month in pairs], "n bigint, year int, month int")
+    numbers = [(n, *month) for n, month in pairs]
+    return spark.createDataFrame(numbers, "n bigint, year int, month int")
 
 
 def test_an_absent_table_is_empty_and_has_its_schema(numbers):
@@ -121,5 +122,6 @@ def test_rows_appended_after_a_stopped_compaction_survive_it(spark, numbers):
 
 def test_compacting_the_corpus_leaves_one_file_with_each_months_rows(spark, corpus_folder):
     months = compact_raw_zone(spark, corpus_folder)
-    assert_matches_sql(months.drop("files_before", "files_after"), RAW_MONTH_CONTENTS, corpus_folder)
+    contents = months.drop("files_before", "files_after")
+    assert_matches_sql(contents, RAW_MONTH_CONTENTS, corpus_folder)
     assert set(values(months, "files_after")) == {1} and max(values(months, "files_before")) > 1
