@@ -70,6 +70,18 @@ def _scored(rows: str) -> str:
         ) m ON m.text = a.clean_headline AND m.list = {language}"""
 
 
+def _parsed(keys: str, records: str) -> str:
+    return f"""
+        SELECT {keys}, record, {_RECORD_FIELDS},
+            CASE WHEN time_type IN ('BIGINT', 'UBIGINT')
+                THEN make_timestamp(time_text::BIGINT * 1000000)
+                ELSE {time_of("time_text")} END AS published_ts
+        FROM (
+            SELECT *, json_type(record, time_field) AS time_type,
+                json_extract_string(record, time_field) AS time_text
+            FROM {records})"""
+
+
 _AS_OBJECT = "CASE WHEN json_valid({0}) THEN CASE WHEN json_type({0}) = 'OBJECT' THEN {0} END END"
 
 _RECORD_FIELDS = r"""
@@ -149,15 +161,7 @@ _DEFINITIONS = {
             FROM (SELECT file_id, unnest(json_keys(record)) AS name FROM dump_records))
         WHERE priority IS NOT NULL
         GROUP BY file_id""",
-    "parsed_records": f"""
-        SELECT file_id, record, {_RECORD_FIELDS},
-            CASE WHEN time_type IN ('BIGINT', 'UBIGINT')
-                THEN make_timestamp(time_text::BIGINT * 1000000)
-                ELSE {time_of("time_text")} END AS published_ts
-        FROM (
-            SELECT *, json_type(record, time_field) AS time_type,
-                json_extract_string(record, time_field) AS time_text
-            FROM dump_records LEFT JOIN dump_time_fields USING (file_id))""",
+    "parsed_records": _parsed("file_id", "dump_records LEFT JOIN dump_time_fields USING (file_id)"),
     "timed_records": _dated(
         "parsed_records JOIN (SELECT file_id, delivered_at FROM dump_files) USING (file_id)"
     ),
@@ -187,12 +191,11 @@ _DEFINITIONS = {
     "timed_exports": _dated(
         f"(SELECT *, {export_time_of('published_at')} AS published_ts FROM export_records)"
     ),
-    "parsed_messages": f"""
-        SELECT message_id, received_at, record, {_RECORD_FIELDS},
-            {time_of("json_extract_string(record, 'publishedAt')")} AS published_ts
-        FROM (
-            SELECT DISTINCT message_id, received_at, {_AS_OBJECT.format("payload")} AS record
-            FROM feed_messages)""",
+    "message_records": f"""
+        SELECT DISTINCT message_id, received_at, {_AS_OBJECT.format("payload")} AS record,
+            'publishedAt' AS time_field
+        FROM feed_messages""",
+    "parsed_messages": _parsed("message_id, received_at", "message_records"),
     "timed_messages": _dated("parsed_messages"),
     "cleaned_messages": _cleaned("timed_messages"),
     "scored_messages": _scored("cleaned_messages"),

@@ -50,6 +50,11 @@ class CategoryModel:
         name = F.lit(list(CATEGORIES))[F.col("prediction").cast("int")]
         return predicted.select(*cleaned.columns, name.alias("predicted_category"))
 
+    def complete(self, cleaned: DataFrame) -> DataFrame:
+        """Replace each ``category`` that is not an editorial one by the predicted one."""
+        category = F.when(is_labelled(), F.col("category")).otherwise(F.col("predicted_category"))
+        return self.predict(cleaned).withColumn("category", category).drop("predicted_category")
+
 
 def accuracy_per_category(predicted: DataFrame) -> DataFrame:
     """For each category, its labelled articles and the share of them that was predicted right."""

@@ -21,6 +21,7 @@ from newsmill.operators.groups import join_per_key
 from newsmill.periods import Month, Quarter
 from newsmill.plans.clean import store_cleaned
 from newsmill.plans.curate import curate_quarters
+from newsmill.serving.stats_table import QuarterlyStats
 from newsmill.storage.lake import Lake
 from newsmill.storage.scratch import materialize_measured
 
@@ -72,6 +73,13 @@ def category_classifier(spark: SparkSession, folder: str) -> DataFrame:
     return predicted
 
 
+def serving_table_all_categorised(spark: SparkSession, folder: str) -> DataFrame:
+    """Load ``quarterly_stats`` with every article under its own or its predicted category."""
+    stats, corpus = QuarterlyStats(Lake.scratch(spark)), Corpus(spark, folder)
+    stats.load(CategoryModel.train(corpus.cleaned()).complete(corpus.scored()))
+    return stats.table.read().drop("created_at")
+
+
 def topic_model_terms(spark: SparkSession, folder: str) -> DataFrame:
     """Learn eight topics from the English headlines, and describe each by ten words."""
     corpus = Corpus(spark, folder)

@@ -17,6 +17,7 @@ from newsmill.quality import deliveries, feeds
 from newsmill.quality.quarantine import clean_with_quarantine
 from newsmill.quality.suite import CLEANED_ZONE_SUITE, RATINGS_SUITE, validate
 from newsmill.quality.zones import preview, publish_passing_quarters, reconcile
+from newsmill.schema import DELIVERY_COLUMNS
 from newsmill.storage.lake import Lake
 
 
@@ -48,7 +49,9 @@ def cleaned_month_preview(spark: SparkSession, folder: str) -> DataFrame:
     """Write the cleaned zone; show five rows of August 2020 and profile its columns."""
     lake = Lake.scratch(spark)
     store_cleaned(lake, Corpus(spark, folder).timed())
-    return preview(lake.cleaned, Month(2020, 8))
+    profile = preview(lake.cleaned, Month(2020, 8))
+    # A zone without any file shows its declared columns, also those that only deliveries fill.
+    return profile.where(~F.col("column_name").isin(*DELIVERY_COLUMNS))
 
 
 def quality_suite(spark: SparkSession, folder: str) -> DataFrame:

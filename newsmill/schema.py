@@ -22,16 +22,17 @@ ARTICLE_COLUMNS = {
     "collected_at": "string",
 }
 
-# What every ingest of files or messages writes. Columns that an origin does not have are null.
-RAW_COLUMNS = {
-    **ARTICLE_COLUMNS,
-    "published_ts": "timestamp",
+# Where a delivered article came from, and its fields that have no column of their own.
+DELIVERY_COLUMNS = {
     "origin": "string",
     "source_file": "string",
     "message_id": "bigint",
     "extra": "map<string,string>",
 }
 
+# What every ingest of files or messages writes. Columns that an origin does not have are null.
+RAW_COLUMNS = {**ARTICLE_COLUMNS, "published_ts": "timestamp", **DELIVERY_COLUMNS}
+
 CLEANED_COLUMNS = {**RAW_COLUMNS, "clean_headline": "string", "sentiment_score": "float"}
 
 CURATED_COLUMNS = {

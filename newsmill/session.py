@@ -29,8 +29,6 @@ _PREFERRED = {
 _AT_START = {
     # Recording the Python call site of every column doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Each batch of a stream and each iteration of a model runs the code generated for the last.
-    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 

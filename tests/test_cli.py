@@ -1,13 +1,15 @@
 """The commands as an operator would use them. The dumps are made up."""
 
 import json
+from datetime import datetime
 
 import pytest
 
 from newsmill.cli import catalog, main
 from newsmill.cli.commands import COMMANDS
 from newsmill.periods import Month
-from tests.support import values, write_files
+from newsmill.serving.database import Database
+from tests.support import table, values, write_files
 
 
 @pytest.fixture
@@ -67,6 +69,29 @@ def test_upkeep_and_reports_on_a_backfilled_lake(spark, run, lake, dumps, tmp_pa
     assert "publishedAt" in run(f"audit dumps --source {dumps}")[1]
 
 
+def test_repeated_and_streamed_deliveries_reach_a_database(spark, run, lake, dumps, tmp_path):
+    at, feed = f"--lake {lake.base}", f"{tmp_path}/feed"
+    message = (1, datetime(2021, 1, 1), '{"title": "A", "publishedAt": "2021-01-01"}')
+    table(spark, "feed_messages", [message, message]).write.parquet(feed)
+    for _ in range(2):
+        assert run(f"ingest-new --source {dumps} --target {lake.raw.root}")[0] == 0
+        assert run(f"watch-dumps {at} --source {dumps}")[0] == 0
+        assert run(f"watch-feed ingest {at} --source {feed}")[0] == 0
+    assert run(f"rescore {at}")[0] == 0
+    url = Database.in_process(spark).url
+    assert run(f"export-db {at} --url {url} --output {tmp_path}/tables")[0] == 0
+    assert values(spark.read.parquet(f"{tmp_path}/tables"), "article_total") == [1, 2, 4]
+
+
+def test_word_lists_models_and_queries_come_from_a_corpus(run, lake, dumps, odd_folder, tmp_path):
+    at, model = f"--lake {lake.base} --corpus {odd_folder}", tmp_path / "model"
+    assert run(f"backfill --lake {lake.base} --source {dumps}")[0] == 0
+    assert "news" in run(f"analyse top-terms {at}")[1]
+    assert run(f"train categories {at} --output {model}")[0] == 0
+    assert "predicted_category" in run(f"apply categories {at} --model {model}")[1]
+    assert "1969" in run(f"query monthly_article_counts --corpus {odd_folder}")[1]
+
+
 def test_failures_have_exit_codes_of_their_own(run, lake, tmp_path):
     untimed = write_files(tmp_path / "1", {"a.json": '[{"title": "A"}]'})
     assert run(f"ingest-json --source {untimed} --target {lake.raw.root}")[0] == 3

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from newsmill.corpus import Corpus
-from newsmill.functions.text import is_in_english, words
+from newsmill.functions.text import is_in_english, normalise, words
 from newsmill.models import queries
 from newsmill.models.categories import CategoryModel
 from newsmill.models.events import cluster_events
@@ -77,6 +77,21 @@ def test_a_saved_classifier_names_the_right_category_when_others_have_no_example
     assert dict(predicted.select("predicted_category", "title").collect()) == examples
 
 
+def test_only_a_missing_or_unknown_category_is_completed(spark):
+    given = [("sports", "goal"), ("sports", "late goal"), ("world", "summit goal")]
+    given += [(None, "Goal!"), ("Sports", "summit")]
+    articles = cleaned(spark, *(article(n, category=c, title=t) for n, (c, t) in enumerate(given)))
+    completed = CategoryModel.train(articles).complete(articles).sort("article_id").collect()
+    assert [row.category for row in completed] == ["sports", "sports", "world", "sports", "world"]
+
+
+def test_the_completed_serving_table_covers_every_article(spark, odd_folder):
+    stats = queries.serving_table_all_categorised(spark, odd_folder)
+    assert set(values(stats, "category")) <= set(CATEGORIES)
+    quarters = quarterly_sentiment(Corpus(spark, odd_folder).scored(), []).drop("avg_sentiment")
+    assert bag(stats.groupBy("year", "quarter").sum("article_count")) == bag(quarters)
+
+
 def test_topics_recover_the_categories_that_they_never_saw(spark, corpus):
     rows = queries.topic_assignments(spark, corpus.folder).collect()
     assert len(rows) == corpus.cleaned().where(is_in_english()).count()
@@ -115,6 +130,19 @@ def test_only_a_headline_of_stop_words_has_no_topic(spark, stop_words):
     assert set(values(model.leading_terms(), "term")) == {"goal"}
 
 
+def test_an_untranslated_title_gets_the_topic_that_its_translation_would(corpus):
+    stop_words, held_out = corpus.stop_words(), F.expr("article_id % 5 = 0")
+    training = corpus.cleaned().where(~held_out)
+    english = TopicModel.train(training, stop_words)
+    translated = corpus.cleaned().where(held_out & F.isnotnull("en_title"))
+    expected = english.assign(translated, stop_words).select(
+        F.col("topic").alias("expected"), normalise(F.col("title")).alias("clean_headline")
+    )
+    found = english.with_other_languages(training, stop_words).assign(expected, stop_words)
+    # By chance, one in eight would agree.
+    assert fmean(row.topic == row.expected for row in found.collect()) > 0.5
+
+
 def test_topic_statistics_add_up_to_each_quarter_and_language(spark, corpus):
     stats = queries.quarterly_topic_stats(spark, corpus.folder).collect()
     for *group, count, mean in quarterly_sentiment(corpus.scored(), ["language"]).collect():

@@ -102,6 +102,12 @@ def test_components_of_a_chain_a_hub_and_random_links(spark):
     assert bag(roots) == Counter((node, root) for node, root in least.items() if node != root)
 
 
+@pytest.mark.parametrize("links", [[], [(1, 2), (3, 1), (3, 1), (5, 4)]], ids=["none", "stars"])
+def test_components_that_need_no_iteration(spark, links):
+    roots = connected_components(spark.createDataFrame(links, "a bigint, b bigint"))
+    assert bag(roots) == Counter({(max(link), min(link)) for link in links})
+
+
 def test_page_rank_equals_the_matrix_iteration(spark):
     votes, size = [(0, 1, 3), (0, 2, 1), (1, 2, 1), (2, 0, 2), (2, 3, 2)], 5
     passing = np.zeros((size, size))

@@ -13,7 +13,7 @@ from newsmill.periods import Month
 from newsmill.plans.clean import enrich, store_cleaned
 from newsmill.reports import queries as reports
 from newsmill.sources.dumps import as_articles, read_records
-from tests.support import article, data_files, timed, write_files
+from tests.support import article, data_files, tasks_with_rows, timed, write_files
 
 # With these, some kilobytes count as much as some hundred megabytes do by default.
 TINY_TASKS = {
@@ -87,6 +87,13 @@ def test_a_key_with_a_third_of_the_rows_is_split_in_the_join_to_its_total(spark,
     assert "skew=true" in plan_of(with_group_totals(rows, ["key"], size=F.count("*")))
 
 
+def test_a_table_of_one_row_group_is_dealt_out_to_all_cores(spark, tmp_path):
+    titles = spark.range(50_000, numPartitions=1).selectExpr("md5(string(id)) AS title")
+    titles.write.parquet(f"{tmp_path}/articles.parquet")
+    spread = Corpus(spark, tmp_path).spread("articles")
+    assert tasks_with_rows(spread) == spark.sparkContext.defaultParallelism
+
+
 def test_a_large_month_is_written_by_many_tasks(spark, lake, settings):
     settings(TINY_TASKS)
     texts = lake.table("texts", Month, {"text": "string"})

@@ -1,29 +1,50 @@
 """Every query whose result SQL can state is compared with that statement."""
 
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
+from typing import NamedTuple
 
 import pytest
 
 from tests.support import assert_matches_sql
 
 
-def stated_queries(*packages: str, reading: str = ""):
+class Case(NamedTuple):
+    corpus: str
+    query: Callable
+    sql: str
+
+
+def cases(corpus: str, *packages: str, reading: str = "") -> Iterator[Case]:
     for package in packages:
         queries = import_module(f"newsmill.{package}.queries")
         for name, sql in vars(import_module(f"newsmill.{package}.sql")).items():
             if name[0].isupper() and hasattr(queries, name.lower()) and reading in sql:
-                yield pytest.param(getattr(queries, name.lower()), sql, id=name.lower())
+                yield Case(corpus, getattr(queries, name.lower()), sql)
+
+
+CASES = [
+    *cases("sample", "plans", "serving", "quality", "reports", "streaming"),
+    *cases("odd", "serving", "quality", "reports", reading="FROM articles"),
+]
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, corpus_folder, odd_folder):
+    """The selected cases, started several at a time: one small query leaves most cores idle."""
 
+    def compare(case: Case) -> None:
+        folder = {"sample": corpus_folder, "odd": odd_folder}[case.corpus]
+        assert_matches_sql(case.query(spark, folder), case.sql, folder)
 
-@pytest.mark.parametrize(
-    ("query", "sql"), list(stated_queries("plans", "serving", "quality", "reports", "streaming"))
-)
-def test_on_the_sample_corpus(spark, corpus_folder, query, sql):
-    assert_matches_sql(query(spark, corpus_folder), sql, corpus_folder)
+    tests = [test for test in request.session.items if test.module is request.module]
+    selected = [test.callspec.params["case"] for test in tests]
+    pool = ThreadPoolExecutor(6)
+    yield {case: pool.submit(compare, case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize(
-    ("query", "sql"), list(stated_queries("serving", "quality", "reports", reading="FROM articles"))
-)
-def test_on_odd_rows(spark, odd_folder, query, sql):
-    assert_matches_sql(query(spark, odd_folder), sql, odd_folder)
+@pytest.mark.parametrize("case", CASES, ids=lambda case: f"{case.corpus}-{case.query.__name__}")
+def test_a_query_equals_its_sql(comparisons, case):
+    comparisons[case].result()
