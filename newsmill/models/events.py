@@ -50,10 +50,11 @@ def cluster_events(cleaned: DataFrame, stop_words: StopWords, glossary: DataFram
         .withColumn("wording", F.xxhash64("terms", "day"))
     )
     wordings = materialize(_with_story(articles.select("wording", "terms", "day").distinct()))
-    events = with_least_of_run(_bursting_stories(wordings), ["event_terms"], "day", _GAP, "story")
-    assigned = (
+    bursting = materialize(_bursting_stories(wordings))
+    events = with_least_of_run(bursting, ["event_terms"], "day", _GAP, "story")
+    assigned = materialize(
         articles.join(wordings.select("wording", "story"), "wording")
-        .join(materialize(events.select("story", "least", "event_terms")), "story", "left")
+        .join(events.select("story", "least", "event_terms"), "story", "left")
         .selectExpr(*kept, "coalesce(least, story) AS event_id", "event_terms")
     )
     return with_group_totals(assigned, ["event_id"], event_size=F.count("*"))

@@ -148,7 +148,7 @@ def _worded_titles(articles: DataFrame) -> DataFrame:
         .distinct()
         .select(
             digest(title).alias("title_id"),
-            F.regexp_extract_all(title, F.lit(_WORD), 0).alias("words"),
+            once(F.regexp_extract_all(title, F.lit(_WORD), 0)).alias("words"),
             style.alias("title_style"),
             title.rlike(_OTHER_SCRIPT).alias("has_other_script"),
         )

@@ -35,7 +35,10 @@ def number_runs(spans: DataFrame, keys: Sequence[str], gap: timedelta) -> DataFr
 def with_least_of_run(
     events: DataFrame, keys: Sequence[str], time: str, gap: timedelta, column: str
 ) -> DataFrame:
-    """Add ``least``: the least ``column`` in the run of its key that an event belongs to."""
+    """Add ``least``: the least ``column`` in the run of its key that an event belongs to.
+
+    The events are read twice, so store them first if they are costly to compute.
+    """
     run = Window.partitionBy(*keys, "run")
     spans = slot_spans(events, keys, time, gap, *bounds(column))
     slots = number_runs(spans, keys, gap).withColumns(
