@@ -35,6 +35,11 @@ class Location:
         """The absolute path without its scheme."""
         return self._file_system.makeQualified(self._hadoop_path).toUri().getPath()
 
+    @property
+    def qualified_path(self) -> str:
+        """The absolute path with its scheme."""
+        return self._file_system.makeQualified(self._hadoop_path).toString()
+
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
@@ -57,11 +62,14 @@ class Location:
             raise OSError(f"could not move {self} to {target}")
 
     def create_text(self, text: str) -> None:
+        self.create_bytes(text.encode())
+
+    def create_bytes(self, content: bytes) -> None:
         """Create a small file that appears whole or not at all."""
         draft = Location(self.spark, f"{self.path.rpartition('/')[0]}/.draft-{uuid4().hex}")
         stream = self._file_system.create(draft._hadoop_path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         draft.move_to(self)

@@ -18,13 +18,19 @@ from newsmill.storage.locations import Location, OwnFolder
 _made_in_scope: ContextVar[list[OwnFolder] | None] = ContextVar("made_in_scope", default=None)
 
 
+def lasting_folder(spark: SparkSession, label: str) -> OwnFolder:
+    """A new folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
+    folder = OwnFolder(Location(spark, _shared_root(spark)), f"newsmill-{label}")
+    folder.discard_at_exit()
+    return folder
+
+
 def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
     """A new folder under ``spark.checkpoint.dir``.
 
     It lasts until the enclosing :func:`scratch_scope` ends, or else the application.
     """
-    folder = OwnFolder(Location(spark, _shared_root(spark)), f"newsmill-{label}")
-    folder.discard_at_exit()
+    folder = lasting_folder(spark, label)
     if (made := _made_in_scope.get()) is not None:
         made.append(folder)
     return folder
