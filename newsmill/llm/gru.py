@@ -57,6 +57,7 @@ class Network:
         values = np.random.default_rng(seed).normal(0, 0.5 / math.sqrt(width), size)
         network = cls(width, bounds, values.astype(np.float32))
         weights = network.views(network.values)
+        weights.embedding[:] *= math.sqrt(width)
         weights.to_class[:] *= 0.1
         weights.to_symbol[:] = weights.gate_bias[:] = 0
         # Units begin with memories of different lengths.
@@ -100,7 +101,7 @@ class Network:
             padded[1 : len(symbols) + 1] = symbols
             inputs, targets = (p.reshape(lanes, -1).T for p in (padded[:-1].clip(END), padded[1:]))
             # Fewer lanes give noisier gradients, which call for shorter steps.
-            state, step = self.blank_state(lanes), rate * (lanes / _MAX_LANES) ** 0.25
+            state, step = self.blank_state(lanes), rate * (lanes / _MAX_LANES) ** 0.125
             for start in range(0, len(targets), window_steps):
                 window, gradient = slice(start, start + window_steps), np.zeros_like(self.values)
                 _, state = self.run(inputs[window], targets[window], state, gradient)

@@ -44,7 +44,7 @@ class Training:
     """Gradients flow back through so many words. The state goes on through the whole document."""
     phases: int = 4
     """Phases double in size. In each, every task trains a copy, and the copies are averaged."""
-    learning_rate: float = 0.02
+    learning_rate: float = 0.025
     local_words: int = 1 << 18
     """So many counts are sent to every task. This changes the cost, not the result."""
     seed: int = 0
