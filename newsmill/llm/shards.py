@@ -63,11 +63,11 @@ def write_shards(
     folder = files.new_folder(documents.sparkSession, path)
     texts = documents.select(text_or_empty().alias("text"))
     encoded = map_batches(texts, partial(_encode_runs, tokenizer), "size bigint, ids binary")
-    keys = {"run": F.monotonically_increasing_id(), "rank": F.xxhash64("ids")}
+    keys = {"run": F.monotonically_increasing_id(), "rank": F.xxhash64("ids"), "group": F.lit(0)}
     with scratch_scope():
         runs, measured = materialize_measured(encoded.withColumns(keys), tokens=F.sum("size"))
         count = -(-(measured["tokens"] or 0) // layout.sequence_tokens)
-        placed, _ = lay_end_to_end(runs.drop("ids").withColumn("group", F.lit("stream")))
+        placed, _ = lay_end_to_end(runs.drop("ids"))
         located = runs.join(materialize(placed.select("run", "offset")), "run")
         fragments = map_partitions(
             located.select("offset", "ids"),
