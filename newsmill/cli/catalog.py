@@ -112,7 +112,7 @@ MODELS = {
     ),
     "categories": Learned(
         lambda rows, lists: CategoryModel.train(rows),
-        lambda path, rows, lists: CategoryModel.load(path).predict(rows),
+        lambda path, rows, lists: CategoryModel.load(lists.spark, path).predict(rows),
     ),
     "topics": Learned(_train_topics, _assign_topics),
     "names": Learned(

@@ -4,14 +4,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsmill.functions.text import words
-from newsmill.models.features import fit_naive_bayes
+from newsmill.models.bayes import NaiveBayes
 from newsmill.schema import CATEGORIES
-from newsmill.storage.scratch import materialize
 
 
 def is_labelled() -> Column:
@@ -23,31 +21,26 @@ def is_labelled() -> Column:
 class CategoryModel:
     """Naive Bayes on a headline's words, in whatever language they are."""
 
-    pipeline: PipelineModel
+    classifier: NaiveBayes
 
     @classmethod
     def train(cls, cleaned: DataFrame) -> CategoryModel:
-        """Learn from the labelled articles. Copies of a headline are one example."""
+        """Learn from the labelled articles. Every row counts, also a copy of a headline."""
         label = F.array_position(F.lit(list(CATEGORIES)), F.col("category")) - 1
-        examples = (
-            cleaned.where(is_labelled())
-            .select("clean_headline", "category")
-            .distinct()
-            .select(words("clean_headline").alias("terms"), label.alias("label"))
-        )
-        return cls(fit_naive_bayes(materialize(examples), len(CATEGORIES)))
+        examples = cleaned.where(is_labelled()).select(_terms(), label).toDF("terms", "label")
+        return cls(NaiveBayes.fit(examples, len(CATEGORIES)))
 
     @classmethod
-    def load(cls, path: str) -> CategoryModel:
-        return cls(PipelineModel.load(path))
+    def load(cls, spark: SparkSession, path: str) -> CategoryModel:
+        return cls(NaiveBayes.load(spark, path))
 
     def save(self, path: str) -> None:
-        self.pipeline.save(path)
+        self.classifier.save(path)
 
     def predict(self, cleaned: DataFrame) -> DataFrame:
         """Add ``predicted_category``, which is always one of the editorial categories."""
-        predicted = self.pipeline.transform(cleaned.withColumn("terms", words("clean_headline")))
-        name = F.lit(list(CATEGORIES))[F.col("prediction").cast("int")]
+        name = F.lit(list(CATEGORIES))[F.col("likeliest")]
+        predicted = self.classifier.with_chances(cleaned, _terms())
         return predicted.select(*cleaned.columns, name.alias("predicted_category"))
 
     def complete(self, cleaned: DataFrame) -> DataFrame:
@@ -66,3 +59,7 @@ def accuracy_per_category(predicted: DataFrame) -> DataFrame:
             F.expr("count_if(predicted_category = category) / count(*) AS accuracy"),
         )
     )
+
+
+def _terms() -> Column:
+    return F.array_distinct(words("clean_headline"))

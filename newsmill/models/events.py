@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsmill.functions.evaluation import once
+from newsmill.functions.text import digest
 from newsmill.models.glossary import with_english_gloss
 from newsmill.operators.graphs import with_component
 from newsmill.operators.groups import join_per_key, with_group_totals
@@ -47,30 +48,36 @@ def cluster_events(cleaned: DataFrame, stop_words: StopWords, glossary: DataFram
     articles = materialize(
         stop_words.with_terms(with_english_gloss(cleaned, glossary), "gloss")
         .select(*kept, terms.alias("terms"), F.date_trunc("day", "published_ts").alias("day"))
-        .withColumn("wording", F.xxhash64("terms", "day"))
+        .withColumn("wording", digest(F.concat_ws(" ", F.unix_seconds("day"), "terms")))
     )
-    wordings = materialize(_with_story(articles.select("wording", "terms", "day").distinct()))
+    counted = materialize(articles.groupBy("wording", "terms", "day").count())
+    wordings = materialize(_with_story(counted))
     bursting = materialize(_bursting_stories(wordings))
     events = with_least_of_run(bursting, ["event_terms"], "day", _GAP, "story")
     assigned = materialize(
-        articles.join(wordings.select("wording", "story"), "wording")
-        .join(events.select("story", "least", "event_terms"), "story", "left")
-        .selectExpr(*kept, "coalesce(least, story) AS event_id", "event_terms")
+        wordings.join(events.select("story", "least", "event_terms"), "story", "left").selectExpr(
+            "wording", "count", "lower(hex(coalesce(least, story))) AS event_id", "event_terms"
+        )
     )
-    return with_group_totals(assigned, ["event_id"], event_size=F.count("*"))
+    sized = with_group_totals(assigned, ["event_id"], event_size=F.sum("count"))
+    return articles.join(sized, "wording").select(*kept, "event_id", "event_terms", "event_size")
 
 
 def _with_story(wordings: DataFrame) -> DataFrame:
     """Add ``story``: the least ``wording`` that a chain of nearly equal ones leads to."""
     # Sets that differ in one term have the same hash once the right term is left out of either.
-    whole = F.expr("aggregate(terms, 0L, (hash, term) -> hash ^ xxhash64(term))")
-    less_one = F.expr("transform(terms, term -> whole ^ xxhash64(term))")
-    has_enough = F.size("terms") > _MIN_SHARED_TERMS
-    signatures = F.concat(F.array("whole"), F.when(has_enough, less_one).otherwise(F.array()))
-    signed = wordings.withColumn("whole", once(whole)).select(
-        "wording", "day", F.explode(signatures).alias("signature")
-    )
-    links = with_least_of_run(signed, ["signature"], "day", _GAP, "wording")
+    # The hash has 128 bits, in two halves.
+    halves = {"high": "xxhash64(0, term)", "low": "xxhash64(1, term)"}
+    wholes = (f"aggregate(terms, 0L, (all, term) -> all ^ {h}) AS {n}" for n, h in halves.items())
+    less_one = ", ".join(f"whole.{name} ^ {half} AS {name}" for name, half in halves.items())
+    omissible = f"if(size(terms) > {_MIN_SHARED_TERMS}, terms, array())"
+    signatures = f"array_append(transform({omissible}, term -> struct({less_one})), whole)"
+    hashed = wordings.withColumn("whole", once(F.struct(*map(F.expr, wholes))))
+    signed = materialize(hashed.selectExpr("wording", "day", f"inline({signatures})"))
+    # Nearly all signatures occur once. Finding the others first keeps the rest out of the windows.
+    recurring = materialize(signed.groupBy("high").count().where("count > 1"))
+    shared = materialize(signed.join(recurring, "high", "left_semi"))
+    links = with_least_of_run(shared, list(halves), "day", _GAP, "wording")
     return with_component(wordings, "wording", links.select("wording", "least"), "story")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsmill.functions.evaluation import once
-from newsmill.functions.text import is_in_english, is_usable, normalise, words
+from newsmill.functions.text import is_in_english, is_usable, language_code, normalise, words
 from newsmill.operators.groups import with_group_totals
 from newsmill.operators.lookup import Lookup
 from newsmill.storage.scratch import materialize
@@ -21,6 +21,7 @@ def learn_glossary(articles: DataFrame, min_strength: float = 0.1) -> DataFrame:
     A word is paired with the few words at about the same place in the translation, so the work is
     linear in the length of a text. ``strength`` is the geometric mean of the shares that the pair
     has in the pairings of either word, scaled so that words which always go together have 1.
+    Languages go by their plain codes, so ``ES`` and ``es-MX`` add to ``es``.
     """
     pairs = materialize(_word_pairs(articles))
     pairs = with_group_totals(pairs, ["language", "english"], of_english=F.sum("weight"))
@@ -43,7 +44,7 @@ def with_english_gloss(cleaned: DataFrame, glossary: DataFrame) -> DataFrame:
     # The list is long and few headlines need it, so joining beats sending it with every task.
     entries = Lookup(materialize(keyed.toDF("key", "english")), max_inline_bytes=0)
     title_words = _title_words(F.col("title"))
-    keys = F.transform(title_words, lambda word: F.concat_ws(" ", word, "language"))
+    keys = F.transform(title_words, lambda word: F.concat_ws(" ", word, _language()))
     gloss = F.zip_with("_english", title_words, lambda english, word: F.coalesce(english, word))
     glossed = (
         entries.values_of(cleaned.where(~is_in_english()), keys, "_english")
@@ -60,8 +61,8 @@ def _word_pairs(articles: DataFrame) -> DataFrame:
     closeness = F.map_from_arrays(F.lit(list(_CLOSENESS)), F.lit(list(_CLOSENESS.values())))
     same_place = F.expr("CAST((position + 0.5D) * size(translated) / size(original) AS int)")
     return (
-        articles.where(F.isnotnull("language") & is_usable(title) & is_usable(translation))
-        .select("language", title, translation)
+        articles.where(_language().isNotNull() & is_usable(title) & is_usable(translation))
+        .select(_language().alias("language"), title, translation)
         .distinct()
         .withColumn("original", once(_title_words(title)))
         .withColumn("translated", once(words(normalise(translation))))
@@ -74,5 +75,9 @@ def _word_pairs(articles: DataFrame) -> DataFrame:
     )
 
 
+def _language() -> Column:
+    return language_code(F.col("language"))
+
+
 def _title_words(title: Column) -> Column:
     return words(normalise(title, keep_marks=True))

@@ -1,7 +1,7 @@
 """Recognising people, organizations and places in titles of any language.
 
-Nobody has annotated the titles, so the names of a gazetteer serve as examples. Two models learn
-from them:
+The names of a gazetteer serve as examples, so no title has to be annotated. Two models learn from
+them:
 
 * The *detector* decides whether a word is part of a name. It sees how the word and its neighbours
   are written, here and in the rest of the corpus, but not the word itself. So it cannot learn the
@@ -14,14 +14,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from newsmill.functions.evaluation import once
 from newsmill.functions.text import digest
-from newsmill.models.features import fit_naive_bayes
+from newsmill.models.bayes import NaiveBayes
 from newsmill.operators.gazetteer import Gazetteer
 from newsmill.operators.groups import join_per_key, with_group_totals
 from newsmill.storage.scratch import materialize, materialize_measured
@@ -38,9 +36,6 @@ _AS_WRITTEN = ("shape", "shape_before", "shape_after", "title_style", "is_foreig
 _CONTEXT = (*_AS_WRITTEN, "usual_case")
 _PRIOR_WORDS = 20
 
-# In words. A longer source name is a description rather than a name.
-_LONGEST_OUTLET_NAME = 4
-
 
 @dataclass(frozen=True)
 class NameModel:
@@ -48,11 +43,23 @@ class NameModel:
 
     word_cases: DataFrame
     name_contexts: DataFrame
-    tagger: PipelineModel
+    tagger: NaiveBayes
 
     @classmethod
     def train(cls, articles: DataFrame, entity_names: DataFrame) -> NameModel:
         """Learn from the titles' mentions of known entities, and of the outlets themselves."""
+        return cls._train(articles, entity_names)[0]
+
+    @classmethod
+    def train_and_recognise(
+        cls, articles: DataFrame, entity_names: DataFrame
+    ) -> tuple[NameModel, DataFrame]:
+        """:meth:`train` and :meth:`recognise` on the same articles, which are analysed once."""
+        model, named = cls._train(articles, entity_names)
+        return model, model._tag(named, articles)
+
+    @classmethod
+    def _train(cls, articles: DataFrame, entity_names: DataFrame) -> tuple[NameModel, DataFrame]:
         gazetteer = Gazetteer(materialize(entity_names.unionByName(_outlet_names(articles))))
         titles = materialize(_with_labels(_worded_titles(articles), gazetteer))
         words = _words_in_context(titles, label=F.get("labels", "position"))
@@ -63,17 +70,19 @@ class NameModel:
         )
         word_cases = materialize(_word_cases(usage))
         contexts = _name_contexts(_with_usual_case(usage, word_cases))
-        named = _with_neighbour_terms(_detect(words, word_cases, contexts))
-        examples = materialize(_wholly_listed(named).select("terms", "label").distinct())
-        tagger = fit_naive_bayes(examples, 2 * len(ENTITY_TYPES), smoothing=0.01)
-        return cls(word_cases, contexts, tagger)
+        detected = _detect(words, word_cases, contexts).drop(*_CONTEXT)
+        named = materialize(_with_neighbour_terms(detected))
+        # Each name is one example however often it occurs: the unlisted ones are like rare ones.
+        examples = _wholly_listed(named).select("terms", "label").distinct()
+        tagger = NaiveBayes.fit(examples, 2 * len(ENTITY_TYPES), smoothing=0.01)
+        return cls(word_cases, contexts, tagger), named
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> NameModel:
         return cls(
             spark.read.parquet(f"{path}/word_cases"),
             spark.read.parquet(f"{path}/name_contexts"),
-            PipelineModel.load(f"{path}/tagger"),
+            NaiveBayes.load(spark, f"{path}/tagger"),
         )
 
     def save(self, path: str) -> None:
@@ -89,15 +98,11 @@ class NameModel:
         """
         words = _words_in_context(_worded_titles(articles))
         named = _with_neighbour_terms(_detect(words, self.word_cases, self.name_contexts))
-        begins = F.col("name_word_before").isNull() | (F.col("prediction") < len(ENTITY_TYPES))
-        tagged = self.tagger.transform(named).select(
-            "title_id",
-            "position",
-            "word",
-            "confidence",
-            vector_to_array("probability").alias("chances"),
-            begins.alias("begins"),
-        )
+        return self._tag(materialize(named), articles)
+
+    def _tag(self, named: DataFrame, articles: DataFrame) -> DataFrame:
+        begins = F.col("name_word_before").isNull() | (F.col("likeliest") < len(ENTITY_TYPES))
+        tagged = self.tagger.with_chances(named, F.col("terms")).withColumn("begins", begins)
         in_order = F.sort_array(F.collect_list(F.struct("position", "word")))
         names = (
             tagged.withColumn("name_number", F.count_if("begins").over(_along_title()))
@@ -125,7 +130,7 @@ def _outlet_names(articles: DataFrame) -> DataFrame:
     words = F.regexp_extract_all(F.lower("source_name"), F.lit(_WORD), 0)
     phrases = articles.select("source_name").distinct().select(once(words).alias("words"))
     return (
-        phrases.where(F.size("words").between(1, _LONGEST_OUTLET_NAME))
+        phrases.where(F.size("words") > 0)
         .distinct()
         .selectExpr(
             "xxhash64(words) AS entity_id",

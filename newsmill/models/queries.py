@@ -129,12 +129,12 @@ def named_entity_recognition(spark: SparkSession, folder: str) -> DataFrame:
     """The names in every article's own title, and whether the list of known entities has each."""
     corpus = Corpus(spark, folder)
     articles, entities = corpus.spread("articles"), corpus.table("entity_names")
-    model = NameModel.train(articles, entities)
+    titles = articles.select("article_id", "language", "title", "source_name")
+    model, names = NameModel.train_and_recognise(titles, entities)
     model.save(Lake.scratch(spark).path("models/names"))
-    names = model.recognise(articles.select("article_id", "language", "title"))
     known = entities.selectExpr("phrase", "true AS listed").distinct()
     marked = join_per_key(names.withColumn("phrase", F.lower("name")), known, ["phrase"], "left")
-    return marked.fillna(False).drop("title", "phrase")
+    return marked.fillna(False).drop("title", "source_name", "phrase")
 
 
 def translation_glossary(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,13 +5,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import Normalizer
+from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsmill.functions.text import words
-from newsmill.models.features import bag_of_words, with_blank_examples
 from newsmill.operators.groups import join_per_key
 from newsmill.operators.scoring import SCORE_RANGE, usable_ratings
 from newsmill.storage.scratch import materialize_measured
@@ -20,6 +19,9 @@ from newsmill.storage.scratch import materialize_measured
 # sentiment, and the L1 part gives them no weight. Chosen by cross-validation on training labels.
 _PENALTY, _L1_SHARE = 0.3, 0.7
 
+# Every word is hashed to one of so many weights, which fixes the model's size at 2 MB.
+_WEIGHTS = 1 << 18
+
 
 def rated_headlines(cleaned: DataFrame, labels: DataFrame) -> DataFrame:
     """The usable labels, each with its article's headline: of several versions, the least."""
@@ -44,11 +46,12 @@ class SentimentModel:
             F.avg("rating").alias("label"), F.count("*").alias("ratings")
         )
         labelled = headlines.select(words("clean_headline").alias("terms"), "label", "ratings")
-        examples, size = materialize_measured(
-            with_blank_examples(labelled, [0]).fillna({"ratings": 1}), ratings=F.sum("ratings")
-        )
+        # One neutral example without words acts as a prior, and stands in if there is no other.
+        blank = rated.sparkSession.range(1, numPartitions=1).selectExpr("array('')", "0D", "1L")
+        examples, size = materialize_measured(labelled.union(blank), ratings=F.sum("ratings"))
+        hashed = HashingTF(inputCol="terms", outputCol="present", numFeatures=_WEIGHTS, binary=True)
         # At unit length, a pasted article weighs no more than a headline.
-        unit_length = Normalizer(inputCol="features", outputCol="direction")
+        unit_length = Normalizer(inputCol="present", outputCol="direction")
         regression = LinearRegression(
             featuresCol="direction",
             weightCol="ratings",
@@ -59,7 +62,7 @@ class SentimentModel:
             maxIter=50,
             tol=1e-4,
         )
-        return cls(Pipeline(stages=[bag_of_words(), unit_length, regression]).fit(examples))
+        return cls(Pipeline(stages=[hashed, unit_length, regression]).fit(examples))
 
     @classmethod
     def load(cls, path: str) -> SentimentModel:
@@ -69,12 +72,12 @@ class SentimentModel:
         self.pipeline.save(path)
 
     def __call__(self, articles: DataFrame) -> DataFrame:
-        """Add ``sentiment_score``, within [-1, 1]. Words never seen before count for nothing."""
+        """Add ``sentiment_score``, within [-1, 1]. Most unseen words meet a weight of 0."""
         lowest, highest = map(F.lit, SCORE_RANGE)
         predicted = self.pipeline.transform(articles.withColumn("terms", words("clean_headline")))
         score = F.greatest(lowest, F.least(highest, "prediction"))
         return predicted.withColumn("sentiment_score", score).drop(
-            "terms", "features", "direction", "prediction"
+            "terms", "present", "direction", "prediction"
         )
 
 

@@ -2,37 +2,26 @@
 
 The model is a mixture of unigrams (Nigam et al., 2000): each headline is about one topic, and each
 topic is a distribution over terms. For texts of a few words that separates topics better than LDA,
-which spends those words on guessing a blend of topics.
+which spends those words on guessing a blend of topics. A term counts once per headline.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsmill.functions.text import is_in_english, is_usable, normalise
-from newsmill.models.features import VOCABULARY_SIZE
-from newsmill.models.mixture import expected_counts, numbered, term_probabilities, topic_shares
+from newsmill.models.bayes import NaiveBayes
 from newsmill.operators.groups import top_per_group
 from newsmill.operators.terms import StopWords, explode_terms
-from newsmill.storage.scratch import materialize, scratch_scope
+from newsmill.storage.scratch import materialize
 
 
 @dataclass(frozen=True)
 class TopicModel:
-    """``counts`` tells for each topic how often each term of the ``vocabulary`` occurs in it.
-
-    The vocabulary has a fixed greatest size, which bounds what is collected and broadcast.
-    """
-
-    spark: SparkSession
-    vocabulary: pa.Array
-    counts: np.ndarray
+    mixture: NaiveBayes
 
     @classmethod
     def train(
@@ -43,29 +32,36 @@ class TopicModel:
         iterations: int = 15,
         seed: int = 0,
     ) -> TopicModel:
-        """Learn from the English headlines, each once, so that copies make no topic of their own.
+        """Learn from all English headlines. Copies are handled once and weigh by their number.
 
         Headlines start in arbitrary topics. Each iteration of expectation maximisation is then one
-        pass: share out every headline among the topics, and count the terms by those shares.
+        job: share out every headline among the topics, and count the terms by those shares.
         """
-        headlines = cleaned.where(is_in_english()).select("clean_headline").distinct()
-        with scratch_scope():
-            texts = materialize(stop_words.with_terms(headlines).select("terms"))
-            dealt = texts.withColumn("topic", F.pmod(F.xxhash64("terms", F.lit(seed)), topic_count))
-            uses = dealt.select("topic", F.explode(F.array_distinct("terms")).alias("term"))
-            start = cls._of_table(_count_by_topic(uses, topic_count))
-            texts, counts = materialize(texts.select(start._numbered("terms"))), start.counts
-            for _ in range(iterations):
-                counts = _improved(counts, texts)
-        return cls(start.spark, start.vocabulary, counts)
+        headlines = cleaned.where(is_in_english()).groupBy("clean_headline").count()
+        weighted = ", ".join(f"count * chances[{topic}]" for topic in range(topic_count))
+
+        def counted(texts: DataFrame) -> NaiveBayes:
+            shares = texts.selectExpr("terms", f"array({weighted}) AS counts")
+            return NaiveBayes.of_shares(shares.withColumn("term", F.explode("terms")), topic_count)
+
+        texts = materialize(
+            stop_words.with_terms(headlines).selectExpr(
+                "monotonically_increasing_id() AS id", "array_distinct(terms) AS terms", "count"
+            )
+        )
+        first = _wholly_in(f"pmod(xxhash64(terms, {seed}), {topic_count})", topic_count)
+        mixture = counted(texts.withColumn("chances", F.expr(first)))
+        for _ in range(iterations):
+            mixture = counted(mixture.weigh(texts, F.collect_list("term").alias("terms")))
+        return cls(mixture)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> TopicModel:
-        return cls._of_table(spark.read.parquet(path))
+        return cls(NaiveBayes.load(spark, path))
 
     def save(self, path: str) -> None:
-        """Store the model as a Parquet table: each term with its count per topic."""
-        self._as_table(self.counts).write.parquet(path)
+        """Store the model with its whole vocabulary."""
+        self.mixture.save(path)
 
     def with_other_languages(self, cleaned: DataFrame, stop_words: StopWords) -> TopicModel:
         """The same topics, knowing also the terms of the languages that were translated.
@@ -73,18 +69,18 @@ class TopicModel:
         Each original title is counted under the topic of its translation. Topics learned from all
         languages at once would instead stand for one language each.
         """
-        title = F.col("title")
+        title, topic_count = F.col("title"), len(self.mixture.totals)
         translated = cleaned.where(F.isnotnull("en_title") & is_usable(title))
-        assigned = self.assign(translated, stop_words)
+        assigned = self.assign(translated, stop_words, always=True)
         originals = assigned.withColumn("clean_headline", normalise(title))
-        foreign = _count_by_topic(explode_terms(originals, stop_words.tokens), len(self.counts))
-        return self._of_table(foreign.union(self._as_table(self.counts)).groupBy("term").sum())
+        foreign = explode_terms(originals, stop_words.tokens)
+        shares = foreign.selectExpr("term", _wholly_in("topic", topic_count))
+        return TopicModel(NaiveBayes.of_shares(self.mixture.table.union(shares), topic_count))
 
     def leading_terms(self, count: int = 10) -> DataFrame:
         """Each topic's likeliest terms, with their probability within it as ``weight``."""
-        terms = self._as_table(term_probabilities(self.counts))
-        by_topic = F.posexplode(F.array(*terms.columns[1:])).alias("topic", "weight")
-        weights = terms.select("term", by_topic)
+        by_topic = F.posexplode(self.mixture.term_probabilities()).alias("topic", "weight")
+        weights = self.mixture.table.select("term", by_topic)
         leading = top_per_group(weights, ["topic"], [F.desc("weight"), "term"], count, "term_rank")
         return leading.select("topic", "term_rank", "term", "weight")
 
@@ -93,69 +89,15 @@ class TopicModel:
 
         Both are null for a headline of stop words only, unless ``always`` asks for a topic anyway.
         """
-        log_weights = np.log(term_probabilities(self.counts))
-        shared = self.spark.sparkContext.broadcast((self.vocabulary, log_weights))
-
-        @F.arrow_udf("struct<topic: int, share: double>")
-        def strongest(terms: pa.Array) -> pa.Array:
-            vocabulary, weights = shared.value
-            shares = topic_shares(numbered(terms, vocabulary), weights)
-            best = [shares.argmax(axis=0).astype(np.int32), shares.max(axis=0)]
-            return pa.StructArray.from_arrays(best, ["topic", "share"])
-
-        assigned = stop_words.with_terms(cleaned).withColumn("strongest", strongest("terms"))
-        found = F.when(F.lit(always) | (F.size("terms") > 0), F.col("strongest"))
-        return assigned.select(
-            *cleaned.columns, found["topic"].alias("topic"), found["share"].alias("topic_share")
+        texts = stop_words.with_terms(cleaned)
+        has_topic = F.lit(always) | (F.size("terms") > 0)
+        return self.mixture.with_chances(texts, F.array_distinct("terms")).select(
+            *cleaned.columns,
+            F.when(has_topic, F.col("likeliest")).alias("topic"),
+            F.when(has_topic, F.array_max("chances")).alias("topic_share"),
         )
 
-    @classmethod
-    def _of_table(cls, counts: DataFrame) -> TopicModel:
-        """The model of the commonest terms in a table of ``term`` and one count for each topic."""
-        total = sum(counts[topic] for topic in counts.columns[1:])
-        commonest = counts.orderBy(total.desc(), "term").limit(VOCABULARY_SIZE)
-        terms, *topics = commonest.toArrow().columns
-        return cls(counts.sparkSession, terms.combine_chunks(), np.stack(topics).astype(float))
-
-    def _as_table(self, values: np.ndarray) -> DataFrame:
-        names = ["term", *_topic_columns(len(values))]
-        return self.spark.createDataFrame(pa.table([self.vocabulary, *values], names))
-
-    def _numbered(self, terms: str) -> Column:
-        vocabulary = self.spark.sparkContext.broadcast(self.vocabulary)
-
-        @F.arrow_udf("array<int>")
-        def term_numbers(texts: pa.Array) -> pa.Array:
-            return numbered(texts, vocabulary.value)
-
-        return term_numbers(terms).alias(terms)
-
-
-def _topic_columns(topic_count: int) -> list[str]:
-    return [f"topic_{number}" for number in range(topic_count)]
-
-
-def _count_by_topic(uses: DataFrame, topic_count: int) -> DataFrame:
-    names = enumerate(_topic_columns(topic_count))
-    return uses.groupBy("term").agg(*(F.count_if(F.col("topic") == n).alias(s) for n, s in names))
-
-
-def _improved(counts: np.ndarray, texts: DataFrame) -> np.ndarray:
-    """One iteration. Every task sums its own texts, and Spark adds up the tasks' sums by term."""
-    log_weights = texts.sparkSession.sparkContext.broadcast(np.log(term_probabilities(counts)))
-    topics = _topic_columns(len(counts))
-
-    def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros_like(log_weights.value)
-        for batch in batches:
-            sums += expected_counts(batch["terms"], log_weights.value)
-        seen = np.flatnonzero(sums.any(axis=0))
-        yield pa.record_batch([seen, *sums[:, seen]], ["term_number", *topics])
 
-    schema = "term_number bigint, " + ", ".join(f"{topic} double" for topic in topics)
-    totals = texts.mapInArrow(count_terms, schema).groupBy("term_number").sum(*topics)
-    terms, *by_topic = totals.toArrow().columns
-    log_weights.unpersist()
-    improved = np.zeros_like(counts)
-    improved[:, terms.to_numpy()] = np.stack(by_topic)
-    return improved
+def _wholly_in(topic: str, topic_count: int) -> str:
+    """SQL for the shares of a text that belongs to one topic alone."""
+    return f"array({', '.join(f'double({topic} = {n})' for n in range(topic_count))})"

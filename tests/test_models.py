@@ -10,11 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from newsmill.corpus import Corpus
-from newsmill.functions.text import is_in_english, normalise, words
+from newsmill.functions.text import is_in_english, is_usable, normalise, words
 from newsmill.models import queries
 from newsmill.models.categories import CategoryModel
 from newsmill.models.events import cluster_events
-from newsmill.models.glossary import learn_glossary
+from newsmill.models.glossary import learn_glossary, with_english_gloss
 from newsmill.models.names import NameModel
 from newsmill.models.sentiment import SentimentModel
 from newsmill.models.topics import TopicModel
@@ -73,10 +73,29 @@ def test_a_saved_classifier_names_the_right_category_when_others_have_no_example
     examples = {"sports": "Late goal", "world": "Summit"}
     articles = cleaned(spark, *(article(category=c, title=title) for c, title in examples.items()))
     CategoryModel.train(articles).save(str(tmp_path / "model"))
-    predicted = CategoryModel.load(str(tmp_path / "model")).predict(articles)
+    predicted = CategoryModel.load(spark, str(tmp_path / "model")).predict(articles)
     assert dict(predicted.select("predicted_category", "title").collect()) == examples
 
 
+def test_the_rarest_word_of_a_huge_vocabulary_decides_a_prediction(spark):
+    either = "if(id % 2 = 0, 'world', 'health')"
+    common = spark.range(600_000).selectExpr("concat('w', id div 2)", either)
+    rare = spark.createDataFrame([("zebra", "world"), ("zinc", "health")])
+    articles = common.union(rare).toDF("clean_headline", "category")
+    predicted = CategoryModel.train(articles).predict(rare.toDF(*articles.columns))
+    assert bag(predicted, "clean_headline", "predicted_category") == bag(rare)
+
+
+def test_repeats_count_in_training(spark, stop_words):
+    often = [article(title="Final", category="sports")] * 99
+    once = [article(title=title, category="politics") for title in ("Final", "Vote")]
+    articles = cleaned(spark, *often, *once)
+    predicted = CategoryModel.train(articles).predict(articles.where("title = 'Final'"))
+    assert set(values(predicted, "predicted_category")) == {"sports"}
+    counts = TopicModel.train(articles, stop_words, iterations=1).mixture.table.collect()
+    assert {term: sum(own) for term, own in counts} == pytest.approx({"final": 100, "vote": 1})
+
+
 def test_only_a_missing_or_unknown_category_is_completed(spark):
     given = [("sports", "goal"), ("sports", "late goal"), ("world", "summit goal")]
     given += [(None, "Goal!"), ("Sports", "summit")]
@@ -177,6 +196,26 @@ def test_most_recognised_names_are_listed_and_some_are_new(spark, data_root):
     assert {"en", "ru", "ar", "zh"} <= {row.language for row in rows}
 
 
+def test_recognised_names_agree_with_those_that_readers_marked(spark, corpus):
+    readings = corpus.stored("name_labels").where("names IS NOT NULL")
+    recognised = queries.named_entity_recognition(spark, corpus.folder)
+    found = recognised.join(readings, "article_id", "semi")
+    marks = readings.select("article_id", F.inline("names"))
+    ours, theirs = (set(bag(r.select("article_id", normalise(r.name)))) for r in (found, marks))
+    assert len(ours & theirs) > 0.7 * max(len(ours), len(theirs))
+
+
+def test_the_glossary_translates_held_out_titles_under_any_language_tag(spark, corpus):
+    languages = set(values(queries.translation_glossary(spark, corpus.folder), "language"))
+    assert len(languages) >= 10 and all(code.isalpha() and code.islower() for code in languages)
+
+    glossary = learn_glossary(corpus.table("articles").where("hash(title) % 5 != 0"))
+    held_out = corpus.cleaned().where(F.expr("hash(title) % 5 = 0") & is_usable(F.col("en_title")))
+    respelled = {"en_title": F.lit(None), "language": F.expr("upper(language) || '-XX'")}
+    rows = with_english_gloss(held_out.withColumns(respelled), glossary).collect()
+    assert fmean(w in row.clean_headline.split() for row in rows for w in row.gloss.split()) > 0.5
+
+
 def backwards(text: str) -> str:
     return " ".join(word[::-1] for word in text.split())
 
