@@ -6,6 +6,7 @@ own JSON type, so files with different schemas can be read in one scan.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -21,9 +22,12 @@ _STRICT = {
 }
 
 
-def parse_array(text: Column) -> Column:
+def parse_array(text: Column, verbatim: Sequence[str] = ()) -> Column:
     """The records of a JSON array of objects; null if the text is anything else.
 
+    The fields named in ``verbatim`` are wanted as text. A variant would drop the zeros of ``1.50``
+    and sort an object's members, so such values of theirs become strings of their JSON text.
+
     Spark's parser stops after the first value and ignores what follows. The text is therefore put
     into an envelope, whose last field is reached only if nothing follows the array.
     """
@@ -32,15 +36,15 @@ def parse_array(text: Column) -> Column:
     def if_whole(parsed: Column) -> Column:
         records = parsed["records"]
         whole = parsed["closed"] & F.isnull(parsed["unreadable"]) & F.forall(records, F.isnotnull)
-        return F.when(whole, records)
+        return F.when(whole, _as_written(records, text, verbatim) if verbatim else records)
 
     # Binding the result to a lambda variable parses the text once, however often it is used.
     return F.transform(F.array(F.from_json(envelope, _ENVELOPE, _STRICT)), if_whole)[0]
 
 
-def parse_object(text: Column) -> Column:
+def parse_object(text: Column, verbatim: Sequence[str] = ()) -> Column:
     """The record of a text that is exactly one JSON object; null if it is anything else."""
-    records = parse_array(F.concat(F.lit("["), text, F.lit("]")))
+    records = parse_array(F.concat(F.lit("["), text, F.lit("]")), verbatim)
     return F.transform(F.array(records), lambda found: F.when(F.size(found) == 1, found[0]))[0]
 
 
@@ -94,3 +98,19 @@ def spelling_in(record: Column, name: Column) -> Column:
     """A field's name as a record spells it, in this or another case; null if it lacks the field."""
     alike = F.filter(F.map_keys(record), lambda key: F.lower(key) == F.lower(name))
     return F.when(record[name].isNotNull(), name).otherwise(F.array_min(alike))
+
+
+def _as_written(records: Column, text: Column, names: Sequence[str]) -> Column:
+    """Few texts have a value that a variant would change, and only those are parsed again."""
+    field = rf'("(?:{"|".join(map(re.escape, names))})"\s*+:\s*+)'
+    with_quoted_numbers = F.regexp_replace(text, field + r"(-?\d[-+.\deE]*+)", '$1"$2"')
+    written = F.from_json(with_quoted_numbers, "array<map<string, string>>")
+
+    def restored(record: Column, texts: Column) -> Column:
+        def value_of(name: Column, value: Column) -> Column:
+            return F.coalesce(F.when(name.isin(*names), texts[name].cast("variant")), value)
+
+        return F.transform_values(record, value_of)
+
+    is_needed = text.rlike(field + r"(?:[\[{]|-0|-?\d++[.eE]|-?\d{19})")
+    return F.when(is_needed, F.zip_with(records, written, restored)).otherwise(records)

@@ -9,23 +9,27 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from newsmill.storage.locations import Location
+from newsmill.storage.locations import Location, OwnFolder
+
+# A file id, then perhaps the number of a part of that file, then the suffix.
+_UNPACKED_NAME = r"[/=](-?\d+)(?:_\d+)?\.(?:jsonl?|csv)(?:/part-[^/]*)?\z"
 
 
 def unpack_dumps(dumps: DataFrame, folder: str) -> str:
     """Write archived dumps as ``<file_id>.json`` or ``.jsonl``; return the wildcard for them."""
     name = F.expr("concat(file_id, if(layout = 'lines', '.jsonl', '.json'))")
-    return _unpack(dumps.select(name.alias("name"), "body"), folder, "*.json*")
+    return unpack_files(dumps.select(name.alias("name"), "body"), folder, "*.json*")
 
 
 def unpack_exports(exports: DataFrame, folder: str) -> str:
     """Write archived CSV exports as ``<file_id>.csv``; return the wildcard for them."""
-    return _unpack(exports.selectExpr("concat(file_id, '.csv') AS name", "body"), folder, "*.csv")
+    files = exports.selectExpr("concat(file_id, '.csv') AS name", "body")
+    return unpack_files(files, folder, "*.csv")
 
 
 def archived_file_id() -> Column:
     """The ``file_id`` of a row's ``source_file``, if that was unpacked from an archive."""
-    digits = F.regexp_extract("source_file", r"[/=](-?\d+)\.(?:jsonl?|csv)(?:/part-[^/]*)?\z", 1)
+    digits = F.regexp_extract("source_file", _UNPACKED_NAME, 1)
     return digits.try_cast("bigint").alias("file_id")
 
 
@@ -38,15 +42,19 @@ def in_waves(archive: DataFrame, arrival: str, count: int) -> list[DataFrame]:
     return [archive.where(wave == number) for number in range(count)]
 
 
-def _unpack(files: DataFrame, folder: str, wildcard: str) -> str:
+def unpack_files(files: DataFrame, folder: str, wildcard: str) -> str:
+    """Write each ``body`` under its ``name``; return the path that selects ``wildcard``."""
     target = Location(files.sparkSession, folder).make_folder()
     if not target.is_mounted:
         # Spark's writer reaches every store but cannot name a file, so each gets a named folder.
         files.write.mode("append").partitionBy("name").text(target.path)
         return f"{target}/name={wildcard}/*.txt"
-    mounted = target.mounted_path
+    mounted, witness = target.mounted_path, OwnFolder(target, "_unpacking")
+    witness_path = witness.mounted_path
 
     def write(rows: Iterable[Row]) -> None:
+        if not os.path.isdir(witness_path):
+            raise OSError(f"{mounted} is not the same folder on all machines")
         for name, body in rows:
             # Renaming a finished draft keeps a lost or repeated task from leaving half a file.
             draft = os.path.join(mounted, f".draft-{uuid4().hex}")
@@ -56,4 +64,5 @@ def _unpack(files: DataFrame, folder: str, wildcard: str) -> str:
             os.replace(draft, os.path.join(mounted, name))
 
     files.foreachPartition(write)
+    witness.discard()
     return f"{target}/{wildcard}"

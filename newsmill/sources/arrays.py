@@ -1,17 +1,12 @@
-"""Reading a JSON array that is too large for one task.
+"""Reading a JSON array that is too large for one task, however it is formatted.
 
-An array can only be parsed from its start, but a producer writes the same text between any two of
-its records, such as ``}, {"id"``. Spark's text reader cuts a file at that *seam* as it would at a
-line break, and each piece is then completed to an array of its own.
-
-This is a guess, and it is checked. A seam that was missed only makes a piece longer. One that lies
-inside a record leaves pieces that do not parse, and their file is then read whole.
+Spark's text reader cuts the file at every opening brace as it would at a line break. Counting
+quotes tells which of these lie within strings, and counting the other braces which begin a record.
 """
 
 from __future__ import annotations
 
-import json
-import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,62 +14,62 @@ from pyspark.sql import functions as F
 from newsmill.functions.evaluation import once
 from newsmill.functions.json_values import parse_array
 from newsmill.sources.files import DeliveredFiles
-
-# The seam is looked for in the first so many objects of a file, nested ones included.
-_OBJECTS_INSPECTED = 200
-_DEFAULT_SEAM = '},{"id"'
+from newsmill.sources.pieces import SPLIT, along_file, along_split, join_pieces, sum_before
 
 
-def read_in_pieces(files: DeliveredFiles, which: Column) -> tuple[DataFrame, Column]:
-    """``source_file`` and ``record`` of the arrays that can be cut, and a condition for the rest.
+def read_array_parts(files: DeliveredFiles, which: Column, verbatim: Sequence[str]) -> DataFrame:
+    """``source_file``, ``is_first`` and the records of each part of the files, read in two ways.
 
-    The seam of the first file is used for all.
+    ``in_array`` is null if the part cannot belong to an array of objects, and ``in_object`` if it
+    cannot belong to a single object. A file is one of these if all its parts can be.
     """
-    head = files.pieces(which, "{").select("piece").take(_OBJECTS_INSPECTED)
-    seam = find_seam("{".join(row.piece for row in head)) or _DEFAULT_SEAM
-    miscut = F.col("source_file").isin(_miscut_files(_parsed(files.pieces(which, seam), seam)))
-    pieces = _parsed(files.pieces(which & ~miscut, seam), seam)
-    return pieces.select("source_file", F.explode("records").alias("record")), which & miscut
+    text, is_first, is_last = map(F.col, ("text", "is_first", "is_last"))
+    opened = F.when(is_first, text).otherwise(F.concat(F.lit("[{"), text))
+    is_blank = is_first & ~text.rlike(r"\S")
+    # Any part but the last ends in a bracket or a comma, so it is completed by an empty object.
+    completed = F.when(is_last, opened).otherwise(F.concat(opened, F.lit("{}]")))
+    bracketed = F.concat(opened, F.lit("]"))
+    closed = F.when(is_blank & ~is_last, "[]").when(is_last & ~is_first, bracketed)
+    own = F.slice("parsed", 1, F.size("parsed") - (~is_last).cast("int"))
+    return (
+        _cut_at_records(files.pieces(which, "{"))
+        .withColumn("parsed", once(parse_array(completed, verbatim)))
+        .where(~(is_blank & is_last))
+        .select(
+            "source_file",
+            "is_first",
+            own.alias("in_array"),
+            once(parse_array(closed, verbatim)).alias("in_object"),
+        )
+    )
 
 
-def find_seam(head: str) -> str | None:
-    """The text from the end of an array's first record up to the first name in its second."""
-    try:
-        _, end = json.JSONDecoder().raw_decode(head, head.index("{"))
-    except ValueError:
-        return None
-    seam = re.match(r'\}\s*,\s*\{\s*"[^"\\]*"', head[end - 1 :])
-    return seam and seam[0]
+def _cut_at_records(pieces: DataFrame) -> DataFrame:
+    marks = F.regexp_replace("piece", r'(?s)\\.|[^"}\\]++', "")
+    closings = F.regexp_count("marks", F.lit("}"))
+    unquoted = F.regexp_count(F.regexp_replace("marks", r'"[^"]*+(?:"|\z)', ""), F.lit("}"))
 
+    def deepening(quotes_before: Column) -> Column:
+        """How a piece and the brace after it change the depth."""
+        opens = 1 - (quotes_before + F.col("quotes")) % 2
+        return opens - F.when(quotes_before % 2 == 0, unquoted).otherwise(closings - unquoted)
 
-def _parsed(pieces: DataFrame, seam: str) -> DataFrame:
-    """Add the ``records`` of each piece, null if broken, and whether it ``opens`` or ``closes``."""
-    # Only the first piece can begin with a bracket; any other begins with the colon after a name.
-    piece = F.col("piece")
-    opens = piece.rlike(r"\A\s*\[")
-    begun = F.when(opens, piece).otherwise(F.concat(F.lit("[" + seam[seam.index("{") :]), piece))
-    return (
-        pieces.withColumns({"opens": opens, "text": begun})
-        .withColumn("inner", once(parse_array(F.concat("text", F.lit("}]")))))
-        .withColumn("closes", F.isnull("inner"))
-        .withColumn("records", once(F.coalesce("inner", parse_array(F.col("text")))))
+    counted = (
+        pieces.withColumn("marks", marks)
+        .withColumn("quotes", F.regexp_count("marks", F.lit('"')))
+        .withColumn("quotes_before", sum_before("quotes", along_split()))
     )
-
-
-def _miscut_files(parsed: DataFrame) -> list[str]:
-    """The files whose pieces do not add up to one array. They are among those already listed."""
-    splits = (
-        parsed.withColumn("number", F.monotonically_increasing_id())
-        .groupBy("source_file", "split_start")
+    before = F.col("quotes_before")
+    starts = (
+        counted.groupBy(*SPLIT)
         .agg(
-            F.expr("count_if(records IS NULL) AS broken"),
-            F.expr("count_if(opens) AS openings"),
-            F.expr("count_if(closes) AS closings"),
-            F.expr("min_by(opens, number) AS opens"),
-            F.expr("max_by(closes, number) AS closes"),
+            F.sum("quotes").alias("quotes"),
+            F.array(*(F.sum(deepening(before + odd)) for odd in (0, 1))).alias("changes"),
         )
+        .withColumn("odd", sum_before("quotes", along_file()) % 2)
+        .withColumn("change", F.expr("changes[odd]"))
+        .select(*SPLIT, "odd", sum_before("change", along_file()).alias("depth"))
     )
-    is_sound = """sum(broken) = 0 AND sum(openings) = 1 AND sum(closings) = 1
-        AND min_by(opens, split_start) AND max_by(closes, split_start) AS is_sound"""
-    files = splits.groupBy("source_file").agg(F.expr(is_sound))
-    return [file.source_file for file in files.where("NOT is_sound").collect()]
+    placed = counted.join(starts, SPLIT).withColumn("change", deepening(before + F.col("odd")))
+    depth = F.col("depth") + sum_before("change", along_split())
+    return join_pieces(placed, ((before + F.col("odd")) % 2 == 0) & (depth == 1), "{")

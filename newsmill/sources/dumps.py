@@ -1,8 +1,10 @@
 """JSON dumps, each with a schema and a time field of its own.
 
 A dump is one JSON array of objects (layout ``array``) or one object per line (layout ``lines``).
-A line that is not an object is one corrupt record, and so is a whole broken array. A dump's *time
-field* is the most trusted of :data:`newsmill.schema.TIME_FIELDS` that any of its records names.
+Under the layout ``documents`` each file is either such an array or a single object of any number of
+lines. A line that is not an object is one corrupt record, and so is a whole broken array or
+document. A dump's *time field* is the most trusted of :data:`newsmill.schema.TIME_FIELDS` that any
+of its records names.
 """
 
 from __future__ import annotations
@@ -23,11 +25,11 @@ from newsmill.functions.json_values import (
     spelling_in,
 )
 from newsmill.schema import TIME_FIELDS
-from newsmill.sources.arrays import read_in_pieces
+from newsmill.sources.arrays import read_array_parts
 from newsmill.sources.files import WHOLE_FILE_BYTES, DeliveredFiles, is_larger_than
 from newsmill.storage.scratch import materialize_measured
 
-LAYOUTS = ("auto", "array", "lines")
+LAYOUTS = ("auto", "array", "lines", "documents")
 
 # The text fields of a record and the article columns that they fill.
 TEXT_FIELDS = {
@@ -39,9 +41,10 @@ TEXT_FIELDS = {
     "category": "category",
     "url": "url",
 }
+VERBATIM_FIELDS = tuple(TEXT_FIELDS)
 
 # The paths of about a million files.
-_MAX_BROADCAST_BYTES = 128 * 1024 * 1024
+MAX_BROADCAST_BYTES = 128 * 1024 * 1024
 
 _COLLECTION_FIELDS = tuple(name for name in TIME_FIELDS if name.startswith("collected"))
 _LINES_SUFFIX = r"(?i)\.(jsonl|ndjson)(\.\w+|/part-[^/]*)?\z"
@@ -68,36 +71,42 @@ def read_records(
 
     A file of up to ``whole_bytes`` is parsed once, by one task. A larger one is shared between
     tasks and never held in memory, so finding its time field takes a pass of its own. A caller who
-    knows the ``time_field`` of all files saves that pass.
+    knows the ``time_field`` of all files saves that pass over those of lines.
     """
     files, layouts = DeliveredFiles(spark, source), layout_of(F.col("source_file"), layout)
     large = is_larger_than(whole_bytes)
-
-    def read_whole(which: Column) -> DataFrame:
-        return split_records(files.whole(which).withColumn("layout", layouts)).drop("delivered_at")
-
-    records = read_whole(~large)
+    records = split_records(files.whole(~large).withColumn("layout", layouts)).drop("delivered_at")
     if files.has(large):
-        cut, uncut = read_in_pieces(files, large & (layouts == "array"))
-        shared = cut.unionByName(_read_lines(files, large & (layouts == "lines")))
+        lines = _read_lines(files, large & (layouts == "lines"))
         if time_field is None:
-            shared = shared.join(_time_fields(shared), "source_file")
-        records = records.union(read_whole(uncut)).unionByName(shared, allowMissingColumns=True)
+            lines = _with_per_file(lines, time_field=_time_field_among(F.col("record")))
+        records = records.unionByName(lines, allowMissingColumns=True)
+        if files.has(others := large & (layouts != "lines")):
+            records = records.unionByName(_read_arrays(files, others, layout == "documents"))
     return records if time_field is None else records.withColumn("time_field", F.lit(time_field))
 
 
-def split_records(dumps: DataFrame) -> DataFrame:
-    """Replace each dump's ``layout`` and ``body`` by rows of a ``record`` and ``time_field``."""
-    body = F.col("body")
+def split_records(
+    dumps: DataFrame, verbatim: Sequence[str] = VERBATIM_FIELDS, keep_empty: bool = False
+) -> DataFrame:
+    """Replace each dump's ``layout`` and ``body`` by rows of a ``record`` and ``time_field``.
+
+    With ``keep_empty``, a dump without records keeps one row, in which both are null.
+    """
+    body, layout = F.col("body"), F.col("layout")
     lines = F.filter(F.split(body, "\n"), lambda line: line.rlike(_NOT_BLANK))
-    records = F.when(F.col("layout") == "lines", F.transform(lines, parse_object)).when(
-        body.rlike(_NOT_BLANK), F.coalesce(parse_array(body), F.array(F.lit(None)))
+    objects = F.when(layout == "lines", lines).when(
+        (layout == "documents") & body.rlike(r"\A\s*\{"), F.array(body)
+    )
+    records = F.coalesce(
+        F.transform(objects, lambda text: parse_object(text, verbatim)),
+        F.when(body.rlike(_NOT_BLANK), F.coalesce(parse_array(body, verbatim), _one_corrupt())),
     )
     names = F.array_distinct(F.flatten(F.transform(F.array_compact("records"), F.map_keys)))
     return (
         dumps.withColumn("records", once(records))
         .withColumn("time_field", once(first_of(names, TIME_FIELDS)))
-        .withColumn("record", F.explode("records"))
+        .withColumn("record", (F.explode_outer if keep_empty else F.explode)("records"))
         .drop("layout", "body", "records")
     )
 
@@ -136,15 +145,36 @@ def as_articles(records: DataFrame) -> DataFrame:
 def _read_lines(files: DeliveredFiles, which: Column) -> DataFrame:
     line = F.col("piece")
     lines = files.pieces(which, "\n").where(line.rlike(_NOT_BLANK))
-    return lines.select("source_file", once(parse_object(line)).alias("record"))
+    return lines.select("source_file", once(parse_object(line, VERBATIM_FIELDS)).alias("record"))
+
+
+def _read_arrays(files: DeliveredFiles, which: Column, or_objects: bool) -> DataFrame:
+    records = F.coalesce("in_array", "in_object")
+    is_array, is_object = (F.bool_and(F.isnotnull(form)) for form in ("in_array", "in_object"))
+    parts = _with_per_file(
+        read_array_parts(files, which, VERBATIM_FIELDS),
+        is_sound=is_array | (is_object & F.lit(or_objects)),
+        named_field=_time_field_among(F.get(records, 0)),
+    )
+    judged = F.when(F.col("is_sound"), records).when(F.col("is_first"), _one_corrupt())
+    time_field = F.expr("if(is_sound, named_field, NULL) AS time_field")
+    return parts.select("source_file", time_field, F.explode(judged).alias("record"))
+
+
+def _one_corrupt() -> Column:
+    return F.array(F.lit(None))
+
+
+def _time_field_among(record: Column) -> Column:
+    """An aggregate over the records of a file."""
+    return first_of(F.collect_set(first_of(F.map_keys(record), TIME_FIELDS)), TIME_FIELDS)
 
 
-def _time_fields(records: DataFrame) -> DataFrame:
-    """Each file's time field. Unless too large to broadcast, no record is shuffled to join it."""
-    own_field = first_of(F.map_keys("record"), TIME_FIELDS)
-    files = records.groupBy("source_file").agg(F.collect_set(own_field).alias("names"))
-    fields, size = materialize_measured(
-        files.select("source_file", first_of(F.col("names"), TIME_FIELDS).alias("time_field")),
+def _with_per_file(rows: DataFrame, **totals: Column) -> DataFrame:
+    """Add aggregates of each row's file. Unless too many to broadcast, no row is shuffled."""
+    files, size = materialize_measured(
+        rows.groupBy("source_file").agg(*(total.alias(name) for name, total in totals.items())),
         path_bytes=F.expr("coalesce(sum(octet_length(source_file)), 0)"),
     )
-    return F.broadcast(fields) if size["path_bytes"] <= _MAX_BROADCAST_BYTES else fields
+    is_small = size["path_bytes"] <= MAX_BROADCAST_BYTES
+    return rows.join(F.broadcast(files) if is_small else files, "source_file")

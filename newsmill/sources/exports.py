@@ -7,34 +7,41 @@ own. Fields may be quoted with ``"``, doubled inside, and then hold commas and l
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
 from newsmill.functions.evaluation import once
 from newsmill.functions.times import parse_export_time
 from newsmill.operators.cleaning import raw_rows
 from newsmill.schema import EXPORT_COLUMNS, quoted
-from newsmill.sources.files import WHOLE_FILE_BYTES, DeliveredFiles, is_larger_than, split_wildcard
+from newsmill.sources.files import WHOLE_FILE_BYTES, DeliveredFiles, is_larger_than
+from newsmill.sources.pieces import SPLIT, along_file, along_split, join_pieces
+from newsmill.storage.scratch import materialize
 
 # Possessive quantifiers match a field of any length without backtracking or recursion.
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_INSIDE_QUOTES}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"(?!\r?\n|\z)({_FIELD}(?:,{_FIELD})*+)"
+_ENDS_IN_QUOTES = rf'\A(?:{_FIELD},)*+"{_INSIDE_QUOTES}\z'
 
 
 def read_exports(
-    spark: SparkSession, source: str, uniform: bool = False, whole_bytes: int = WHOLE_FILE_BYTES
+    spark: SparkSession,
+    source: str | DeliveredFiles,
+    uniform: bool = False,
+    whole_bytes: int = WHOLE_FILE_BYTES,
 ) -> DataFrame:
     """``source_file`` and the nine export columns, as text, for the records of the matching files.
 
     A file of up to ``whole_bytes`` is read by one task. A larger one is shared between tasks,
-    which takes a second pass and a shuffle to tell the line breaks within fields from the others.
-    If all files share one header and have no such breaks, ``uniform`` saves both; a file with
+    by the same grammar; it takes a shuffle to tell the line breaks within fields from the others.
+    If all files share one header and have no such breaks, ``uniform`` saves that; a file with
     another header then fails the job.
     """
+    files = DeliveredFiles(spark, source) if isinstance(source, str) else source
     if uniform:
-        return _read_uniform(spark, source)
-    files, large = DeliveredFiles(spark, source), is_larger_than(whole_bytes)
+        return _read_uniform(files)
+    large = is_larger_than(whole_bytes)
     exports = files.whole(~large).select("source_file", "body")
     if files.has(large):
         exports = exports.union(_one_export_per_record(files.pieces(large, "\n")))
@@ -76,9 +83,8 @@ def exports_as_raw(records: DataFrame) -> DataFrame:
     return raw_rows(articles, origin="csv")
 
 
-def _read_uniform(spark: SparkSession, source: str) -> DataFrame:
-    path, options = split_wildcard(source)
-    scan = spark.read.options(**options).csv(path, header=True, escape='"', enforceSchema=False)
+def _read_uniform(files: DeliveredFiles) -> DataFrame:
+    scan = files.read("csv", header=True, escape='"', enforceSchema=False)
     values = {name: quoted(name) if name in scan.columns else "''" for name in EXPORT_COLUMNS}
     return scan.selectExpr(
         "_metadata.file_path AS source_file",
@@ -89,44 +95,42 @@ def _read_uniform(spark: SparkSession, source: str) -> DataFrame:
 def _one_export_per_record(lines: DataFrame) -> DataFrame:
     """``source_file`` and a ``body`` of its header and one record, from the lines of large files.
 
-    Quotes come in pairs, so a line with an odd number of them opens or closes a field that spans
-    lines. Counting such lines, within each task's split and over the splits before it, tells
-    which lines belong together without any task seeing a whole file.
+    The grammar tells whether a line ends within quotes, both if it began outside and if it began
+    inside them. Chaining those answers tells which lines begin a record.
     """
-    split, piece = ["source_file", "split_start"], F.col("piece")
-    is_filled = ~piece.isin("", "\r")
-    lines = lines.withColumns(
-        {"number": F.monotonically_increasing_id(), "odd": F.regexp_count(piece, F.lit('"')) % 2}
+    piece, text = F.col("piece"), F.col("text")
+    endings = {
+        "from_outside": piece.rlike(_ENDS_IN_QUOTES),
+        "from_inside": F.concat(F.lit('"'), piece).rlike(_ENDS_IN_QUOTES),
+    }
+    chained = _chain(lines.withColumns(endings), along_split())
+    splits = chained.groupBy(*SPLIT).agg(*(F.max_by(end, "number").alias(end) for end in endings))
+    starts = _chain(splits, along_file()).select(
+        *SPLIT, F.lag("from_outside", default=False).over(along_file()).alias("starts_inside")
     )
-    in_file = Window.partitionBy("source_file").orderBy("split_start")
-    splits = (
-        lines.groupBy(split)
-        .agg(
-            F.sum("odd").alias("odd"),
-            F.min_by(piece, F.when(is_filled, F.col("number"))).alias("first_line"),
-        )
-        .select(
-            *split,
-            F.first("first_line").over(in_file).alias("header"),
-            (F.sum("odd").over(in_file) - F.col("odd")).alias("odd_before"),
-        )
-    )
-    in_split = Window.partitionBy(split).orderBy("number")
-    placed = (
-        lines.join(splits, split)
-        .withColumn("odd_before", F.col("odd_before") + F.sum("odd").over(in_split) - F.col("odd"))
-        .withColumn("filled_so_far", F.count_if(is_filled).over(in_split))
-        .where("split_start > 0 OR filled_so_far > 1")
-    )
-    stands_alone = F.expr("odd = 0 AND odd_before % 2 = 0")
-    in_order = F.sort_array(F.collect_list(F.struct("split_start", "number", "piece")))
-    rejoined = (
-        placed.where(~stands_alone)
-        .groupBy("source_file", "header", F.expr("odd_before DIV 2"))
-        .agg(F.array_join(in_order["piece"], "\n").alias("piece"))
+    ends_inside = F.expr("if(starts_inside, from_inside, from_outside)")
+    begins = ~F.coalesce(F.lag(ends_inside).over(along_split()), "starts_inside")
+    records = join_pieces(chained.join(starts, SPLIT), begins, "\n").where(~text.isin("", "\r"))
+    headers = records.groupBy("source_file").agg(F.min(F.struct("place", "text")).alias("header"))
+    body = F.format_string("%s\n%s\n", "header.text", text).alias("body")
+    headed = records.join(materialize(headers), "source_file")
+    return headed.where("place != header.place").select("source_file", body)
+
+
+def _chain(steps: DataFrame, window: WindowSpec) -> DataFrame:
+    """Make ``from_outside`` and ``from_inside`` hold for all steps so far, not for one alone.
+
+    A step keeps the state, flips it or sets it. So the state is the last one set, or else the
+    first, flipped as often as the steps since have done.
+    """
+    flips = F.count_if(F.expr("from_outside AND NOT from_inside")).over(window)
+    settings = F.expr("if(from_outside = from_inside, from_outside != flipped, NULL)")
+    return (
+        steps.withColumn("flipped", flips % 2 == 1)
+        .withColumn("last_set", F.last(settings, ignorenulls=True).over(window))
+        .withColumn("from_outside", F.expr("coalesce(last_set, false) != flipped"))
+        .withColumn("from_inside", F.expr("coalesce(last_set, true) != flipped"))
     )
-    export = ("source_file", F.concat("header", F.lit("\n"), piece, F.lit("\n")).alias("body"))
-    return placed.where(stands_alone).select(*export).union(rejoined.select(*export))
 
 
 def _fields(record: Column) -> Column:
@@ -136,5 +140,8 @@ def _fields(record: Column) -> Column:
 
 
 def _unquoted(raw: Column) -> Column:
-    inner = F.regexp_replace(raw, rf'\A"({_INSIDE_QUOTES})"?', "$1")
-    return F.when(raw.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(raw)
+    """Whatever follows the closing quote is taken as it stands."""
+    quoted_part = rf'\A"({_INSIDE_QUOTES})"?'
+    inner = F.replace(F.regexp_extract(raw, quoted_part, 1), F.lit('""'), F.lit('"'))
+    whole = F.concat(inner, F.regexp_replace(raw, quoted_part, ""))
+    return F.when(raw.startswith('"'), whole).otherwise(raw)

@@ -10,7 +10,7 @@ from newsmill.functions.evaluation import once
 from newsmill.functions.json_values import parse_object
 from newsmill.functions.times import month_keys
 from newsmill.schema import ddl
-from newsmill.sources.dumps import with_article_fields
+from newsmill.sources.dumps import VERBATIM_FIELDS, with_article_fields
 from newsmill.sources.files import split_wildcard
 
 MESSAGE_COLUMNS = {"message_id": "bigint", "received_at": "timestamp", "payload": "string"}
@@ -45,7 +45,7 @@ def kafka_messages(records: DataFrame) -> DataFrame:
 
 def parse_messages(messages: DataFrame) -> DataFrame:
     """Add the article columns and ``skip_reason``: ``corrupt``, ``bad_time`` or null."""
-    parsed = messages.withColumn("record", once(parse_object(F.col("payload"))))
+    parsed = messages.withColumn("record", once(parse_object(F.col("payload"), VERBATIM_FIELDS)))
     articles = with_article_fields(parsed, F.lit("publishedAt"))
     reason = F.expr(
         "CASE WHEN record IS NULL THEN 'corrupt' WHEN published_ts IS NULL THEN 'bad_time' END"

@@ -50,15 +50,23 @@ class DeliveredFiles:
     def pieces(self, which: Column, separator: str) -> DataFrame:
         """``source_file`` and each ``piece`` between two separators. Many tasks share a large file.
 
-        ``split_start`` is the byte at which the task that read a piece began.
+        ``split_start`` is the byte at which the task that read a piece began, and ``number`` orders
+        the pieces from there.
         """
         scan = self._scan("text", lineSep=separator).where(which)
         return scan.selectExpr(
-            "source_file", "_metadata.file_block_start AS split_start", "value AS piece"
+            "source_file",
+            "_metadata.file_block_start AS split_start",
+            "monotonically_increasing_id() AS number",
+            "value AS piece",
         )
 
+    def read(self, reader: str, **options: str | bool) -> DataFrame:
+        """The files as one of Spark's readers gives them."""
+        return self.spark.read.load(self._path, reader, **self._options, **options)
+
     def _scan(self, reader: str, **options: str) -> DataFrame:
-        return self.spark.read.load(self._path, reader, **self._options, **options).selectExpr(
+        return self.read(reader, **options).selectExpr(
             "*",
             "_metadata.file_path AS source_file",
             "_metadata.file_size AS size",

@@ -54,6 +54,21 @@ def test_large_exports_are_shared_between_tasks_at_any_line(spark, tmp_path, set
     assert in_pieces == bag(read_exports(spark, source)) and in_pieces.total() == 121
 
 
+def test_stray_quotes_are_read_as_python_reads_them_at_any_file_size(spark, tmp_path, settings):
+    draw, files, expected = random.Random(3), {}, Counter()
+    parts = ['55" screen', '"', '""', ',"', '",', ",", ",", "\n", "\n", "\r\n", "a", "ж "]
+    for number in range(6):
+        body = "".join(draw.choices(parts, k=1500))
+        files[f"{number}.csv"] = text = f'\ntitle,"two\nlines",id\n{body}a"\nlast,,1'
+        header, *records = filter(None, csv.reader(io.StringIO(text, newline="")))
+        named = [dict(zip(header, fields)) for fields in records]
+        expected.update((row["title"] or None, row.get("id") or None) for row in named)
+    source = write_files(tmp_path / "in", files)
+    settings({"spark.sql.files.maxPartitionBytes": 300})
+    for whole_bytes in (0, 1 << 20):
+        assert bag(read_exports(spark, source, whole_bytes=whole_bytes), "title", "id") == expected
+
+
 def test_a_very_long_quoted_field_is_read_whole(spark, tmp_path):
     title = 'a "b",\n' * 200_000
     source = write_files(tmp_path / "in", {"a.csv": 'title\n"' + title.replace('"', '""') + '"'})
