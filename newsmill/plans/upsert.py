@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from dataclasses import dataclass
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from newsmill.functions.times import parse_time
 from newsmill.periods import Month
+from newsmill.plans.compact import compact
 from newsmill.storage.lake import Lake
 from newsmill.storage.scratch import materialize, materialize_measured
 from newsmill.storage.tables import PartitionedTable, Period
@@ -75,6 +77,34 @@ def _rows_with(table: PartitionedTable, keys: DataFrame) -> DataFrame:
     return table.read(holding).join(keys, keys.columns, "left_semi")
 
 
+@dataclass(frozen=True)
+class MergeOnRead:
+    """A keyed table for frequent small upserts, each of which costs only what it holds.
+
+    ``stored`` may have several rows per ``key``. ``merge`` reduces rows to one per key, and must
+    give the same result in whatever order and portions it is applied.
+    """
+
+    stored: PartitionedTable
+    key: str
+    merge: Callable[[DataFrame], DataFrame]
+
+    def upsert(self, step: str, changes: DataFrame) -> None:
+        """Add ``changes`` once per ``step``, without reading or rewriting any stored row."""
+        self.stored.append_once(step, self.merge(changes))
+
+    def read(self) -> DataFrame:
+        return self.merge(self.stored.read())
+
+    def compact(self) -> None:
+        """Merge the rows of the partitions in which a key recurs, and the small files of all."""
+        self.stored.finish_pending_steps()
+        recurring = self.stored.read().groupBy(self.key).count().where("count > 1")
+        scope = self.stored.partitions_of(self.stored.read().join(recurring, self.key, "left_semi"))
+        self.stored.rewrite_once(f"merge-{uuid4().hex}", self.merge(self.stored.read(scope)), scope)
+        compact(self.stored)
+
+
 def latest_articles_table(lake: Lake) -> PartitionedTable:
     return lake.table("latest_articles", Month, LATEST_ARTICLE_COLUMNS)
 

@@ -22,25 +22,20 @@ REQUIRED_FIELDS = ("title", "en-title", "language", "source-name")
 
 def audit_dumps(dumps: DataFrame) -> DataFrame:
     """Per dump, its time field and how many records are accepted, or rejected for which reason."""
-    return audit_records(split_records(dumps), dumps.select("file_id"))
-
-
-def audit_records(records: DataFrame, files: DataFrame) -> DataFrame:
-    """:func:`audit_dumps` for dumps already cut into records. ``files`` has the key of each."""
-    articles = as_articles(records).withColumn("is_usable", is_usable(headline()))
-    counts = articles.groupBy(*files.columns, "time_field").agg(
+    articles = as_articles(split_records(dumps)).withColumn("is_usable", is_usable(headline()))
+    counts = articles.groupBy("file_id", "time_field").agg(
         F.expr("count(*) AS record_count"),
         F.expr("count_if(record IS NULL) AS corrupt_count"),
         F.expr("count(record) - count(published_ts) AS bad_time_count"),
         F.expr("count_if(published_ts IS NOT NULL AND NOT is_usable) AS empty_headline_count"),
         F.expr("count_if(published_ts IS NOT NULL AND is_usable) AS accepted_count"),
     )
-    return files.join(counts, files.columns, "left").fillna(0)
+    return dumps.select("file_id").join(counts, "file_id", "left").fillna(0)
 
 
 def inventory_fields(dumps: DataFrame) -> DataFrame:
     """Every field name and JSON type that occurs: in how many records and files, and when."""
-    fields = split_records(dumps).select(
+    fields = split_records(dumps, verbatim=()).select(
         "file_id", "delivered_at", F.explode("record").alias("field_name", "value")
     )
     per_file = fields.groupBy(
@@ -67,7 +62,7 @@ def find_schema_problems(dumps: DataFrame) -> DataFrame:
     any_time = F.when(F.isnotnull("time_field"), "string")
     fields.append(F.struct(F.lit(TIME_FIELDS[0]).alias("field_name"), any_time.alias("json_type")))
     return (
-        split_records(dumps)
+        split_records(dumps, verbatim=())
         .where("record IS NOT NULL")
         .select("file_id", F.inline(F.array(*fields)))
         .groupBy("file_id", "field_name")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsmill.functions.times import month_keys
@@ -12,12 +12,11 @@ from newsmill.operators.cleaning import raw_rows
 from newsmill.operators.scoring import Scorer, neutral_scorer
 from newsmill.periods import Month
 from newsmill.plans.clean import enrich
-from newsmill.plans.upsert import upsert
-from newsmill.quality.deliveries import audit_records
+from newsmill.plans.upsert import MergeOnRead
 from newsmill.sources.dumps import as_articles, read_records
 from newsmill.sources.feed import MESSAGE_COLUMNS
 from newsmill.storage.lake import Lake
-from newsmill.storage.scratch import cached
+from newsmill.storage.scratch import cached, materialize
 from newsmill.streaming.jobs import FeedBatch, FeedJob, StreamJob
 
 log = logging.getLogger(__name__)
@@ -45,12 +44,18 @@ class DumpFolderIngest(StreamJob):
         paths = sorted({file.path for file in rows.collect()})
         if not paths:
             return
-        records = read_records(self.lake.spark, paths, self.layout)
-        articles = raw_rows(as_articles(records).where("published_ts IS NOT NULL"), origin="json")
+        records = as_articles(read_records(self.lake.spark, paths, self.layout))
+        marked = records.withColumn("is_corrupt", F.isnull("record"))
+        parsed = materialize(raw_rows(marked, origin="json", also=("time_field", "is_corrupt")))
+        articles = parsed.where("published_ts IS NOT NULL").select(*self.lake.raw.columns)
         log.info("%s", self.lake.raw.append_once(step, articles))
-        files = rows.select("source_file").distinct()
-        audit = audit_records(records, files).withColumns(month_keys(F.now()))
-        fruitless = audit.where("record_count = corrupt_count + bad_time_count")
+        counts = parsed.groupBy("source_file", "time_field").agg(
+            F.count("*").alias("record_count"),
+            F.count_if("is_corrupt").alias("corrupt_count"),
+            F.count("published_ts").alias("timed_count"),
+        )
+        files = rows.select("source_file").distinct().join(counts, "source_file", "left").fillna(0)
+        fruitless = files.where("timed_count = 0").withColumns(month_keys(F.now()))
         listed = self.fruitless.append_once(step, fruitless.select(*self.fruitless.columns))
         if listed.total:
             log.warning("%d files yielded no record; see %s", listed.total, listed.path)
@@ -93,40 +98,37 @@ class LatestVersions(FeedJob):
 
     name = "latest-versions"
 
+    # Versions are compared as a whole, so the first two columns decide which one wins.
+    _VERSION = {
+        "received_at": "timestamp",
+        "message_id": "bigint",
+        "title": "string",
+        "category": "string",
+        "published_ts": "timestamp",
+        "year": "int",
+        "month": "int",
+    }
+    _HISTORY = {"message_count": "bigint", "first_received": "timestamp"}
+
     def __init__(self, lake: Lake) -> None:
         super().__init__(lake)
-        # Rows are compared as a whole, so the two columns after the key decide which one wins.
-        columns = {
-            "article_id": "bigint",
-            "received_at": "timestamp",
-            "message_id": "bigint",
-            "title": "string",
-            "category": "string",
-            "published_ts": "timestamp",
-            "year": "int",
-            "month": "int",
-        }
-        self._version = F.struct(*columns)
-        history = {"message_count": "bigint", "first_received": "timestamp"}
-        self.table = lake.table("live_articles", Month, {**columns, **history})
+        columns = {"article_id": "bigint", **self._VERSION, **self._HISTORY}
+        stored = lake.table("live_articles", Month, columns)
+        self.table = MergeOnRead(stored, "article_id", self._merged)
 
     def update(self, batch: FeedBatch) -> None:
-        latest = (
-            batch.articles.where("article_id IS NOT NULL")
-            .groupBy("article_id")
-            .agg(
-                F.max(self._version).alias("version"),
-                F.count("*").alias("message_count"),
-                F.min("received_at").alias("first_received"),
-            )
-            .select("version.*", "message_count", "first_received")
-        )
-        upsert(self.table, batch.step, latest, "article_id", self._merged)
-
-    @staticmethod
-    def _merged(stored: Column, new: Column) -> Column:
-        return (
-            F.greatest(stored, new)
-            .withField("message_count", stored["message_count"] + new["message_count"])
-            .withField("first_received", F.least(stored["first_received"], new["first_received"]))
+        history = {"message_count": F.lit(1), "first_received": F.col("received_at")}
+        versions = batch.articles.where("article_id IS NOT NULL").withColumns(history)
+        self.table.upsert(batch.step, versions)
+
+    def tidy(self) -> None:
+        super().tidy()
+        self.table.compact()
+
+    def _merged(self, versions: DataFrame) -> DataFrame:
+        latest = versions.groupBy("article_id").agg(
+            F.max(F.struct(*self._VERSION)).alias("version"),
+            F.sum("message_count").alias("message_count"),
+            F.min("first_received").alias("first_received"),
         )
+        return latest.select("article_id", "version.*", *self._HISTORY)

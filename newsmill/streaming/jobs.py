@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from newsmill.functions.times import month_keys
 from newsmill.periods import Day
+from newsmill.plans.compact import compact
 from newsmill.sources.feed import parse_messages
 from newsmill.storage.lake import Lake
 from newsmill.storage.scratch import scratch_scope
@@ -76,6 +77,9 @@ class FeedJob(StreamJob):
     therefore stored by day of receipt, and a batch is checked against its own days only.
     """
 
+    tidy_every = 100
+    """After so many batches the job compacts its tables, of which it is the only writer."""
+
     def __init__(self, lake: Lake) -> None:
         super().__init__(lake)
         self._seen = lake.table(f"streams/{self.name}/seen", Day, {"message_id": "bigint"})
@@ -93,4 +97,14 @@ class FeedJob(StreamJob):
         unseen = rows.dropDuplicates(["message_id"]).join(repeated, "message_id", "left_anti")
         self.update(FeedBatch(step, days, rows, parse_messages(unseen)))
         # Last, so that a replay finds either the same new messages or all steps already applied.
-        self._seen.append(ids)
+        self._seen.append(ids.join(repeated, "message_id", "left_anti").distinct())
+
+    def tidy(self) -> None:
+        """Merge what many small batches have left behind."""
+        compact(self._seen)
+
+    def _run_batch(self, rows: DataFrame, batch_id: int) -> None:
+        super()._run_batch(rows, batch_id)
+        if (batch_id + 1) % self.tidy_every == 0:
+            with scratch_scope():
+                self.tidy()

@@ -26,6 +26,7 @@ from tests.support import (
     assert_matches_sql,
     bag,
     connect,
+    data_files,
     failing,
     table,
     timed,
@@ -115,6 +116,23 @@ def test_a_batch_stopped_while_its_files_move_in_lands_once(lake):
     assert skipped == {("ping", "corrupt"): 1, ("{}", "bad_time"): 1}
 
 
+def test_a_correction_touches_no_stored_row_until_the_job_tidies_up(lake, monkeypatch):
+    job = LatestVersions(lake)
+    job.tidy_every, stored = 3, job.table.stored
+    job.catch_up(deliver(lake, [message(1, title="Draft"), message(2, id=2)]))
+    before = data_files(stored.root)
+    with monkeypatch.context() as patch:
+        patch.setattr(stored, "_scan", None)
+        job.catch_up(deliver(lake, [message(3, age=timedelta(days=1), title="Final")]))
+    assert before < data_files(stored.root) and stored.read().count() == 3
+
+    job.catch_up(deliver(lake, [message(2, id=2), message(4, id=2)]))
+    for rows in (stored.read(), job.table.read()):
+        assert bag(rows, "title", "message_count", "month") == {("Final", 2, 9): 1, ("A", 2, 10): 1}
+    seen = lake.path(f"streams/{job.name}/seen")
+    assert len(data_files(seen)) == 1 and lake.spark.read.parquet(seen).count() == 4
+
+
 def test_a_late_message_joins_two_sessions_across_the_end_of_a_month(lake):
     job = SourceSessions(lake)
     job.catch_up(deliver(lake, [message(1, minutes=-60), message(2, minutes=60)]))
