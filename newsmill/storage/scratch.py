@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from newsmill.schema import PARQUET_OPTIONS
 from newsmill.storage.locations import Location, OwnFolder
 
+_MAX_LOOKUP_BYTES = 8 << 20
+
 _made_in_scope: ContextVar[list[OwnFolder] | None] = ContextVar("made_in_scope", default=None)
 
 
@@ -55,10 +57,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage, survives the loss of executors and tells Spark the true size, by which
     it decides whether a later join may broadcast them.
     """
-    spark = rows.sparkSession
-    path = scratch_folder(spark, "table").path
-    rows.write.options(**PARQUET_OPTIONS).parquet(path, mode="append")
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows)[0]
+
+
+def materialize_lookup(rows: DataFrame) -> DataFrame:
+    """:func:`materialize` a table whose broadcast would save shuffling a much larger one.
+
+    It is marked for broadcast if its files are measured to be small, and else joined as usual.
+    """
+    stored, folder = _store(rows)
+    return stored.hint("broadcast") if folder.size() <= _MAX_LOOKUP_BYTES else stored
 
 
 def materialize_measured(
@@ -81,6 +89,12 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _store(rows: DataFrame) -> tuple[DataFrame, Location]:
+    folder = scratch_folder(rows.sparkSession, "table")
+    rows.write.options(**PARQUET_OPTIONS).parquet(folder.path, mode="append")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path), folder
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
