@@ -9,13 +9,14 @@ from collections.abc import Sequence
 
 from newsmill.cli.commands import COMMANDS, ChecksFailed
 from newsmill.cli.options import OBJECT_STORE
-from newsmill.operators.cleaning import NoTimeField
 from newsmill.periods import MonthRange
+from newsmill.plans.catch_up import OtherScorer
+from newsmill.plans.ingest import UnusableDelivery
 from newsmill.serving.lookup import DatasetNotFound
 from newsmill.session import ObjectStore, build_session
 
 # Any other failure exits with 1, and a wrong command line with 2.
-EXIT_CODES = {NoTimeField: 3, DatasetNotFound: 4, ChecksFailed: 5}
+EXIT_CODES = {UnusableDelivery: 3, DatasetNotFound: 4, ChecksFailed: 5, OtherScorer: 6}
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -29,7 +29,7 @@ from newsmill.cli.options import (
     scorer_of,
 )
 from newsmill.corpus import Corpus
-from newsmill.operators.cleaning import NoTimeField, keep_timed
+from newsmill.operators.cleaning import keep_timed
 from newsmill.periods import Month, MonthRange, Quarter
 from newsmill.plans import ingest, monthly
 from newsmill.plans.backfill import Backfill
@@ -38,6 +38,7 @@ from newsmill.plans.clean import clean_months
 from newsmill.plans.compact import compact
 from newsmill.plans.curate import curate_quarters, read_cleaned_quarters
 from newsmill.plans.incremental import DumpLedger, offered_dumps
+from newsmill.plans.purge import purge_outlet
 from newsmill.plans.upsert import latest_articles_table, merge_latest_versions
 from newsmill.quality import zones
 from newsmill.quality.suite import CLEANED_ZONE_SUITE, validate
@@ -84,10 +85,11 @@ def command(name: str, *options: Option) -> Callable[[Run], Run]:
     option("--sample", type=count, metavar="N", help="try the ingest on N records"),
     option("--overwrite", action="store_true", help="replace the months found; else append"),
     option("--time-field", help="the time field of all dumps; saves a pass over large ones"),
+    option("--typed-extras", action="store_true", help="store extra fields as typed columns too"),
 )
 def _ingest_json(spark: SparkSession, given: Namespace) -> None:
     """Land JSON dumps in the raw zone, by publication month."""
-    report = ingest.ingest_json(
+    ingest.ingest_json(
         raw_zone(spark, given.target),
         given.source,
         given.months,
@@ -95,9 +97,8 @@ def _ingest_json(spark: SparkSession, given: Namespace) -> None:
         sample=given.sample,
         layout=given.layout,
         time_field=given.time_field,
+        typed_extras=given.typed_extras,
     )
-    if not report.written.total and report.records.isEmpty():
-        raise NoTimeField(f"no file under {given.source} has a record with a time field")
 
 
 @command(
@@ -201,6 +202,12 @@ def _catch_up(spark: SparkSession, given: Namespace) -> None:
     catch_up(lake_of(spark, given), scorer_of(spark, given), publish)
 
 
+@command("purge-outlet", option("name", help="its source name, exactly as delivered"), LAKE)
+def _purge_outlet(spark: SparkSession, given: Namespace) -> None:
+    """Remove an outlet's articles from all zones, and restate the quarters that counted them."""
+    purge_outlet(lake_of(spark, given), given.name)
+
+
 @command("merge-latest", LAKE, RANGE)
 def _merge_latest(spark: SparkSession, given: Namespace) -> None:
     """Merge months of the raw zone into the table of each article's latest version."""

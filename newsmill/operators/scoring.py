@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,12 +24,23 @@ def neutral_scorer(articles: DataFrame) -> DataFrame:
 
 def column_scorer(score: Callable[[Column], Column]) -> Scorer:
     """A scorer from a function of the headline column, such as an expression or a pandas UDF."""
-    return lambda articles: articles.withColumn("sentiment_score", score(F.col("clean_headline")))
+
+    @wraps(score, updated=())
+    def scorer(articles: DataFrame) -> DataFrame:
+        return articles.withColumn("sentiment_score", score(F.col("clean_headline")))
+
+    return scorer
 
 
 def python_scorer(score: Callable[[str], float | None]) -> Scorer:
     """A scorer from a plain function of one headline. Headlines reach it in Arrow batches."""
-    return column_scorer(F.pandas_udf(lambda headlines: headlines.map(score), "double"))
+    in_batches = F.pandas_udf(lambda headlines: headlines.map(score), "double")
+    return wraps(score, updated=())(column_scorer(in_batches))
+
+
+def scorer_name(scorer: Scorer) -> str:
+    """What tells one kind of scorer from another in later runs: its function's or class's name."""
+    return getattr(scorer, "__qualname__", type(scorer).__qualname__)
 
 
 def score_articles(articles: DataFrame, scorer: Scorer) -> DataFrame:

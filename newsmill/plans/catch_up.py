@@ -1,7 +1,8 @@
 """Bringing the cleaned and curated zones up to date, redoing only what is out of date.
 
 Late articles are appended to months whose scheduled run is long over. Which months those are
-follows from the times of the stored files, so finding them reads no article.
+follows from comparing their files with those that they were cleaned from, so finding them reads no
+article.
 """
 
 from __future__ import annotations
@@ -12,16 +13,21 @@ from dataclasses import dataclass
 
 from pyspark.sql import functions as F
 
-from newsmill.operators.scoring import Scorer, neutral_scorer
+from newsmill.operators.scoring import Scorer, neutral_scorer, scorer_name
 from newsmill.periods import Month, Quarter
 from newsmill.plans.clean import clean_months
 from newsmill.plans.curate import curate_quarters
+from newsmill.plans.lineage import Recipe, raw_fingerprints, read_recipes
 from newsmill.storage.lake import Lake
 from newsmill.storage.tables import PartitionedTable, Period
 
 log = logging.getLogger(__name__)
 
 
+class OtherScorer(ValueError):
+    """Catching up would mix the scores of two scorers."""
+
+
 @dataclass(frozen=True)
 class CatchUpReport:
     """The periods that were found out of date."""
@@ -38,24 +44,33 @@ def catch_up(
     """Clean the months that changed since their cleaning, and ``publish`` the quarters that did.
 
     Each stage looks only at what is stored, so a run that was stopped is completed by the next.
+    A month is cleaned as it was before, and a new one like the month cleaned last. If that was with
+    another scorer, :class:`OtherScorer` is raised: changing scorers is the business of ``rescore``.
     """
-    months = _outdated(lake.cleaned, lake.raw, lambda month: month)
-    if months:
-        clean_months(lake, months, scorer)
-    quarters = _outdated(lake.curated, lake.cleaned, lambda month: month.quarter)
-    if quarters:
+    lake.raw.finish_pending_steps()
+    recipes, name = read_recipes(lake), scorer_name(scorer)
+    for_new = next(reversed(recipes.values()), Recipe(None, name, False))._replace(raw_files=None)
+    outdated = {
+        month: recipe
+        for month, files in sorted(raw_fingerprints(lake).items())
+        if (recipe := recipes.get(month, for_new)).raw_files != files
+    }
+    if others := {recipe.scorer for recipe in outdated.values()} - {name}:
+        raise OtherScorer(f"the cleaned zone was scored by {', '.join(sorted(others))}, not {name}")
+    for keep_marks in {recipe.keep_marks for recipe in outdated.values()}:
+        alike = [month for month, recipe in outdated.items() if recipe.keep_marks == keep_marks]
+        clean_months(lake, alike, scorer, keep_marks)
+    if quarters := _outdated_quarters(lake):
         publish(lake, quarters)
-    log.info("caught up on %d months and %d quarters", len(months), len(quarters))
-    return CatchUpReport(months, quarters)
+    log.info("caught up on %d months and %d quarters", len(outdated), len(quarters))
+    return CatchUpReport(list(outdated), quarters)
 
 
-def _outdated(
-    output: PartitionedTable, source: PartitionedTable, feeds: Callable[[Month], Period]
-) -> list[Period]:
-    """The partitions of ``output`` that are missing, or no newer than a month that feeds them."""
-    source.finish_pending_steps()
-    built, changed = _last_written(output), _last_written(source)
-    return sorted({feeds(m) for m, time in changed.items() if time >= built.get(feeds(m), time)})
+def _outdated_quarters(lake: Lake) -> list[Quarter]:
+    """The curated quarters that are missing, or no newer than one of their cleaned months."""
+    lake.cleaned.finish_pending_steps()
+    built, changed = _last_written(lake.curated), _last_written(lake.cleaned)
+    return sorted({m.quarter for m, time in changed.items() if time >= built.get(m.quarter, time)})
 
 
 def _last_written(table: PartitionedTable) -> dict[Period, int]:

@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Container
+from collections.abc import Container, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsmill.operators.cleaning import clean_headlines
-from newsmill.operators.scoring import Scorer, neutral_scorer, score_articles
+from newsmill.operators.scoring import Scorer, neutral_scorer, score_articles, scorer_name
 from newsmill.periods import ALL_MONTHS, Month
+from newsmill.plans.lineage import Recipe, raw_fingerprints, record_recipes
 from newsmill.schema import ARTICLE_COLUMNS, conform
 from newsmill.storage.lake import Lake
 from newsmill.storage.tables import WriteReport
@@ -43,7 +44,7 @@ def store_cleaned(
 
     They are gathered by month first, so that the shuffle does not carry their headlines twice.
     """
-    return _replace_months(lake, lake.cleaned.gather(articles), (), scorer, keep_marks)
+    return _replace_months(lake, lake.cleaned.gather(articles), (), {}, scorer, keep_marks)
 
 
 def clean_months(
@@ -56,8 +57,9 @@ def clean_months(
 
     Both zones are stored by month, so nothing is shuffled.
     """
-    raw = lake.raw.read_stored(months)
-    written = _replace_months(lake, raw, months, scorer, keep_marks)
+    lake.raw.finish_pending_steps()
+    raw_files, raw = raw_fingerprints(lake, months), lake.raw.read_stored(months)
+    written = _replace_months(lake, raw, months, raw_files, scorer, keep_marks)
     # Counting Parquet rows reads only the footers of the files.
     report = CleanReport(written, raw.count() - written.total)
     log.info("%d rows without a headline dropped", report.dropped_count)
@@ -65,7 +67,12 @@ def clean_months(
 
 
 def _replace_months(
-    lake: Lake, articles: DataFrame, scope: Container[Month], scorer: Scorer, keep_marks: bool
+    lake: Lake,
+    articles: DataFrame,
+    scope: Container[Month],
+    raw_files: Mapping[Month, str],
+    scorer: Scorer,
+    keep_marks: bool,
 ) -> WriteReport:
     """The measure ``unscored`` counts the rows kept with a null score, as theirs was not valid."""
     written = lake.cleaned.replace(
@@ -74,5 +81,7 @@ def _replace_months(
         gathered=True,
         unscored=F.expr("count_if(sentiment_score IS NULL)"),
     )
+    name, months = scorer_name(scorer), (*raw_files, *written.rows)
+    record_recipes(lake, {m: Recipe(raw_files.get(m), name, keep_marks) for m in months})
     log.info("%d scores failed the range check; %s", written.measures["unscored"], written)
     return written

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsmill.operators.cleaning import raw_rows
 from newsmill.operators.groups import join_per_key
-from newsmill.sources.dumps import as_articles, layout_of, split_records
+from newsmill.sources.dumps import MAX_BROADCAST_BYTES, as_articles, layout_of, split_records
 from newsmill.sources.files import DeliveredFiles
+from newsmill.storage.locations import OwnFolder
 from newsmill.storage.scratch import materialize_measured
 from newsmill.storage.tables import PartitionedTable
 
@@ -26,9 +27,10 @@ def offered_dumps(spark: SparkSession, source: str, layout: str = "auto") -> Dat
 class DumpLedger:
     """The record of which dumps a raw zone has taken in, kept inside that zone.
 
-    A run first writes its entries and then appends their records as one named step. A run that
-    stops before its entries are complete has changed nothing. One that stops later is finished by
-    the next, which must be offered the same files again.
+    A run reads each new dump once and stages its records beside the ledger. It then writes its
+    entries, and appends their records as one named step. A run that stops before its entries are
+    complete has changed nothing. One that stops later is finished by the next from what it staged,
+    whichever files that one is offered.
     """
 
     def __init__(self, raw: PartitionedTable) -> None:
@@ -50,67 +52,73 @@ class DumpLedger:
         bodies only the first is loaded: by run, then delivery time, then ``file_id``.
         """
         runs = self.runs()
-        added = self._load(dumps, runs[-1]) if runs else 0
+        added = self._load(runs[-1]) if runs else 0
         earlier = self.entries(runs) if runs else None
         unseen = dumps.select("file_id", "delivered_at")
         if earlier:
             unseen = unseen.join(earlier, "file_id", "left_anti")
-        unseen, found = materialize_measured(unseen, since=_first_arrival())
-        run = max(runs, default=0) + 1
+        unseen, found = materialize_measured(
+            unseen,
+            since=F.min(F.unix_micros("delivered_at")),
+            id_bytes=F.expr("coalesce(sum(octet_length(string(file_id))), 0)"),
+        )
         if runs and found["since"] is None:
             log.info("no new dumps")
             return added
-        entries = _new_entries(_arrived_since(dumps, found["since"]), unseen, earlier, run)
+
+        # This filter reaches the scan, so older bodies are not read. A body is never shuffled: if
+        # the new ids are too many to broadcast, handled files among the rest are staged too.
+        since = F.timestamp_micros(F.lit(found["since"]).cast("bigint"))
+        recent = dumps.where(F.col("delivered_at") >= since)
+        if found["id_bytes"] <= MAX_BROADCAST_BYTES:
+            recent = recent.join(F.broadcast(unseen), "file_id", "left_semi")
+        run, staging = max(runs, default=0) + 1, OwnFolder(self._folder, "staged")
+        self._parse(recent).write.parquet(staging.path, mode="append")
+        entries = _new_entries(self.raw.spark.read.parquet(staging.path), unseen, earlier, run)
         entries.write.parquet(self._path_of(run), mode="overwrite")
-        (self._folder / f"{run}.complete").create_text("")
-        return added + self._load(dumps, run)
+        (self._folder / f"{run}.complete").create_text(staging.name)
+        added += self._load(run)
+        staging.discard()
+        return added
 
     def _path_of(self, run: int) -> str:
         return f"{self._folder}/run-{run}"
 
-    def _load(self, dumps: DataFrame, run: int) -> int:
+    def _parse(self, dumps: DataFrame) -> DataFrame:
+        """At least one row per file, with its ``digest`` and a timed ``article`` or null."""
+        hashed = dumps.withColumns({"digest": F.sha2("body", 256), "source_file": F.col("file_id")})
+        records = as_articles(split_records(hashed, keep_empty=True))
+        article = F.when(F.isnotnull("published_ts"), F.struct(*self.raw.columns))
+        rows = raw_rows(records, origin="json", also=("file_id", "digest"))
+        return rows.select("file_id", "digest", article.alias("article"))
+
+    def _load(self, run: int) -> int:
         step = f"ledger-run-{run}"
         if self.raw.finished_step(step) is not None:
             return 0
+        staging = self._folder / (self._folder / f"{run}.complete").read_text()
+        staged = self.raw.spark.read.parquet(staging.path).where("article.year IS NOT NULL")
         wanted = self.entries([run]).where("rows_written > 0")
-        recent = _arrived_since(dumps, wanted.agg(_first_arrival()).first()[0])
-        articles = _timed_articles(recent.join(wanted.select("file_id"), "file_id", "left_semi"))
-        rows = raw_rows(articles.withColumnRenamed("file_id", "source_file"), origin="json")
+        rows = staged.join(wanted, "file_id", "left_semi").select("article.*")
+        if rows.count() != (promised := wanted.agg(F.sum("rows_written")).first()[0] or 0):
+            raise RuntimeError(f"{staging} does not hold the {promised} rows of run {run}")
         written = self.raw.append_once(step, rows)
         log.info("run %d: %s", run, written)
         return written.total
 
 
-def _timed_articles(dumps: DataFrame) -> DataFrame:
-    return as_articles(split_records(dumps)).where("published_ts IS NOT NULL")
-
-
-def _first_arrival() -> Column:
-    return F.min(F.unix_micros("delivered_at"))
-
-
-def _arrived_since(dumps: DataFrame, micros: int | None) -> DataFrame:
-    """Unlike a join, this filter reaches the scan, so older bodies are not read at all."""
-    return dumps.where(F.col("delivered_at") >= F.timestamp_micros(F.lit(micros).cast("bigint")))
-
-
 def _new_entries(
-    dumps: DataFrame, unseen: DataFrame, earlier: DataFrame | None, run: int
+    staged: DataFrame, unseen: DataFrame, earlier: DataFrame | None, run: int
 ) -> DataFrame:
-    # Bodies are reduced to digests and counts where they are read, and never shuffled.
-    digests = dumps.select("file_id", F.sha2("body", 256).alias("digest"))
-    counts = _timed_articles(dumps).groupBy("file_id").agg(F.count("*").alias("timed_count"))
-    new = unseen.join(digests, "file_id").withColumn("run_number", F.lit(run))
-    known = new.unionByName(earlier.select(new.columns)) if earlier else new
+    files = staged.groupBy("file_id", "digest").agg(F.count("article.year").alias("timed_count"))
+    new = unseen.join(files, "file_id").withColumn("run_number", F.lit(run))
+    described = new.drop("timed_count")
+    known = described.unionByName(earlier.select(described.columns)) if earlier else described
     firsts = known.groupBy("digest").agg(
         F.expr("min(struct(run_number, delivered_at, file_id)).file_id AS first_id")
     )
-    return (
-        join_per_key(new, firsts, ["digest"])
-        .join(counts, "file_id", "left")
-        .selectExpr(
-            *new.columns,
-            "nullif(first_id, file_id) AS duplicate_of",
-            "if(first_id = file_id, coalesce(timed_count, 0), 0) AS rows_written",
-        )
+    return join_per_key(new, firsts, ["digest"]).selectExpr(
+        *described.columns,
+        "nullif(first_id, file_id) AS duplicate_of",
+        "if(first_id = file_id, timed_count, 0) AS rows_written",
     )

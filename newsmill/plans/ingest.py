@@ -1,6 +1,7 @@
 """Landing JSON dumps and CSV exports in the raw zone, by publication month.
 
-An ingest is one scan, one shuffle that gathers the months, and one write.
+Dumps are parsed once, into a scratch table. What they hold is thus known before the zone is
+touched, and only the accepted articles go through the shuffle that gathers the months.
 """
 
 from __future__ import annotations
@@ -9,21 +10,28 @@ import logging
 from collections.abc import Container
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from newsmill.functions.json_values import spelling_in
 from newsmill.operators.cleaning import raw_rows
 from newsmill.periods import ALL_MONTHS, Month, MonthRange
+from newsmill.schema import ARTICLE_COLUMNS, ddl
 from newsmill.sources.dumps import as_articles, read_records
 from newsmill.sources.exports import exports_as_raw, read_exports
+from newsmill.sources.extras import discover_types, extras_as_json, typed_columns
+from newsmill.sources.files import DeliveredFiles
 from newsmill.storage.lake import store_edition
-from newsmill.storage.scratch import materialize
+from newsmill.storage.scratch import materialize, scratch_scope
 from newsmill.storage.tables import PartitionedTable, WriteReport
 
 log = logging.getLogger(__name__)
 
-_FILES_NAMED_IN_LOG = 10
-_IS_READABLE = "time_field IS NOT NULL AND NOT is_corrupt"
+_FILES_NAMED = 10
+
+
+class UnusableDelivery(ValueError):
+    """A source has no file that could be loaded. Nothing was written."""
 
 
 @dataclass(frozen=True)
@@ -32,18 +40,20 @@ class IngestReport:
 
     ``records`` are the well-formed ones of the files that have a time field, or the sample taken
     of them. Dropped are the corrupt records and those without a valid time, whatever their month.
+    A file that is corrupt as a whole is one corrupt record, and is refused.
     """
 
     records: DataFrame
     written: WriteReport
+    refused_count: int
     dropped_count: int
     corrupt_count: int
-    refused_files: list[str]
+    time_fields: list[str]
 
     def __str__(self) -> str:
         return (
             f"{self.dropped_count} records dropped, {self.corrupt_count} of them corrupt; "
-            f"{len(self.refused_files)} files refused; {self.written}"
+            f"{self.refused_count} files refused; {self.written}"
         )
 
 
@@ -64,37 +74,48 @@ def ingest_json(
     sample: int | None = None,
     layout: str = "auto",
     time_field: str | None = None,
+    typed_extras: bool = False,
 ) -> IngestReport:
     """Land the articles of ``months`` from the JSON dumps that match the wildcard ``source``.
 
     They are appended, unless ``overwrite`` replaces the months in which there are any, and empties
     the others within ``scope``. ``sample`` tries out the ingest on that many records.
+    ``typed_extras`` stores each field beyond the article schema as a column of its own type too.
+    With either, the fields found are logged before anything is written.
 
     Corrupt records and those without a valid time are dropped. A file without a time field is
     refused and listed with its field names under ``_refused`` in the zone; the others still load.
+    If there are no others, :class:`UnusableDelivery` is raised and the zone is left as it is.
     """
-    records = read_records(raw.spark, source, layout, time_field)
-    rows = _as_rows(records) if sample is None else _take_sample(_as_rows(records), sample)
-
-    # The rejects are counted after the shuffle, where a recomputed stage cannot count one twice.
-    # The refused files are among those whose listing Spark holds in memory anyway.
-    rejects = Observation()
-    gathered = raw.gather(rows.where(F.isnull("published_ts") | months.predicate())).observe(
-        rejects,
+    rows = _as_rows(read_records(raw.spark, source, layout, time_field))
+    if sample is not None:
+        rows = _take_sample(rows, sample)
+    is_accepted = F.isnotnull("published_ts") & months.predicate()
+    describes, counts = typed_extras or sample is not None, Observation()
+    observed = rows.observe(
+        counts,
         F.expr("count_if(published_ts IS NULL) AS dropped_count"),
-        F.expr("count_if(is_corrupt) AS corrupt_count"),
-        F.expr("collect_set(if(time_field IS NULL, source_file, NULL)) AS refused_files"),
+        F.expr("count_if(record IS NULL) AS corrupt_count"),
+        F.sort_array(F.collect_set(_own_time_field())).alias("time_fields"),
     )
-    articles = gathered.where("published_ts IS NOT NULL").select(*raw.columns)
-    if overwrite:
-        written = raw.replace(articles, scope, gathered=True)
-    else:
-        written = raw.append(articles, gathered=True)
-
-    report = IngestReport(rows.where(_IS_READABLE), written, **rejects.get)
+    needed = observed.where(is_accepted | F.isnull("time_field") | F.lit(describes)).select(
+        F.when(is_accepted, F.struct(*raw.columns)).alias("article"),
+        F.expr("if(time_field IS NULL, source_file, NULL) AS refused_file"),
+        F.expr("if(time_field IS NULL, map_keys(record), NULL) AS names"),
+        F.when(F.lit(describes), extras_as_json(F.col("record"))).alias("extras"),
+    )
+    with scratch_scope():
+        staged = materialize(needed)
+        refused = _refused_files(staged)
+        if not counts.get["time_fields"]:
+            raise UnusableDelivery("\n".join([f"no usable dump at {source}", *_reasons(refused)]))
+        log.info("time fields: %s", ", ".join(counts.get["time_fields"]))
+        extras = _describe_extras(raw, staged, typed_extras) if describes else []
+        articles = staged.where("article IS NOT NULL").select("article.*", *extras)
+        written = raw.replace(articles, scope) if overwrite else raw.append(articles)
+        refused_count = _list_refused(raw, refused)
+    report = IngestReport(rows.where(_is_readable()), written, refused_count, **counts.get)
     log.info("months %s: %s", "replaced" if overwrite else "appended to", report)
-    if report.refused_files:
-        _list_refused(raw, records.where(F.col("source_file").isin(report.refused_files)))
     return report
 
 
@@ -103,9 +124,13 @@ def ingest_csv(
 ) -> WriteReport:
     """Land the CSV exports that match the wildcard ``source``.
 
-    With a ``month``, that month is replaced, even by no rows. Without one, all are appended.
+    With a ``month``, that month is replaced, even by no rows. Without one, all are appended. If no
+    file matches, :class:`UnusableDelivery` is raised and the zone is left as it is.
     """
-    articles = exports_as_raw(read_exports(raw.spark, source, uniform))
+    files = DeliveredFiles(raw.spark, source)
+    if not files.has(F.lit(True)):
+        raise UnusableDelivery(f"no export at {source}")
+    articles = exports_as_raw(read_exports(raw.spark, files, uniform))
     if month is None:
         return land(raw, articles)
     written = raw.replace(articles.where(MonthRange.only(month).predicate()), scope=[month])
@@ -114,26 +139,62 @@ def ingest_csv(
 
 
 def _as_rows(records: DataFrame) -> DataFrame:
-    articles = as_articles(records).withColumn("is_corrupt", F.isnull("record"))
-    return raw_rows(articles, origin="json", also=("time_field", "is_corrupt"))
+    return raw_rows(as_articles(records), origin="json", also=("time_field", "record"))
+
+
+def _is_readable() -> Column:
+    return F.expr("time_field IS NOT NULL AND record IS NOT NULL")
+
+
+def _own_time_field() -> Column:
+    return spelling_in(F.col("record"), F.col("time_field"))
 
 
 def _take_sample(rows: DataFrame, size: int) -> DataFrame:
     """Any ``size`` readable records, stored so that every later step sees the same ones.
 
     Writing a limited scan would start a task for every file. Fetching from it stops early, and so
-    finds the few files that are needed.
+    finds the few files that are needed. Without a readable record, all rows stay to be reported.
     """
-    readable = rows.where(_IS_READABLE)
+    readable = rows.where(_is_readable())
     files = {row.source_file for row in readable.select("source_file").take(size)}
+    if not files:
+        return rows
     return materialize(readable.where(F.col("source_file").isin(files)).limit(size))
 
 
-def _list_refused(raw: PartitionedTable, records: DataFrame) -> None:
-    """Store each file's field names. No other file is opened again for it."""
-    names = records.select("source_file", F.explode_outer(F.map_keys("record")).alias("name"))
-    files = names.groupBy("source_file").agg(F.expr("sort_array(collect_set(name)) AS field_names"))
-    folder = raw.root / "_refused"
-    for file, field_names in store_edition(folder, files).take(_FILES_NAMED_IN_LOG):
-        log.warning("refused %s: no time field among its fields %s", file, field_names)
-    log.warning("all refused files are listed in %s", folder)
+def _describe_extras(raw: PartitionedTable, staged: DataFrame, as_columns: bool) -> list[Column]:
+    """Log the schema that the staged records have, and return their extra columns if wanted."""
+    types = discover_types(staged, F.col("extras"))
+    found = {name: data_type.simpleString() for name, data_type in types.items()}
+    log.info("article columns: %s; extra fields: %s", ddl(ARTICLE_COLUMNS), ddl(found) or "none")
+    return typed_columns(F.col("extras"), types, raw.read_stored().schema) if as_columns else []
+
+
+def _refused_files(staged: DataFrame) -> DataFrame:
+    """Each refused file with its ``field_names``, and whether all it holds ``is_corrupt``."""
+    return (
+        staged.where("refused_file IS NOT NULL")
+        .selectExpr("refused_file AS source_file", "names", "explode_outer(names) AS name")
+        .groupBy("source_file")
+        .agg(
+            F.expr("sort_array(collect_set(name)) AS field_names"),
+            F.expr("bool_and(names IS NULL) AS is_corrupt"),
+        )
+    )
+
+
+def _reasons(refused: DataFrame) -> list[str]:
+    return [
+        f"refused {file}: " + ("corrupt" if is_corrupt else f"no time field among {names}")
+        for file, names, is_corrupt in refused.take(_FILES_NAMED)
+    ]
+
+
+def _list_refused(raw: PartitionedTable, refused: DataFrame) -> int:
+    if not (reasons := _reasons(refused)):
+        return 0
+    folder, listed = raw.root / "_refused", Observation()
+    store_edition(folder, refused.observe(listed, F.count("*").alias("files")))
+    log.warning("%s\nall refused files are listed in %s", "\n".join(reasons), folder)
+    return listed.get["files"]

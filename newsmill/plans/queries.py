@@ -2,18 +2,19 @@
 
 Each function builds a lake of its own in shared working space, runs the job, and returns what is
 then stored. They are worked examples too: the periods are fixed here, and options of the command
-line in production.
+line in production. A corpus may hold no usable delivery, which leaves the zones empty here.
 """
 
 from __future__ import annotations
 
+from contextlib import suppress
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsmill.corpus import Corpus
-from newsmill.operators.cleaning import collected_between
+from newsmill.operators.cleaning import collected_between, with_quarter
 from newsmill.operators.scoring import total_weight
 from newsmill.periods import Month, MonthRange
 from newsmill.plans.catch_up import catch_up
@@ -21,10 +22,12 @@ from newsmill.plans.clean import clean_months, store_cleaned
 from newsmill.plans.compact import compact
 from newsmill.plans.curate import curate_quarters
 from newsmill.plans.incremental import DumpLedger
-from newsmill.plans.ingest import ingest_csv, ingest_json, land
+from newsmill.plans.ingest import UnusableDelivery, ingest_csv, ingest_json, land
 from newsmill.plans.monthly import process_dumps, process_months, rescore, run_for_date
+from newsmill.plans.purge import purge_outlet
 from newsmill.plans.upsert import latest_articles_table, merge_latest_versions
-from newsmill.schema import CURATED_COLUMNS
+from newsmill.schema import CURATED_COLUMNS, conform
+from newsmill.serving.stats_table import QuarterlyStats
 from newsmill.sources.archive import archived_file_id, unpack_dumps, unpack_exports
 from newsmill.sources.dumps import TEXT_FIELDS
 from newsmill.storage.lake import Lake
@@ -37,7 +40,8 @@ _DELIVERED_UNTIL_2020 = "delivered_at < TIMESTAMP '2021-01-01'"
 def ingest_json_dumps(spark: SparkSession, folder: str) -> DataFrame:
     """Land all JSON dumps in the raw zone, by publication month, and return the zone."""
     lake, source = _lake_with_dumps(spark, folder)
-    ingest_json(lake.raw, source, overwrite=True)
+    with suppress(UnusableDelivery):
+        ingest_json(lake.raw, source, overwrite=True)
     return lake.raw.read().select(
         archived_file_id(), "article_id", *TEXT_FIELDS.values(), "published_ts", "year", "month"
     )
@@ -46,7 +50,8 @@ def ingest_json_dumps(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_json_month_range(spark: SparkSession, folder: str) -> DataFrame:
     """Land only the articles of July and August 2020, whenever their dumps were delivered."""
     lake, source = _lake_with_dumps(spark, folder)
-    ingest_json(lake.raw, source, MonthRange.parse("2020-07-01", "2020-08-31"))
+    with suppress(UnusableDelivery):
+        ingest_json(lake.raw, source, MonthRange.parse("2020-07-01", "2020-08-31"))
     return lake.raw.read().select(
         archived_file_id(), "article_id", "language", "title", "published_ts", "year", "month"
     )
@@ -59,10 +64,7 @@ def ingest_json_append(spark: SparkSession, folder: str) -> DataFrame:
         "first": _DELIVERED_UNTIL_2020,
         "second": "delivered_at >= TIMESTAMP '2020-10-01'",
     }
-    first, second = (
-        ingest_json(lake.raw, unpack_dumps(dumps.where(arrived), lake.path(name))).written.rows
-        for name, arrived in deliveries.items()
-    )
+    first, second = (_deliver(lake, name, dumps.where(when)) for name, when in deliveries.items())
     reported = spark.createDataFrame(
         [(*month, first.get(month, 0), second.get(month, 0)) for month in first | second],
         "year int, month int, rows_before bigint, rows_appended bigint",
@@ -75,8 +77,8 @@ def ingest_json_overwrite(spark: SparkSession, folder: str) -> DataFrame:
     """Land the dumps of 2020, overwrite with the later ones, and count rows per month and file."""
     lake, dumps = Lake.scratch(spark), Corpus(spark, folder).table("dump_files")
     early = F.expr(_DELIVERED_UNTIL_2020)
-    ingest_json(lake.raw, unpack_dumps(dumps.where(early), lake.path("first")))
-    ingest_json(lake.raw, unpack_dumps(dumps.where(~early), lake.path("second")), overwrite=True)
+    _deliver(lake, "first", dumps.where(early))
+    _deliver(lake, "second", dumps.where(~early), overwrite=True)
     files = lake.raw.read().groupBy("year", "month", archived_file_id())
     return files.agg(F.count("*").alias("article_count"))
 
@@ -84,16 +86,42 @@ def ingest_json_overwrite(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_trial_sample(spark: SparkSession, folder: str) -> DataFrame:
     """Try out the ingest on 100 records, and show which of them it wrote."""
     lake, source = _lake_with_dumps(spark, folder)
-    sampled = ingest_json(lake.raw, source, sample=100).records
+    try:
+        sampled = ingest_json(lake.raw, source, sample=100).records
+    except UnusableDelivery:
+        sampled = lake.raw.read()
     written = F.expr("published_ts IS NOT NULL AS written")
     return sampled.select(archived_file_id(), "article_id", "title", "published_ts", written)
 
 
+def ingest_typed_extra_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """Land all dumps with their extra fields as typed columns, and read three of those back."""
+    lake, source = _lake_with_dumps(spark, folder)
+    with suppress(UnusableDelivery):
+        ingest_json(lake.raw, source, typed_extras=True)
+    stored = conform(lake.raw.read_stored(), {"description": "string"})
+    # Seen as one variant, a column or member that no dump had reads as null.
+    present = [name for name in ("description", "tags", "image") if name in stored.columns]
+    extras = F.to_variant_object(F.struct(*present))
+    tags = F.try_variant_get(extras, "$.tags", "array<string>")
+    return stored.select(
+        archived_file_id(),
+        "article_id",
+        "published_ts",
+        "description",
+        F.array_size(tags).alias("tag_count"),
+        F.array_join(tags, "|").alias("tag_text"),
+        F.try_variant_get(extras, "$.image.url", "string").alias("image_url"),
+        F.try_variant_get(extras, "$.image.width", "bigint").alias("image_width"),
+    )
+
+
 def ingest_csv_month(spark: SparkSession, folder: str) -> DataFrame:
     """Replace January 2021 of the raw zone from the CSV exports; return it under their names."""
     lake, month = Lake.scratch(spark), Month(2021, 1)
     source = unpack_exports(Corpus(spark, folder).table("csv_files"), lake.path("exports"))
-    ingest_csv(lake.raw, source, month)
+    with suppress(UnusableDelivery):
+        ingest_csv(lake.raw, source, month)
     return lake.raw.read([month]).selectExpr(
         "extra['id'] AS id",
         "title",
@@ -123,8 +151,10 @@ def ingest_json_and_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Take dumps and exports through one set of zones, and count the articles of each origin."""
     lake, dumps = _lake_with_dumps(spark, folder)
     exports = unpack_exports(Corpus(spark, folder).table("csv_files"), lake.path("exports"))
-    ingest_json(lake.raw, dumps)
-    ingest_csv(lake.raw, exports)
+    with suppress(UnusableDelivery):
+        ingest_json(lake.raw, dumps)
+    with suppress(UnusableDelivery):
+        ingest_csv(lake.raw, exports)
     clean_months(lake)
     counts = {"json_count": "count_if(origin = 'json')", "csv_count": "count_if(origin = 'csv')"}
     return _curated_with(lake, counts).select(*_GROUP, *counts, "article_count")
@@ -206,15 +236,17 @@ def quarterly_aggregate(spark: SparkSession, folder: str) -> DataFrame:
 def monthly_batch_run(spark: SparkSession, folder: str) -> DataFrame:
     """The curated zone after the scheduled runs of 1 August and 1 September 2020."""
     lake, source = _lake_with_dumps(spark, folder)
-    run_for_date(lake, source, date(2020, 8, 1))
-    run_for_date(lake, source, date(2020, 9, 1))
+    with suppress(UnusableDelivery):
+        run_for_date(lake, source, date(2020, 8, 1))
+        run_for_date(lake, source, date(2020, 9, 1))
     return _curated(lake)
 
 
 def backfill_months(spark: SparkSession, folder: str) -> DataFrame:
     """The curated zone after one backfill of all months from January 2021 on."""
     lake, source = _lake_with_dumps(spark, folder)
-    process_dumps(lake, source, MonthRange.parse(start="2021-01"))
+    with suppress(UnusableDelivery):
+        process_dumps(lake, source, MonthRange.parse(start="2021-01"))
     return _curated(lake)
 
 
@@ -260,11 +292,43 @@ def catch_up_late_articles(spark: SparkSession, folder: str) -> DataFrame:
     return _curated(lake)
 
 
+def purge_outlet_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """Withdraw the outlet with the most rows; count per quarter what went and what is left."""
+    lake = Lake.scratch(spark)
+    stats = QuarterlyStats(lake)
+    months = process_months(lake, Corpus(spark, folder).timed()).raw.rows
+    stats.load(lake.cleaned.read())
+    largest = lake.raw.read().agg(F.mode("source_name", deterministic=True)).first()[0]
+    purged = {} if largest is None else purge_outlet(lake, largest)
+
+    removed = [(*month, purged.get(month, 0)) for month in months]
+    counts = with_quarter(spark.createDataFrame(removed, "year int, month int, purged_count long"))
+    stores = {
+        "raw_count": with_quarter(lake.raw.read()).withColumn("article_count", F.lit(1)),
+        "cleaned_count": with_quarter(lake.cleaned.read()).withColumn("article_count", F.lit(1)),
+        "curated_count": lake.curated.read(),
+        "serving_count": stats.table.read(),
+    }
+    for name, rows in stores.items():
+        own = rows.select("year", "quarter", F.col("article_count").alias(name))
+        counts = counts.unionByName(own, allowMissingColumns=True)
+    sums = (F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in ("purged_count", *stores))
+    return counts.groupBy("year", "quarter").agg(*sums)
+
+
 def _lake_with_dumps(spark: SparkSession, folder: str) -> tuple[Lake, str]:
     lake = Lake.scratch(spark)
     return lake, unpack_dumps(Corpus(spark, folder).table("dump_files"), lake.path("dumps"))
 
 
+def _deliver(lake: Lake, name: str, dumps: DataFrame, overwrite: bool = False) -> dict[Month, int]:
+    source = unpack_dumps(dumps, lake.path(name))
+    try:
+        return ingest_json(lake.raw, source, overwrite=overwrite).written.rows
+    except UnusableDelivery:
+        return {}
+
+
 def _curated(lake: Lake) -> DataFrame:
     return lake.curated.read().select("year", "quarter", *CURATED_COLUMNS)
 

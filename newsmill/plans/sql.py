@@ -135,3 +135,25 @@ RESCORE_WITHOUT_REINGEST = statement(
 )
 
 CATCH_UP_LATE_ARTICLES = QUARTERLY_AGGREGATE
+
+INGEST_TYPED_EXTRA_FIELDS = statement(
+    """SELECT file_id, article_id, published_ts, record ->> 'description' AS description,
+        len(tags)::INT AS tag_count,
+        CASE WHEN tags IS NOT NULL THEN coalesce(array_to_string(tags, '|'), '') END AS tag_text,
+        record ->> '$.image.url' AS image_url, (record ->> '$.image.width')::BIGINT AS image_width
+    FROM (SELECT *, from_json(record -> 'tags', '["VARCHAR"]') AS tags FROM timed_records)"""
+)
+
+PURGE_OUTLET_ARTICLES = statement(
+    """SELECT year, quarter, count(*) FILTER (article_id IN (FROM purged)) AS purged_count,
+        count(*) - purged_count AS raw_count, coalesce(any_value(remaining), 0) AS cleaned_count,
+        cleaned_count AS curated_count, cleaned_count AS serving_count
+    FROM timed_articles LEFT JOIN (
+        SELECT year, quarter, count(*) AS remaining
+        FROM cleaned_articles WHERE article_id NOT IN (FROM purged) GROUP BY ALL
+    ) USING (year, quarter)
+    GROUP BY year, quarter""",
+    purged="""SELECT article_id FROM timed_articles WHERE source_name = (
+        SELECT source_name FROM timed_articles WHERE source_name IS NOT NULL
+        GROUP BY source_name ORDER BY count(*) DESC, source_name LIMIT 1)""",
+)

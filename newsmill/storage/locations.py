@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from functools import cached_property
 from uuid import uuid4
 
@@ -61,6 +62,9 @@ class Location:
         if not self._file_system.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"could not move {self} to {target}")
 
+    def touch(self) -> None:
+        self._file_system.setTimes(self._hadoop_path, time.time_ns() // 1_000_000, -1)
+
     def create_text(self, text: str) -> None:
         self.create_bytes(text.encode())
 

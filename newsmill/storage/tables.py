@@ -106,11 +106,12 @@ class PartitionedTable:
         return self._scan(self.spark.read.format("parquet").option("mergeSchema", True), wanted)
 
     def files(self, wanted: Container[Period] | None = None) -> DataFrame:
-        """Each data file's partition, ``length`` in bytes and ``written_at``. None is opened."""
+        """Each data file's partition, ``file_name``, ``length`` and ``written_at``, unopened."""
         listing = self._scan(self.spark.read.format("binaryFile"), wanted)
-        columns = {"length": "bigint", "written_at": "timestamp"}
+        columns = {"path": "string", "length": "bigint", "written_at": "timestamp"}
         described = conform(listing.withColumnRenamed("modificationTime", "written_at"), columns)
-        return described.select(*self.keys, *columns)
+        name = F.substring_index("path", "/", -1).alias("file_name")
+        return described.select(*self.keys, name, "length", "written_at")
 
     def gather(self, rows: DataFrame) -> DataFrame:
         """Bring each partition's rows together, so that writing them makes few files.
@@ -264,6 +265,8 @@ class PartitionedTable:
             for file in staged.glob("*/" * len(self.keys) + "part-*"):
                 target = self.root / file.path.rpartition(f"/{staged.name}/")[2]
                 if not target.exists():
+                    # To whoever compares file times, it is new now and not when it was staged.
+                    file.touch()
                     file.move_to(target)
         else:
             rows = self.spark.read.schema(content["schema"]).parquet(staged.path)

@@ -11,16 +11,19 @@ from newsmill.operators.scoring import column_scorer, python_scorer
 from newsmill.periods import Month, MonthRange, Quarter
 from newsmill.plans import backfill
 from newsmill.plans.backfill import Backfill
-from newsmill.plans.catch_up import CatchUpReport, catch_up
+from newsmill.plans.catch_up import CatchUpReport, OtherScorer, catch_up
 from newsmill.plans.clean import clean_months, store_cleaned
 from newsmill.plans.curate import curate_quarters
 from newsmill.plans.incremental import DumpLedger, offered_dumps
 from newsmill.plans.ingest import land
 from newsmill.plans.monthly import process_dumps, process_months, rescore, run_for_date
+from newsmill.plans.purge import purge_outlet
 from newsmill.plans.upsert import latest_articles_table, merge_latest_versions
 from newsmill.serving.lookup import list_datasets
+from newsmill.serving.stats_table import QuarterlyStats
 from newsmill.storage.lake import Lake
 from newsmill.storage.locations import Location
+from newsmill.storage.tables import PartitionedTable
 from tests.support import article, bag, data_files, failing, table, timed, values, write_files
 
 JULY = Month(2020, 7)
@@ -170,6 +173,17 @@ def test_a_stopped_incremental_run_loads_no_file_twice(spark, lake, tmp_path, mo
     assert values(DumpLedger(lake.raw).entries(), "rows_written") == [1, 2]
 
 
+def test_a_stopped_incremental_run_is_finished_whatever_is_offered_next(spark, lake, tmp_path):
+    first = write_files(tmp_path / "in/1", {"a.json": dump("2020-07-01", "2020-08-01")})
+    other = write_files(tmp_path / "in/2", {"b.json": dump("2020-09-01")})
+    with failing(PartitionedTable, "append_once"):
+        DumpLedger(lake.raw).ingest(offered_dumps(spark, first))
+    for offered in (other, f"{tmp_path}/in/*"):
+        DumpLedger(lake.raw).ingest(offered_dumps(spark, offered))
+    assert values(lake.raw.read(), "month") == [7, 8, 9]
+    assert sum(values(DumpLedger(lake.raw).entries(), "rows_written")) == 3
+
+
 VERSIONS = (
     article(1, "2020-09-01", collected_at="unknown", title="Undated"),
     article(1, "2020-08-01", collected_at="2020-08-02", title=None),
@@ -218,3 +232,43 @@ def test_catching_up_completes_a_run_that_stopped_after_cleaning(spark, lake):
     clean_months(lake)
     assert catch_up(lake) == CatchUpReport([], [Quarter(2020, 3)])
     assert lake.curated.read().isEmpty()
+
+
+def test_an_interrupted_append_reaches_the_cleaned_zone(spark, lake):
+    process_months(lake, timed(spark, article(1)))
+    with failing(Location, "move_to", after=1):
+        lake.raw.append_once("late", timed(spark, article(2)))
+    rescore(lake, python_scorer(bool))
+    catch_up(lake, python_scorer(bool))
+    assert bag(lake.curated.read(), "article_count", "avg_sentiment") == {(2, 1.0): 1}
+
+
+def test_catching_up_cleans_as_before_and_refuses_another_scorer(spark, lake):
+    land(lake.raw, timed(spark, article(1, title="हिन्दी")))
+    clean_months(lake, scorer=python_scorer(bool), keep_marks=True)
+    land(lake.raw, timed(spark, article(2, "2020-08-01", title="हिन्दी")))
+    with pytest.raises(OtherScorer, match="scored by bool, not neutral_scorer"):
+        catch_up(lake)
+    assert catch_up(lake, python_scorer(bool)).months == [Month(2020, 8)]
+    assert bag(lake.cleaned.read(), "clean_headline", "sentiment_score") == {("हिन्दी", 1.0): 2}
+
+
+def test_a_stopped_purge_is_completed_and_leaves_other_periods_alone(spark, lake):
+    withdrawn = [article(n, source_name="Gone") for n in (1, None)] + [article(1, "2020-10-01")]
+    staying = [article(2), article(None), article(3, "2021-01-01")]
+    process_months(lake, timed(spark, *withdrawn, *staying))
+    stats = QuarterlyStats(lake)
+    stats.load(lake.cleaned.read())
+    stores = (lake.raw, lake.cleaned, lake.curated, stats.table)
+    untouched = [{f for f in data_files(store.root) if "year=2021" in f} for store in stores]
+
+    with failing(QuarterlyStats, "load"):
+        purge_outlet(lake, "Gone")
+    assert purge_outlet(lake, "Gone") == {JULY: 2, Month(2020, 10): 1}
+    files = [data_files(store.root) for store in stores]
+    assert all(before and before < after for before, after in zip(untouched, files))
+    for zone in stores[:2]:
+        assert bag(zone.read(), "article_id") == {(2,): 1, (None,): 1, (3,): 1}
+    for totals in stores[2:]:
+        assert bag(totals.read(), "quarter", "article_count") == {(3, 2): 1, (1, 1): 1}
+    assert purge_outlet(lake, "Gone") == {} and files == [data_files(s.root) for s in stores]

@@ -101,6 +101,22 @@ def test_failures_have_exit_codes_of_their_own(run, lake, tmp_path):
     assert run(f"aggregate --lake {lake.base} --quarter 2020-07 --gated")[0] == 5
 
 
+def test_a_mistyped_wildcard_leaves_every_stored_file_alone(run, lake, dumps, tmp_path):
+    at, target = f"--lake {lake.base}", f"--target {lake.raw.root}"
+    assert run(f"backfill {at} --source {dumps}")[0] == 0
+    before = sorted((tmp_path / "lake").rglob("*"))
+    for command in (
+        f"run-month {at} --month 2020-07",
+        f"backfill {at}",
+        f"backfill {at} --name history",
+        f"ingest-json {target} --overwrite",
+        f"ingest-csv {target} --month 2020-07",
+    ):
+        assert run(f"{command} --source {dumps.replace('.json', '.jsno')}")[0] == 3
+    assert sorted((tmp_path / "lake").rglob("*")) == before
+    assert run(f"purge-outlet Wire {at}")[0] == 0 and lake.curated.read().isEmpty()
+
+
 @pytest.mark.parametrize(
     "line",
     [

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsmill.periods import Month, MonthRange
-from newsmill.plans.ingest import ingest_json
+from newsmill.plans.ingest import UnusableDelivery, ingest_json
 from newsmill.plans.queries import ingest_trial_sample
 from newsmill.plans.sql import RECORDS_OF_TIMED_FILES
 from newsmill.quality.deliveries import audit_dumps, find_schema_problems, inventory_fields
@@ -50,7 +50,7 @@ def test_both_layouts_land_by_month_with_their_extra_fields(lake, tmp_path):
     )
     report = ingest_json(lake.raw, f"{source}/*.json*")
     assert report.written.rows == {Month(2020, 6): 1, Month(2020, 7): 1}
-    assert (report.dropped_count, report.refused_files) == (0, [])
+    assert (report.dropped_count, report.refused_count) == (0, 0)
     folders = {path[:18] for path in data_files(lake.raw.root)}
     assert folders == {"year=2020/month=06", "year=2020/month=07"}
     first = lake.raw.read([Month(2020, 7)]).first()
@@ -84,16 +84,19 @@ def test_a_large_file_of_lines_is_split_and_still_has_one_time_field(spark, tmp_
     assert bag(articles, "article_id", "published_ts") == {(1, datetime(2020, 7, 1)): 1}
 
 
-@pytest.mark.parametrize("style", [{}, {"indent": 2}, {"separators": (",", ":")}])
-def test_a_large_array_is_shared_between_tasks(spark, tmp_path, settings, style):
-    dump = [record(n, title='"}, {"id": ]', media=[{"url": "a"}, {"url": "b"}]) for n in range(300)]
+def test_large_arrays_of_any_format_are_each_shared_between_tasks(spark, tmp_path, settings):
+    dump = [record(n, title='"}, {"id": ]\\', media=[{"id": "a"}, {"id": "b"}]) for n in range(300)]
     dump[7:9] = [{}, dict(reversed(dump[8].items()))]
-    source = write_files(tmp_path / "in", {"a.json": "\ufeff" + json.dumps(dump, **style) + "\n"})
-    settings({"spark.sql.files.maxPartitionBytes": 2000})
+    dump[20] = record(20, title="{" * 9000, media=[{"id": "}"}] * 900)
+    styles = enumerate([{}, {"indent": 2}, {"separators": (",", ":")}])
+    files = {f"{n}.json": f"\ufeff{json.dumps(dump, **style)}\n" for n, style in styles}
+    source = write_files(tmp_path / "in", files)
+    settings({"spark.sql.files.maxPartitionBytes": 4000})
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": False})
     records = read_records(spark, source, whole_bytes=2000)
-    assert tasks_with_rows(records) > 1
+    assert all(tasks_with_rows(records.where(archived_file_id() == n)) > 3 for n in range(3))
     assert as_json(records) == as_json(read_records(spark, source))
-    assert records.count() == 300
+    assert records.count() == 900
 
 
 def test_ids_and_texts_of_other_json_types(lake, tmp_path):
@@ -109,23 +112,26 @@ def test_a_file_without_a_time_field_is_refused_and_named(lake, tmp_path, caplog
     files = {"good.json": f"[{GOOD}]", "bad.json": '[{"issued": "2020-01-01"}, {"title": "A"}]'}
     with caplog.at_level(logging.WARNING):
         report = ingest_json(lake.raw, write_files(tmp_path / "in", files))
-    [(file, names, _)] = lake.spark.read.parquet(f"{lake.raw.root}/_refused").collect()
+    [(file, names, *_)] = lake.spark.read.parquet(f"{lake.raw.root}/_refused").collect()
     assert file.endswith("bad.json") and names == ["issued", "title"]
     assert "bad.json" in caplog.text and report.written.total == 1
-    assert report.refused_files == [file]
+    assert report.refused_count == 1
 
 
 def test_rejects_are_reported_even_if_nothing_is_written(lake, tmp_path):
     files = {"a.jsonl": f'{GOOD}\n{{}}\n{{"cut', "b.json": "[{}, {}]"}
     report = ingest_json(lake.raw, write_files(tmp_path / "in", files), MonthRange.parse("2030-01"))
     assert (report.written.total, report.dropped_count, report.corrupt_count) == (0, 4, 1)
-    assert [file[-6:] for file in report.refused_files] == ["b.json"]
+    refused = lake.spark.read.parquet(f"{lake.raw.root}/_refused")
+    assert [file[-6:] for file in values(refused, "source_file")] == ["b.json"]
 
 
 def test_the_caller_may_name_any_time_field(lake, tmp_path):
     source = write_files(tmp_path / "in", {"a.txt": '{"issued": "2020-01-01"}\n{"cut'})
     report = ingest_json(lake.raw, source, layout="lines", time_field="issued")
     assert report.corrupt_count == 1 and report.written.rows == {Month(2020, 1): 1}
+    with pytest.raises(UnusableDelivery):
+        ingest_json(lake.raw, source, layout="lines", time_field="mistyped")
 
 
 def test_appending_doubles_and_overwriting_replaces_only_its_months(lake, tmp_path):
@@ -146,10 +152,47 @@ def test_months_are_reported_in_calendar_order_within_the_range(lake, tmp_path):
     assert [month.month for month in report.written.rows] == [2, 10, 11]
 
 
-def test_an_empty_delivery_leaves_an_empty_readable_zone(lake, tmp_path):
-    report = ingest_json(lake.raw, write_files(tmp_path / "in", {}) + "/*.json")
-    assert report.written.total == report.dropped_count == 0
-    assert lake.raw.read().count() == 0
+@pytest.mark.parametrize("options", [{}, {"sample": 5}])
+def test_a_delivery_of_refused_files_fails_with_their_fields(lake, tmp_path, options):
+    source = write_files(tmp_path / "in", {"a.json": '[{"issued": "2020-01-01"}]'})
+    with pytest.raises(UnusableDelivery, match=f"(?s){source}.*a.json.*issued"):
+        ingest_json(lake.raw, source, **options)
+    assert not lake.raw.root.exists() and lake.raw.read().count() == 0
+
+
+@pytest.mark.parametrize("whole_bytes", [0, 1 << 20])
+def test_a_document_is_one_object_or_an_array_of_them(spark, tmp_path, whole_bytes):
+    spread = json.dumps(record(1, image={"url": "}"}), indent=2)
+    bodies = [spread, f" [{GOOD}, {GOOD}]", f"{GOOD}\n{GOOD}", f"{GOOD},{GOOD}", spread[:-1], "7"]
+    source = write_files(tmp_path / "in", {f"{n}.json": body for n, body in enumerate(bodies)})
+    files = read_records(spark, source, "documents", None, whole_bytes).groupBy(archived_file_id())
+    counts = files.agg(F.count("record"), F.count_if(F.isnull("record")))
+    assert set(bag(counts)) == {(0, 1, 0), (1, 2, 0), *((n, 0, 1) for n in range(2, 6))}
+
+
+def test_values_that_are_no_strings_read_as_they_are_written(lake, tmp_path):
+    titles = ["12.0", "1.50", "-1e3", '{"b":1,"a":2.0}', "[1.0]", "9" * 40]
+    lines = "\n".join(f'{{"date": 0, "url": null, "title": {title}}}' for title in titles)
+    ingest_json(lake.raw, write_files(tmp_path / "in", {"a.jsonl": lines}))
+    assert set(bag(lake.raw.read(), "title", "url")) == {(title, None) for title in titles}
+
+
+def test_extra_fields_become_typed_columns_that_later_dumps_cannot_break(lake, tmp_path, caplog):
+    first = [
+        record(1, tags=["a", None], image={"url": "u"}, mixed=1, year=1999, Tags=1.5, none=None),
+        record(2, tags=[], image={"width": 3, "OBJECT<a": {}}, mixed={"a": "b"}, Tags=2),
+        record(3, "never", dropped=True),
+    ]
+    with caplog.at_level(logging.INFO, "newsmill"):
+        for name, dump in {"1": first, "2": [record(4, tags="text", image={"new": True})]}.items():
+            source = write_files(tmp_path / name, {"a.json": json.dumps(dump)})
+            ingest_json(lake.raw, source, typed_extras=True)
+    assert "`tags` array<string>" in caplog.text and "time fields: publishedAt" in caplog.text
+    one, two, four = lake.raw.read_stored().orderBy("article_id").collect()
+    assert (one.Tags, one.tags_2, one.image.url, one.mixed) == (1.5, ["a", None], "u", "1")
+    assert (one.year, one.year_2, one.none, one.dropped) == (2020, 1999, None, None)
+    assert (two.Tags, two.tags_2, two.image.width, two.mixed) == (2.0, [], 3, '{"a":"b"}')
+    assert (four.tags_3, four.image.new) == ("text", True)
 
 
 # Bodies, each with the well-formed and the corrupt records that it holds.
@@ -189,7 +232,6 @@ def test_files_read_in_pieces_hold_the_same_records_as_when_read_whole(spark, tm
     arrays = [f"[{pair}, {nested}]", f"[{pair}][{pair}]", f"[{pair}], {GOOD}", f"[{pair[:-1]}"]
     arrays += [f"{pair}]", f"[{pair}, 1, {pair}]", f"[{pair}] more", f"[{pair}, {pair}]"]
     bodies = [*((layout, body) for layout, body, *_ in BODIES), *(("array", a) for a in arrays)]
-    # The longest file is read first, and shows the seam.
     bodies.append(("array", f"[{', '.join([GOOD] * 20)}]"))
     source = unpack_dumps(dumps_table(spark, bodies), str(tmp_path / "in"))
     (tmp_path / "in" / "packed.json.gz").write_bytes(gzip.compress(f"[{pair}]".encode()))
