@@ -11,6 +11,9 @@ from newsmill.operators.gazetteer import Gazetteer
 from newsmill.operators.groups import join_per_key
 from newsmill.storage.scratch import materialize_measured
 
+# An entity with more partners in one text is sent to a task of its own before it is paired up.
+_PARTNERS_IN_PLACE = 32
+
 
 def mentions(cleaned: DataFrame, gazetteer: Gazetteer) -> DataFrame:
     """One row per article, mention and entity that goes by the mentioned name."""
@@ -40,9 +43,13 @@ def comentions(cleaned: DataFrame, gazetteer: Gazetteer, min_articles: int = 2)
         gazetteer.with_entity_ids(cleaned).groupBy("entity_ids").count(), articles=F.sum("count")
     )
     members = casts.select("*", F.posexplode("entity_ids").alias("position", "entity_a"))
-    later = F.expr("slice(entity_ids, position + 2, size(entity_ids))")
+    later = "slice(entity_ids, position + 2, size(entity_ids)) AS partners"
+    halves = members.selectExpr("entity_a", "count", later)
+    is_large = F.size("partners") > _PARTNERS_IN_PLACE
     pairs = (
-        members.withColumn("entity_b", F.explode(later))
+        halves.where(~is_large)
+        .union(halves.where(is_large).repartition("entity_a", "partners"))
+        .withColumn("entity_b", F.explode("partners"))
         .groupBy("entity_a", "entity_b")
         .agg(F.sum("count").alias("article_count"))
         .where(F.col("article_count") >= min_articles)

@@ -6,7 +6,7 @@ outlet, however many articles stand behind it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsmill.functions.evaluation import once
@@ -26,13 +26,36 @@ def rollup(scored: DataFrame) -> DataFrame:
     """Totals by the first ``depth`` of year, quarter, language and source, for each depth.
 
     ``depth`` tells a subtotal from a group whose language or source really is null.
+
+    Counts and sums are rolled up from the finest totals. For the different articles, each id is
+    shuffled once with its groups, and only then repeated for the five depths.
     """
-    levels = ("year", "quarter", *BY_SOURCE)
-    depth = (len(levels) - F.bit_count(F.grouping_id())).alias("depth")
-    distinct = F.count_distinct("article_id").alias("distinct_articles")
-    groups = with_quarter(scored).rollup(*levels)
-    totals = groups.agg(depth, article_count(), distinct, avg_sentiment())
-    return totals.select("depth", *levels, "article_count", "distinct_articles", "avg_sentiment")
+    levels, rows = ("year", "quarter", *BY_SOURCE), with_quarter(scored)
+
+    def enclosing(group: Column) -> Column:
+        def at(depth: int) -> Column:
+            kept = (F.when(F.lit(n < depth), group[key]).alias(key) for n, key in enumerate(levels))
+            return F.struct(F.lit(depth).alias("depth"), *kept)
+
+        return F.array(*map(at, range(len(levels) + 1)))
+
+    finest = rows.groupBy(*levels).agg(article_count(), *map(F.expr, _SCORE_TOTALS))
+    totals = finest.select(F.inline(enclosing(F.struct(*levels))), *finest.columns[len(levels) :])
+    articles = (
+        rows.where("article_id IS NOT NULL")
+        .groupBy("article_id")
+        .agg(F.collect_set(F.struct(*levels)).alias("groups"))
+        .select(F.inline(F.array_distinct(F.flatten(F.transform("groups", enclosing)))))
+    )
+    return (
+        totals.unionByName(articles, allowMissingColumns=True)
+        .groupBy("depth", *levels)
+        .agg(
+            F.expr("sum(article_count) AS article_count"),
+            F.expr("count_if(scores IS NULL) AS distinct_articles"),
+            F.expr("try_divide(sum(score_sum), sum(scores)) AS avg_sentiment"),
+        )
+    )
 
 
 def change_from_previous_quarter(scored: DataFrame) -> DataFrame:

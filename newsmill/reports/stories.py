@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsmill.functions.text import digest
 from newsmill.functions.times import parse_time
 from newsmill.operators.graphs import with_component
-from newsmill.operators.groups import bounds, with_least
+from newsmill.operators.groups import bounds, join_per_key, with_least
 from newsmill.operators.spans import with_least_of_run
 from newsmill.storage.scratch import materialize
 
@@ -49,37 +49,33 @@ def revisions(scored: DataFrame) -> DataFrame:
 def syndicated(cleaned: DataFrame) -> DataFrame:
     """Headlines that at least two outlets carried: how far each spread, and who had it first.
 
-    Copies are reduced to one row per outlet and language first. Numbering those counts both in a
-    single further shuffle, where two distinct counts would shuffle every headline five times.
+    Digests stand in for the headlines, and those of a single outlet drop out before anything is
+    counted distinctly. The text is attached last.
     """
-
-    def numbered(column: str) -> Column:
-        in_order = Window.partitionBy("clean_headline").orderBy(F.asc_nulls_last(column))
-        return F.when(F.isnull(column), 0).otherwise(F.dense_rank().over(in_order)).cast("bigint")
-
-    editions = (
-        cleaned.where("source_name IS NOT NULL")
-        .groupBy("clean_headline", "source_name", "language")
-        .agg(
+    signed = cleaned.where("source_name IS NOT NULL").withColumn("key", digest("clean_headline"))
+    editions = materialize(
+        signed.groupBy("key", "source_name", "language").agg(
             F.count("*").alias("copies"),
             F.min("published_ts").alias("since"),
             F.max("published_ts").alias("until"),
         )
     )
-    return (
-        editions.withColumn("source_number", numbered("source_name"))
-        .withColumn("language_number", numbered("language"))
-        .groupBy("clean_headline")
+    recurring = editions.groupBy("key").count().where("count > 1")
+    spread = materialize(
+        join_per_key(editions, recurring, ["key"], "left_semi")
+        .groupBy("key")
         .agg(
             F.sum("copies").alias("article_count"),
-            F.max("source_number").alias("source_count"),
-            F.max("language_number").alias("language_count"),
+            F.count_distinct("source_name").alias("source_count"),
+            F.count_distinct("language").alias("language_count"),
             F.expr("min(struct(since, source_name)).source_name AS first_source"),
             F.min("since").alias("first_published"),
             F.max("until").alias("last_published"),
         )
         .where("source_count > 1")
     )
+    texts = signed.select("key", "clean_headline").join(spread, "key", "left_semi").distinct()
+    return texts.join(spread, "key").drop("key")
 
 
 def threads(cleaned: DataFrame, gap: timedelta = timedelta(hours=48)) -> DataFrame:

@@ -6,14 +6,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from newsmill.corpus import Corpus
+from newsmill.models.bayes import NaiveBayes
 from newsmill.operators.aggregates import quarterly_sentiment
 from newsmill.operators.cleaning import keep_timed
+from newsmill.operators.gazetteer import Gazetteer
 from newsmill.operators.groups import with_group_totals
 from newsmill.periods import Month
 from newsmill.plans.clean import enrich, store_cleaned
 from newsmill.reports import queries as reports
+from newsmill.reports.entities import comentions
 from newsmill.sources.dumps import as_articles, read_records
-from tests.support import article, data_files, tasks_with_rows, timed, write_files
+from tests.support import article, cleaned, data_files, table, tasks_with_rows, timed, write_files
 
 # With these, some kilobytes count as much as some hundred megabytes do by default.
 TINY_TASKS = {
@@ -81,6 +84,30 @@ def test_group_totals_reuse_the_scan_of_their_rows(spark, corpus_folder, plan_of
     assert plan_of(query(spark, corpus_folder)).count("FileScan") == 1
 
 
+def test_the_rollup_shuffles_each_article_once(spark, corpus_folder, plan_of):
+    plan = plan_of(reports.sentiment_rollup(spark, corpus_folder))
+    assert "Expand" not in plan and len(re.findall(r"hashpartitioning\(.*article_id", plan)) == 1
+
+
+def test_syndication_needs_no_window_and_shuffles_the_text_once(spark, corpus_folder, plan_of):
+    plan = plan_of(reports.syndicated_headlines(spark, corpus_folder))
+    assert "Window" not in plan and len(re.findall(r"hashpartitioning.*clean_headline", plan)) == 1
+
+
+def test_the_pairs_of_one_long_text_are_formed_in_many_tasks(spark, plan_of):
+    names = table(spark, "entity_names", [(n, "place", f"town{n}") for n in range(100)])
+    pasted = cleaned(spark, article(title=" ".join(f"town{n}" for n in range(100))))
+    pairs = comentions(pasted, Gazetteer(names), min_articles=1)
+    assert re.search(r"hashpartitioning\(entity_a#\d+L, partners", plan_of(pairs))
+    assert pairs.count() == 100 * 99 // 2
+
+
+def test_a_very_frequent_word_is_split_in_the_join_to_a_model(spark, settings, plan_of):
+    settings(TINY_TASKS)
+    texts = spark.range(30_000).selectExpr("array('the', string(id)) AS terms", "id % 2 AS label")
+    assert "skew=true" in plan_of(NaiveBayes.fit(texts, 2).with_chances(texts, F.col("terms")))
+
+
 def test_a_key_with_a_third_of_the_rows_is_split_in_the_join_to_its_total(spark, settings, plan_of):
     settings(TINY_TASKS)
     rows = spark.range(60_000).selectExpr("if(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS text")
