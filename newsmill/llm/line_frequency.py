@@ -15,7 +15,7 @@ from newsmill.functions.text import normalise
 from newsmill.llm.columns import Carried, let, text_or_empty, word_count
 from newsmill.llm.text_rules import TextRules, measure_texts
 from newsmill.operators.groups import join_per_key
-from newsmill.storage.scratch import materialize
+from newsmill.storage.scratch import materialize, materialize_lookup
 
 
 @dataclass(frozen=True)
@@ -57,7 +57,7 @@ def remove_frequent_lines(
         .select(*identity, "host", "all_words", F.inline("lines"))
         .where("line IS NOT NULL")
     )
-    frequent = materialize(_frequent_lines(hashed, lines, limits))
+    frequent = materialize_lookup(_frequent_lines(hashed, lines, limits))
     losses = (
         join_per_key(lines, frequent, ["host", "line"], "semi")
         .select(*identity, "all_words", "number", "words")
@@ -71,7 +71,7 @@ def remove_frequent_lines(
     left = F.col("all_words") - F.col("removed_words")
     depleted = (left < limits.min_words_left) | (left < limits.min_share_left * F.col("all_words"))
     shortened = F.when(F.isnotnull("numbers"), let(F.split("text", "\n"), _without_numbers))
-    judged = join_per_key(rows, materialize(losses), list(identity), "left").withColumns(
+    judged = join_per_key(rows, materialize_lookup(losses), list(identity), "left").withColumns(
         {
             "text": F.coalesce(shortened, "text"),
             "removed_lines": F.coalesce(F.array_size("numbers"), F.lit(0)).cast("bigint"),
