@@ -27,6 +27,10 @@ from newsmill.storage.scratch import materialize, materialize_measured
 _SYMBOL_TYPE = np.dtype("<u2")
 _FAMILY_LETTERS = 2
 _LONGEST_LOCAL_WORD = 64
+
+# Few copies learn best, but a lost executor should cost no more than a few minutes of training.
+_MAX_TASK_TOKENS = 1 << 26
+
 _ENCODED = (
     "doc_id bigint, held_out boolean, symbols binary, n_tokens bigint, n_known bigint, "
     "log_counts double, log_symbol_counts double, rare_words array<string>"
@@ -121,8 +125,9 @@ def score_documents(
 
     network = Network.untrained(vocabulary.symbol_counts, training.width, training.seed)
     if vocabulary.tokens:
+        examples = encoded.where("NOT held_out")
         for phase in range(training.phases):
-            network = _train_phase(network, encoded.where("NOT held_out"), phase, training)
+            network = _train_phase(network, examples, vocabulary.tokens, phase, training)
 
     def predict(batch: pa.RecordBatch) -> Sequence:
         return batch["row"], network.log_likelihoods(*_symbols(batch)) / math.log(10)
@@ -212,8 +217,10 @@ def _symbols(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(b"".join(batch["symbols"].to_pylist()), _SYMBOL_TYPE), bounds_of(lengths)
 
 
-def _train_phase(network: Network, encoded: DataFrame, phase: int, training: Training) -> Network:
-    """Train one copy per core on this phase's documents, and average them by the symbols seen."""
+def _train_phase(
+    network: Network, encoded: DataFrame, tokens: int, phase: int, training: Training
+) -> Network:
+    """Train one copy per task on this phase's documents, and average them by the symbols seen."""
     rate = training.learning_rate * (1 - phase / training.phases)
 
     def weighted_copy(batches: Batches) -> np.ndarray:
@@ -221,10 +228,12 @@ def _train_phase(network: Network, encoded: DataFrame, phase: int, training: Tra
         seen = copy.learn((_symbols(batch)[0] for batch in batches), training.window_steps, rate)
         return seen * np.append(copy.values, 1.0)
 
-    lot = F.pmod(F.xxhash64("doc_id", "n_tokens"), F.lit(2**training.phases - 1)) + 1
+    lots = 2**training.phases - 1
+    lot = F.pmod(F.xxhash64("doc_id", "n_tokens"), F.lit(lots)) + 1
     share = encoded.where(F.shiftright(lot, phase) == 1).select("symbols")
     cores = encoded.sparkSession.sparkContext.defaultParallelism
-    total = sum_over_partitions(share.coalesce(cores), weighted_copy)
+    tasks = max(cores, math.ceil(tokens * 2**phase / lots / _MAX_TASK_TOKENS))
+    total = sum_over_partitions(share.coalesce(tasks), weighted_copy)
     if not total[-1]:
         return network
     return replace(network, values=(total[:-1] / total[-1]).astype(np.float32))
