@@ -250,6 +250,28 @@ def test_an_event_is_found_across_wordings_and_languages(spark, stop_words):
     assert shared == {("flood river", 10): list(range(10)), (None, 2): [20, 21]}
 
 
+def test_overlapping_events_are_told_apart(spark, stop_words):
+    draw = random.Random(9)
+    # The first three run at the same time and share terms; the last repeats the first months later.
+    planted = [("river flood", 3), ("river bridge", 3), ("bank strike", 3), ("river flood", 9)]
+
+    def story(number: int, day: str, terms: str = "") -> dict:
+        filler = " ".join(f"word{n}" for n in draw.sample(range(400), 6 - len(terms.split())))
+        return article(number, day, title=f"{terms} {filler}")
+
+    articles = cleaned(
+        spark,
+        *(story(n, f"2020-{n % 12 + 1}-{n % 28 + 1}") for n in range(100, 900)),
+        *(story(n, f"2020-{planted[n % 4][1]}-{n % 3 + 1}", planted[n % 4][0]) for n in range(48)),
+    )
+    events = defaultdict(list)
+    for row in cluster_events(articles, stop_words, learn_glossary(articles)).collect():
+        events[row.event_id].append(row.article_id)
+    found = {pair for ids in events.values() for pair in combinations(sorted(ids), 2)}
+    true = {(one, other) for one, other in combinations(range(48), 2) if one % 4 == other % 4}
+    assert len(found & true) > 0.9 * max(len(found), len(true))
+
+
 def test_every_odd_row_gets_one_event(spark, odd_folder):
     columns = ("article_id", "published_ts", "clean_headline")
     events = queries.news_event_clusters(spark, odd_folder).where("event_id IS NOT NULL")
