@@ -23,7 +23,7 @@ from newsmill.llm.columns import text_or_empty
 from newsmill.llm.warc_format import DamagedArchive, Record, read_records, write_record
 from newsmill.llm.workers import Batches, map_partitions, tuples
 from newsmill.operators.groups import join_per_key
-from newsmill.storage.scratch import materialize, scratch_scope
+from newsmill.storage.scratch import materialize, materialize_lookup, scratch_scope
 
 _HTTP_HEADER = (
     "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
@@ -71,7 +71,7 @@ def write_archives(
     date = (captured or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     with scratch_scope():
         is_revisit = F.expr("original IS NOT NULL AND NOT page_id <=> original")
-        records = rows.join(materialize(repeated), "digest", "left").select(
+        records = rows.join(materialize_lookup(repeated), "digest", "left").select(
             "page_id",
             "url",
             "digest",
