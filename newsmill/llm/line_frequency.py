@@ -11,12 +11,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsmill.functions.text import normalise
-from newsmill.llm.columns import Carried, let, text_or_empty, word_count
+from newsmill.llm.columns import Carried, let, text_or_empty
 from newsmill.llm.text_rules import TextRules, measure_texts
 from newsmill.operators.groups import join_per_key
 from newsmill.storage.scratch import materialize, materialize_lookup
 
+_ASCII_BUT_LETTERS = r"[^a-zA-Z\x80-\x{10FFFF}]"
+
 
 @dataclass(frozen=True)
 class LineLimits:
@@ -25,9 +26,9 @@ class LineLimits:
     max_documents: int = 5
     max_share: float = 0.01
     """A line goes if it is in more than ``max_documents`` and more than this share of a host's."""
-    min_words_left: int = 10
+    min_letters_left: int = 50
     min_share_left: float = 0.25
-    """A document that lost lines is depleted if it keeps fewer words than either of these."""
+    """A document that lost lines is depleted if it keeps fewer letters than either of these."""
 
 
 def remove_frequent_lines(
@@ -35,11 +36,11 @@ def remove_frequent_lines(
 ) -> DataFrame:
     """Take each ``host``'s frequent lines out of the ``text`` of its documents.
 
-    Lines are compared in lower case, without punctuation and with every number as 0. One without
-    a letter or digit always stays. Exact copies, repeated rows included, count as one document, so
+    Lines are compared by their *letters*: in lower case, without ASCII spaces, digits and marks.
+    A line without any always stays. Exact copies, repeated rows included, count as one document, so
     that copying a text does not turn it into boilerplate.
 
-    Every row is returned, with ``removed_lines``, ``removed_words`` and ``depleted`` in place of
+    Every row is returned, with ``removed_lines``, ``removed_letters`` and ``depleted`` in place of
     columns of those names. Null is a host like any other, a null text stays null, and a null
     ``doc_id`` makes no difference.
     """
@@ -51,35 +52,35 @@ def remove_frequent_lines(
             F.transform(F.split(text_or_empty(), "\n"), _describe_line).alias("lines"),
         )
     )
-    all_words = F.aggregate("lines.words", F.lit(0).cast("bigint"), lambda total, n: total + n)
+    all_letters = F.aggregate("lines.letters", F.lit(0).cast("bigint"), lambda total, n: total + n)
     lines = (
-        hashed.select("*", F.explode(F.array(all_words)).alias("all_words"))
-        .select(*identity, "host", "all_words", F.inline("lines"))
+        hashed.select("*", F.explode(F.array(all_letters)).alias("all_letters"))
+        .select(*identity, "host", "all_letters", F.inline("lines"))
         .where("line IS NOT NULL")
     )
     frequent = materialize_lookup(_frequent_lines(hashed, lines, limits))
     losses = (
         join_per_key(lines, frequent, ["host", "line"], "semi")
-        .select(*identity, "all_words", "number", "words")
+        .select(*identity, "all_letters", "number", "letters")
         .distinct()
-        .groupBy(*identity, "all_words")
-        .agg(F.collect_list("number").alias("numbers"), F.sum("words").alias("removed_words"))
+        .groupBy(*identity, "all_letters")
+        .agg(F.collect_list("number").alias("numbers"), F.sum("letters").alias("removed_letters"))
     )
 
     carried = Carried(documents)
     rows = carried.beside(**identity, text=F.col("text"))
-    left = F.col("all_words") - F.col("removed_words")
-    depleted = (left < limits.min_words_left) | (left < limits.min_share_left * F.col("all_words"))
+    left = F.col("all_letters") - F.col("removed_letters")
+    least = F.greatest(F.lit(limits.min_letters_left), limits.min_share_left * F.col("all_letters"))
     shortened = F.when(F.isnotnull("numbers"), let(F.split("text", "\n"), _without_numbers))
     judged = join_per_key(rows, materialize_lookup(losses), list(identity), "left").withColumns(
         {
             "text": F.coalesce(shortened, "text"),
             "removed_lines": F.coalesce(F.array_size("numbers"), F.lit(0)).cast("bigint"),
-            "removed_words": F.coalesce("removed_words", F.lit(0)),
-            "depleted": F.coalesce(depleted, F.lit(False)),
+            "removed_letters": F.coalesce("removed_letters", F.lit(0)),
+            "depleted": F.coalesce(left < least, F.lit(False)),
         }
     )
-    return carried.restore(judged, "text", "removed_lines", "removed_words", "depleted")
+    return carried.restore(judged, "text", "removed_lines", "removed_letters", "depleted")
 
 
 def judge_quality(
@@ -94,9 +95,13 @@ def judge_quality(
 
 
 def _describe_line(line: Column, number: Column) -> Column:
-    plain = normalise(F.regexp_replace(line, "[0-9]+", "0"))
-    key = let(plain, lambda wording: F.when(wording != "", F.xxhash64(wording)))
-    return F.struct(number.alias("number"), key.alias("line"), word_count(line).alias("words"))
+    def described(letters: Column) -> Column:
+        key = F.when(letters != "", F.xxhash64(F.lower(letters))).alias("line")
+        return F.struct(number.alias("number"), key, F.length(letters).alias("letters"))
+
+    # Most matches would be spaces, which a plain replacement removes much faster.
+    unspaced = F.replace(line, F.lit(" "))
+    return let(F.regexp_replace(unspaced, _ASCII_BUT_LETTERS, ""), described)
 
 
 def _frequent_lines(hashed: DataFrame, lines: DataFrame, limits: LineLimits) -> DataFrame:

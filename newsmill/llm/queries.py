@@ -51,7 +51,7 @@ def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's measures, what it loses as its source's boilerplate, and the verdict."""
     return judge_quality(_documents(spark, folder)).select(
-        "doc_id", *MEASURES, "base_failed", "kept", "removed_lines", "removed_words", "depleted"
+        "doc_id", *MEASURES, "base_failed", "kept", "removed_lines", "removed_letters", "depleted"
     )
 
 

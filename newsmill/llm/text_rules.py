@@ -55,12 +55,6 @@ def measure_texts(documents: DataFrame, rules: TextRules = TextRules()) -> DataF
 def _repeated_words(words: Column, width: int) -> Column:
     """How many words lie in a repeated window. Hashes rule most texts out before any is sorted."""
     count = F.size(words) - width + 1
-    starts = F.sequence(F.lit(1), count)
-    hashes = F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, width)))
-
-    def window(start: Column) -> Column:
-        wording = F.concat_ws(" ", F.slice(words, start, width))
-        return F.struct(wording.alias("wording"), start.alias("start"))
 
     def starts_of_repeats(windows: Column) -> Column:
         def has_twin(this: Column, place: Column) -> Column:
@@ -69,11 +63,30 @@ def _repeated_words(words: Column, width: int) -> Column:
 
         return F.sort_array(F.filter(windows, has_twin)["start"])
 
+    def window(start: Column) -> Column:
+        # Unlike indexing, a slice would take time in proportion to the whole text.
+        wording = F.concat_ws(" ", *(F.get(words, start + step) for step in range(width)))
+        return F.struct(wording.alias("wording"), start.alias("start"))
+
     def covered(repeats: Column) -> Column:
         gains = F.transform(
             repeats, lambda start, place: F.least(F.lit(width), start - F.get(repeats, place - 1))
         )
         return F.aggregate(gains, F.lit(0), lambda total, gain: total + gain)
 
-    exact = let(let(F.sort_array(F.transform(starts, window)), starts_of_repeats), covered)
-    return F.when(count < 2, 0).when(F.size(F.array_distinct(hashes)) == count, 0).otherwise(exact)
+    windows = F.sort_array(F.transform(F.sequence(F.lit(0), count - 1), window))
+    different = F.size(F.array_distinct(F.slice(_window_hashes(words, width), 1, count)))
+    exact = let(let(windows, starts_of_repeats), covered)
+    return F.when(count < 2, 0).when(different == count, 0).otherwise(exact)
+
+
+def _window_hashes(words: Column, width: int) -> Column:
+    """A hash of the window from each word on, made of those of two windows half as wide."""
+    if width == 1:
+        return F.transform(words, lambda word: F.xxhash64(word))
+
+    def combined(halves: Column) -> Column:
+        later = F.slice(halves, width // 2 + 1, F.size(halves))
+        return F.zip_with(halves, later, lambda first, second: F.xxhash64(first, second))
+
+    return let(_window_hashes(words, width - width // 2), combined)

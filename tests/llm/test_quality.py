@@ -25,7 +25,7 @@ def test_the_measures_of_odd_texts_equal_brute_force(spark):
     chance = random.Random(5)
     parts = ["a ", "a ", "a ", "b\n", "#|\t", "\n", "é\r\n"]
     texts = ["".join(chance.choices(parts, k=chance.randrange(120))) for _ in range(200)]
-    long = prose(chance, 60_000)
+    long = prose(chance, 200_000)
     rows = list(enumerate([*texts, *ODD_TEXTS, "a " * 8, "a " * 9, long, long + " " + long[:900]]))
     measured = measure_texts(documents(spark, rows))
     assert bag(measured, "doc_id", *MEASURES, "base_failed") == {brute_force(*r): 1 for r in rows}
