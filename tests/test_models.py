@@ -272,6 +272,19 @@ def test_overlapping_events_are_told_apart(spark, stop_words):
     assert len(found & true) > 0.9 * max(len(found), len(true))
 
 
+def test_events_agree_with_the_editors_verdicts_on_pairs(spark, corpus):
+    events = defaultdict(set)
+    for row in queries.news_event_clusters(spark, corpus.folder).collect():
+        events[row.article_id].add(row.event_id)
+    verdicts = Counter(
+        (pair.same_event, bool(events[pair.article_id] & events[pair.other_article_id]))
+        for pair in corpus.stored("event_pair_labels").collect()
+        if pair.article_id in events and pair.other_article_id in events
+    )
+    found, missed, false = verdicts[True, True], verdicts[True, False], verdicts[False, True]
+    assert found / (found + false) > 0.95 and found / (found + missed) > 0.75
+
+
 def test_every_odd_row_gets_one_event(spark, odd_folder):
     columns = ("article_id", "published_ts", "clean_headline")
     events = queries.news_event_clusters(spark, odd_folder).where("event_id IS NOT NULL")
