@@ -4,10 +4,12 @@ Documents that share a band of their signatures lie in one bucket. The pairs of
 listed, since it may hold a third of the corpus. Instead:
 
 1. Documents with equal sets are linked, and one of them stands for all.
-2. Each member of a bucket is tested against the bucket's pivot alone. Those that pass are dealt
-   into blocks of bounded size, which are compared exactly. That joins nearly every group.
+2. The signature of each member of a bucket is tested against that of the bucket's pivot alone.
+   Those that pass are the pivot's *crowd*. It is dealt into blocks of bounded size, which are
+   compared exactly, each with the pivot. That joins nearly every group.
 3. Members that are still outside their pivot's component are tested against the whole bucket, tile
-   by tile, and the blocks of those that pass are compared exactly.
+   by tile. Of a pair that passes, one becomes a *guest* of the other's crowd and is compared
+   exactly with all of it, once, however many members and bands it has passed with.
 
 So each pair of a bucket is either tested or connected anyway, and no candidate is dropped.
 """
@@ -16,24 +18,28 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from functools import partial
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsmill.llm.arrays import Forest, scramble
+from newsmill.llm.arrays import Forest
 from newsmill.llm.columns import Carried, text_or_empty
 from newsmill.llm.shingles import Resemblance
 from newsmill.llm.workers import map_batches, map_groups
 from newsmill.operators.graphs import connected_components
-from newsmill.operators.groups import bounds, join_per_key, with_group_totals, with_least
-from newsmill.storage.scratch import materialize
+from newsmill.operators.groups import join_per_key, with_group_totals
+from newsmill.storage.scratch import materialize, materialize_lookup
 
-# A block holds about so many documents and shingles at most, and so does each side of a tile.
+# A block of texts holds about so many documents and shingles at most.
 _BLOCK_DOCUMENTS, _BLOCK_SHINGLES = 256, 1 << 18
 
+# Each side of a tile of signatures holds about so many at most.
+_TILE_SIGNATURES = 1024
+
 
 def find_near_copies(documents: DataFrame, resemblance: Resemblance = Resemblance()) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for each row of ``doc_id, text``.
@@ -49,24 +55,25 @@ def find_near_copies(documents: DataFrame, resemblance: Resemblance = Resemblanc
     sketches = materialize(map_batches(texts, partial(_sketch, resemblance), schema))
 
     linkable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    per_set = linkable.groupBy("digest").agg(*bounds("doc_id"))
-    copies = with_least(linkable, per_set, ["digest"], "doc_id")
-    originals = copies.where("doc_id = least").select("doc_id", "n_shingles", "signature")
+    per_set = linkable.groupBy("digest").agg(F.expr("min(doc_id) least"), F.expr("count(*) n"))
+    copies = linkable.join(materialize_lookup(per_set.where("n > 1")), "digest", "left")
+    equal = copies.where("doc_id != least").select("doc_id", "least")
+    originals = copies.where("doc_id = coalesce(least, doc_id)").drop("digest", "least", "n")
 
     members = materialize(_bucket_members(originals, resemblance))
-    ids = materialize(members.select("doc_id").distinct())
+    ids = materialize_lookup(members.select("doc_id").distinct())
     signatures = materialize(originals.join(ids, "doc_id", "semi"))
     suspects = materialize(texts.join(ids, "doc_id", "semi"))
 
-    blocks = materialize(_blocks_around_pivots(members, signatures, resemblance))
-    links = _confirm(blocks, suspects, resemblance)
-    equal = copies.where("doc_id != least").select("doc_id", "least")
-    roots = materialize(connected_components(materialize(links.union(equal))))
+    crowds = materialize_lookup(_crowds(members, signatures, resemblance))
+    links = _confirm(crowds, suspects, resemblance)
+    roots = materialize_lookup(connected_components(materialize(links.union(equal))))
 
-    meetings = _blocks_of_outsiders(members, signatures, blocks, roots, resemblance)
-    further = materialize(_confirm(meetings, suspects, resemblance))
-    if not further.isEmpty():
-        roots = connected_components(roots.union(further))
+    visits = materialize_lookup(_visits(members, signatures, crowds, roots, resemblance))
+    further = materialize(_confirm(visits, suspects, resemblance))
+    rooted = _with_root(_with_root(further, roots, "doc_id", "one"), roots, "least", "other")
+    if not (joining := rooted.where("one != other").select("one", "other")).isEmpty():
+        roots = connected_components(materialize(roots.union(joining)))
 
     grouped = _with_root(sketches.select("doc_id", "n_shingles"), roots, "doc_id", "component_id")
     return grouped.withColumn("kept", F.expr("doc_id <=> component_id"))
@@ -77,18 +84,13 @@ def drop_near_copies(documents: DataFrame, resemblance: Resemblance = Resemblanc
 
     Of rows with the same id and text, one stays. Rows without an id all stay.
     """
-    groups = find_near_copies(documents, resemblance)
-    dropped = materialize(groups.where("NOT kept").select("doc_id"))
+    groups = find_near_copies(documents, resemblance).groupBy("doc_id", "kept").count()
+    exceptions = materialize_lookup(groups.where("NOT kept OR count > 1"))
     carried = Carried(documents)
     rows = carried.beside(doc_id=F.col("doc_id").cast("bigint"), content=F.xxhash64("text"))
-    before = F.lag("content").over(Window.partitionBy("doc_id").orderBy("content"))
-    kept = (
-        rows.where("doc_id IS NOT NULL")
-        .join(dropped, "doc_id", "anti")
-        .withColumn("is_repeat", before.eqNullSafe(F.col("content")))
-        .where("NOT is_repeat")
-    )
-    return carried.restore(kept).union(documents.where("doc_id IS NULL"))
+    repeated = rows.join(exceptions.where("kept"), "doc_id", "semi")
+    once = repeated.dropDuplicates(["doc_id", "content"])
+    return carried.restore(rows.join(exceptions, "doc_id", "anti").unionByName(once))
 
 
 def _sketch(resemblance: Resemblance, batch: pa.RecordBatch) -> Sequence:
@@ -112,13 +114,11 @@ def _bucket_members(sketches: DataFrame, resemblance: Resemblance) -> DataFrame:
     buckets = banded.groupBy("bucket").agg(
         F.count("*").alias("size"), F.min_by("doc_id", F.xxhash64("doc_id")).alias("pivot")
     )
-    return join_per_key(banded, buckets.where("size > 1"), ["bucket"])
+    return banded.join(materialize_lookup(buckets.where("size > 1")), "bucket")
 
 
-def _blocks_around_pivots(
-    members: DataFrame, signatures: DataFrame, resemblance: Resemblance
-) -> DataFrame:
-    """``block, doc_id, crowd``: each pivot with a share of the crowd that may resemble it."""
+def _crowds(members: DataFrame, signatures: DataFrame, resemblance: Resemblance) -> DataFrame:
+    """``block, doc_id, pivot, crowd``: each pivot with a share of those that may resemble it."""
 
     def verify(batch: pa.RecordBatch) -> Sequence:
         own, theirs = (resemblance.matrix(batch[n].to_pylist()) for n in ("signature", "model"))
@@ -134,69 +134,86 @@ def _blocks_around_pivots(
     )
     schema = "doc_id bigint, pivot bigint, n_shingles bigint"
     verified = materialize(map_batches(candidates, verify, schema))
-    loaded = with_group_totals(verified, ["pivot"], crowd=F.count("*"), load=F.sum("n_shingles"))
-    shares = F.ceil(F.greatest(F.col("crowd") / _BLOCK_DOCUMENTS, F.col("load") / _BLOCK_SHINGLES))
+    loaded = with_group_totals(verified, ["pivot"], crowd=F.count("*"), shares=_shares(F.lit(True)))
     return loaded.select(
-        F.xxhash64("pivot", _salt(shares)).alias("block"),
+        F.xxhash64("pivot", _salt(F.col("shares"))).alias("block"),
         F.explode(F.array("doc_id", "pivot")).alias("doc_id"),
+        "pivot",
         "crowd",
     ).distinct()
 
 
-def _blocks_of_outsiders(
+def _visits(
     members: DataFrame,
     signatures: DataFrame,
-    blocks: DataFrame,
+    crowds: DataFrame,
     roots: DataFrame,
     resemblance: Resemblance,
 ) -> DataFrame:
-    """``block, doc_id`` such that any pair of a bucket that may join two components shares a block.
+    """``block, doc_id`` such that any pair of a bucket that may join components shares a block."""
+    # A document is at home in its largest crowd, or else by itself.
+    largest = crowds.groupBy("doc_id").agg(F.max(F.struct("crowd", "pivot", "block")).alias("own"))
+    housed = signatures.join(largest, "doc_id", "left").selectExpr(
+        *signatures.columns,
+        "coalesce(own.pivot, doc_id) AS home",
+        "coalesce(own.block, doc_id) AS block",
+        "coalesce(own.crowd, 0) AS crowd",
+    )
+    rooted = _with_root(_with_root(housed, roots, "doc_id", "component"), roots, "home", "of_home")
+    standing = F.expr("2 * crowd + int(component = of_home)")
+    residents = materialize(rooted.withColumn("standing", standing).drop("crowd", "of_home"))
 
-    Each new block draws on two earlier ones, which bounds it, and which merges the many bands in
-    which the same documents meet.
-    """
     others = members.where("size > 2 AND doc_id != pivot")
-    rooted = _with_root(_with_root(others, roots, "doc_id", "component"), roots, "pivot", "inside")
-    marked = materialize(rooted.withColumn("outside", F.expr("component != inside")))
-    unsettled = marked.where("outside").groupBy("bucket").agg(F.count("*").alias("outsiders"))
-    homes = blocks.groupBy("doc_id").agg(F.max_by("block", "crowd").alias("home"))
-    described = (
-        join_per_key(marked, unsettled, ["bucket"])
-        .join(signatures, "doc_id")
-        .join(homes, "doc_id", "left")
-        .withColumn("home", F.coalesce("home", "doc_id"))
+    rooted = _with_root(_with_root(others, roots, "doc_id", "own"), roots, "pivot", "of_pivot")
+    is_outside = F.expr("own != of_pivot").alias("outside")
+    marked = materialize(rooted.select("bucket", "doc_id", "size", is_outside))
+    sides = (F.ceil(count / _TILE_SIGNATURES) for count in (F.count("*"), F.max("size")))
+    unsettled = marked.where("outside").groupBy("bucket").agg(*sides)
+    asking = (
+        join_per_key(marked, unsettled.toDF("bucket", "height", "width"), ["bucket"])
+        .join(residents.drop("n_shingles"), "doc_id")
+        .withColumn("asks", F.explode(F.expr("if(outside, array(false, true), array(false))")))
+        .drop("size", "outside")
     )
+    find = partial(_find_guests, resemblance)
+    guests = map_groups(_tiles(asking), ["bucket", "tile"], find, "doc_id bigint, home bigint")
+    guests = materialize(guests.distinct().join(residents.select("doc_id", "n_shingles"), "doc_id"))
+
+    hosts = residents.join(guests, "home", "semi").select(*guests.columns, F.lit(False))
+    parties, asks = guests.withColumn("asks", F.lit(True)).union(hosts), F.col("asks")
+    sized = with_group_totals(parties, ["home"], height=_shares(asks), width=_shares(~asks))
+    return _tiles(sized).select(F.xxhash64("home", "tile").alias("block"), "doc_id")
 
-    # A tile sets one share of the outsiders against one share of all members.
-    heights, widths = (F.ceil(F.col(name) / _BLOCK_DOCUMENTS) for name in ("outsiders", "size"))
 
-    def places(count: Column, tile_of, asks: bool) -> Column:
-        return F.transform(
-            F.sequence(F.lit(0), count - 1),
-            lambda share: F.struct(tile_of(share).alias("tile"), F.lit(asks).alias("asks")),
-        )
+def _tiles(rows: DataFrame) -> DataFrame:
+    """Number the ``tile``s in which each row that ``asks`` meets each of its group that does not.
 
-    as_member = places(heights, lambda row: row * widths + _salt(widths), False)
-    as_outsider = places(widths, lambda column: _salt(heights) * widths + column, True)
-    tiles = F.when(F.col("outside"), F.concat(as_member, as_outsider)).otherwise(as_member)
-    tiled = described.select("bucket", F.inline(tiles), "doc_id", "component", "home", "signature")
-    verify = partial(_verify_tile, resemblance)
-    return map_groups(tiled, ["bucket", "tile"], verify, "block bigint, doc_id bigint").distinct()
+    The former are dealt into ``height`` shares, and the latter into ``width``.
+    """
+    height, width = F.col("height"), F.col("width")
+    across = F.sequence(_salt(height) * width, (_salt(height) + 1) * width - 1)
+    down = F.sequence(_salt(width), height * width - 1, width)
+    tiles = F.when(F.col("asks"), across).otherwise(down)
+    return rows.withColumn("tile", F.explode(tiles)).drop("height", "width")
 
 
-def _verify_tile(
-    resemblance: Resemblance, asks, doc_id, component, home, signature
+def _find_guests(
+    resemblance: Resemblance, asks, doc_id, component, home, block, standing, signature
 ) -> Iterable[tuple[int, int]]:
-    asks, ids, components, homes = map(np.array, (asks, doc_id, component, home))
-    signatures, found = resemblance.matrix(signature), set()
+    """Of each unsettled pair whose signatures agree, the lesser in standing with the other's home.
+
+    Few go to many in this way: to the larger crowd, and within one to its pivot's component.
+    """
+    asks, ids, components, homes, blocks = map(np.array, (asks, doc_id, component, home, block))
+    ranks = np.argsort(np.lexsort((ids, standing)))
+    signatures, guests = resemblance.matrix(signature), set()
     for one in np.flatnonzero(asks):
-        others = np.flatnonzero(~asks & (components != components[one]) & (homes != homes[one]))
+        others = np.flatnonzero(~asks & (components != components[one]) & (blocks != blocks[one]))
         others = others[resemblance.signatures_agree(signatures[others], signatures[one])]
-        if len(others):
-            halves = scramble(homes[np.append(one, others)].view(np.uint64))
-            blocks = (halves[0] + halves[1:]).view(np.int64).tolist()
-            found.update(zip(blocks, ids[others].tolist()), ((b, doc_id[one]) for b in set(blocks)))
-    return found
+        is_lesser = ranks[others] < ranks[one]
+        guests.update(zip(ids[others[is_lesser]].tolist(), repeat(home[one])))
+        guests.update(zip(repeat(doc_id[one]), set(homes[others[~is_lesser]].tolist())))
+    return guests
 
 
 def _confirm(blocks: DataFrame, texts: DataFrame, resemblance: Resemblance) -> DataFrame:
@@ -215,6 +232,12 @@ def _confirm(blocks: DataFrame, texts: DataFrame, resemblance: Resemblance) -> D
     return map_groups(filled, ["block"], spanning_links, "doc_id bigint, least bigint")
 
 
+def _shares(which: Column) -> Column:
+    """An aggregate: into how many blocks those of a group's documents must be dealt."""
+    shingles = F.sum(F.when(which, F.col("n_shingles")))
+    return F.ceil(F.greatest(F.count_if(which) / _BLOCK_DOCUMENTS, shingles / _BLOCK_SHINGLES))
+
+
 def _salt(shares: Column) -> Column:
     return F.pmod(F.xxhash64("doc_id"), shares)
 

@@ -69,14 +69,18 @@ class Resemblance:
                 yield short_texts[text : text + (end > start)]
 
     def signature(self, shingles: np.ndarray) -> bytes:
-        """One byte of the minimum under each multiply-add-shift hash, a universal family."""
+        """One byte that stands for the minimum under each hash ``a * x + b`` modulo 2^32.
+
+        With odd ``a``, the leading bits of these hashes are the universal multiply-shift family.
+        """
         factors, addends = self._coefficients
-        keys, minima = shingles[:, None] >> 32, np.full(self.hashes, 2**64 - 1, np.uint64)
+        keys = (shingles[:, None] >> 32).astype(np.uint32)
+        minima = np.full(self.hashes, 2**32 - 1, np.uint32)
         for start in range(0, len(keys), _HASHED_AT_ONCE):
             hashed = keys[start : start + _HASHED_AT_ONCE] * factors
             hashed += addends
             np.minimum(minima, hashed.min(axis=0), out=minima)
-        return (minima >> 32).astype(np.uint8).tobytes()
+        return (minima * factors >> 24).astype(np.uint8).tobytes()
 
     def matrix(self, signatures: list[bytes]) -> np.ndarray:
         return np.frombuffer(b"".join(signatures), np.uint8).reshape(-1, self.hashes)
@@ -108,5 +112,6 @@ class Resemblance:
         return np.nonzero(np.triu(reached, 1))
 
     @cached_property
-    def _coefficients(self) -> np.ndarray:
-        return np.random.default_rng(self.seed).integers(0, 2**64, (2, self.hashes), np.uint64)
+    def _coefficients(self) -> tuple[np.ndarray, np.ndarray]:
+        drawn = np.random.default_rng(self.seed).integers(0, 2**32, (2, self.hashes), np.uint32)
+        return drawn[0] | 1, drawn[1]

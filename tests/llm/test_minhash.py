@@ -38,6 +38,7 @@ def test_crowds_and_chains_around_the_threshold_equal_brute_force(
     spark, monkeypatch, width, threshold
 ):
     monkeypatch.setattr(minhash, "_BLOCK_DOCUMENTS", 8)
+    monkeypatch.setattr(minhash, "_TILE_SIGNATURES", 8)
     chance = random.Random(width)
     base, chain, long = prose(chance, 120), [prose(chance, 100)], prose(chance, 30_000)
     crowd = [edited(chance, base, chance.randint(0, 7)) for _ in range(90)]
