@@ -16,6 +16,7 @@ from newsmill.plans.clean import enrich, store_cleaned
 from newsmill.reports import queries as reports
 from newsmill.reports.entities import comentions
 from newsmill.sources.dumps import as_articles, read_records
+from newsmill.sources.files import DeliveredFiles
 from tests.support import article, cleaned, data_files, table, tasks_with_rows, timed, write_files
 
 # With these, some kilobytes count as much as some hundred megabytes do by default.
@@ -61,12 +62,19 @@ def test_dumps_are_timed_in_the_scan_that_parses_them(spark, tmp_path, plan_of):
     assert plan.count("FileScan") == 1 and "Exchange" not in plan and "Python" not in plan
 
 
-def test_each_dump_is_opened_by_one_reader_only(spark, tmp_path, settings):
+def test_each_dump_is_opened_by_one_reader_only(spark, tmp_path, settings, monkeypatch):
     dumps = {"a.json": "[{}]", "b.json": '[{"id": 1}]', "c.jsonl": "{}", "d.jsonl": '{"id": 1}'}
     source = write_files(tmp_path / "in", dumps)
     settings({"spark.sql.files.maxPartitionBytes": 100})
-    records = read_records(spark, source, whole_bytes=5)
-    assert records.select("source_file").rdd.getNumPartitions() == len(dumps)
+    scans = []
+
+    def recording(reader):
+        return lambda *arguments: scans.append(reader(*arguments)) or scans[-1]
+
+    for name in ("whole", "pieces"):
+        monkeypatch.setattr(DeliveredFiles, name, recording(getattr(DeliveredFiles, name)))
+    assert read_records(spark, source, whole_bytes=5).count() == len(dumps)
+    assert sum(scan.rdd.getNumPartitions() for scan in scans) == len(dumps)
 
 
 @pytest.mark.parametrize(
