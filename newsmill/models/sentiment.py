@@ -5,9 +5,9 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import HashingTF, Normalizer
+from pyspark.ml.feature import CountVectorizer, Normalizer
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsmill.functions.text import words
@@ -19,8 +19,8 @@ from newsmill.storage.scratch import materialize_measured
 # sentiment, and the L1 part gives them no weight. Chosen by cross-validation on training labels.
 _PENALTY, _L1_SHARE = 0.3, 0.7
 
-# Every word is hashed to one of so many weights, which fixes the model's size at 2 MB.
-_WEIGHTS = 1 << 18
+# Every word is hashed to one of so many slots, and each slot that occurs in training has a weight.
+_SLOTS = 1 << 18
 
 
 def rated_headlines(cleaned: DataFrame, labels: DataFrame) -> DataFrame:
@@ -45,11 +45,11 @@ class SentimentModel:
         headlines = rated.groupBy("clean_headline").agg(
             F.avg("rating").alias("label"), F.count("*").alias("ratings")
         )
-        labelled = headlines.select(words("clean_headline").alias("terms"), "label", "ratings")
-        # One neutral example without words acts as a prior, and stands in if there is no other.
-        blank = rated.sparkSession.range(1, numPartitions=1).selectExpr("array('')", "0D", "1L")
+        labelled = headlines.select(_slots().alias("slots"), "label", "ratings")
+        # One neutral example acts as a prior, and stands in if there is no other.
+        blank = rated.sparkSession.range(1, numPartitions=1).selectExpr("array('0')", "0D", "1L")
         examples, size = materialize_measured(labelled.union(blank), ratings=F.sum("ratings"))
-        hashed = HashingTF(inputCol="terms", outputCol="present", numFeatures=_WEIGHTS, binary=True)
+        used = CountVectorizer(inputCol="slots", outputCol="present", vocabSize=_SLOTS, binary=True)
         # At unit length, a pasted article weighs no more than a headline.
         unit_length = Normalizer(inputCol="present", outputCol="direction")
         regression = LinearRegression(
@@ -62,7 +62,7 @@ class SentimentModel:
             maxIter=50,
             tol=1e-4,
         )
-        return cls(Pipeline(stages=[hashed, unit_length, regression]).fit(examples))
+        return cls(Pipeline(stages=[used, unit_length, regression]).fit(examples))
 
     @classmethod
     def load(cls, path: str) -> SentimentModel:
@@ -74,10 +74,10 @@ class SentimentModel:
     def __call__(self, articles: DataFrame) -> DataFrame:
         """Add ``sentiment_score``, within [-1, 1]. Most unseen words meet a weight of 0."""
         lowest, highest = map(F.lit, SCORE_RANGE)
-        predicted = self.pipeline.transform(articles.withColumn("terms", words("clean_headline")))
+        predicted = self.pipeline.transform(articles.withColumn("slots", _slots()))
         score = F.greatest(lowest, F.least(highest, "prediction"))
         return predicted.withColumn("sentiment_score", score).drop(
-            "terms", "present", "direction", "prediction"
+            "slots", "present", "direction", "prediction"
         )
 
 
@@ -91,3 +91,10 @@ def held_out_errors(scored: DataFrame, training_mean: float) -> dict[str, float
         error(F.col("sentiment_score")).alias("model"), error(training_mean).alias("baseline")
     )
     return errors.first().asDict()
+
+
+def _slots() -> Column:
+    def slot(word: Column) -> Column:
+        return F.pmod(F.xxhash64(word), F.lit(_SLOTS)).cast("string")
+
+    return F.transform(words("clean_headline"), slot)
