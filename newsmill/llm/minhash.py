@@ -69,7 +69,9 @@ def find_near_copies(documents: DataFrame, resemblance: Resemblance = Resemblanc
     links = _confirm(crowds, suspects, resemblance)
     roots = materialize_lookup(connected_components(materialize(links.union(equal))))
 
-    visits = materialize_lookup(_visits(members, signatures, crowds, roots, resemblance))
+    residents = materialize(_residents(signatures, crowds, roots))
+    guests = materialize(_guests(members, residents, roots, resemblance))
+    visits = materialize_lookup(_visits(guests, residents))
     further = materialize(_confirm(visits, suspects, resemblance))
     rooted = _with_root(_with_root(further, roots, "doc_id", "one"), roots, "least", "other")
     if not (joining := rooted.where("one != other").select("one", "other")).isEmpty():
@@ -143,15 +145,11 @@ def _crowds(members: DataFrame, signatures: DataFrame, resemblance: Resemblance)
     ).distinct()
 
 
-def _visits(
-    members: DataFrame,
-    signatures: DataFrame,
-    crowds: DataFrame,
-    roots: DataFrame,
-    resemblance: Resemblance,
-) -> DataFrame:
-    """``block, doc_id`` such that any pair of a bucket that may join components shares a block."""
-    # A document is at home in its largest crowd, or else by itself.
+def _residents(signatures: DataFrame, crowds: DataFrame, roots: DataFrame) -> DataFrame:
+    """Add each document's ``component``, and its ``home``, ``block`` and ``standing``.
+
+    It is at home in its largest crowd, or else by itself.
+    """
     largest = crowds.groupBy("doc_id").agg(F.max(F.struct("crowd", "pivot", "block")).alias("own"))
     housed = signatures.join(largest, "doc_id", "left").selectExpr(
         *signatures.columns,
@@ -161,8 +159,13 @@ def _visits(
     )
     rooted = _with_root(_with_root(housed, roots, "doc_id", "component"), roots, "home", "of_home")
     standing = F.expr("2 * crowd + int(component = of_home)")
-    residents = materialize(rooted.withColumn("standing", standing).drop("crowd", "of_home"))
+    return rooted.withColumn("standing", standing).drop("crowd", "of_home")
 
+
+def _guests(
+    members: DataFrame, residents: DataFrame, roots: DataFrame, resemblance: Resemblance
+) -> DataFrame:
+    """``doc_id, home, n_shingles``: one visit for any pair of a bucket that may join components."""
     others = members.where("size > 2 AND doc_id != pivot")
     rooted = _with_root(_with_root(others, roots, "doc_id", "own"), roots, "pivot", "of_pivot")
     is_outside = F.expr("own != of_pivot").alias("outside")
@@ -177,8 +180,11 @@ def _visits(
     )
     find = partial(_find_guests, resemblance)
     guests = map_groups(_tiles(asking), ["bucket", "tile"], find, "doc_id bigint, home bigint")
-    guests = materialize(guests.distinct().join(residents.select("doc_id", "n_shingles"), "doc_id"))
+    return guests.distinct().join(residents.select("doc_id", "n_shingles"), "doc_id")
+
 
+def _visits(guests: DataFrame, residents: DataFrame) -> DataFrame:
+    """``block, doc_id`` such that each guest shares a block with everyone at that home."""
     hosts = residents.join(guests, "home", "semi").select(*guests.columns, F.lit(False))
     parties, asks = guests.withColumn("asks", F.lit(True)).union(hosts), F.col("asks")
     sized = with_group_totals(parties, ["home"], height=_shares(asks), width=_shares(~asks))
