@@ -88,14 +88,18 @@ def tuples(batches: Batches) -> Iterator[tuple]:
 
 
 def sum_over_partitions(rows: DataFrame, function: Callable[[Batches], np.ndarray]) -> np.ndarray:
-    """The flattened sum of one array per partition, added in a tree so that no place gets many."""
+    """The flattened sum of one array per partition with rows, or a single 0 without any.
+
+    The arrays are added in a tree, so that no place gets many of them.
+    """
 
     def serialised(batches: Batches) -> Iterator[Sequence]:
         yield [[function(batches).astype(np.float64).tobytes()]]
 
     arrays = map_partitions(rows, serialised, "numbers binary").rdd
     depth = math.ceil(math.log(max(arrays.getNumPartitions(), 2), _ARRAYS_PER_SUM))
-    return arrays.map(lambda row: np.frombuffer(row.numbers)).treeReduce(np.add, depth)
+    numbers = arrays.map(lambda row: np.frombuffer(row.numbers))
+    return numbers.treeAggregate(np.zeros(1), np.add, np.add, depth)
 
 
 @lru_cache(maxsize=1)

@@ -81,6 +81,11 @@ def test_there_may_be_nothing_to_train_on(spark):
     assert row[2:6] == (3, 0, 0, 0.0) and -math.inf < row.score < 0
 
 
+def test_a_single_document_leaves_phases_of_training_empty(spark):
+    (row,) = score_documents(documents(spark, [(1, None)]), F.lit(False)).collect()
+    assert row[2:5] == (1, 1, 1) and row.base_score == pytest.approx(math.log10(2 / 3))
+
+
 def test_the_network_beats_the_counts_on_held_out_documents(spark, corpus_folder):
     held_out = language_model_scores(spark, corpus_folder).where("held_out")
     assert held_out.selectExpr("sum(score - base_score) / sum(n_tokens)").first()[0] > 0.15
