@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from newsmill.functions.evaluation import once
 from newsmill.llm.columns import Carried, let, text_or_empty
 from newsmill.llm.text_rules import TextRules, measure_texts
 from newsmill.operators.groups import join_per_key
@@ -44,7 +45,28 @@ def remove_frequent_lines(
     columns of those names. Null is a host like any other, a null text stays null, and a null
     ``doc_id`` makes no difference.
     """
-    identity = {"doc_id": F.col("doc_id"), "content": F.xxhash64(host, F.isnull(host), "text")}
+    return _apply_losses(documents, _find_losses(documents, limits, host), limits, host)
+
+
+def judge_quality(
+    documents: DataFrame,
+    rules: TextRules = TextRules(),
+    limits: LineLimits = LineLimits(),
+    host: str = "source",
+) -> DataFrame:
+    """:func:`measure_texts`, then :func:`remove_frequent_lines`; ``kept`` if it passes both."""
+    losses = _find_losses(documents, limits, host)
+    judged = _apply_losses(measure_texts(documents, rules), losses, limits, host)
+    return judged.withColumn("kept", F.expr("NOT (base_failed OR depleted)"))
+
+
+def _identity(host: str) -> dict[str, Column]:
+    return {"doc_id": F.col("doc_id"), "content": F.xxhash64(host, F.isnull(host), "text")}
+
+
+def _find_losses(documents: DataFrame, limits: LineLimits, host: str) -> DataFrame:
+    """Per document with frequent lines: their ``numbers``, their letters and all its letters."""
+    identity = _identity(host)
     hashed = materialize(
         documents.select(
             *(value.alias(name) for name, value in identity.items()),
@@ -54,12 +76,12 @@ def remove_frequent_lines(
     )
     all_letters = F.aggregate("lines.letters", F.lit(0).cast("bigint"), lambda total, n: total + n)
     lines = (
-        hashed.select("*", F.explode(F.array(all_letters)).alias("all_letters"))
+        hashed.withColumn("all_letters", once(all_letters))
         .select(*identity, "host", "all_letters", F.inline("lines"))
         .where("line IS NOT NULL")
     )
     frequent = materialize_lookup(_frequent_lines(hashed, lines, limits))
-    losses = (
+    return materialize_lookup(
         join_per_key(lines, frequent, ["host", "line"], "semi")
         .select(*identity, "all_letters", "number", "letters")
         .distinct()
@@ -67,12 +89,16 @@ def remove_frequent_lines(
         .agg(F.collect_list("number").alias("numbers"), F.sum("letters").alias("removed_letters"))
     )
 
-    carried = Carried(documents)
+
+def _apply_losses(
+    documents: DataFrame, losses: DataFrame, limits: LineLimits, host: str
+) -> DataFrame:
+    carried, identity = Carried(documents), _identity(host)
     rows = carried.beside(**identity, text=F.col("text"))
     left = F.col("all_letters") - F.col("removed_letters")
     least = F.greatest(F.lit(limits.min_letters_left), limits.min_share_left * F.col("all_letters"))
     shortened = F.when(F.isnotnull("numbers"), let(F.split("text", "\n"), _without_numbers))
-    judged = join_per_key(rows, materialize_lookup(losses), list(identity), "left").withColumns(
+    judged = join_per_key(rows, losses, list(identity), "left").withColumns(
         {
             "text": F.coalesce(shortened, "text"),
             "removed_lines": F.coalesce(F.array_size("numbers"), F.lit(0)).cast("bigint"),
@@ -83,17 +109,6 @@ def remove_frequent_lines(
     return carried.restore(judged, "text", "removed_lines", "removed_letters", "depleted")
 
 
-def judge_quality(
-    documents: DataFrame,
-    rules: TextRules = TextRules(),
-    limits: LineLimits = LineLimits(),
-    host: str = "source",
-) -> DataFrame:
-    """:func:`measure_texts`, then :func:`remove_frequent_lines`; ``kept`` if it passes both."""
-    judged = remove_frequent_lines(measure_texts(documents, rules), limits, host)
-    return judged.withColumn("kept", F.expr("NOT (base_failed OR depleted)"))
-
-
 def _describe_line(line: Column, number: Column) -> Column:
     def described(letters: Column) -> Column:
         key = F.when(letters != "", F.xxhash64(F.lower(letters))).alias("line")

@@ -2,7 +2,7 @@ import random
 import re
 from collections import Counter
 
-from newsmill.llm.line_frequency import judge_quality
+from newsmill.llm.line_frequency import judge_quality, remove_frequent_lines
 from newsmill.llm.queries import document_quality
 from newsmill.llm.text_rules import MEASURES, measure_texts
 from tests.llm.support import ODD_TEXTS, documents, prose, with_decoys, words_of
@@ -49,7 +49,8 @@ def test_a_hosts_frequent_lines_go_and_depleted_documents_are_rejected(spark):
 
 
 def test_no_documents_give_no_verdicts(spark):
-    assert judge_quality(documents(spark, [])).count() == 0
+    nothing = documents(spark, [])
+    assert judge_quality(nothing).count() == remove_frequent_lines(nothing).count() == 0
 
 
 def test_the_corpus_is_judged_once_and_without_python(spark, corpus_folder):
