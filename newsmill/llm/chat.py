@@ -9,6 +9,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from newsmill.functions.evaluation import once
 from newsmill.llm.columns import text_or_empty
 
 ASSISTANT = "assistant"
@@ -49,8 +50,9 @@ class Template:
         return [self.begin, *self.other_marks, *(m for pair in self.marks.values() for m in pair)]
 
     def escape(self, text: Column) -> Column:
-        starts = (f"{re.escape(c[0])}(?={re.escape(c[1:])})" for c in self.controls)
-        return F.regexp_replace(text, "|".join([r"\\", *starts]), r"$0\\")
+        for string in ("\\", *self.controls):
+            text = F.replace(text, F.lit(string), F.lit(f"{string[0]}\\{string[1:]}"))
+        return text
 
     def unescape(self, text: Column) -> Column:
         return F.regexp_replace(text, r"(?s)\\(.)", "$1")
@@ -67,7 +69,9 @@ class Template:
         roles = {opening: role for role, (opening, _) in self.marks.items()}
         named = f"{re.escape(before_role)}(.*?){re.escape(before_text)}"
         closings = _any_of([after_text, *(closing for _, closing in self.marks.values())])
-        pattern = F.lit(f"(?s)({_any_of(roles)}|{named})(.*?)(?:{closings})")
+        harmless = f"[^{re.escape(''.join({control[0] for control in self.controls}))}]++"
+        content = f"((?:{harmless}|(?!{closings}).)*+)"
+        pattern = F.lit(f"(?s)({_any_of(roles)}|{named}){content}(?:{closings})")
 
         def turn(opening: Column, text: Column) -> Column:
             name = self.unescape(F.regexp_extract(opening, f"(?s){named}", 1))
@@ -99,19 +103,18 @@ def expand_replies(
     in_order = F.struct(
         F.isnull("turn"), "turn", text_or_empty("role").alias("role"), text_or_empty().alias("text")
     )
-    conversations = turns.groupBy("conv_id").agg(
-        F.sort_array(F.collect_list(in_order)).alias("turns")
-    )
+    conversations = turns.groupBy("conv_id").agg(F.collect_list(in_order).alias("turns"))
 
     def target(turn: Column, before: Column) -> Column:
         is_reply, is_last = turn["role"] == ASSISTANT, before + 1 == F.size("turns")
         fields = before.alias("before"), is_reply.alias("is_reply"), is_last.alias("is_complete")
         return F.when(is_reply | (is_last & F.lit(keep_unanswered)), F.struct(*fields))
 
-    formatted = conversations.select(
-        "conv_id",
-        F.transform("turns", lambda t: template.format_turn(t["role"], t["text"])).alias("turns"),
-        F.array_compact(F.transform("turns", target)).alias("targets"),
+    pieces = F.transform("turns", lambda turn: template.format_turn(turn["role"], turn["text"]))
+    formatted = (
+        conversations.withColumn("turns", once(F.sort_array("turns")))
+        .withColumn("targets", once(F.array_compact(F.transform("turns", target))))
+        .withColumn("turns", once(pieces))
     )
     examples = _share_long(formatted).select("conv_id", "turns", F.inline("targets"))
 
