@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import string
 from dataclasses import dataclass, field
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ ABSENT = 0
 _PREFIX_BYTES, _SUFFIX_BYTES = range(3, 10), range(4, 6)
 _PUNCTUATION = string.punctuation + "¡¿«»‘’“”„…"
 _MAX_LOG_ODDS = 30
-_MAX_STEP_WORDS, _MIN_STEPS = 20_000, 300
+_RUN_WORDS, _MIN_STEPS = 20_000, 300
 
 # So often a word is trained on without the features that only it has, to prepare for new forms.
 _TREATED_AS_NEW = 0.2
@@ -59,6 +60,12 @@ class Tokens:
         follows[self.words.bounds] = False
         return follows[:-1]
 
+    def runs(self) -> list[slice]:
+        """All words, in runs of whole texts that are short enough for the processor's cache."""
+        bounds = self.words.bounds
+        wanted = np.append(np.arange(0, bounds[-1], _RUN_WORDS), bounds[-1])
+        return [slice(*ends) for ends in pairwise(np.unique(bounds[bounds.searchsorted(wanted)]))]
+
 
 @dataclass
 class Chain:
@@ -72,10 +79,7 @@ class Chain:
         if not marked.any():
             return cls(bias=-_MAX_LOG_ODDS)
         chain = cls(bias=float(np.log(marked.mean())))
-        follows, bounds = tokens.follows(), tokens.words.bounds
-        wanted = np.append(np.arange(0, len(marked), _MAX_STEP_WORDS), len(marked))
-        cuts = np.unique(bounds[np.searchsorted(bounds, wanted)])
-        runs = [slice(start, end) for start, end in zip(cuts[:-1], cuts[1:])]
+        follows, runs = tokens.follows(), tokens.runs()
         different = tokens.features[np.unique(tokens.features[:, 0], return_index=True)[1]]
         is_private = np.bincount(different.ravel(), minlength=FEATURES) == 1
         squares, shared_squares, chance = np.ones(FEATURES), np.ones(2), np.random.default_rng(0)
@@ -103,8 +107,11 @@ class Chain:
 
     def probabilities(self, tokens: Tokens) -> np.ndarray:
         """For each word, the probability that it is marked, given its whole text."""
-        log_odds = self._log_odds(tokens.features)[tokens.words.indices]
-        return marginals(log_odds, self.coupling * tokens.follows())[0]
+        log_odds, follows = self._log_odds(tokens.features), tokens.follows()
+        indices, found = tokens.words.indices, np.empty(len(follows))
+        for run in tokens.runs():
+            found[run], _ = marginals(log_odds[indices[run]], self.coupling * follows[run])
+        return found
 
     def _log_odds(self, features: np.ndarray) -> np.ndarray:
         return self.weights[features].sum(axis=1, dtype=np.float64) + self.bias

@@ -6,7 +6,9 @@ word of every document and needs no shuffle.
 
 from __future__ import annotations
 
+import pickle
 import re
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,7 +21,7 @@ from newsmill.llm.columns import WORD, Carried, text_or_empty
 from newsmill.llm.crf import Chain, Tokens
 from newsmill.llm.shingles import Resemblance
 from newsmill.llm.word_labels import blame_words
-from newsmill.llm.workers import arrow_schema, prepare
+from newsmill.llm.workers import Batches, arrow_schema, map_partitions, prepare
 from newsmill.storage.scratch import materialize
 
 _VERDICT = "score double, spans array<struct<start: int, end: int, probability: double>>"
@@ -49,16 +51,8 @@ class ToxicityModel:
         ``labels`` has ``doc_id`` and ``spans``, a list of ``start`` and ``end`` in code points,
         which is empty for a clean document. Rows with a null in either column are left out.
         """
-        drawn = _draw(documents, labels.select("doc_id", F.col("spans").alias("label")), sample)
-        marked = []
-        for text, spans in zip(drawn["text"].to_pylist(), drawn["label"].to_pylist()):
-            inside = np.zeros(len(text), bool)
-            for span in filter(None, spans):
-                inside[span["start"] : span["end"]] = True
-            flags = inside.tobytes()
-            marked += (any(flags[word.start() : word.end()]) for word in re.finditer(WORD, text))
-        tokens, tags = Tokens.of(drawn["text"].combine_chunks()), np.array(marked, bool)
-        return cls._fit(tokens, tags, per_run(np.logical_or, tags, tokens.words.bounds))
+        marks = labels.select("doc_id", F.col("spans").alias("label"))
+        return _fit_in_a_task(cls._of_spans, _draw(documents, marks, sample))
 
     @classmethod
     def from_documents(
@@ -71,7 +65,22 @@ class ToxicityModel:
         examples of both kinds no word is toxic, and every text scores about their share.
         """
         flags = labels.select("doc_id", F.col("toxic").cast("boolean").alias("label"))
-        drawn = _draw(documents, flags, sample)
+        return _fit_in_a_task(cls._of_flags, _draw(documents, flags, sample))
+
+    @classmethod
+    def _of_spans(cls, drawn: pa.Table) -> ToxicityModel:
+        marked = []
+        for text, spans in zip(drawn["text"].to_pylist(), drawn["label"].to_pylist()):
+            inside = np.zeros(len(text), bool)
+            for span in filter(None, spans):
+                inside[span["start"] : span["end"]] = True
+            flags = inside.tobytes()
+            marked += (any(flags[word.start() : word.end()]) for word in re.finditer(WORD, text))
+        tokens, tags = Tokens.of(drawn["text"].combine_chunks()), np.array(marked, bool)
+        return cls._fit(tokens, tags, per_run(np.logical_or, tags, tokens.words.bounds))
+
+    @classmethod
+    def _of_flags(cls, drawn: pa.Table) -> ToxicityModel:
         sets = Resemblance().shingle_sets(drawn["text"].combine_chunks())
         minima = np.array([shingles[:1].sum() for shingles in sets], np.uint64)
         drawn = drawn.take(np.unique(minima, return_index=True)[1])
@@ -117,8 +126,8 @@ class ToxicityModel:
         return np.where(np.diff(bounds) > 0, scores, 0.0), spans
 
 
-def _draw(documents: DataFrame, labels: DataFrame, sample: Sample) -> pa.Table:
-    """``text`` and ``label`` of the sample. No text is fetched before its size is known."""
+def _draw(documents: DataFrame, labels: DataFrame, sample: Sample) -> DataFrame:
+    """``key``, ``text`` and ``label`` of the sample, which is chosen by keys and sizes alone."""
     lots = labels.dropna().withColumn("lot", F.xxhash64(F.lit(sample.seed), "doc_id"))
     present = lots.join(documents.select("doc_id"), "doc_id", "semi")
     first = materialize(present.orderBy("lot", "label").limit(sample.max_documents))
@@ -134,7 +143,19 @@ def _draw(documents: DataFrame, labels: DataFrame, sample: Sample) -> pa.Table:
             room -= size
             chosen.append(row)
     keys = documents.sparkSession.createDataFrame(pa.table({"key": pa.array(chosen, pa.int64())}))
-    return labelled.join(F.broadcast(keys), "key").toArrow().sort_by("key")
+    return labelled.join(F.broadcast(keys), "key")
+
+
+def _fit_in_a_task(fit: Callable[[pa.Table], ToxicityModel], drawn: DataFrame) -> ToxicityModel:
+    """Fitting takes several times the memory of the sample, which an executor has to spare."""
+    fields = arrow_schema(drawn.schema.toDDL())
+
+    def fitted(batches: Batches) -> Iterator[Sequence]:
+        table = pa.Table.from_batches((batch.cast(fields) for batch in batches), fields)
+        yield [[pickle.dumps(fit(table.sort_by("key")))]]
+
+    found = map_partitions(drawn.coalesce(1), fitted, "model binary").collect()
+    return pickle.loads(found[0].model) if found else fit(fields.empty_table())
 
 
 def _summarise(probabilities: np.ndarray, bounds: np.ndarray) -> np.ndarray:
