@@ -1,8 +1,8 @@
 """Token ids written in their final training order, as binary shards of fixed stride.
 
-The documents form one stream of ids, which is cut into sequences of equal length. A keyed
-permutation gives every sequence its slot, and each shard holds a range of slots as bare
-little-endian ids. A trainer reads the shards from front to back, and resumes at any slot by a seek.
+The documents form one stream of ids in a keyed random order, which is cut into sequences of equal
+length. A keyed permutation gives every sequence its slot, and each shard holds a range of slots as
+bare little-endian ids. A trainer reads the shards from front to back, and resumes by a seek.
 """
 
 from __future__ import annotations
@@ -22,12 +22,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsmill.llm import files
+from newsmill.llm.arrays import bounds_of, run_numbers
 from newsmill.llm.columns import text_or_empty
 from newsmill.llm.feistel import permute
 from newsmill.llm.offsets import lay_end_to_end
 from newsmill.llm.tokenizer import Tokenizer
 from newsmill.llm.workers import Batches, map_batches, map_partitions, tuples
-from newsmill.storage.scratch import materialize, materialize_measured, scratch_scope
+from newsmill.storage.scratch import materialize, materialize_lookup, scratch_scope
 
 _MANIFEST = (
     "shard bigint, file string, first_slot bigint, sequences bigint, sequence_tokens int, "
@@ -36,6 +37,7 @@ _MANIFEST = (
 
 # Ids wait for their slots in compressed runs of whole documents of about this many.
 _RUN_TOKENS = 1 << 18
+_RUN = "ranks array<bigint>, sizes array<bigint>, ids binary"
 
 
 @dataclass(frozen=True)
@@ -49,28 +51,28 @@ class Layout:
 def write_shards(
     documents: DataFrame, tokenizer: Tokenizer, path: str, layout: Layout = Layout()
 ) -> DataFrame:
-    """Write every row's ``text`` into the new folder ``path``, and return its manifest.
+    """Write every row of ``doc_id, text`` into the new folder ``path``, and return its manifest.
 
     The manifest has per ``shard`` its ``file``, ``first_slot``, ``sequences``, ``sequence_tokens``,
     ``token_bytes``, ``padding_tokens`` and ``sha256``. It is stored last, so a folder that has one
     is complete. The stream's last sequence is filled up with the end id.
 
-    Texts are encoded once and their ids shuffled once. To that end, neighbours in the input stay
-    neighbours in the stream, so the same bytes need the same key and the same input partitions.
-    A null text is its end id alone, a repeated row is written again, and no other column matters.
-    An empty table gives no shard.
+    A document's place in the stream follows from the key, its id and its text. So the same rows
+    give the same bytes, however they are ordered or partitioned. Texts are encoded once.
+
+    A null text is its end id alone. Each row is written, also a repeated one or one without an id,
+    and other columns are ignored. An empty table gives no shard.
     """
     folder = files.new_folder(documents.sparkSession, path)
-    texts = documents.select(text_or_empty().alias("text"))
-    encoded = map_batches(texts, partial(_encode_runs, tokenizer), "size bigint, ids binary")
-    keys = {"run": F.monotonically_increasing_id(), "rank": F.xxhash64("ids"), "group": F.lit(0)}
+    rank = F.xxhash64(F.lit(layout.key), F.col("doc_id").cast("bigint"), "text")
+    texts = documents.select(rank.alias("rank"), text_or_empty().alias("text"))
+    encoded = map_batches(texts, partial(_encode_runs, tokenizer), _RUN)
     with scratch_scope():
-        runs, measured = materialize_measured(encoded.withColumns(keys), tokens=F.sum("size"))
-        count = -(-(measured["tokens"] or 0) // layout.sequence_tokens)
-        placed, _ = lay_end_to_end(runs.drop("ids"))
-        located = runs.join(materialize(placed.select("run", "offset")), "run")
+        runs = materialize(encoded.withColumn("run", F.monotonically_increasing_id()))
+        offsets, tokens = _stream_offsets(runs)
+        count = -(-tokens // layout.sequence_tokens)
         fragments = map_partitions(
-            located.select("offset", "ids"),
+            runs.join(offsets, "run").select("offsets", "sizes", "ids"),
             partial(_cut_fragments, tokenizer.id_type, layout, count),
             "slot bigint, offset bigint, ids binary",
         )
@@ -96,22 +98,40 @@ def read_sequences(path: str, first_slot: int = 0) -> Iterator[np.ndarray]:
 
 def _encode_runs(tokenizer: Tokenizer, batch: pa.RecordBatch) -> Sequence:
     ids, bounds = tokenizer.encode(batch["text"])
-    starts = bounds[np.unique(bounds[:-1] // _RUN_TOKENS, return_index=True)[1]]
-    runs = np.split(ids.astype(tokenizer.id_type), starts[1:])
-    return [len(run) for run in runs], [zstandard.compress(run.tobytes()) for run in runs]
+    cuts = np.flatnonzero(np.diff(bounds[:-1] // _RUN_TOKENS)) + 1
+    runs = np.split(ids.astype(tokenizer.id_type), bounds[cuts])
+    return (
+        np.split(batch["rank"].to_numpy(), cuts),
+        np.split(np.diff(bounds), cuts),
+        [zstandard.compress(run.tobytes()) for run in runs],
+    )
+
+
+def _stream_offsets(runs: DataFrame) -> tuple[DataFrame, int]:
+    """Per ``run``, the ``offsets`` of its documents in the stream; and the length of the stream."""
+    each = runs.select("run", F.posexplode(F.arrays_zip("ranks", "sizes")).alias("number", "own"))
+    placed, totals = lay_end_to_end(
+        each.selectExpr("run", "number", "0 AS group", "own.ranks AS rank", "own.sizes AS size")
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("number", "offset")))
+    offsets = placed.groupBy("run").agg(in_order["offset"].alias("offsets"))
+    return materialize_lookup(offsets), totals.agg(F.sum("size")).first()[0] or 0
 
 
 def _cut_fragments(
     id_type: np.dtype, layout: Layout, count: int, batches: Batches
 ) -> Iterator[Sequence]:
-    """Cut each run where sequences begin. Only its first and last fragment can be partial."""
+    """Cut each run into its documents, and these where sequences begin."""
     length, compressor = layout.sequence_tokens, zstandard.ZstdCompressor(level=1)
-    for offset, compressed in tuples(batches):
-        ids = np.frombuffer(zstandard.decompress(compressed), id_type)
-        sequences = np.arange(offset // length, (offset + len(ids) - 1) // length + 1)
-        offsets = np.maximum(sequences * length, offset)
-        parts = (part.tobytes() for part in np.split(ids, offsets[1:] - offset))
-        yield permute(sequences, count, layout.key), offsets, list(map(compressor.compress, parts))
+    for offsets, sizes, compressed in tuples(batches):
+        ids, begins = np.frombuffer(zstandard.decompress(compressed), id_type), np.array(offsets)
+        firsts = bounds_of((begins + sizes - 1) // length - begins // length + 1)
+        owners = run_numbers(firsts)
+        sequences = begins[owners] // length + np.arange(len(owners)) - firsts[owners]
+        in_stream = np.maximum(sequences * length, begins[owners])
+        in_run = bounds_of(sizes)[owners] + in_stream - begins[owners]
+        parts = [compressor.compress(part.tobytes()) for part in np.split(ids, in_run[1:])]
+        yield permute(sequences, count, layout.key), in_stream, parts
 
 
 def _write(

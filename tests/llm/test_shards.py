@@ -46,6 +46,21 @@ def test_the_shards_hold_every_document_and_can_be_resumed(spark, tmp_path, end_
         write_shards(table, words, folder, layout)
 
 
+def test_the_bytes_depend_on_the_rows_and_the_key_alone(spark, tmp_path):
+    chance, words = random.Random(2), presets.word_tokenizer(spark)
+    rows = [(n % 50, prose(chance, n)) for n in range(200)] + [(None, None), (7, "again")] * 3
+    # So long that the documents after it in a batch begin another run.
+    rows.insert(30, (200, prose(chance, 500) * 300))
+
+    def digests(name, table, key):
+        manifest = write_shards(table, words, str(tmp_path / name), Layout(512, 200, key))
+        return [shard.sha256 for shard in manifest.orderBy("shard").collect()]
+
+    expected = digests("first", documents(spark, rows), "a")
+    assert digests("rearranged", documents(spark, rows[::-1]).repartition(7), "a") == expected
+    assert not set(digests("rekeyed", documents(spark, rows), "b")) & set(expected)
+
+
 def test_no_documents_give_no_shards(spark, tmp_path):
     manifest = write_shards(documents(spark, []), presets.word_tokenizer(spark), str(tmp_path))
     assert manifest.count() == 0 and not list(read_sequences(str(tmp_path)))
