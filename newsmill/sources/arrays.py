@@ -15,6 +15,7 @@ from newsmill.functions.evaluation import once
 from newsmill.functions.json_values import parse_array
 from newsmill.sources.files import DeliveredFiles
 from newsmill.sources.pieces import SPLIT, along_file, along_split, join_pieces, sum_before
+from newsmill.storage.scratch import materialize
 
 
 def read_array_parts(files: DeliveredFiles, which: Column, verbatim: Sequence[str]) -> DataFrame:
@@ -31,9 +32,11 @@ def read_array_parts(files: DeliveredFiles, which: Column, verbatim: Sequence[st
     bracketed = F.concat(opened, F.lit("]"))
     closed = F.when(is_blank & ~is_last, "[]").when(is_last & ~is_first, bracketed)
     own = F.slice("parsed", 1, F.size("parsed") - (~is_last).cast("int"))
+    parts = _cut_at_records(files.pieces(which, "{"))
+    # A brace at the very end begins one more part, which belongs to neither form.
+    unclosed = files.summarise(parts).where("ends_in_separator").select("source_file")
     return (
-        _cut_at_records(files.pieces(which, "{"))
-        .withColumn("parsed", once(parse_array(completed, verbatim)))
+        parts.withColumn("parsed", once(parse_array(completed, verbatim)))
         .where(~(is_blank & is_last))
         .select(
             "source_file",
@@ -41,6 +44,7 @@ def read_array_parts(files: DeliveredFiles, which: Column, verbatim: Sequence[st
             own.alias("in_array"),
             once(parse_array(closed, verbatim)).alias("in_object"),
         )
+        .unionByName(materialize(unclosed), allowMissingColumns=True)
     )
 
 

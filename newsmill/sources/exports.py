@@ -44,7 +44,7 @@ def read_exports(
     large = is_larger_than(whole_bytes)
     exports = files.whole(~large).select("source_file", "body")
     if files.has(large):
-        exports = exports.union(_one_export_per_record(files.pieces(large, "\n")))
+        exports = exports.union(_one_export_per_record(files, large))
     records = split_exports(exports).where("fields IS NOT NULL")
     return records.select("source_file", *(field(name).alias(name) for name in EXPORT_COLUMNS))
 
@@ -92,7 +92,7 @@ def _read_uniform(files: DeliveredFiles) -> DataFrame:
     )
 
 
-def _one_export_per_record(lines: DataFrame) -> DataFrame:
+def _one_export_per_record(files: DeliveredFiles, which: Column) -> DataFrame:
     """``source_file`` and a ``body`` of its header and one record, from the lines of large files.
 
     The grammar tells whether a line ends within quotes, both if it began outside and if it began
@@ -103,17 +103,19 @@ def _one_export_per_record(lines: DataFrame) -> DataFrame:
         "from_outside": piece.rlike(_ENDS_IN_QUOTES),
         "from_inside": F.concat(F.lit('"'), piece).rlike(_ENDS_IN_QUOTES),
     }
-    chained = _chain(lines.withColumns(endings), along_split())
+    chained = _chain(files.pieces(which, "\n").withColumns(endings), along_split())
     splits = chained.groupBy(*SPLIT).agg(*(F.max_by(end, "number").alias(end) for end in endings))
     starts = _chain(splits, along_file()).select(
         *SPLIT, F.lag("from_outside", default=False).over(along_file()).alias("starts_inside")
     )
     ends_inside = F.expr("if(starts_inside, from_inside, from_outside)")
     begins = ~F.coalesce(F.lag(ends_inside).over(along_split()), "starts_inside")
-    records = join_pieces(chained.join(starts, SPLIT), begins, "\n").where(~text.isin("", "\r"))
-    headers = records.groupBy("source_file").agg(F.min(F.struct("place", "text")).alias("header"))
-    body = F.format_string("%s\n%s\n", "header.text", text).alias("body")
-    headed = records.join(materialize(headers), "source_file")
+    parts, is_record = join_pieces(chained.join(starts, SPLIT), begins, "\n"), ~text.isin("", "\r")
+    header = F.min(F.when(is_record, F.struct("place", "text"))).alias("header")
+    headers = files.summarise(parts, header)
+    line_end = F.expr(r"if(is_last AND NOT ends_in_separator, '', '\n')")
+    body = F.format_string("%s\n%s%s", "header.text", text, line_end).alias("body")
+    headed = parts.where(is_record).join(materialize(headers), "source_file")
     return headed.where("place != header.place").select("source_file", body)
 
 

@@ -61,6 +61,22 @@ class DeliveredFiles:
             "value AS piece",
         )
 
+    def summarise(self, parts: DataFrame, *totals: Column) -> DataFrame:
+        """Per ``source_file``, the ``totals`` of its parts and whether it ``ends_in_separator``.
+
+        ``parts`` holds all ``text`` of the files, cut at a separator of one byte. The pieces do not
+        show a last separator, but the file's size does. For a compressed file the answer is null.
+        """
+        read = F.sum(F.octet_length("text") + 1).alias("read")
+        adds_up = (F.col("size") - F.col("read")).isin(0, len(_BYTE_ORDER_MARK.encode()))
+        return (
+            parts.groupBy("source_file")
+            .agg(read, *totals)
+            .join(self._listed.select("source_file", "size"), "source_file")
+            .withColumn("ends_in_separator", F.when(~_is_compressed(), adds_up))
+            .drop("read", "size")
+        )
+
     def read(self, reader: str, **options: str | bool) -> DataFrame:
         """The files as one of Spark's readers gives them."""
         return self.spark.read.load(self._path, reader, **self._options, **options)

@@ -69,6 +69,15 @@ def test_stray_quotes_are_read_as_python_reads_them_at_any_file_size(spark, tmp_
         assert bag(read_exports(spark, source, whole_bytes=whole_bytes), "title", "id") == expected
 
 
+def test_a_file_that_is_cut_off_within_quotes_reads_alike_at_any_size(spark, tmp_path):
+    # Made-up exports, cut off on purpose.
+    bodies = [f'{mark}title\nwhole\n"cut\né{end}' for mark in ("", "\ufeff") for end in ("", "\n")]
+    source = write_files(tmp_path / "in", {f"{n}.csv": body for n, body in enumerate(bodies)})
+    for whole_bytes in (0, 1 << 20):
+        titles = bag(read_exports(spark, source, whole_bytes=whole_bytes), "title")
+        assert titles == {("whole",): 4, ("cut\né",): 2, ("cut\né\n",): 2}
+
+
 def test_a_very_long_quoted_field_is_read_whole(spark, tmp_path):
     title = 'a "b",\n' * 200_000
     source = write_files(tmp_path / "in", {"a.csv": 'title\n"' + title.replace('"', '""') + '"'})

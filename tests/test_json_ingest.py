@@ -301,3 +301,12 @@ def test_a_trial_on_the_corpus_takes_a_hundred_of_its_records(spark, corpus_fold
     sample = bag(ingest_trial_sample(spark, corpus_folder))
     assert sample.total() == 100
     assert sample <= Counter(connect(corpus_folder).sql(RECORDS_OF_TIMED_FILES).fetchall())
+
+
+def test_a_brace_after_an_array_spoils_the_dump_at_any_size(spark, tmp_path):
+    # Made-up dumps, the first corrupted on purpose.
+    dumps = {"a.json": '[{"id": 1}, {"id": 2}]{', "b.json": '[{"id": 3}]'}
+    source = write_files(tmp_path / "in", dumps)
+    for whole_bytes in (0, 1 << 20):
+        records = read_records(spark, source, whole_bytes=whole_bytes)
+        assert bag(records.selectExpr("int(record.id)")) == {(None,): 1, (3,): 1}
