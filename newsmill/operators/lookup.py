@@ -19,12 +19,16 @@ class Lookup:
     Exploding texts, joining the words and regrouping them shuffles the whole corpus. A table that
     is measured to be small is therefore sent along with the plan and consulted in place. A larger
     one is joined, once per different text. Both ways give the same rows.
+
+    ``fingerprint`` is a short text that changes whenever the entries do.
     """
 
     def __init__(self, entries: DataFrame, max_inline_bytes: int = MAX_INLINE_BYTES) -> None:
         self._entries = entries.toDF("key", "value").where("key IS NOT NULL")
         encoded = self._entries.selectExpr("crc32(key) AS hash", "to_json(map(key, value)) AS json")
-        size = encoded.selectExpr("coalesce(sum(octet_length(json)), 0)").first()[0]
+        size, self.fingerprint = encoded.selectExpr(
+            "coalesce(sum(octet_length(json)), 0)", "hex(coalesce(bit_xor(xxhash64(json)), 0))"
+        ).first()
         self.is_inline = size <= max_inline_bytes
         if self.is_inline:
             self._inline(encoded.collect())

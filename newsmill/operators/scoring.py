@@ -39,8 +39,12 @@ def python_scorer(score: Callable[[str], float | None]) -> Scorer:
 
 
 def scorer_name(scorer: Scorer) -> str:
-    """What tells one kind of scorer from another in later runs: its function's or class's name."""
-    return getattr(scorer, "__qualname__", type(scorer).__qualname__)
+    """What tells one scorer from another in later runs.
+
+    That is its function's or class's name, and its ``version`` if it has such an attribute.
+    """
+    name = getattr(scorer, "__qualname__", type(scorer).__qualname__)
+    return f"{name} {scorer.version}" if hasattr(scorer, "version") else name
 
 
 def score_articles(articles: DataFrame, scorer: Scorer) -> DataFrame:
@@ -60,8 +64,10 @@ class Lexicon:
 
     def __init__(self, entries: DataFrame, max_inline_bytes: int = MAX_INLINE_BYTES) -> None:
         self.entries = entries
-        by_language = F.map_from_entries(F.collect_set(F.struct("language", "weight")))
+        weights = F.collect_set(F.struct("language", "weight"))
+        by_language = F.map_from_entries(F.sort_array(weights))
         self._tokens = Lookup(entries.groupBy("token").agg(by_language), max_inline_bytes)
+        self.version = self._tokens.fingerprint
 
     def __call__(self, articles: DataFrame) -> DataFrame:
         """Add ``matched_words`` and ``sentiment_score``, their mean weight or 0 without any.

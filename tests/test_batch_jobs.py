@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from newsmill.operators.scoring import column_scorer, python_scorer
+from newsmill.operators.scoring import Lexicon, column_scorer, python_scorer
 from newsmill.periods import Month, MonthRange, Quarter
 from newsmill.plans import backfill
 from newsmill.plans.backfill import Backfill
@@ -253,6 +253,19 @@ def test_catching_up_cleans_as_before_and_refuses_another_scorer(spark, lake):
     assert bag(lake.cleaned.read(), "clean_headline", "sentiment_score") == {("हिन्दी", 1.0): 2}
 
 
+def test_catching_up_refuses_a_lexicon_with_other_weights(spark, lake):
+    def lexicon(*entries):
+        return Lexicon(table(spark, "sentiment_lexicon", list(entries)))
+
+    entries = ("en", "gift", 0.5), ("de", "gift", -0.5)
+    land(lake.raw, timed(spark, article(1)))
+    clean_months(lake, scorer=lexicon(*entries))
+    land(lake.raw, timed(spark, article(2, "2020-08-01")))
+    with pytest.raises(OtherScorer):
+        catch_up(lake, lexicon(("en", "gift", 0.25), entries[1]))
+    assert catch_up(lake, lexicon(*entries[::-1], *entries)).months == [Month(2020, 8)]
+
+
 def test_a_stopped_purge_is_completed_and_leaves_other_periods_alone(spark, lake):
     withdrawn = [article(n, source_name="Gone") for n in (1, None)] + [article(1, "2020-10-01")]
     staying = [article(2), article(None), article(3, "2021-01-01")]
