@@ -67,8 +67,10 @@ def write_shards(
     rank = F.xxhash64(F.lit(layout.key), F.col("doc_id").cast("bigint"), "text")
     texts = documents.select(rank.alias("rank"), text_or_empty().alias("text"))
     encoded = map_batches(texts, partial(_encode_runs, tokenizer), _RUN)
+    # The one group is stored, since Spark turns a join on a constant into a nested loop.
+    keys = {"run": F.monotonically_increasing_id(), "group": F.lit(0)}
     with scratch_scope():
-        runs = materialize(encoded.withColumn("run", F.monotonically_increasing_id()))
+        runs = materialize(encoded.withColumns(keys))
         offsets, tokens = _stream_offsets(runs)
         count = -(-tokens // layout.sequence_tokens)
         fragments = map_partitions(
@@ -109,9 +111,10 @@ def _encode_runs(tokenizer: Tokenizer, batch: pa.RecordBatch) -> Sequence:
 
 def _stream_offsets(runs: DataFrame) -> tuple[DataFrame, int]:
     """Per ``run``, the ``offsets`` of its documents in the stream; and the length of the stream."""
-    each = runs.select("run", F.posexplode(F.arrays_zip("ranks", "sizes")).alias("number", "own"))
+    numbered = F.posexplode(F.arrays_zip("ranks", "sizes")).alias("number", "own")
+    each = runs.select("run", "group", numbered)
     placed, totals = lay_end_to_end(
-        each.selectExpr("run", "number", "0 AS group", "own.ranks AS rank", "own.sizes AS size")
+        each.selectExpr("run", "number", "group", "own.ranks AS rank", "own.sizes AS size")
     )
     in_order = F.sort_array(F.collect_list(F.struct("number", "offset")))
     offsets = placed.groupBy("run").agg(in_order["offset"].alias("offsets"))
