@@ -68,6 +68,11 @@ class SentimentModel:
     def load(cls, path: str) -> SentimentModel:
         return cls(PipelineModel.load(path))
 
+    @property
+    def version(self) -> str:
+        """Differs from one training to the next, and stays when the model is saved and loaded."""
+        return self.pipeline.uid
+
     def save(self, path: str) -> None:
         self.pipeline.save(path)
 

@@ -53,6 +53,13 @@ def test_a_saved_sentiment_model_scores_the_whole_zone(spark, corpus):
     assert pstdev(scores[key] for key in scores.keys() - {row.article_id for row in labels}) > 0.2
 
 
+def test_a_sentiment_model_is_known_again_after_loading(spark, tmp_path):
+    rated = cleaned(spark, article()).withColumn("rating", F.lit(0.5))
+    model, retrained = SentimentModel.train(rated), SentimentModel.train(rated)
+    model.save(f"{tmp_path}/model")
+    assert SentimentModel.load(f"{tmp_path}/model").version == model.version != retrained.version
+
+
 def test_models_without_any_example_still_give_every_headline_a_value(spark, stop_words):
     nothing, one = cleaned(spark).withColumn("rating", F.lit(0.0)), cleaned(spark, article())
     assert SentimentModel.train(nothing)(one).first().sentiment_score == 0
