@@ -117,8 +117,7 @@ def _ingest_csv(spark: SparkSession, given: Namespace) -> None:
 @command("ingest-new", SOURCE, TARGET, LAYOUT)
 def _ingest_new(spark: SparkSession, given: Namespace) -> None:
     """Append the dumps that were not loaded before, skipping those sent again."""
-    dumps = offered_dumps(spark, given.source, given.layout)
-    DumpLedger(raw_zone(spark, given.target)).ingest(dumps)
+    DumpLedger(raw_zone(spark, given.target)).ingest_files(given.source, given.layout)
 
 
 @command(

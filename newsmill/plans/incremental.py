@@ -3,25 +3,34 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsmill.operators.cleaning import raw_rows
 from newsmill.operators.groups import join_per_key
-from newsmill.sources.dumps import MAX_BROADCAST_BYTES, as_articles, layout_of, split_records
-from newsmill.sources.files import DeliveredFiles
+from newsmill.sources.digests import digest_of_body, digests_of_files
+from newsmill.sources.dumps import (
+    MAX_BROADCAST_BYTES,
+    as_articles,
+    layout_of,
+    read_in_pieces,
+    split_records,
+)
+from newsmill.sources.files import WHOLE_FILE_BYTES, DeliveredFiles, is_larger_than
 from newsmill.storage.locations import OwnFolder
-from newsmill.storage.scratch import materialize_measured
+from newsmill.storage.scratch import materialize_lookup, materialize_measured
 from newsmill.storage.tables import PartitionedTable
 
 log = logging.getLogger(__name__)
 
+_FileFilter = Callable[[DataFrame], DataFrame]
+
 
 def offered_dumps(spark: SparkSession, source: str, layout: str = "auto") -> DataFrame:
     """The files under a wildcard in the form that :meth:`DumpLedger.ingest` takes."""
-    files = DeliveredFiles(spark, source).whole().withColumnRenamed("source_file", "file_id")
-    return files.withColumn("layout", layout_of(F.col("file_id"), layout))
+    return _as_dumps(DeliveredFiles(spark, source).whole(), layout)
 
 
 class DumpLedger:
@@ -51,6 +60,27 @@ class DumpLedger:
         ``dumps`` has ``file_id``, ``delivered_at``, ``layout`` and ``body``. Of files with equal
         bodies only the first is loaded: by run, then delivery time, then ``file_id``.
         """
+        return self._run(dumps, lambda recent, keep: _hashed_records(keep(dumps.where(recent))))
+
+    def ingest_files(
+        self, source: str, layout: str = "auto", whole_bytes: int = WHOLE_FILE_BYTES
+    ) -> int:
+        """:meth:`ingest` the files under a wildcard. Tasks share one of over ``whole_bytes``."""
+        files, large = DeliveredFiles(self.raw.spark, source), is_larger_than(whole_bytes)
+
+        def read(recent: Column, keep: _FileFilter) -> DataFrame:
+            records = _hashed_records(keep(_as_dumps(files.whole(recent & ~large), layout)))
+            if not files.has(shared := recent & large):
+                return records
+            named = digests_of_files(files, shared).withColumn("file_id", F.col("source_file"))
+            digests = materialize_lookup(keep(named))
+            pieced = read_in_pieces(files, shared, layout).join(digests, "source_file")
+            return records.unionByName(pieced).unionByName(digests, allowMissingColumns=True)
+
+        return self._run(_as_dumps(files.listed, layout), read)
+
+    def _run(self, dumps: DataFrame, read: Callable[[Column, _FileFilter], DataFrame]) -> int:
+        """``read`` gives the hashed records of the files that meet a condition and a filter."""
         runs = self.runs()
         added = self._load(runs[-1]) if runs else 0
         earlier = self.entries(runs) if runs else None
@@ -69,11 +99,14 @@ class DumpLedger:
         # This filter reaches the scan, so older bodies are not read. A body is never shuffled: if
         # the new ids are too many to broadcast, handled files among the rest are staged too.
         since = F.timestamp_micros(F.lit(found["since"]).cast("bigint"))
-        recent = dumps.where(F.col("delivered_at") >= since)
-        if found["id_bytes"] <= MAX_BROADCAST_BYTES:
-            recent = recent.join(F.broadcast(unseen), "file_id", "left_semi")
+
+        def only_unseen(files: DataFrame) -> DataFrame:
+            is_small = found["id_bytes"] <= MAX_BROADCAST_BYTES
+            return files.join(F.broadcast(unseen), "file_id", "left_semi") if is_small else files
+
+        records = read(F.col("delivered_at") >= since, only_unseen)
         run, staging = max(runs, default=0) + 1, OwnFolder(self._folder, "staged")
-        self._parse(recent).write.parquet(staging.path, mode="append")
+        self._staged_rows(records).write.parquet(staging.path, mode="append")
         entries = _new_entries(self.raw.spark.read.parquet(staging.path), unseen, earlier, run)
         entries.write.parquet(self._path_of(run), mode="overwrite")
         (self._folder / f"{run}.complete").create_text(staging.name)
@@ -84,12 +117,10 @@ class DumpLedger:
     def _path_of(self, run: int) -> str:
         return f"{self._folder}/run-{run}"
 
-    def _parse(self, dumps: DataFrame) -> DataFrame:
+    def _staged_rows(self, records: DataFrame) -> DataFrame:
         """At least one row per file, with its ``digest`` and a timed ``article`` or null."""
-        hashed = dumps.withColumns({"digest": F.sha2("body", 256), "source_file": F.col("file_id")})
-        records = as_articles(split_records(hashed, keep_empty=True))
         article = F.when(F.isnotnull("published_ts"), F.struct(*self.raw.columns))
-        rows = raw_rows(records, origin="json", also=("file_id", "digest"))
+        rows = raw_rows(as_articles(records), origin="json", also=("file_id", "digest"))
         return rows.select("file_id", "digest", article.alias("article"))
 
     def _load(self, run: int) -> int:
@@ -107,6 +138,16 @@ class DumpLedger:
         return written.total
 
 
+def _as_dumps(files: DataFrame, layout: str) -> DataFrame:
+    named = files.withColumnRenamed("source_file", "file_id")
+    return named.withColumn("layout", layout_of(F.col("file_id"), layout))
+
+
+def _hashed_records(dumps: DataFrame) -> DataFrame:
+    added = {"digest": digest_of_body(F.col("body")), "source_file": F.col("file_id")}
+    return split_records(dumps.withColumns(added), keep_empty=True).drop("delivered_at")
+
+
 def _new_entries(
     staged: DataFrame, unseen: DataFrame, earlier: DataFrame | None, run: int
 ) -> DataFrame:

@@ -34,7 +34,7 @@ def read_array_parts(files: DeliveredFiles, which: Column, verbatim: Sequence[st
     own = F.slice("parsed", 1, F.size("parsed") - (~is_last).cast("int"))
     parts = _cut_at_records(files.pieces(which, "{"))
     # A brace at the very end begins one more part, which belongs to neither form.
-    unclosed = files.summarise(parts).where("ends_in_separator").select("source_file")
+    unclosed = files.summarise(parts, F.octet_length(text)).where("ends_in_separator")
     return (
         parts.withColumn("parsed", once(parse_array(completed, verbatim)))
         .where(~(is_blank & is_last))
@@ -44,7 +44,7 @@ def read_array_parts(files: DeliveredFiles, which: Column, verbatim: Sequence[st
             own.alias("in_array"),
             once(parse_array(closed, verbatim)).alias("in_object"),
         )
-        .unionByName(materialize(unclosed), allowMissingColumns=True)
+        .unionByName(materialize(unclosed.select("source_file")), allowMissingColumns=True)
     )
 
 

@@ -73,19 +73,29 @@ def read_records(
     tasks and never held in memory, so finding its time field takes a pass of its own. A caller who
     knows the ``time_field`` of all files saves that pass over those of lines.
     """
-    files, layouts = DeliveredFiles(spark, source), layout_of(F.col("source_file"), layout)
-    large = is_larger_than(whole_bytes)
-    records = split_records(files.whole(~large).withColumn("layout", layouts)).drop("delivered_at")
+    files, large = DeliveredFiles(spark, source), is_larger_than(whole_bytes)
+    dumps = files.whole(~large).withColumn("layout", layout_of(F.col("source_file"), layout))
+    records = split_records(dumps).drop("delivered_at")
     if files.has(large):
-        lines = _read_lines(files, large & (layouts == "lines"))
-        if time_field is None:
-            lines = _with_per_file(lines, time_field=_time_field_among(F.col("record")))
-        records = records.unionByName(lines, allowMissingColumns=True)
-        if files.has(others := large & (layouts != "lines")):
-            records = records.unionByName(_read_arrays(files, others, layout == "documents"))
+        shared = read_in_pieces(files, large, layout, find_time_field=time_field is None)
+        records = records.unionByName(shared, allowMissingColumns=True)
     return records if time_field is None else records.withColumn("time_field", F.lit(time_field))
 
 
+def read_in_pieces(
+    files: DeliveredFiles, which: Column, layout: str, find_time_field: bool = True
+) -> DataFrame:
+    """:func:`read_records` for files that are each shared between tasks."""
+    has_lines = layout_of(F.col("source_file"), layout) == "lines"
+    records = _read_lines(files, which & has_lines)
+    if find_time_field:
+        records = _with_per_file(records, time_field=_time_field_among(F.col("record")))
+    if files.has(others := which & ~has_lines):
+        arrays = _read_arrays(files, others, layout == "documents")
+        records = records.unionByName(arrays, allowMissingColumns=True)
+    return records
+
+
 def split_records(
     dumps: DataFrame, verbatim: Sequence[str] = VERBATIM_FIELDS, keep_empty: bool = False
 ) -> DataFrame:

@@ -112,7 +112,7 @@ def _one_export_per_record(files: DeliveredFiles, which: Column) -> DataFrame:
     begins = ~F.coalesce(F.lag(ends_inside).over(along_split()), "starts_inside")
     parts, is_record = join_pieces(chained.join(starts, SPLIT), begins, "\n"), ~text.isin("", "\r")
     header = F.min(F.when(is_record, F.struct("place", "text"))).alias("header")
-    headers = files.summarise(parts, header)
+    headers = files.summarise(parts, F.octet_length(text), header)
     line_end = F.expr(r"if(is_last AND NOT ends_in_separator, '', '\n')")
     body = F.format_string("%s\n%s%s", "header.text", text, line_end).alias("body")
     headed = parts.where(is_record).join(materialize(headers), "source_file")

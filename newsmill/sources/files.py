@@ -31,17 +31,17 @@ class DeliveredFiles:
             self._path, self._options = split_wildcard(source)
         else:
             self._path, self._options = [re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", p) for p in source], {}
-        self._listed = self._scan("binaryFile")
+        self.listed = self._scan("binaryFile")
 
     def has(self, which: Column) -> bool:
-        return not self._listed.where(which).isEmpty()
+        return not self.listed.where(which).isEmpty()
 
     def whole(self, which: Column | None = None) -> DataFrame:
         """One row per file: ``source_file``, ``delivered_at`` and its whole ``body``."""
         which = F.lit(True) if which is None else which
         described = ("source_file", "delivered_at")
         # The binary reader opens a file several times as fast, but cannot decompress it.
-        files = self._listed.where(which & ~_is_compressed()).select(*described, _body("content"))
+        files = self.listed.where(which & ~_is_compressed()).select(*described, _body("content"))
         if self.has(which & _is_compressed()):
             packed = self._scan("text", wholetext="true").where(which & _is_compressed())
             files = files.union(packed.select(*described, _body("value")))
@@ -61,18 +61,19 @@ class DeliveredFiles:
             "value AS piece",
         )
 
-    def summarise(self, parts: DataFrame, *totals: Column) -> DataFrame:
+    def summarise(self, parts: DataFrame, length: Column, *totals: Column) -> DataFrame:
         """Per ``source_file``, the ``totals`` of its parts and whether it ``ends_in_separator``.
 
-        ``parts`` holds all ``text`` of the files, cut at a separator of one byte. The pieces do not
-        show a last separator, but the file's size does. For a compressed file the answer is null.
+        ``parts`` are all of the files, cut at a separator of one byte, and ``length`` is a part's
+        bytes. The pieces do not show a last separator, but the file's size does. For a compressed
+        file the answer is null.
         """
-        read = F.sum(F.octet_length("text") + 1).alias("read")
+        read = F.sum(length + 1).alias("read")
         adds_up = (F.col("size") - F.col("read")).isin(0, len(_BYTE_ORDER_MARK.encode()))
         return (
             parts.groupBy("source_file")
             .agg(read, *totals)
-            .join(self._listed.select("source_file", "size"), "source_file")
+            .join(self.listed.select("source_file", "size"), "source_file")
             .withColumn("ends_in_separator", F.when(~_is_compressed(), adds_up))
             .drop("read", "size")
         )

@@ -184,6 +184,20 @@ def test_a_stopped_incremental_run_is_finished_whatever_is_offered_next(spark, l
     assert sum(values(DumpLedger(lake.raw).entries(), "rows_written")) == 3
 
 
+def test_a_dump_is_known_again_when_many_tasks_share_it(lake, tmp_path, settings):
+    sent, ledger = dump(*["2020-07-01"] * 20), DumpLedger(lake.raw)
+    assert ledger.ingest_files(write_files(tmp_path / "in", {"a.json": sent})) == 20
+    # Made up: the same again, its records in another order, as lines, and corrupted at its end.
+    reordered, lines = json.dumps(json.loads(sent)[::-1]), sent[1:-1].replace("}, ", "}\n")
+    later = {"b.json": sent, "c.json": reordered, "d.jsonl": lines, "e.json": sent + "{"}
+    settings({"spark.sql.files.maxPartitionBytes": 300})
+    assert ledger.ingest_files(write_files(tmp_path / "in", later), whole_bytes=0) == 40
+    entries = ledger.entries().orderBy("file_id").collect()
+    assert [entry.rows_written for entry in entries] == [20, 0, 20, 20, 0]
+    assert [entry.duplicate_of for entry in entries] == [None, entries[0].file_id, None, None, None]
+    assert ledger.ingest_files(str(tmp_path / "in"), whole_bytes=0) == 0
+
+
 VERSIONS = (
     article(1, "2020-09-01", collected_at="unknown", title="Undated"),
     article(1, "2020-08-01", collected_at="2020-08-02", title=None),
