@@ -21,7 +21,7 @@ from newsmill.llm.columns import WORD, Carried, text_or_empty
 from newsmill.llm.crf import Chain, Tokens
 from newsmill.llm.shingles import Resemblance
 from newsmill.llm.word_labels import blame_words
-from newsmill.llm.workers import Batches, arrow_schema, map_partitions, prepare
+from newsmill.llm.workers import Batches, arrow_schema, map_partitions, prepare, release_memory
 from newsmill.storage.scratch import materialize
 
 _VERDICT = "score double, spans array<struct<start: int, end: int, probability: double>>"
@@ -106,7 +106,9 @@ class ToxicityModel:
         fields = arrow_schema(_VERDICT)
 
         def judge(texts: pa.Array) -> pa.Array:
-            return pa.record_batch(list(model.value.judge(texts)), schema=fields).to_struct_array()
+            verdicts = pa.record_batch(list(model.value.judge(texts)), schema=fields)
+            release_memory()
+            return verdicts.to_struct_array()
 
         # Unless it is marked so, a filter on the score makes Spark run the function twice.
         verdict = F.arrow_udf(judge, _VERDICT).asNondeterministic()
