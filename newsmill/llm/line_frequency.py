@@ -25,11 +25,14 @@ class LineLimits:
     """When a line is too frequent, and when too little of a document is left."""
 
     max_documents: int = 5
+    """A line goes if it is in more documents of a host than this, however large the host is."""
     max_share: float = 0.01
-    """A line goes if it is in more than ``max_documents`` and more than this share of a host's."""
+    """A line in more than this share of a host's documents is *widespread*."""
     min_letters_left: int = 50
     min_share_left: float = 0.25
     """A document that lost lines is depleted if it keeps fewer letters than either of these."""
+    max_short_letters: int = 12
+    """A word or two recur by chance on a large host, so such a line goes only if widespread."""
 
 
 def remove_frequent_lines(
@@ -41,6 +44,9 @@ def remove_frequent_lines(
     A line without any always stays. Exact copies, repeated rows included, count as one document, so
     that copying a text does not turn it into boilerplate.
 
+    A longer line may be the text of a group of near copies, so the longest document that holds it
+    keeps it. Even that one loses its widespread lines, unless it would be depleted by its losses.
+
     Every row is returned, with ``removed_lines``, ``removed_letters`` and ``depleted`` in place of
     columns of those names. Null is a host like any other, a null text stays null, and a null
     ``doc_id`` makes no difference.
@@ -81,12 +87,27 @@ def _find_losses(documents: DataFrame, limits: LineLimits, host: str) -> DataFra
         .where("line IS NOT NULL")
     )
     frequent = materialize_lookup(_frequent_lines(hashed, lines, limits))
+    longest = F.max(F.struct("all_letters", "content"))["content"].alias("longest")
+    held = join_per_key(lines, frequent, ["host", "line"])
+    frequent = materialize_lookup(held.groupBy(*frequent.columns).agg(longest))
+
+    def loss(lost: Column) -> Column:
+        return F.struct(
+            F.collect_list(F.when(lost, F.col("number"))).alias("numbers"),
+            F.sum(F.when(lost, F.col("letters"))).alias("removed_letters"),
+        )
+
+    usual, lenient = loss(F.expr("widespread OR NOT keeper")), loss(~F.col("keeper"))
+    chosen = F.when(_is_depleted(usual["removed_letters"], limits), lenient).otherwise(usual)
     return materialize_lookup(
-        join_per_key(lines, frequent, ["host", "line"], "semi")
-        .select(*identity, "all_letters", "number", "letters")
+        join_per_key(lines, frequent, ["host", "line"])
+        .withColumn("keeper", F.expr("NOT short AND content = longest"))
+        .select(*identity, "all_letters", "number", "letters", "widespread", "keeper")
         .distinct()
         .groupBy(*identity, "all_letters")
-        .agg(F.collect_list("number").alias("numbers"), F.sum("letters").alias("removed_letters"))
+        .agg(chosen.alias("loss"))
+        .select(*identity, "all_letters", "loss.*")
+        .where("removed_letters IS NOT NULL")
     )
 
 
@@ -95,20 +116,24 @@ def _apply_losses(
 ) -> DataFrame:
     carried, identity = Carried(documents), _identity(host)
     rows = carried.beside(**identity, text=F.col("text"))
-    left = F.col("all_letters") - F.col("removed_letters")
-    least = F.greatest(F.lit(limits.min_letters_left), limits.min_share_left * F.col("all_letters"))
     shortened = F.when(F.isnotnull("numbers"), let(F.split("text", "\n"), _without_numbers))
     judged = join_per_key(rows, losses, list(identity), "left").withColumns(
         {
             "text": F.coalesce(shortened, "text"),
             "removed_lines": F.coalesce(F.array_size("numbers"), F.lit(0)).cast("bigint"),
             "removed_letters": F.coalesce("removed_letters", F.lit(0)),
-            "depleted": F.coalesce(left < least, F.lit(False)),
+            "depleted": _is_depleted(F.col("removed_letters"), limits),
         }
     )
     return carried.restore(judged, "text", "removed_lines", "removed_letters", "depleted")
 
 
+def _is_depleted(removed_letters: Column, limits: LineLimits) -> Column:
+    left = F.col("all_letters") - removed_letters
+    least = F.greatest(F.lit(limits.min_letters_left), limits.min_share_left * F.col("all_letters"))
+    return F.coalesce(left < least, F.lit(False))
+
+
 def _describe_line(line: Column, number: Column) -> Column:
     def described(letters: Column) -> Column:
         key = F.when(letters != "", F.xxhash64(F.lower(letters))).alias("line")
@@ -122,10 +147,11 @@ def _describe_line(line: Column, number: Column) -> Column:
 def _frequent_lines(hashed: DataFrame, lines: DataFrame, limits: LineLimits) -> DataFrame:
     different = F.count_distinct("content")
     hosts = hashed.groupBy("host").agg(different.alias("of_host"))
-    counted = lines.groupBy("host", "line").agg(different.alias("holders"))
+    is_short = (F.max("letters") <= limits.max_short_letters).alias("short")
+    counted = lines.groupBy("host", "line").agg(different.alias("holders"), is_short)
     repeated = join_per_key(counted.where(F.col("holders") > limits.max_documents), hosts, ["host"])
-    is_frequent = F.col("holders") > limits.max_share * F.col("of_host")
-    return repeated.where(is_frequent).select("host", "line")
+    is_widespread = (F.col("holders") > limits.max_share * F.col("of_host")).alias("widespread")
+    return repeated.select("host", "line", "short", is_widespread).where("widespread OR NOT short")
 
 
 def _without_numbers(lines: Column) -> Column:

@@ -2,6 +2,8 @@ import random
 import re
 from collections import Counter
 
+import pytest
+
 from newsmill.llm.line_frequency import judge_quality, remove_frequent_lines
 from newsmill.llm.queries import document_quality
 from newsmill.llm.text_rules import MEASURES, measure_texts
@@ -48,6 +50,31 @@ def test_a_hosts_frequent_lines_go_and_depleted_documents_are_rejected(spark):
     assert bag(judge_quality(table), "doc_id", "text", "removed_lines", "kept") == expected
 
 
+def test_long_lines_go_from_a_large_host_however_small_their_share(spark):
+    chance = random.Random(7)
+    footer, quote = prose(chance, 25), prose(chance, 25)
+    bodies = [prose(chance, 80 if n == 3 else 30) for n in range(4000)]
+    endings = [footer] * 5 + [quote] * 5 + ["Yes."] * 40 + ["Menu"] * 41
+    texts = ["\n".join([body, *endings[n : n + 1]]) for n, body in enumerate(bodies)]
+    rows = [(-1, f"Too little\n{footer}"), *enumerate(texts)]
+    stripped = {0, 1, 2, 4, *range(50, 91)}
+    expected = Counter([(-1, "Too little", False)])
+    expected += Counter((n, bodies[n] if n in stripped else texts[n], True) for n in range(4000))
+    assert bag(judge_quality(documents(spark, rows)), "doc_id", "text", "kept") == expected
+
+
+@pytest.mark.parametrize("others", [10, 3000])
+def test_one_of_a_group_of_near_copies_keeps_its_text_but_not_the_footer(spark, others):
+    chance = random.Random(8)
+    article, footer = "\n".join(prose(chance, 20) for _ in range(4)), prose(chance, 8)
+    rows = [(n, f"{article}\n{n}\n{footer}") for n in range(12)]
+    rows += [(100 + n, f"{prose(chance, 100)}\n{footer}") for n in range(others)]
+    kept = judge_quality(documents(spark, rows)).where("kept").collect()
+    (spared,) = (row for row in kept if row.doc_id < 100)
+    assert spared.text == f"{article}\n{spared.doc_id}"
+    assert [row.removed_lines for row in kept] == [1] * (others + 1)
+
+
 def test_no_documents_give_no_verdicts(spark):
     nothing = documents(spark, [])
     assert judge_quality(nothing).count() == remove_frequent_lines(nothing).count() == 0
