@@ -10,6 +10,7 @@ import pickle
 import re
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,9 @@ from newsmill.storage.scratch import materialize
 
 _VERDICT = "score double, spans array<struct<start: int, end: int, probability: double>>"
 
+# Texts are compared in blocks of so many, since that takes memory by the square of their number.
+_BLOCK_TEXTS = 256
+
 
 @dataclass(frozen=True)
 class Sample:
@@ -60,9 +64,10 @@ class ToxicityModel:
     ) -> ToxicityModel:
         """Learn where ``labels`` says only whether a ``doc_id`` is ``toxic``, as 0 or 1.
 
-        The tokens are labelled by :func:`blame_words`. Near copies count once there, or all words
-        of a much-copied toxic text would look guilty. Rows with a null are left out. Without
-        examples of both kinds no word is toxic, and every text scores about their share.
+        The tokens are labelled by :func:`blame_words`. A confirmed near copy of a kept row with
+        the same label is left out, or all words of a much-copied toxic text would look guilty. So
+        are rows with a null. Without examples of both kinds no word is toxic, and every text scores
+        about their share.
         """
         flags = labels.select("doc_id", F.col("toxic").cast("boolean").alias("label"))
         return _fit_in_a_task(cls._of_flags, _draw(documents, flags, sample))
@@ -81,10 +86,11 @@ class ToxicityModel:
 
     @classmethod
     def _of_flags(cls, drawn: pa.Table) -> ToxicityModel:
-        sets = Resemblance().shingle_sets(drawn["text"].combine_chunks())
-        minima = np.array([shingles[:1].sum() for shingles in sets], np.uint64)
-        drawn = drawn.take(np.unique(minima, return_index=True)[1])
-        tokens, toxic = Tokens.of(drawn["text"].combine_chunks()), drawn["label"].to_numpy()
+        texts, labels = drawn["text"].combine_chunks(), drawn["label"].to_numpy()
+        kept = np.zeros(len(labels), bool)
+        for label in np.unique(labels):
+            kept[labels == label] = _originals(texts.filter(labels == label), Resemblance())
+        tokens, toxic = Tokens.of(texts.filter(kept)), labels[kept]
         return cls._fit(tokens, blame_words(tokens, toxic), toxic)
 
     @classmethod
@@ -148,6 +154,32 @@ def _draw(documents: DataFrame, labels: DataFrame, sample: Sample) -> DataFrame:
     return labelled.join(F.broadcast(keys), "key")
 
 
+def _originals(texts: pa.Array, resemblance: Resemblance) -> np.ndarray:
+    """Which texts stay if each near copy of an earlier text that stays is dropped.
+
+    Signatures only choose the earlier texts that a block is compared with; the full sets decide.
+    """
+    sets = resemblance.shingle_sets(texts)
+    signatures = resemblance.matrix([resemblance.signature(shingles) for shingles in sets])
+    kept = np.ones(len(texts), bool)
+
+    def confirmed(places: np.ndarray) -> Iterator[np.ndarray]:
+        return (places[side] for side in resemblance.similar_pairs(texts.take(places)))
+
+    for block in map(np.array, batched(range(len(texts)), _BLOCK_TEXTS)):
+        earlier, suspected = signatures[: block[0]], np.zeros(block[0], bool)
+        for signature in signatures[block]:
+            suspected |= resemblance.signatures_agree(earlier, signature)
+        for suspects in batched(np.flatnonzero(suspected & kept[: block[0]]), _BLOCK_TEXTS):
+            originals, copies = confirmed(np.append(suspects, block))
+            kept[copies[originals < block[0]]] = False
+        # Pairs come in the order of their first text, so its own fate is settled by then.
+        for original, copy in zip(*confirmed(block)):
+            if kept[original]:
+                kept[copy] = False
+    return kept
+
+
 def _fit_in_a_task(fit: Callable[[pa.Table], ToxicityModel], drawn: DataFrame) -> ToxicityModel:
     """Fitting takes several times the memory of the sample, which an executor has to spare."""
     fields = arrow_schema(drawn.schema.toDDL())

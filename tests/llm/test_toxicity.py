@@ -1,11 +1,13 @@
 import random
-from itertools import product
+from itertools import pairwise, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from newsmill.llm.crf import marginals
 from newsmill.llm.queries import toxicity_scores
+from newsmill.llm.shingles import Resemblance
 from newsmill.llm.toxicity import Sample, ToxicityModel
 from tests.llm.support import ODD_TEXTS, documents, prose, with_decoys
 
@@ -18,6 +20,19 @@ def insulting(chance):
     return f"{before}{insult} {prose(chance, 20)}", [(len(before), len(before) + len(insult))]
 
 
+@pytest.fixture
+def fitted_rows(monkeypatch):
+    """Tells which rows of text and label reach the fit of a model."""
+
+    def report(tokens, marked, toxic):
+        words = tokens.words.distinct.take(tokens.words.indices).to_pylist()
+        texts = (" ".join(words[start:end]) for start, end in pairwise(tokens.words.bounds))
+        return list(zip(texts, toxic.tolist()))
+
+    monkeypatch.setattr(ToxicityModel, "_fit", report)
+    return lambda rows: ToxicityModel._of_flags(pa.table(list(zip(*rows)), ["text", "label"]))
+
+
 @pytest.mark.parametrize("length", [1, 2, 3, 8, 11])
 def test_forward_backward_equals_summing_over_all_taggings(length):
     log_odds, couplings = np.random.default_rng(length).normal(0, 3, (2, length))
@@ -51,6 +66,29 @@ def test_unseen_insults_are_located_and_odd_texts_are_clean(spark, learn):
     assert not any(row.spans for row in judged[2:]) and judged[2].score == 0
 
 
+def test_rows_that_share_only_a_passage_or_differ_in_label_are_all_learned_from(fitted_rows):
+    chance = random.Random(2)
+    passage = prose(chance, 40)
+    rows = [(f"{prose(chance, 20)} {passage}", n % 3 == 0) for n in range(30)]
+    rows += [(rows[0][0], False)]
+    copies = [(f"{text} more", label) for text, label in rows]
+    assert sorted(fitted_rows(rows + copies)) == sorted(rows)
+
+
+def test_exactly_the_near_copies_of_kept_rows_are_left_out(fitted_rows):
+    chance = random.Random(3)
+    stories = [prose(chance, 70).split() for _ in range(400)]
+    texts = [" ".join(words[start : start + 60]) for words in stories for start in (0, 5, 10)]
+    chance.shuffle(texts)
+    similar, kept = set(zip(*Resemblance().similar_pairs(pa.array(texts)))), []
+    for place in range(len(texts)):
+        if not any((earlier, place) in similar for earlier in kept):
+            kept.append(place)
+    assert len(stories) < len(kept) < 2 * len(stories)
+    rows = [(text, False) for text in texts]
+    assert sorted(fitted_rows(rows)) == sorted(rows[place] for place in kept)
+
+
 def test_without_labels_nothing_is_toxic(spark):
     labels = spark.createDataFrame([], "doc_id bigint, toxic int")
     model = ToxicityModel.from_documents(documents(spark, []), labels)
