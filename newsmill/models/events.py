@@ -8,7 +8,8 @@
 4. Stories with the same two terms in an unbroken run of days are one event. Any other story is an
    event of its own.
 
-No step compares two headlines; each is linear in the number of words.
+No step compares two headlines; each is linear in the number of words. Wordings go by a number
+and are shuffled as one text each, which is taken apart only where it arrives.
 """
 
 from __future__ import annotations
@@ -24,13 +25,16 @@ from newsmill.functions.text import digest
 from newsmill.models.glossary import with_english_gloss
 from newsmill.operators.graphs import with_component
 from newsmill.operators.groups import join_per_key, with_group_totals
-from newsmill.operators.spans import with_least_of_run
+from newsmill.operators.spans import number_runs, with_least_of_run
 from newsmill.operators.terms import StopWords
-from newsmill.storage.scratch import materialize, materialize_measured
+from newsmill.storage.scratch import materialize, materialize_lookup, materialize_measured
 
 _DAYS_AROUND = 2
 _GAP = timedelta(days=_DAYS_AROUND)
 
+# Wordings are matched within periods of so many days, which spreads a standing phrase over tasks.
+_PERIOD_DAYS = 32
+
 # Two wordings of a story must have at least this many terms in common, unless they are equal.
 _MIN_SHARED_TERMS = 3
 
@@ -46,64 +50,160 @@ def cluster_events(cleaned: DataFrame, stop_words: StopWords, glossary: DataFram
     kept = ("article_id", "language", "published_ts", "clean_headline")
     terms = F.expr("if(size(terms) > 0, array_sort(array_distinct(terms)), array(clean_headline))")
     articles = materialize(
-        stop_words.with_terms(with_english_gloss(cleaned, glossary), "gloss")
-        .select(*kept, terms.alias("terms"), F.date_trunc("day", "published_ts").alias("day"))
-        .withColumn("wording", digest(F.concat_ws(" ", F.unix_seconds("day"), "terms")))
+        stop_words.with_terms(with_english_gloss(cleaned, glossary), "gloss").select(
+            *kept, terms.alias("terms"), F.date_trunc("day", "published_ts").alias("day")
+        )
     )
-    counted = materialize(articles.groupBy("wording", "terms", "day").count())
-    wordings = materialize(_with_story(counted))
+    counted = _unpacked(_packed(articles).groupBy("day", "text", "size").count())
+    wordings = _with_story(materialize(counted.withColumn("id", F.monotonically_increasing_id())))
     bursting = materialize(_bursting_stories(wordings))
     events = with_least_of_run(bursting, ["event_terms"], "day", _GAP, "story")
-    assigned = materialize(
-        wordings.join(events.select("story", "least", "event_terms"), "story", "left").selectExpr(
-            "wording", "count", "lower(hex(coalesce(least, story))) AS event_id", "event_terms"
+
+    # An event is named after its least wording. An article that is alone in one needs no lookup.
+    wording = digest(F.concat_ws(" ", F.unix_seconds("day"), "terms")).alias("wording")
+    shared = materialize(
+        wordings.select(wording, "story", "count", "is_linked")
+        .join(events.select("story", "least", "event_terms"), "story", "left")
+        .where("count > 1 OR is_linked OR event_terms IS NOT NULL")
+        .selectExpr("wording", "count", "coalesce(least, story) AS event", "event_terms")
+    )
+    sized = with_group_totals(shared, ["event"], name=F.min("wording"), size=F.sum("count"))
+    named = sized.select("wording", "name", "event_terms", "size")
+    return (
+        articles.select(*kept, wording)
+        .join(named, "wording", "left")
+        .selectExpr(
+            *kept,
+            "lower(hex(coalesce(name, wording))) AS event_id",
+            "event_terms",
+            "coalesce(size, 1) AS event_size",
         )
     )
-    sized = with_group_totals(assigned, ["event_id"], event_size=F.sum("count"))
-    return articles.join(sized, "wording").select(*kept, "event_id", "event_terms", "event_size")
+
+
+def _packed(rows: DataFrame) -> DataFrame:
+    """Replace ``terms`` by one ``text`` and their number. In a shuffle, a list takes more room."""
+    packed = {"text": F.array_join("terms", " "), "size": F.size("terms")}
+    return rows.withColumns(packed).drop("terms")
+
+
+def _unpacked(rows: DataFrame) -> DataFrame:
+    # The limit keeps a headline of stop words the single term that it is.
+    return rows.withColumn("terms", once(F.expr("split(text, ' ', size)"))).drop("text", "size")
 
 
 def _with_story(wordings: DataFrame) -> DataFrame:
-    """Add ``story``: the least ``wording`` that a chain of nearly equal ones leads to."""
-    # Sets that differ in one term have the same hash once the right term is left out of either.
-    # The hash has 128 bits, in two halves.
+    """Add ``story``: the least ``id`` that a chain of nearly equal wordings leads to.
+
+    Also added are the story's ``first_day``, and whether the wording ``is_linked`` to another.
+    """
+    links = materialize(_links(wordings))
+    linked = links.select("id", "day").distinct()
+    members = materialize(with_component(linked, "id", links.select("id", "least"), "story"))
+    dated = with_group_totals(members, ["story"], first_day=F.min("day"))
+    # Unlike a join, this leaves the wordings stored by day, so that the uses of a term on a day are
+    # later added up before they are shuffled.
+    storied = (
+        _packed(wordings)
+        .unionByName(dated, allowMissingColumns=True)
+        .repartitionByRange("day", "id")
+        .groupBy("day", "id")
+        .agg(*(F.max(name).alias(name) for name in ("text", "size", "count", "story", "first_day")))
+    )
+    own_story = {
+        "is_linked": F.isnotnull("story"),
+        "story": F.coalesce("story", "id"),
+        "first_day": F.coalesce("first_day", "day"),
+    }
+    return materialize(_unpacked(storied.withColumns(own_story)))
+
+
+def _links(wordings: DataFrame) -> DataFrame:
+    """Each ``id`` and ``day`` in a run of days with one signature, and the run's ``least`` id."""
+    signature = ["bucket", "high", "low"]
+    recurring = (
+        _signatures(wordings)
+        .withColumn("holders", F.count("*").over(Window.partitionBy(*signature)))
+        .where("holders > 1")
+        .withColumns({"span_start": F.col("day"), "span_end": F.col("day")})
+    )
+    run = Window.partitionBy(*signature, "run")
+    return (
+        number_runs(recurring, signature, _GAP)
+        .withColumns({"least": F.min("id").over(run), "holders": F.count("*").over(run)})
+        .where("holders > 1")
+        .select("id", "day", "least")
+        .distinct()
+    )
+
+
+def _signatures(wordings: DataFrame) -> DataFrame:
+    """The hash, in halves ``high`` and ``low``, of a wording's terms and of all but any one.
+
+    Sets that differ in one term have the same hash once the right term is left out of either.
+    What remains of them also has the same ``bucket``, made of the period and the first two terms.
+    Leaving out a later term does not change that, so a wording is sent to three buckets of a
+    period at most, and its other signatures are made on arrival.
+    """
     halves = {"high": "xxhash64(0, term)", "low": "xxhash64(1, term)"}
     wholes = (f"aggregate(terms, 0L, (all, term) -> all ^ {h}) AS {n}" for n, h in halves.items())
-    less_one = ", ".join(f"whole.{name} ^ {half} AS {name}" for name, half in halves.items())
-    omissible = f"if(size(terms) > {_MIN_SHARED_TERMS}, terms, array())"
-    signatures = f"array_append(transform({omissible}, term -> struct({less_one})), whole)"
-    hashed = wordings.withColumn("whole", once(F.struct(*map(F.expr, wholes))))
-    signed = materialize(hashed.selectExpr("wording", "day", f"inline({signatures})"))
-    # Nearly all signatures occur once. Finding the others first keeps the rest out of the windows.
-    recurring = materialize(signed.groupBy("high").count().where("count > 1"))
-    shared = materialize(signed.join(recurring, "high", "left_semi"))
-    links = with_least_of_run(shared, list(halves), "day", _GAP, "wording")
-    return with_component(wordings, "wording", links.select("wording", "least"), "story")
+    less_one = [f"{n} ^ if(term IS NULL, 0L, {h}) AS {n}" for n, h in halves.items()]
+    omits = f"size(terms) > {_MIN_SHARED_TERMS}"
+    # The last days of a period also belong to the next, so no link is lost between the two.
+    periods = (f"floor((unix_date(date(day)) + {n}) / {_PERIOD_DAYS})" for n in (0, _DAYS_AROUND))
+    sent = (
+        wordings.selectExpr("*", f"inline(array(struct({', '.join(wholes)})))")
+        .selectExpr("*", f"explode(array_distinct(array({', '.join(periods)}))) AS period")
+        .selectExpr("*", f"explode(array_append(slice(terms, 1, if({omits}, 2, 0)), NULL)) AS term")
+        .selectExpr(
+            "id",
+            "day",
+            "hash(period, slice(coalesce(array_remove(terms, term), terms), 1, 2)) AS bucket",
+            f"if({omits} AND term IS NULL, slice(terms, 3, size(terms)), NULL) AS terms",
+            *less_one,
+        )
+    )
+    return (
+        _unpacked(_packed(sent).repartition("bucket"))
+        .selectExpr("*", "explode(array_append(coalesce(terms, array()), NULL)) AS term")
+        .selectExpr("id", "day", "bucket", *less_one)
+    )
 
 
 def _bursting_stories(wordings: DataFrame) -> DataFrame:
     """The stories with an anchor and a partner, with their first ``day`` and ``event_terms``."""
-    dated = with_group_totals(wordings, ["story"], first_day=F.min("day"))
-    uses, corpus = materialize_measured(
-        dated.selectExpr("story", "first_day AS day", "explode(terms) AS term").distinct(),
-        uses=F.count("*"),
-    )
-    rates = materialize(uses.groupBy("term").agg((F.count("*") / corpus["uses"]).alias("rate")))
-    anchors = _most_surprising_term(uses, rates, among=[]).selectExpr("story", "term AS anchor")
-    others = materialize(uses.join(anchors, "story").where("term != anchor"))
-    return _most_surprising_term(others, rates, among=["anchor"]).selectExpr(
+
+    def uses_of(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("term", F.explode("terms")).drop("terms")
+
+    # Only a story of several wordings can have a term twice. It gets a row per different term.
+    dated = ("story", "first_day AS day", "terms")
+    merged = materialize(uses_of(wordings.where("is_linked").selectExpr(*dated)).distinct())
+    single = wordings.where("NOT is_linked").selectExpr(*dated)
+    stories = single.union(merged.select("story", "day", F.array("term")))
+
+    uses = uses_of(stories)
+    daily, corpus = materialize_measured(uses.groupBy("term", "day").count(), uses=F.sum("count"))
+    rate = F.sum("count") / (corpus["uses"] or 1)
+    rates = materialize_lookup(daily.groupBy("term").agg(rate.alias("rate")))
+    anchors = _most_surprising_term(uses, daily, rates, []).selectExpr("story", "term AS anchor")
+    anchored = _unpacked(_packed(stories).join(anchors, "story"))
+    others = materialize(uses_of(anchored).where("term != anchor"))
+    together = others.groupBy("anchor", "term", "day").count()
+    return _most_surprising_term(others, together, rates, ["anchor"]).selectExpr(
         "story", "day", "concat(least(anchor, term), ' ', greatest(anchor, term)) AS event_terms"
     )
 
 
-def _most_surprising_term(uses: DataFrame, rates: DataFrame, among: Sequence[str]) -> DataFrame:
-    """Each story's term that bursts most among those days' stories with the same ``among``."""
-
-    def around_each_day(keys: Sequence[str], name: str) -> DataFrame:
-        by_day = Window.partitionBy(*keys).orderBy(F.unix_date(F.to_date("day")))
-        total = F.sum("count").over(by_day.rangeBetween(-_DAYS_AROUND, _DAYS_AROUND))
-        return uses.groupBy(*keys, "day").count().select(*keys, "day", total.alias(name))
+def _most_surprising_term(
+    uses: DataFrame, daily: DataFrame, rates: DataFrame, among: Sequence[str]
+) -> DataFrame:
+    """Each story's term that bursts most among those days' stories with the same ``among``.
 
+    ``daily`` has the ``count`` of the ``uses`` per ``among``, term and day.
+    """
+    by_day = Window.partitionBy(*among, "term").orderBy(F.unix_date(F.to_date("day")))
+    found = F.sum("count").over(by_day.rangeBetween(-_DAYS_AROUND, _DAYS_AROUND))
     # Every day's total also counts for the days around it. Days are few, so this stays small.
     nearby = F.sequence(F.col("day") - F.lit(_GAP), F.col("day") + F.lit(_GAP))
     volume = (
@@ -113,7 +213,7 @@ def _most_surprising_term(uses: DataFrame, rates: DataFrame, among: Sequence[str
         .groupBy(*among, "day")
         .agg(F.sum("count").alias("volume"))
     )
-    frequent = around_each_day([*among, "term"], "found").where(F.col("found") >= _MIN_STORIES)
+    frequent = daily.withColumn("found", found).where(F.col("found") >= _MIN_STORIES)
     bursts = (
         join_per_key(frequent.join(rates, "term"), volume, [*among, "day"])
         .withColumn("surprise", _surprise(F.col("found"), F.expr("rate * volume")))
@@ -121,7 +221,7 @@ def _most_surprising_term(uses: DataFrame, rates: DataFrame, among: Sequence[str
         .where(F.col("surprise") >= _MIN_SURPRISE)
     )
     return (
-        join_per_key(uses, bursts, [*among, "term", "day"])
+        join_per_key(uses, materialize_lookup(bursts), [*among, "term", "day"])
         .groupBy("story", "day", *among)
         .agg(F.expr("max(struct(surprise, term)).term AS term"))
     )

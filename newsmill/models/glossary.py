@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from newsmill.functions.evaluation import once
 from newsmill.functions.text import is_in_english, is_usable, language_code, normalise, words
-from newsmill.operators.groups import with_group_totals
+from newsmill.operators.groups import join_per_key
 from newsmill.operators.lookup import Lookup
-from newsmill.storage.scratch import materialize
+from newsmill.storage.scratch import materialize, materialize_lookup
 
 # How much a translation's word counts for a title's word, by its distance from the same place.
 _CLOSENESS = {-1: 1, 0: 2, 1: 1}
@@ -24,7 +24,8 @@ def learn_glossary(articles: DataFrame, min_strength: float = 0.1) -> DataFrame:
     Languages go by their plain codes, so ``ES`` and ``es-MX`` add to ``es``.
     """
     pairs = materialize(_word_pairs(articles))
-    pairs = with_group_totals(pairs, ["language", "english"], of_english=F.sum("weight"))
+    totals = pairs.groupBy("language", "english").agg(F.sum("weight").alias("of_english"))
+    pairs = join_per_key(pairs, materialize_lookup(totals), ["language", "english"])
     tokens = pairs.groupBy("language", "token").agg(
         F.sum("weight").alias("of_token"),
         F.expr("min(struct(-weight / sqrt(of_english) AS doubt, english)) AS best"),
@@ -42,7 +43,7 @@ def with_english_gloss(cleaned: DataFrame, glossary: DataFrame) -> DataFrame:
     """
     keyed = glossary.where("token != english").selectExpr("token || ' ' || language", "english")
     # The list is long and few headlines need it, so joining beats sending it with every task.
-    entries = Lookup(materialize(keyed.toDF("key", "english")), max_inline_bytes=0)
+    entries = Lookup(materialize_lookup(keyed.toDF("key", "english")), max_inline_bytes=0)
     title_words = _title_words(F.col("title"))
     keys = F.transform(title_words, lambda word: F.concat_ws(" ", word, _language()))
     gloss = F.zip_with("_english", title_words, lambda english, word: F.coalesce(english, word))
@@ -63,6 +64,8 @@ def _word_pairs(articles: DataFrame) -> DataFrame:
     return (
         articles.where(_language().isNotNull() & is_usable(title) & is_usable(translation))
         .select(_language().alias("language"), title, translation)
+        # A task with one language meets the same pairs often, and adds them up before the shuffle.
+        .repartitionByRange("language", "title", "en_title")
         .distinct()
         .withColumn("original", once(_title_words(title)))
         .withColumn("translated", once(words(normalise(translation))))

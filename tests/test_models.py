@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter, defaultdict
+from datetime import date, timedelta
 from itertools import combinations
 from statistics import correlation, fmean, pstdev
 
@@ -257,6 +258,18 @@ def test_an_event_is_found_across_wordings_and_languages(spark, stop_words):
     assert shared == {("flood river", 10): list(range(10)), (None, 2): [20, 21]}
 
 
+def test_a_story_holds_together_over_months_whichever_term_differs(spark, stop_words):
+    terms, chain = ["a", "b", "c", "d", "e"], []
+    for n in range(40):
+        terms[n % 5] += "x"
+        day = date(2020, 1, 1) + timedelta(days=2 * n)
+        chain.append(article(n, str(day), title=" ".join(terms)))
+    late = article(40, str(day + timedelta(days=3)), title=" ".join(terms))
+    articles = cleaned(spark, *chain, late)
+    events = cluster_events(articles, stop_words, learn_glossary(articles))
+    assert values(events, "event_size") == [1] + [40] * 40
+
+
 def test_overlapping_events_are_told_apart(spark, stop_words):
     draw = random.Random(9)
     # The first three run at the same time and share terms; the last repeats the first months later.
