@@ -77,6 +77,13 @@ def test_each_dump_is_opened_by_one_reader_only(spark, tmp_path, settings, monke
     assert sum(scan.rdd.getNumPartitions() for scan in scans) == len(dumps)
 
 
+def test_hundreds_of_tiny_documents_share_a_task(spark, tmp_path):
+    source = write_files(tmp_path / "in", {f"{n}.json": '{"date": 0}' for n in range(1000)})
+    records = read_records(spark, source, "documents")
+    assert tasks_with_rows(records) <= max(spark.sparkContext.defaultParallelism, 2)
+    assert records.count() == 1000
+
+
 @pytest.mark.parametrize(
     "query",
     [reports.top_terms_per_quarter, reports.top_sources_per_language, reports.extreme_headlines],
