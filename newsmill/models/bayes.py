@@ -65,6 +65,10 @@ class NaiveBayes:
         """For a row of the table, the term's probability within each class."""
         return F.expr(f"array({', '.join(self._probabilities())})")
 
+    def probability_table(self) -> DataFrame:
+        """Each ``term`` with its ``probabilities``, one per class."""
+        return self.table.select("term", self.term_probabilities().alias("probabilities"))
+
     def weigh(self, texts: DataFrame, *measures: Column) -> DataFrame:
         """Replace ``terms`` by ``chances``, one per class. The other columns must identify a text.
 

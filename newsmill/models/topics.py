@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from newsmill.functions.text import is_in_english, is_usable, normalise
 from newsmill.models.bayes import NaiveBayes
+from newsmill.models.blocks import count_uses, text_blocks
 from newsmill.operators.groups import top_per_group
 from newsmill.operators.terms import StopWords, explode_terms
-from newsmill.storage.scratch import materialize
+from newsmill.storage.scratch import materialize_measured
 
 
 @dataclass(frozen=True)
@@ -35,24 +36,24 @@ class TopicModel:
         """Learn from all English headlines. Copies are handled once and weigh by their number.
 
         Headlines start in arbitrary topics. Each iteration of expectation maximisation is then one
-        job: share out every headline among the topics, and count the terms by those shares.
+        job: share out every headline among the topics, and count the terms by those shares. Only
+        the model moves in it; the headlines stay where they are.
         """
         headlines = cleaned.where(is_in_english()).groupBy("clean_headline").count()
-        weighted = ", ".join(f"count * chances[{topic}]" for topic in range(topic_count))
-
-        def counted(texts: DataFrame) -> NaiveBayes:
-            shares = texts.selectExpr("terms", f"array({weighted}) AS counts")
-            return NaiveBayes.of_shares(shares.withColumn("term", F.explode("terms")), topic_count)
-
-        texts = materialize(
-            stop_words.with_terms(headlines).selectExpr(
-                "monotonically_increasing_id() AS id", "array_distinct(terms) AS terms", "count"
-            )
+        texts, size = materialize_measured(
+            stop_words.with_terms(headlines).selectExpr("array_distinct(terms) AS terms", "count"),
+            uses=count_uses(),
+        )
+        first = F.expr(f"pmod(xxhash64(terms, {seed}), {topic_count})")
+        counts = ", ".join(f"if(topic = {topic}, count, 0)" for topic in range(topic_count))
+        shares = texts.withColumn("topic", first).selectExpr(
+            "explode(terms) AS term", f"array({counts}) AS counts"
         )
-        first = _wholly_in(f"pmod(xxhash64(terms, {seed}), {topic_count})", topic_count)
-        mixture = counted(texts.withColumn("chances", F.expr(first)))
-        for _ in range(iterations):
-            mixture = counted(mixture.weigh(texts, F.collect_list("term").alias("terms")))
+        mixture = NaiveBayes.of_shares(shares, topic_count)
+        with text_blocks(texts, size["uses"]) as blocks:
+            for _ in range(iterations):
+                shares = blocks.shares(mixture.probability_table(), mixture.priors)
+                mixture = NaiveBayes.of_shares(shares, topic_count)
         return cls(mixture)
 
     @classmethod

@@ -7,6 +7,7 @@ import pytest
 
 from newsmill.models.events import cluster_events
 from newsmill.models.glossary import learn_glossary
+from newsmill.models.topics import TopicModel
 from newsmill.operators.terms import StopWords
 from newsmill.storage import scratch
 from tests.support import table
@@ -62,3 +63,10 @@ def bytes_per_word(spark, settings, monkeypatch):
 def test_events_are_found_without_shuffling_each_word(headlines, stop_words, bytes_per_word):
     glossary = learn_glossary(headlines)
     assert bytes_per_word(lambda: cluster_events(headlines, stop_words, glossary)) < 40
+
+
+def test_topic_iterations_leave_the_headlines_where_they_are(headlines, stop_words, bytes_per_word):
+    def terms():
+        return TopicModel.train(headlines, stop_words, iterations=4).leading_terms()
+
+    assert bytes_per_word(terms) < 20
