@@ -1,7 +1,7 @@
 """Multinomial Naive Bayes on a vocabulary of any size.
 
-A model is a stored table with a row per term, and texts are scored by joining their terms to it.
-Spark broadcasts the table if its files are small enough. No term is ever dropped.
+A model is a stored table with a row per term, and texts are scored by joining their terms to it:
+few texts word by word, many in blocks. Both ways give the same chances. No term is ever dropped.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsmill.functions.text import digest
+from newsmill.models.blocks import count_uses, fit_one_block, weigh_in_blocks
 from newsmill.operators.groups import join_per_key
 from newsmill.storage.locations import Location
 from newsmill.storage.scratch import materialize, materialize_measured
@@ -69,10 +70,10 @@ class NaiveBayes:
         """Each ``term`` with its ``probabilities``, one per class."""
         return self.table.select("term", self.term_probabilities().alias("probabilities"))
 
-    def weigh(self, texts: DataFrame, *measures: Column) -> DataFrame:
+    def weigh(self, texts: DataFrame) -> DataFrame:
         """Replace ``terms`` by ``chances``, one per class. The other columns must identify a text.
 
-        Unknown terms say nothing. ``measures`` are further aggregates over each text's ``term``.
+        Unknown terms say nothing. Every use of a term may be shuffled, so this is for few texts.
         """
         keys, classes = texts.drop("terms").columns, range(len(self.totals))
         evidence = (
@@ -85,7 +86,7 @@ class NaiveBayes:
             texts.select(*keys, F.explode_outer("terms").alias("term"))
             .join(self.table, "term", "left")
             .groupBy(*keys)
-            .agg(*evidence, *measures)
+            .agg(*evidence)
             .withColumn("most", F.array_max(F.array(*names)))
             .withColumn("all_odds", F.expr(" + ".join(odds)))
             .withColumn("chances", F.expr(f"array({', '.join(f'{o} / all_odds' for o in odds)})"))
@@ -93,15 +94,25 @@ class NaiveBayes:
         )
 
     def with_chances(self, rows: DataFrame, terms: Column) -> DataFrame:
-        """Add the ``chances`` of each row's terms, and the ``likeliest`` class.
+        """Add the ``chances`` of each row's terms, the ``likeliest`` class and ``best_chance``.
 
         Equal texts are weighed once.
         """
-        key = digest(F.to_json(terms)).alias("_text")
-        weighed = self.weigh(rows.select(terms.alias("terms"), key).distinct())
-        likeliest = F.expr("int(array_position(chances, array_max(chances))) - 1")
-        joined = join_per_key(rows.select("*", key), weighed, ["_text"])
-        return joined.drop("_text").withColumn("likeliest", likeliest)
+        different = rows.select(terms.alias("terms")).distinct()
+        stored, size = materialize_measured(different, uses=count_uses())
+        texts = stored.withColumn("_text", digest(F.to_json("terms")))
+        if fit_one_block(size["uses"]):
+            weighed = self.weigh(texts)
+        else:
+            weighed = weigh_in_blocks(texts, size["uses"], self.probability_table(), self.priors)
+        # Chosen before the join, these spare most callers the shuffle of all chances.
+        judged = weighed.selectExpr(
+            "*",
+            "int(array_position(chances, array_max(chances))) - 1 AS likeliest",
+            "array_max(chances) AS best_chance",
+        )
+        keyed = rows.withColumn("_text", digest(F.to_json(terms)))
+        return join_per_key(keyed, judged, ["_text"]).drop("_text")
 
     def _probabilities(self) -> list[str]:
         return [f"(counts[{n}] + {self.smoothing}D) / {t}D" for n, t in enumerate(self.totals)]

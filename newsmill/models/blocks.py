@@ -19,6 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 from newsmill.storage.scratch import cached, materialize
 
@@ -31,6 +32,39 @@ def count_uses() -> Column:
     return F.coalesce(F.sum(F.array_size("terms")), F.lit(0))
 
 
+def fit_one_block(uses: int) -> bool:
+    return uses <= BLOCK_USES
+
+
+def weigh_in_blocks(
+    texts: DataFrame, uses: int, model: DataFrame, priors: Sequence[float]
+) -> DataFrame:
+    """Replace ``terms`` by ``chances``, one per class. Unknown terms say nothing.
+
+    The texts are read twice, so store them first.
+    """
+    dealt, blocks = _deal(texts, uses)
+    chances_of = _weigher(priors)
+
+    def weigh(block: pa.Table, known: pa.Table) -> pa.Table:
+        terms = block["terms"].combine_chunks()
+        places = pc.index_in(terms.flatten(), known["term"].combine_chunks())
+        users = pc.list_parent_indices(terms).filter(places.is_valid())
+        chances = chances_of(known, places.drop_null().to_numpy(), users.to_numpy(), len(block))
+        lists = pa.FixedSizeListArray.from_arrays(chances.T.ravel(), len(chances))
+        others = block.drop_columns(["block", "terms"])
+        return others.append_column("chances", lists.cast(pa.list_(pa.float64())))
+
+    needed = dealt.selectExpr("block AS needed_by", "explode(terms) AS term").distinct()
+    schema = StructType(list(texts.drop("terms").schema)).add("chances", ArrayType(DoubleType()))
+    return (
+        dealt.repartition(blocks, "block")
+        .groupBy("block")
+        .cogroup(needed.join(model, "term").groupBy("needed_by"))
+        .applyInArrow(weigh, schema)
+    )
+
+
 @dataclass(frozen=True)
 class TextBlocks:
     """Texts that stay on the executors while one model after another is brought to them."""

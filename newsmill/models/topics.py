@@ -95,7 +95,7 @@ class TopicModel:
         return self.mixture.with_chances(texts, F.array_distinct("terms")).select(
             *cleaned.columns,
             F.when(has_topic, F.col("likeliest")).alias("topic"),
-            F.when(has_topic, F.array_max("chances")).alias("topic_share"),
+            F.when(has_topic, F.col("best_chance")).alias("topic_share"),
         )
 
 

@@ -5,6 +5,8 @@ from pathlib import Path
 
 import pytest
 
+from newsmill.models import blocks
+from newsmill.models.bayes import NaiveBayes
 from newsmill.models.events import cluster_events
 from newsmill.models.glossary import learn_glossary
 from newsmill.models.topics import TopicModel
@@ -70,3 +72,23 @@ def test_topic_iterations_leave_the_headlines_where_they_are(headlines, stop_wor
         return TopicModel.train(headlines, stop_words, iterations=4).leading_terms()
 
     assert bytes_per_word(terms) < 20
+
+
+def test_many_headlines_get_topics_by_block(headlines, stop_words, bytes_per_word, monkeypatch):
+    model = TopicModel.train(headlines, stop_words, iterations=0)
+    monkeypatch.setattr(blocks, "BLOCK_USES", 10_000)
+    assert bytes_per_word(lambda: model.assign(headlines, stop_words).select("topic")) < 20
+
+
+def test_blocks_give_the_chances_that_single_words_do(spark, monkeypatch):
+    examples = [(["goal", "late"], 0), (["goal"], 0), (["vote", "late"], 1)]
+    model = NaiveBayes.fit(spark.createDataFrame(examples, "terms array<string>, label int"), 3)
+    odd = [None, [], ["unseen"], [None, "vote"], ["goal", "goal", "late"], ["vote"] * 5000]
+    texts = spark.createDataFrame(list(enumerate(odd * 2)), "id int, terms array<string>")
+    by_word = model.with_chances(texts, texts.terms).sort("id").collect()
+    monkeypatch.setattr(blocks, "BLOCK_USES", 500)
+    by_block = model.with_chances(texts, texts.terms).sort("id").collect()
+    assert len(by_block) == 2 * len(odd)
+    for one, other in zip(by_word, by_block, strict=True):
+        assert other.likeliest == one.likeliest and other.best_chance == max(other.chances)
+        assert other.chances == pytest.approx(one.chances, abs=1e-12)
