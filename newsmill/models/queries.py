@@ -113,7 +113,8 @@ def quarterly_topic_stats(spark: SparkSession, folder: str) -> DataFrame:
     english = TopicModel.train(cleaned, stop_words)
     lake.store_report("topic_terms", english.leading_terms())
     model = english.with_other_languages(cleaned, stop_words)
-    scored = corpus.lexicon()(model.assign(cleaned, stop_words, always=True))
+    # Scored first, an article goes through the join with its topic without its texts.
+    scored = model.assign(corpus.lexicon()(cleaned), stop_words, always=True)
     columns = {
         "language": "string",
         "topic": "int",

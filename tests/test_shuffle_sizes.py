@@ -1,18 +1,21 @@
 """How much the text models shuffle where nothing is broadcast unasked. Headlines are made up."""
 
+import re
 from contextlib import suppress
+from functools import partial
 from pathlib import Path
 
 import pytest
 
-from newsmill.models import blocks
+from newsmill.models import blocks, queries
 from newsmill.models.bayes import NaiveBayes
 from newsmill.models.events import cluster_events
 from newsmill.models.glossary import learn_glossary
 from newsmill.models.topics import TopicModel
 from newsmill.operators.terms import StopWords
 from newsmill.storage import scratch
-from tests.support import table
+from newsmill.storage.tables import PartitionedTable
+from tests.support import article, table
 
 HEADLINES, WORDS = 5000, 30
 
@@ -92,3 +95,15 @@ def test_blocks_give_the_chances_that_single_words_do(spark, monkeypatch):
     for one, other in zip(by_word, by_block, strict=True):
         assert other.likeliest == one.likeliest and other.best_chance == max(other.chances)
         assert other.chances == pytest.approx(one.chances, abs=1e-12)
+
+
+def test_topic_statistics_join_topics_without_texts(spark, tmp_path, settings, monkeypatch, capsys):
+    table(spark, "articles", [article()]).write.parquet(f"{tmp_path}/articles.parquet")
+    for name, row in (("stop_words", ("en", "the")), ("sentiment_lexicon", ("en", "plain", 0.5))):
+        table(spark, name, [row]).write.parquet(f"{tmp_path}/{name}.parquet")
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    monkeypatch.setattr(TopicModel, "train", partial(TopicModel.train, iterations=1))
+    monkeypatch.setattr(PartitionedTable, "replace", lambda _, rows: rows.explain("formatted"))
+    queries.quarterly_topic_stats(spark, str(tmp_path))
+    shuffled = " ".join(re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out))
+    assert "sentiment_score" in shuffled and not re.search("title|headline", shuffled)
